@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import groupby
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -102,7 +104,7 @@ def strip_prefix(word: Column, prefixes: Sequence[str] = PREFIXES) -> Column:
     """Drop the longest of ``prefixes`` that leaves a long enough stem."""
     stem = word
     for size, same_size in groupby(sorted(prefixes, key=len), key=len):
-        fits = F.substring(word, 1, size).isin(*same_size) & _can_spare(word, size)
+        fits = reduce(or_, map(word.startswith, same_size)) & _can_spare(word, size)
         stem = F.when(fits, F.substr(word, F.lit(size + 1))).otherwise(stem)
     return stem
 

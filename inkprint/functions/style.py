@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from inkprint.functions.arrays import array_sum
 from inkprint.functions.numbers import ratio_or_zero
-from inkprint.functions.tokens import NON_SPACE, SPACE
+from inkprint.functions.tokens import NON_SPACE, replace_rare
 
 DECIMALS = 6
 
@@ -20,17 +20,15 @@ PASSIVE_PREFIX = "[يتنم]\N{ARABIC DAMMA}"
 KASRA = "\N{ARABIC KASRA}"
 
 
-def whitespace_ratio(text: Column) -> Column:
-    """The share of characters that are white space."""
-    return F.round(ratio_or_zero(F.size(F.split(text, SPACE)) - 1, F.length(text)), DECIMALS)
+def whitespace_ratio(text: Column, words: Column) -> Column:
+    """The share of characters that are white space, which are those in none of its words."""
+    n_spaces = F.length(text) - F.length(F.array_join(words, ""))
+    return F.round(ratio_or_zero(n_spaces, F.length(text)), DECIMALS)
 
 
 def single_quotes(text: Column) -> Column:
     """The number of single quotation marks."""
-    unquoted = text
-    for quote in SINGLE_QUOTES:
-        unquoted = F.replace(unquoted, F.lit(quote))
-    return F.length(text) - F.length(unquoted)
+    return F.length(text) - F.length(replace_rare(text, SINGLE_QUOTES, ""))
 
 
 def tanween_marks(text: Column) -> Column:

@@ -6,6 +6,8 @@ terms and the quick word count split at ASCII white space only, as MLlib's token
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ WHITE_SPACE = characters(
 )
 
 SENTENCE_ENDS = ".!?\N{ARABIC QUESTION MARK}\N{DEVANAGARI DANDA}\N{HORIZONTAL ELLIPSIS}"
+SENTENCE_BREAK = "."
 
 
 def or_empty(text: Column) -> Column:
@@ -67,22 +70,38 @@ def collapse_spaces(text: Column) -> Column:
     return F.array_join(words(text), " ")
 
 
-def _between_sentence_ends(text: Column) -> Column:
-    # Byte-level replacements and a split at one character beat a regex class by a wide margin.
-    text = or_empty(text)
-    for end in SENTENCE_ENDS[1:]:
-        text = F.replace(text, F.lit(end), F.lit("."))
-    return F.split(text, r"\.")
+def replace_rare(text: Column, rare_characters: str, replacement: str) -> Column:
+    """Replace each of a few characters; several times faster than a regex class or ``translate``.
+
+    A quick search comes first, and replacing the empty string costs nothing.
+    """
+    replaced = text
+    for character in rare_characters:
+        if_present = F.when(text.contains(character), character).otherwise("")
+        replaced = F.replace(replaced, if_present, F.lit(replacement))
+    return replaced
+
+
+def _with_one_kind_of_end(text: Column) -> Column:
+    return replace_rare(or_empty(text), SENTENCE_ENDS.replace(SENTENCE_BREAK, ""), SENTENCE_BREAK)
 
 
 def sentences(text: Column) -> Column:
     """The trimmed, non-blank pieces between sentence ends."""
-    return F.array_remove(F.transform(_between_sentence_ends(text), trim), "")
+    pieces = F.split(_with_one_kind_of_end(text), re.escape(SENTENCE_BREAK))
+    return F.array_remove(F.transform(pieces, trim), "")
+
+
+def words_and_breaks(text: Column) -> Column:
+    """The words of all sentences in one array, with a ``SENTENCE_BREAK`` for each sentence end."""
+    standing_alone = F.lit(f" {SENTENCE_BREAK} ")
+    return words(F.replace(_with_one_kind_of_end(text), F.lit(SENTENCE_BREAK), standing_alone))
 
 
-def sentence_words(text: Column) -> Column:
-    """One array of words for each of the text's sentences."""
-    return F.filter(F.transform(_between_sentence_ends(text), words), lambda ws: F.size(ws) > 0)
+def sentence_lengths(tokens: Column) -> Column:
+    """The number of words in each sentence, from a text's ``words_and_breaks``."""
+    marks = F.transform(tokens, lambda token: F.when(token == SENTENCE_BREAK, " ").otherwise("w"))
+    return F.transform(spaced_words(F.array_join(marks, "")), lambda run: F.octet_length(run))
 
 
 def word_windows(tokens: Column, width: int) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from inkprint.ml.vectorize import INPUT_VECTOR, without_slot_names
 from inkprint.schema import CLASSES, MACHINE, SEED
-from inkprint.session import shared_folder
+from inkprint.session import checkpointed
 
 Setting = Mapping[str, Any]
 
@@ -63,7 +63,13 @@ RANDOM_FOREST = Family(
     name="RandomForest",
     folder="random_forest",
     estimator=RandomForestClassifier,
-    base={"featureSubsetStrategy": "sqrt", "numTrees": 100, "maxDepth": 8, "seed": SEED},
+    base={
+        "featureSubsetStrategy": "sqrt",
+        "numTrees": 100,
+        "maxDepth": 8,
+        "seed": SEED,
+        "cacheNodeIds": True,
+    },
     grid={"numTrees": (100, 200), "maxDepth": (8, 12)},
     rows_per_task=1_000,
 )
@@ -87,14 +93,12 @@ def training_examples(
     and on every retry of a task. After the checkpoint, iterations and lost executors go back to
     shared storage instead of to the texts.
     """
-    spark = vectorized.sparkSession
-    shared_folder(spark)
     small_tasks = math.ceil(n_rows / family.rows_per_task)
-    cores = spark.sparkContext.defaultParallelism
+    cores = vectorized.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(1, min(small_tasks, cores), small_tasks // _TASK_GROWTH)
     examples = without_slot_names(vectorized.select(*key, "label", INPUT_VECTOR))
     laid_out = examples.repartition(n_tasks, *key).sortWithinPartitions(*key)
-    return laid_out.withMetadata("label", _BINARY_LABEL).checkpoint()
+    return checkpointed(laid_out.withMetadata("label", _BINARY_LABEL))
 
 
 def with_scores(model: Transformer, rows: DataFrame) -> DataFrame:

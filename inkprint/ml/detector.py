@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from inkprint.ml import vectorize
 from inkprint.ml.classifiers import LOGISTIC_REGRESSION, Family, training_examples, with_scores
 from inkprint.operators.cleaning import Stemmer
-from inkprint.operators.dictionary import Dictionary
-from inkprint.operators.morphology import trait_dictionary
+from inkprint.operators.morphology import Traits
 from inkprint.operators.stylometry import STYLE_FEATURES, with_style_features
 from inkprint.session import concurrently
 from inkprint.sources import files
@@ -34,8 +33,8 @@ class Featurizer:
         return Stemmer(self.stop_words)
 
     @cached_property
-    def _traits(self) -> Dictionary:
-        return trait_dictionary(self.lexicon)
+    def _traits(self) -> Traits:
+        return Traits(self.lexicon)
 
     def clean(self, texts: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``clean_text``."""

@@ -1,0 +1,102 @@
+"""Scoring smaller forests without fitting them.
+
+A forest's trees are independent and grow level by level, so its first trees, cut at some depth,
+are a forest of that size and depth. One fit therefore stands for a whole grid of both settings.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from inkprint.functions.numbers import ratio_or_zero
+from inkprint.ml.classifiers import Setting
+from inkprint.schema import HUMAN, MACHINE
+from inkprint.sources import files
+from inkprint.sources.workspace import Workspace
+
+SIZE_PARAMETERS = ("numTrees", "maxDepth")
+
+
+def largest(settings: Sequence[Setting]) -> Setting:
+    """The setting of the one forest that contains a forest of each of ``settings``."""
+    return {name: max(setting[name] for setting in settings) for name in SIZE_PARAMETERS}
+
+
+def score(
+    forest: RandomForestClassificationModel,
+    rows: DataFrame,
+    key: Sequence[str],
+    settings: Sequence[Setting],
+) -> DataFrame:
+    """``key``, ``label``, ``score`` and ``prediction`` under each ``setting``, given by number."""
+    spark = rows.sparkSession
+    nodes = _nodes(spark, forest)
+    leaves = nodes[nodes["left"] < 0]
+    votes = {"tree": leaves["tree"], "leaf": leaves.groupby("tree").cumcount().astype(float)}
+    for depth in {setting["maxDepth"] for setting in settings}:
+        votes[f"vote_{depth}"] = _votes_when_cut(nodes, depth)[leaves.index]
+    # One row per leaf, so the forest's size and depth bound it.
+    vote_table = F.broadcast(spark.createDataFrame(pa.table(votes)))
+
+    reached = forest.transform(rows, {forest.leafCol: "leaves"}).select(
+        *key, "label", F.posexplode(vector_to_array("leaves")).alias("tree", "leaf")
+    )
+    scores = [
+        F.avg(F.when(F.col("tree") < s["numTrees"], F.col(f"vote_{s['maxDepth']}")))
+        for s in settings
+    ]
+    return (
+        reached.join(vote_table, ["tree", "leaf"])
+        .groupBy(*key, "label")
+        .agg(F.array(*scores).alias("scores"))
+        .select(*key, "label", F.posexplode("scores").alias("setting", "score"))
+        .withColumn("prediction", (F.col("score") > 0.5).cast("int"))
+    )
+
+
+def _nodes(spark: SparkSession, forest: RandomForestClassificationModel) -> pd.DataFrame:
+    """All nodes, tree by tree in pre-order, with children as row numbers (-1 for a leaf).
+
+    PySpark shows a forest's nodes only in its saved form.
+    """
+    path = Workspace(spark).path("models", "forest")
+    forest.save(path)
+    stored = spark.read.parquet(files.join(path, "data")).toDF("tree", "node")
+    weights = F.col("node.impurityStats")
+    vote = ratio_or_zero(weights[MACHINE], weights[HUMAN] + weights[MACHINE])
+    fields = ["tree", "node.id", "node.leftChild", "node.rightChild", vote.alias("vote")]
+    table = stored.select(*fields).toDF("tree", "id", "left", "right", "vote").toArrow()
+    nodes = table.to_pandas().sort_values(["tree", "id"], ignore_index=True)
+    for child in ("left", "right"):
+        nodes[child] = np.where(nodes[child] < 0, -1, nodes.index - nodes["id"] + nodes[child])
+    return nodes
+
+
+def _votes_when_cut(nodes: pd.DataFrame, depth: int) -> np.ndarray:
+    """For each leaf's row, the probability of machine text that its tree gives if cut at ``depth``."""
+    left, right = nodes["left"].to_numpy(), nodes["right"].to_numpy()
+    forks_by_level = []
+    level = np.flatnonzero(nodes["id"] == 0)
+    while len(forks := level[left[level] >= 0]):
+        forks_by_level.append(forks)
+        level = np.concatenate([left[forks], right[forks]])
+
+    # As in a fit, a fork whose two leaves give the same verdict becomes a leaf itself.
+    votes = nodes["vote"].to_numpy(copy=True)
+    verdict, is_leaf = votes > 0.5, left < 0
+    for at, forks in reversed(list(enumerate(forks_by_level))):
+        a, b = left[forks], right[forks]
+        is_leaf[forks] = (at >= depth) | (is_leaf[a] & is_leaf[b] & (verdict[a] == verdict[b]))
+
+    for forks in forks_by_level:
+        ended = forks[is_leaf[forks]]
+        votes[left[ended]] = votes[right[ended]] = votes[ended]
+    return votes

@@ -1,7 +1,8 @@
 """Grid search by cross-validation.
 
 Unlike MLlib's ``CrossValidator``, it keeps the score of every fold, draws folds that do not
-depend on partitioning, and runs the fits of all folds side by side.
+depend on partitioning, runs the fits of all folds side by side, and fits one forest per fold
+instead of one per setting.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 from statistics import fmean
 
 from pyspark.ml import Model
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkprint.functions.draws import uniform
+from inkprint.ml import subforests
 from inkprint.ml.classifiers import Family, Setting, with_scores
 from inkprint.operators import metrics
 from inkprint.operators.relational import union_all
@@ -54,12 +57,22 @@ def cross_validate(
     folded = examples.withColumn("fold", F.floor(uniform(key, seed, "fold") * n_folds))
     settings = family.settings()
 
-    def predict_fold(fold: int, number: int) -> DataFrame:
-        model = family.fit(folded.where(F.col("fold") != fold), **settings[number])
-        scored = with_scores(model, folded.where(F.col("fold") == fold))
+    def fit_without(fold: int, setting: Setting) -> tuple[Model, DataFrame]:
+        is_held_out = F.col("fold") == fold
+        return family.fit(folded.where(~is_held_out), **setting), folded.where(is_held_out)
+
+    def try_one(fold: int, number: int) -> DataFrame:
+        scored = with_scores(*fit_without(fold, settings[number]))
         return scored.select(F.lit(number).alias("setting"), "fold", "label", "prediction")
 
-    fits = [partial(predict_fold, f, n) for f in range(n_folds) for n in range(len(settings))]
+    def try_all_forests(fold: int) -> DataFrame:
+        forest, held_out = fit_without(fold, subforests.largest(settings))
+        return subforests.score(forest, held_out, key, settings).withColumn("fold", F.lit(fold))
+
+    if set(family.grid) == set(subforests.SIZE_PARAMETERS):
+        fits = [partial(try_all_forests, fold) for fold in range(n_folds)]
+    else:
+        fits = [partial(try_one, *pair) for pair in product(range(n_folds), range(len(settings)))]
     predictions = union_all(concurrently(examples.sparkSession, fits))
     counts = metrics.confusion_counts(predictions, ["setting", "fold"])
     results = {

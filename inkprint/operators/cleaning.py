@@ -27,7 +27,7 @@ class Stemmer:
     def with_words(self, texts: DataFrame, key: Sequence[str], text: str = "text") -> DataFrame:
         """Add ``clean_words``: the stems in order, repeats kept."""
         runs = arabic.script_runs(arabic.fold_spelling(F.col(text)), MIN_WORD_LENGTH)
-        kept = self._stop_words.remove_words(texts, key, runs, "clean_words")
+        kept = self._stop_words.remove_from(texts.withColumn("clean_words", runs), key, "clean_words")
         return kept.withColumn("clean_words", arabic.light_stems(F.col("clean_words")))
 
     def clean(self, texts: DataFrame, key: Sequence[str], text: str = "text") -> DataFrame:
@@ -50,7 +50,8 @@ class Stemmer:
         """Add ``kept_text`` and ``n_removed``: only this step, on folded words of any script."""
         split = texts.withColumn("_words", tokens.words(arabic.fold_spelling(F.col(text))))
         long_enough = F.filter("_words", lambda word: F.length(word) >= MIN_WORD_LENGTH)
-        return self._stop_words.remove_words(split, key, long_enough, "_kept").select(
+        kept = self._stop_words.remove_from(split.withColumn("_kept", long_enough), key, "_kept")
+        return kept.select(
             *texts.columns,
             F.array_join("_kept", " ").alias("kept_text"),
             (F.size("_words") - F.size("_kept")).alias("n_removed"),

@@ -23,27 +23,35 @@ WordRule = Callable[[Column], Column]
 
 
 class WordSet:
-    """The distinct words of a table's ``word`` column."""
+    """The distinct words of a table's ``word`` column. ``key`` names columns that identify a row."""
 
     def __init__(self, words: DataFrame, max_inline: int = MAX_INLINE_WORDS):
-        self.entries = words.select("word", F.lit("").alias("value")).where(F.length("word") > 0)
-        fetched = _fetch_if_small(self.entries, max_inline)
-        self._inline = None if fetched is None else sorted({word for _, word, _ in fetched})
+        self.words = words.select("word").where(F.length("word") > 0)
+        fetched = _fetch_if_small(self.words.withColumn("value", F.lit("")), max_inline)
+        self._holds_word = None if fetched is None else _in_list({word for _, word, _ in fetched})
 
     def exclude_rows(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``word`` is not in the set. Works on streams at any size of the set."""
-        if self._inline is None:
-            return rows.join(self.entries, "word", "left_anti")
-        return rows.where(~F.col("word").isin(self._inline))
+        if self._holds_word is None:
+            return rows.join(self.words, "word", "left_anti")
+        return rows.where(f"NOT ({self._holds_word})")
 
-    def remove_words(
-        self, rows: DataFrame, key: Sequence[str], words: Column, into: str
-    ) -> DataFrame:
-        """Add ``into``: the array ``words`` without the members of the set."""
-        if self._inline is None:
-            blanked = _replace_by_join(rows, key, words, into, self.entries.distinct(), _keep)
-            return blanked.withColumn(into, F.array_remove(into, ""))
-        return rows.withColumn(into, F.filter(words, lambda word: ~word.isin(self._inline)))
+    def remove_from(self, rows: DataFrame, key: Sequence[str], column: str) -> DataFrame:
+        """Take the members of the set out of the array ``column``."""
+        return self._filter(rows, key, column, members=False)
+
+    def retain_in(self, rows: DataFrame, key: Sequence[str], column: str) -> DataFrame:
+        """Leave only the members of the set in the array ``column``."""
+        return self._filter(rows, key, column, members=True)
+
+    def _filter(self, rows: DataFrame, key: Sequence[str], column: str, members: bool) -> DataFrame:
+        if self._holds_word is not None:
+            test = self._holds_word if members else f"NOT ({self._holds_word})"
+            return rows.withColumn(column, F.expr(f"filter(`{column}`, word -> {test})"))
+        known, unknown = (_keep, _blank) if members else (_blank, _keep)
+        entries = self.words.distinct().withColumn("value", known(F.col("word")))
+        blanked = _replace_by_join(rows, key, F.col(column), column, entries, unknown)
+        return blanked.withColumn(column, F.array_remove(column, ""))
 
 
 class Dictionary:
@@ -71,6 +79,10 @@ def _keep(word: Column) -> Column:
     return word
 
 
+def _blank(_: Column) -> Column:
+    return F.lit("")
+
+
 def _fetch_if_small(entries: DataFrame, max_entries: int) -> list[tuple[int, str, str]] | None:
     """The entries as ``(hash, word, value)``, or None if there are too many or one is too long."""
     short = F.octet_length("word") + F.octet_length("value") <= MAX_INLINE_ENTRY_BYTES
@@ -85,10 +97,17 @@ def _fetch_if_small(entries: DataFrame, max_entries: int) -> list[tuple[int, str
     return list(zip(*fetched.to_pydict().values(), strict=True))
 
 
+def _in_list(words: set[str]) -> str:
+    # Column.isin would cross into the JVM several times for each word. Whatever is not plain
+    # letters goes in as bytes, so nothing needs escaping.
+    literals = [f"'{w}'" if w.isalpha() else f"string(X'{w.encode().hex()}')" for w in sorted(words)]
+    return f"word IN ({', '.join(literals)})" if literals else "false"
+
+
 def _inline_lookup(entries: list[tuple[int, str, str]]) -> WordRule:
     # Spark searches a map from its first key on, so the entries go into many tiny maps, of which
     # the word's hash picks one. The JSON is parsed once, when Catalyst folds constants.
-    maps = [{} for _ in range(len(entries) // 2 + 1)]
+    maps = [{} for _ in range(len(entries) + 1)]
     for word_hash, word, value in entries:
         maps[word_hash % len(maps)][word] = value
     as_json = json.dumps(maps, ensure_ascii=False, separators=(",", ":"))

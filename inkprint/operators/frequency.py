@@ -16,9 +16,12 @@ from inkprint.functions.arrays import let
 from inkprint.functions.numbers import ratio_or_zero
 from inkprint.operators.cleaning import Stemmer
 from inkprint.operators.relational import explode_computed, top_k
+from inkprint.session import checkpointed
 
 NGRAM_SIZES = (1, 2, 3)
 
+SCREENING_BUCKETS = 1 << 15
+
 
 def word_counts(rows: DataFrame, words: Column, by: Sequence[str] = ()) -> DataFrame:
     """``word`` and ``count`` for the elements of the array ``words``, within each group."""
@@ -78,6 +81,43 @@ def most_frequent(counts: DataFrame, by: Sequence[str], k: int, item: str = "wor
     return top_k(counts, by, [F.desc("count"), item], k, rank).select(*by, rank, item, "count")
 
 
+def most_frequent_screened(
+    occurrences: DataFrame,
+    by: Sequence[str],
+    k: int,
+    item: str,
+    n_buckets: int = SCREENING_BUCKETS,
+    buckets_per_rank: int = 16,
+) -> DataFrame:
+    """Exactly ``most_frequent``, without shuffling a long tail as large as the corpus itself.
+
+    A first pass counts occurrences by hash bucket (after Park, Chen and Yu, 1995), and a second
+    counts the items of the heaviest buckets. No item outnumbers its bucket, so the result is
+    final unless another bucket reaches the count at rank ``k``; then a third pass counts the
+    items of all such buckets. ``occurrences`` should be cheap to read again.
+    """
+    bucketed = occurrences.withColumn("_bucket", F.pmod(F.xxhash64(*by, item), F.lit(n_buckets)))
+    totals = checkpointed(bucketed.groupBy(*by, "_bucket").count())
+
+    def leaders_in(buckets: DataFrame) -> DataFrame:
+        at_most_n_buckets = F.broadcast(buckets.select("_bucket").distinct())
+        candidates = bucketed.join(at_most_n_buckets, "_bucket", "left_semi")
+        return most_frequent(candidates.groupBy(*by, item).count(), by, k, item)
+
+    heaviest = top_k(totals, by, [F.desc("count"), "_bucket"], k * buckets_per_rank, "_place")
+    leaders = checkpointed(leaders_in(heaviest))
+
+    group = F.struct(F.lit(0), *by).alias("_group")
+    last_places = leaders.where(F.col(f"{item}_rank") == k).select(group, F.col("count").alias("_bar"))
+    contenders = (
+        totals.select(group, "_bucket", "count")
+        .join(last_places, "_group", "left")
+        .where(F.col("_bar").isNull() | (F.col("count") >= F.col("_bar")))
+    )
+    is_final = contenders.join(heaviest, "_bucket", "left_anti").isEmpty()
+    return leaders if is_final else leaders_in(contenders)
+
+
 def rank_frequency(counts: DataFrame, by: Sequence[str], k: int) -> DataFrame:
     """The points of each group's Zipf curve: its top ``k`` words with base-10 logarithms."""
     return most_frequent(counts, by, k).withColumns(

@@ -6,15 +6,18 @@ The lexicon is any analyser's output as a table, one row per analysis: ``token``
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkprint.operators.dictionary import MAX_INLINE_ENTRIES, Dictionary
+from inkprint.functions.tokens import SENTENCE_BREAK
+from inkprint.operators.dictionary import MAX_INLINE_ENTRIES, MAX_INLINE_WORDS, Dictionary, WordSet
+from inkprint.session import concurrently
 
-# The one-letter codes by which the trait dictionary describes a word.
-NOUN, VERB, ADVERB, NOMINATIVE, SINGULAR, PASSIVE = "NVACSP"
+Match = Literal["first", "any"]
 
 NOMINATIVE_CASES = ("n", "nom", "nominative")
 
@@ -26,30 +29,64 @@ def likeliest_analyses(lexicon: DataFrame) -> DataFrame:
     return lexicon.groupBy("token").agg(best.alias("best")).select("token", "best.*")
 
 
-def trait_dictionary(
-    lexicon: DataFrame,
-    match: Literal["first", "any"] = "first",
-    max_inline: int = MAX_INLINE_ENTRIES,
-) -> Dictionary:
-    """Each token's trait codes, from its likeliest analysis or from any of its analyses."""
-    if match not in ("first", "any"):
-        raise ValueError(f"match must be 'first' or 'any', not {match!r}")
-    traits = {
-        NOUN: F.col("pos").contains("noun"),
-        VERB: F.col("pos").contains("verb"),
-        ADVERB: F.col("pos").startswith("adv"),
-        NOMINATIVE: F.col("cas").isin(*NOMINATIVE_CASES),
-        SINGULAR: F.col("num") == "s",
-        PASSIVE: F.col("voice") == "p",
-    }
-    codes = [
-        F.when(F.min_by(has, "analysis_rank") if match == "first" else F.bool_or(has), code)
-        for code, has in traits.items()
-    ]
-    single_words = lexicon.where(~F.col("token").contains(" "))
-    by_token = single_words.groupBy(F.col("token").alias("word"))
-    entries = by_token.agg(F.concat_ws("", *codes).alias("value"))
-    return Dictionary(entries.where(F.col("value") != ""), max_inline)
+class Traits:
+    """The grammatical traits of words, by their likeliest analysis or by any of their analyses.
+
+    In all methods, ``key`` names columns that identify a row.
+    """
+
+    # A word's entry in the dictionary has one letter for each of its traits.
+    _CODES = {"nouns": "N", "verbs": "V", "adverbs": "A", "nominatives": "C", "singulars": "S"}
+
+    def __init__(
+        self, lexicon: DataFrame, match: Match = "first", max_inline: int = MAX_INLINE_ENTRIES
+    ):
+        if match not in ("first", "any"):
+            raise ValueError(f"match must be 'first' or 'any', not {match!r}")
+
+        def holds(test: Column) -> Column:
+            return F.min_by(test, "analysis_rank") if match == "first" else F.bool_or(test)
+
+        tests = {
+            "nouns": F.col("pos").contains("noun"),
+            "verbs": F.col("pos").contains("verb"),
+            "adverbs": F.col("pos").startswith("adv"),
+            "nominatives": F.col("cas").isin(*NOMINATIVE_CASES),
+            "singulars": F.col("num") == "s",
+        }
+        codes = [F.when(holds(tests[trait]), code) for trait, code in self._CODES.items()]
+        words = lexicon.groupBy(F.col("token").alias("word")).agg(
+            F.concat_ws("", *codes).alias("value"), holds(F.col("voice") == "p").alias("passive")
+        )
+        spark = lexicon.sparkSession
+        sentence_break = spark.range(1).select(F.lit(SENTENCE_BREAK))
+        passives = words.where("passive").select("word").union(sentence_break)
+        self._codes, self._passives_and_break = concurrently(
+            spark,
+            [
+                partial(Dictionary, words.where(F.col("value") != ""), max_inline),
+                partial(WordSet, passives, min(max_inline, MAX_INLINE_WORDS)),
+            ],
+        )
+
+    def count_words(self, rows: DataFrame, key: Sequence[str], words: Column) -> DataFrame:
+        """Add ``n_nouns``, ``n_verbs``, ``n_adverbs``, ``n_nominatives`` and ``n_singulars``."""
+        coded = self._codes.replace_words(rows, key, words, "_codes", lambda _: F.lit(""))
+        counts = {
+            f"n_{trait}": F.octet_length("_codes") - F.octet_length(F.replace("_codes", F.lit(code)))
+            for trait, code in self._CODES.items()
+        }
+        joined = coded.withColumn("_codes", F.array_join("_codes", ""))
+        return joined.withColumns(counts).drop("_codes")
+
+    def count_passive_sentences(
+        self, rows: DataFrame, key: Sequence[str], words_and_breaks: Column
+    ) -> DataFrame:
+        """Add ``n_passive_sentences``, given each text's ``tokens.words_and_breaks``."""
+        candidates = rows.withColumn("_passives", words_and_breaks)
+        retained = self._passives_and_break.retain_in(candidates, key, "_passives")
+        count = F.regexp_count(F.array_join("_passives", ""), F.lit(f"[^{SENTENCE_BREAK}]+"))
+        return retained.withColumn("n_passive_sentences", count).drop("_passives")
 
 
 def analyse_words(vocabulary: DataFrame, lexicon: DataFrame) -> DataFrame:

@@ -8,13 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkprint.functions import style, tokens
 from inkprint.functions.arrays import multiplicities
-from inkprint.operators import morphology
-from inkprint.operators.dictionary import Dictionary
+from inkprint.operators.morphology import Traits
 
 SURFACE_FEATURES = (
     "feat_f1_total_chars",
@@ -36,9 +35,6 @@ MORPHOLOGY_FEATURES = (
 )
 STYLE_FEATURES = LIGHT_FEATURES + MORPHOLOGY_FEATURES
 
-# Stands between the words of two sentences; no word holds a space, so none is mistaken for it.
-_SENTENCE_BREAK = " "
-
 
 def with_light_features(texts: DataFrame, text: str = "text") -> DataFrame:
     """Add the ``LIGHT_FEATURES``."""
@@ -46,15 +42,15 @@ def with_light_features(texts: DataFrame, text: str = "text") -> DataFrame:
 
 
 def with_morphology_features(
-    texts: DataFrame, key: Sequence[str], traits: Dictionary, text: str = "text"
+    texts: DataFrame, key: Sequence[str], traits: Traits, text: str = "text"
 ) -> DataFrame:
-    """Add the ``MORPHOLOGY_FEATURES``, given a ``morphology.trait_dictionary``."""
+    """Add the ``MORPHOLOGY_FEATURES``."""
     described = _morphology(_tokenized(texts, text), key, traits)
     return described.select(*texts.columns, *MORPHOLOGY_FEATURES)
 
 
 def with_style_features(
-    texts: DataFrame, key: Sequence[str], traits: Dictionary, text: str = "text"
+    texts: DataFrame, key: Sequence[str], traits: Traits, text: str = "text"
 ) -> DataFrame:
     """Add the light and the morphology features, cutting each text up only once."""
     described = _light(_morphology(_tokenized(texts, text), key, traits))
@@ -75,7 +71,7 @@ def _tokenized(texts: DataFrame, text: str) -> DataFrame:
         {
             "_text": tokens.or_empty(F.col(text)),
             "_words": tokens.words(F.col(text)),
-            "_sentences": tokens.sentence_words(F.col(text)),
+            "_words_and_breaks": tokens.words_and_breaks(F.col(text)),
         }
     )
 
@@ -83,50 +79,37 @@ def _tokenized(texts: DataFrame, text: str) -> DataFrame:
 def _light(tokenized: DataFrame) -> DataFrame:
     counted = tokenized.withColumns(
         {
-            "_n_words": F.size("_words"),
             "_counts": multiplicities(F.col("_words")),
-            "_lengths": F.transform("_sentences", lambda words: F.size(words)),
+            "_lengths": tokens.sentence_lengths(F.col("_words_and_breaks")),
         }
     )
-    text, n_words, counts, lengths = map(F.col, ("_text", "_n_words", "_counts", "_lengths"))
+    text, words, counts, lengths = map(F.col, ("_text", "_words", "_counts", "_lengths"))
     return counted.withColumns(
         {
             "feat_f1_total_chars": F.length(text),
-            "feat_f4_whitespace_ratio": style.whitespace_ratio(text),
+            "feat_f4_whitespace_ratio": style.whitespace_ratio(text, words),
             "feat_f25_single_quotes": style.single_quotes(text),
             "feat_f106_tanween_freq": style.tanween_marks(text),
             "feat_f109_link_freq": style.links(text),
-            "feat_f13_hapax_ratio": style.hapax_ratio(counts, n_words),
-            "feat_f22_word_entropy": style.word_entropy(counts, n_words),
+            "feat_f13_hapax_ratio": style.hapax_ratio(counts, F.size(words)),
+            "feat_f22_word_entropy": style.word_entropy(counts, F.size(words)),
             "feat_f34_num_sentences": F.size(lengths),
             "feat_f85_sent_len_variance": style.length_variance(lengths),
         }
     )
 
 
-def _morphology(tokenized: DataFrame, key: Sequence[str], traits: Dictionary) -> DataFrame:
-    # Sentences are looked up on their own, since a full stop clings to the text's words.
-    in_sentences = F.flatten(F.transform("_sentences", lambda s: F.array_append(s, _SENTENCE_BREAK)))
-    coded = traits.replace_words(tokenized, key, F.col("_words"), "_codes", _only_breaks)
-    coded = traits.replace_words(coded, key, in_sentences, "_sentence_codes", _only_breaks)
-    coded = coded.withColumns({c: F.array_join(c, "") for c in ("_codes", "_sentence_codes")})
-
-    def count(code: str) -> Column:
-        return F.octet_length("_codes") - F.octet_length(F.replace("_codes", F.lit(code)))
-
-    nouns_per_verb = count(morphology.NOUN) / F.greatest(count(morphology.VERB), F.lit(1))
-    passive_to_break = F.lit(f"{morphology.PASSIVE}[^{_SENTENCE_BREAK}]*")
-    return coded.withColumns(
+def _morphology(tokenized: DataFrame, key: Sequence[str], traits: Traits) -> DataFrame:
+    counted = traits.count_words(tokenized, key, F.col("_words"))
+    counted = traits.count_passive_sentences(counted, key, F.col("_words_and_breaks"))
+    nouns_per_verb = F.col("n_nouns") / F.greatest("n_verbs", F.lit(1))
+    return counted.withColumns(
         {
-            "feat_f43_num_nouns": count(morphology.NOUN),
-            "feat_f46_num_adverbs": count(morphology.ADVERB),
+            "feat_f43_num_nouns": F.col("n_nouns"),
+            "feat_f46_num_adverbs": F.col("n_adverbs"),
             "feat_f55_noun_verb_ratio": F.round(nouns_per_verb, style.DECIMALS),
-            "feat_f64_num_nominatives": count(morphology.NOMINATIVE),
-            "feat_f67_num_singular": count(morphology.SINGULAR),
-            "feat_f76_passive_sents": F.regexp_count("_sentence_codes", passive_to_break),
+            "feat_f64_num_nominatives": F.col("n_nominatives"),
+            "feat_f67_num_singular": F.col("n_singulars"),
+            "feat_f76_passive_sents": F.col("n_passive_sentences"),
         }
     )
-
-
-def _only_breaks(word: Column) -> Column:
-    return F.when(word == _SENTENCE_BREAK, word)

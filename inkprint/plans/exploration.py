@@ -81,7 +81,7 @@ def exploration_report(
         "avg_word_count_table": _pivot_table(measured),
         "zipf_rank_frequency": vocabulary.zipf_table(group_counts),
         "wordcloud_weights": vocabulary.cloud_table(counts),
-        "top_ngrams_by_class": vocabulary.ngram_table(stemmed),
+        "top_ngrams_by_class": vocabulary.ngram_table(cleaned),
         "ttr_by_class": _ttr_table(stemmed),
         "word_count_histogram": _word_histogram_table(measured),
     }

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from inkprint.operators import encoding, profile, similarity, stylometry
 from inkprint.operators.encoding import EncoderLoader
-from inkprint.operators.morphology import trait_dictionary
+from inkprint.operators.morphology import Match, Traits
 from inkprint.operators.similarity import CONTEXTUAL, SEMANTIC, SIMILARITIES, Similarity
 from inkprint.plans.preprocessing import read_stemmer
 from inkprint.schema import FEATURES, HUMAN_SOURCE, TEXT_KEY
@@ -38,9 +38,9 @@ def sentence_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _light(spark, data_dir).select(*TEXT_KEY, *stylometry.SENTENCE_FEATURES)
 
 
-def morphology_features(spark: SparkSession, data_dir: str, *, match: str = "first") -> DataFrame:
+def morphology_features(spark: SparkSession, data_dir: str, *, match: Match = "first") -> DataFrame:
     """Count each text's word classes, cases and passive sentences by the likeliest analyses."""
-    traits = trait_dictionary(read_table(spark, data_dir, "morph_lexicon"), match)
+    traits = Traits(read_table(spark, data_dir, "morph_lexicon"), match)
     described = stylometry.with_morphology_features(read_texts(spark, data_dir), TEXT_KEY, traits)
     return described.select(*TEXT_KEY, *stylometry.MORPHOLOGY_FEATURES)
 
@@ -128,7 +128,7 @@ def extract_features_tiered(
 def clean_text_features_fast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the features of the cleaned text, without encoders, for detectors trained so."""
     cleaned = read_stemmer(spark, data_dir).clean(read_texts(spark, data_dir), TEXT_KEY)
-    traits = trait_dictionary(read_table(spark, data_dir, "morph_lexicon"))
+    traits = Traits(read_table(spark, data_dir, "morph_lexicon"))
     described = stylometry.with_style_features(cleaned, TEXT_KEY, traits, text="clean_text")
     return similarity.with_zero_similarities(described).select(*TEXT_KEY, *FEATURES)
 

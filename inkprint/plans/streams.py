@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from inkprint.ml.detector import Detector
 from inkprint.operators import monitoring, stylometry
 from inkprint.operators.corpus import labelled
-from inkprint.operators.morphology import trait_dictionary
+from inkprint.operators.morphology import Traits
 from inkprint.plans.detection import read_featurizer
 from inkprint.plans.preprocessing import read_stemmer
 from inkprint.schema import CORPUS_COLUMNS, FILE_KEY, TEXT_KEY
@@ -85,7 +85,7 @@ def stream_features(
     settings: StreamSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Compute the style features of arriving texts by the definitions used in training."""
-    traits = trait_dictionary(read_table(spark, data_dir, "morph_lexicon"))
+    traits = Traits(read_table(spark, data_dir, "morph_lexicon"))
     parsed = inbox.parse_records(_open_inbox(spark, data_dir, json_dir, settings))
     records = inbox.with_string_text(parsed).select(*FILE_KEY, "text")
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from inkprint.functions import tokens
 from inkprint.operators import frequency, morphology, sketches
 from inkprint.operators.corpus import labelled
-from inkprint.plans.preprocessing import read_stemmed, read_stemmer
-from inkprint.schema import HUMAN
-from inkprint.session import concurrently
+from inkprint.plans.preprocessing import read_stemmer
+from inkprint.schema import HUMAN, TEXT_KEY
+from inkprint.session import checkpointed, concurrently
 from inkprint.sources.tables import read_table, read_texts
 from inkprint.sources.workspace import Workspace
 
@@ -42,10 +42,11 @@ def cloud_table(counts: DataFrame) -> DataFrame:
     return frequency.cloud_weights(summed, CLASS_AND_METHOD, CLOUD_WORDS)
 
 
-def ngram_table(stemmed: DataFrame) -> DataFrame:
-    """The top n-grams of each class, from rows with ``clean_words``."""
-    counts = frequency.ngram_counts(labelled(stemmed), F.col("clean_words"), by=["label"])
-    return frequency.most_frequent(counts, ["label", "n"], TOP_NGRAMS, item="ngram")
+def ngram_table(cleaned: DataFrame) -> DataFrame:
+    """The top n-grams of each class, from stored rows with ``clean_text``."""
+    words = tokens.spaced_words(F.col("clean_text"))
+    ngrams = frequency.ngrams(labelled(cleaned), words, keep=["label"])
+    return frequency.most_frequent_screened(ngrams, ["label", "n"], TOP_NGRAMS, "ngram")
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +105,8 @@ def wordcloud_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_ngrams_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the most frequent unigrams, bigrams and trigrams of human and of machine texts."""
-    return ngram_table(read_stemmed(spark, data_dir))
+    cleaned = read_stemmer(spark, data_dir).clean(labelled(read_texts(spark, data_dir)), TEXT_KEY)
+    return ngram_table(checkpointed(cleaned.select("label", "clean_text")))
 
 
 def ngram_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

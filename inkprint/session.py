@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -43,6 +43,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """The rows computed once into the shared folder, where no lost executor takes them along."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that one's idle cores serve another.
 

@@ -32,7 +32,10 @@ def read_text_fields(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_splits(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """The file sets of several splits as one table of text fields, tagged with ``split_name``."""
+    """The file sets of several splits as one table of text fields, tagged with ``split_name``.
+
+    If the files have no ``row_id``, lines are numbered by their place in the scan.
+    """
     if not paths:
         raise ValueError("At least one split must be given")
     for split, path in paths.items():
@@ -41,7 +44,10 @@ def read_splits(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
         read_text_fields(spark, path).withColumn("split_name", F.lit(split))
         for split, path in paths.items()
     ]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), splits)
+    lines = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), splits)
+    defaults = {"row_id": F.monotonically_increasing_id(), "model_name": F.lit(None)}
+    absent = {name: v.cast("string") for name, v in defaults.items() if name not in lines.columns}
+    return lines.withColumns(absent)
 
 
 def write_splits(rows: DataFrame, folder: str, mode: str = "errorifexists") -> dict[str, str]:

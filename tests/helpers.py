@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import csv
 import math
-from collections.abc import Callable, Sequence
+import os
+import time
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 from typing import Any
@@ -45,6 +48,33 @@ def snapshot(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def break_stage(work_dir: Path, name: str) -> None:
+    """Make a stage look as if its write had stopped just before the end."""
+    Path(work_dir, "stages", name, "_SUCCESS").unlink()
+
+
+def deliver(folder: Path, payloads: Sequence[str], first_number: int = 0) -> None:
+    """Drop one file per payload into an inbox, a second apart so that their order is certain."""
+    folder.mkdir(exist_ok=True)
+    an_hour_ago = time.time() - 3_600
+    for number, payload in enumerate(payloads, first_number):
+        path = folder / f"record_{number:06d}.json"
+        path.write_text(payload, encoding="utf-8")
+        os.utime(path, (an_hour_ago + number,) * 2)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
+    """Set options under ``spark.sql`` for a while."""
+    for name, value in values.items():
+        spark.conf.set(f"spark.sql.{name}", value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(f"spark.sql.{name}")
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
