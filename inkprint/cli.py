@@ -11,6 +11,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from inkprint.ml.classifiers import FAMILIES
 from inkprint.operators.splits import Shares
 from inkprint.plans import (
     acquisition,
@@ -41,6 +42,8 @@ MODULES = (
     evaluation,
 )
 
+_FAMILY_BY_NAME = {family.folder: family for family in FAMILIES}
+
 
 def _is_job(name: str, member: Any) -> bool:
     if not inspect.isfunction(member) or name.startswith(("_", "read_")):
@@ -78,6 +81,7 @@ def _add_job_options(command: argparse.ArgumentParser, parameters: Sequence[str]
         "force": {"help": "rebuild stored stages and models", **switch},
         "fast": {"help": "set the two embedding features to 0", **switch},
         "match": {"help": "which analyses of a word count", "choices": ["first", "any"]},
+        "family": {"help": "the kind of classifier", "choices": list(_FAMILY_BY_NAME)},
         "fraction": {"help": "the share of rows to sample", "type": float},
         "per_class": {"help": "how many texts to show of each class", "type": int},
         "shares": {"help": "the train and validation shares", "type": float, "nargs": 2},
@@ -98,6 +102,8 @@ def _add_job_options(command: argparse.ArgumentParser, parameters: Sequence[str]
 def _job_arguments(given: dict[str, Any]) -> dict[str, Any]:
     if settings := {f.name: given.pop(f.name) for f in fields(StreamSettings) if f.name in given}:
         given["settings"] = StreamSettings(**settings)
+    if "family" in given:
+        given["family"] = _FAMILY_BY_NAME[given["family"]]
     if "shares" in given:
         given["shares"] = Shares(*given["shares"])
     if "csv_paths" in given:

@@ -21,6 +21,8 @@ def characters(*ranges: int | tuple[int, int]) -> str:
     return "".join(chr(point) for first, last in spans for point in range(first, last + 1))
 
 
+ASCII_WHITE_SPACE = characters((0x09, 0x0D), 0x20)
+
 # Every character with the Unicode White_Space property.
 WHITE_SPACE = characters(
     (0x09, 0x0D), 0x20, 0x85, 0xA0, 0x1680, (0x2000, 0x200A), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000
@@ -55,8 +57,13 @@ def spaced_words(text: Column) -> Column:
     return F.array_remove(F.split(or_empty(text), " "), "")
 
 
-def terms(text: Column) -> Column:
-    """The lower-cased words that TF-IDF, n-gram tables and word vectors work on."""
+def terms(text: Column, keep_empty: bool = False) -> Column:
+    """The lower-cased words that TF-IDF, n-gram tables and word vectors work on.
+
+    With ``keep_empty``, leading and doubled blanks give empty terms, as in MLlib's ``Tokenizer``.
+    """
+    if keep_empty:
+        return F.split(F.rtrim(F.lower(or_empty(text)), F.lit(ASCII_WHITE_SPACE)), r"\s")
     return ascii_words(F.lower(text))
 
 

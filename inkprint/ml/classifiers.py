@@ -24,7 +24,7 @@ Setting = Mapping[str, Any]
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
 
 # Once all cores are busy, tasks may grow by this factor before there are more of them.
-_TASK_GROWTH = 8
+_TASK_GROWTH = 4
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ LOGISTIC_REGRESSION = Family(
     estimator=LogisticRegression,
     base={"family": "binomial", "regParam": 0.01, "maxIter": 100},
     grid={"regParam": (0.001, 0.01, 0.1), "maxIter": (200,)},
-    rows_per_task=20_000,
+    rows_per_task=50_000,
 )
 RANDOM_FOREST = Family(
     name="RandomForest",
@@ -79,7 +79,7 @@ LINEAR_SVM = Family(
     estimator=LinearSVC,
     base={"regParam": 0.1, "maxIter": 100},
     grid={"regParam": (0.01, 0.1, 1.0)},
-    rows_per_task=20_000,
+    rows_per_task=50_000,
 )
 FAMILIES = (LOGISTIC_REGRESSION, RANDOM_FOREST, LINEAR_SVM)
 

@@ -7,16 +7,18 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 
 from inkprint.ml import vectorize
 from inkprint.ml.classifiers import LOGISTIC_REGRESSION, Family, training_examples, with_scores
 from inkprint.operators.cleaning import Stemmer
 from inkprint.operators.morphology import Traits
+from inkprint.operators.similarity import DEEP_FEATURES
 from inkprint.operators.stylometry import STYLE_FEATURES, with_style_features
-from inkprint.session import concurrently
-from inkprint.sources import files
-from inkprint.sources.workspace import Workspace
+from inkprint.schema import FEATURE_OF_MEASURE, FEATURES
+from inkprint.sources.tables import read_table
+from inkprint.sources.workspace import Workspace, load_pipeline
 
 MODEL_INPUTS = ("clean_text", *STYLE_FEATURES)
 
@@ -28,6 +30,11 @@ class Featurizer:
         self.stop_words = stop_words
         self.lexicon = lexicon
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> Featurizer:
+        """The featurizer with the tables ``stop_words`` and ``morph_lexicon`` of a folder."""
+        return cls(*(read_table(spark, folder, name) for name in ("stop_words", "morph_lexicon")))
+
     @cached_property
     def _stemmer(self) -> Stemmer:
         return Stemmer(self.stop_words)
@@ -84,6 +91,18 @@ class Detector:
         inputs = featurizer.prepare(texts, key).select(*key, "label", *MODEL_INPUTS)
         return cls.fit(featurizer, workspace.save_stage("detector_inputs", inputs), key)
 
+    @classmethod
+    def from_measures(cls, featurizer: Featurizer, pipeline: PipelineModel) -> Detector:
+        """Serve on raw text a pipeline that was trained on the modelling files.
+
+        A detector runs no sentence encoder and gives both similarities as 0, so the files should
+        have been exported in fast mode.
+        """
+        values = {feature: "0D" if feature in DEEP_FEATURES else feature for feature in FEATURES}
+        measures = ", ".join(f"{values[f]} AS {name}" for name, f in FEATURE_OF_MEASURE.items())
+        statement = f"SELECT *, clean_text AS text_clean, {measures} FROM __THIS__"
+        return cls(featurizer, PipelineModel([SQLTransformer(statement=statement), *pipeline.stages]))
+
     def classify(self, prepared: DataFrame) -> DataFrame:
         """Add ``score`` and ``predicted_label`` to rows that have the ``MODEL_INPUTS``."""
         return with_scores(self.model, prepared).withColumnRenamed("prediction", "predicted_label")
@@ -93,26 +112,14 @@ class Detector:
         classified = self.classify(self.featurizer.prepare(texts, key))
         return classified.select(*texts.columns, "score", "predicted_label")
 
-    def save(self, folder: str) -> None:
-        """Store the detector's parts under ``folder``, replacing those of an older detector."""
-        spark = self.featurizer.lexicon.sparkSession
-        parts = Workspace(spark, folder)
-        tables = {"stop_words": self.featurizer.stop_words, "lexicon": self.featurizer.lexicon}
-        concurrently(
-            spark,
-            [lambda: parts.save_model("pipeline", self.model), lambda: parts.save_stages(tables)],
-        )
-
-    @staticmethod
-    def is_saved(spark: SparkSession, folder: str) -> bool:
-        """Whether ``folder`` holds every part of a detector."""
-        parts = Workspace(spark, folder)
-        has_tables = parts.has_stage("stop_words") and parts.has_stage("lexicon")
-        return has_tables and parts.can_reuse_model("pipeline")
+    def save(self, workspace: Workspace, name: str) -> str:
+        """Store the detector as a model of the workspace, and return its folder."""
+        tables = {"stop_words": self.featurizer.stop_words, "morph_lexicon": self.featurizer.lexicon}
+        workspace.save_model(name, self.model, tables)
+        return workspace.path("models", name)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Detector:
-        """The detector saved under ``folder``."""
-        parts = Workspace(spark, files.require(spark, folder, "Detector"))
-        featurizer = Featurizer(parts.load_stage("stop_words"), parts.load_stage("lexicon"))
-        return cls(featurizer, parts.load_model("pipeline"))
+        """The detector saved in ``folder``."""
+        model = load_pipeline(spark, folder)
+        return cls(Featurizer.read(spark, folder), model)

@@ -6,7 +6,7 @@ import json
 from collections.abc import Mapping, Sequence
 from functools import cached_property, partial
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,7 @@ class Experiment:
         self.rows = measures.usable(lines, self.measures)
         self.train = in_split(self.rows, "train")
         self.held_out = in_split(self.rows, "val", "test")
+        self._examples_by_layout: dict[int, DataFrame] = {}
 
     @cached_property
     def class_sizes(self) -> dict[int, int]:
@@ -47,12 +48,17 @@ class Experiment:
         """TF-IDF weighting and assembly, shared by all classifiers."""
         return vectorize.fit_vectorizer(self.train, "text_clean", self.measures)
 
-    def examples(self, family: Family, vectorizer: PipelineModel | None = None) -> DataFrame:
+    def examples(self, family: Family) -> DataFrame:
         """The vectorised train rows, ready for fits of ``family``."""
         if not self.class_sizes:
             raise ValueError("There are no train rows labelled 0 or 1")
-        vectorized = (vectorizer or self.vectorizer).transform(self.train)
-        return training_examples(vectorized, ROW_KEY, sum(self.class_sizes.values()), family)
+        if family.rows_per_task not in self._examples_by_layout:
+            self._examples_by_layout[family.rows_per_task] = self._lay_out(self.vectorizer, family)
+        return self._examples_by_layout[family.rows_per_task]
+
+    def _lay_out(self, vectorizer: Transformer, family: Family) -> DataFrame:
+        n_rows = sum(self.class_sizes.values())
+        return training_examples(vectorizer.transform(self.train), ROW_KEY, n_rows, family)
 
     def fit_untuned(self, family: Family) -> PipelineModel:
         """A model with the family's base setting."""
@@ -63,7 +69,7 @@ class Experiment:
         if len(self.class_sizes) < len(CLASSES):
             return None
         assembler = VectorAssembler(inputCols=self.measures, outputCol=vectorize.INPUT_VECTOR)
-        examples = self.examples(LOGISTIC_REGRESSION, PipelineModel([assembler]))
+        examples = self._lay_out(assembler, LOGISTIC_REGRESSION)
         classifier = LOGISTIC_REGRESSION.fit(examples, maxIter=1_000, tol=1e-12)
         return PipelineModel([assembler, classifier])
 

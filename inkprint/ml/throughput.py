@@ -17,20 +17,25 @@ PARALLELISM_LEVELS = (1, 2, 4, 8)
 def time_scoring(
     model: PipelineModel, rows: DataFrame, levels: Sequence[int] = PARALLELISM_LEVELS
 ) -> DataFrame:
-    """For each number of partitions, the time to take cached ``rows`` from text to prediction.
+    """For each number of partitions, the time that ``model`` takes over the cached ``rows``.
 
     Predictions go to the ``noop`` sink. Counting them instead would let Catalyst prune the
     model away and time nothing.
     """
+
+    def seconds_to_score(part: DataFrame) -> float:
+        writer = with_scores(model, part).select("score", "prediction").write
+        started = time.perf_counter()
+        writer.save(format="noop", mode="overwrite")
+        return time.perf_counter() - started
+
+    # One pass ahead, so that the first level does not also pay for compiling the code.
+    seconds_to_score(rows)
     trials = []
     for n_partitions in levels:
         cached = rows.repartition(n_partitions).persist()
         try:
-            n_rows = cached.count()
-            writer = with_scores(model, cached).select("score", "prediction").write
-            started = time.perf_counter()
-            writer.save(format="noop", mode="overwrite")
-            elapsed = time.perf_counter() - started
+            n_rows, elapsed = cached.count(), seconds_to_score(cached)
         finally:
             cached.unpersist()
         trials.append((n_partitions, n_rows, elapsed, n_rows / elapsed))

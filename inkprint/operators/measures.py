@@ -31,10 +31,12 @@ def parsed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def sanitized(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """The rows with a numeric label, their measures finite (0 if unreadable), their text not null."""
+    """The rows with a numeric label, typed: unreadable measures become 0, and null text ''."""
     typed = parsed(rows, ["label", *measures]).where(F.col("label").isNotNull())
     filled = {measure: F.coalesce(measure, F.lit(0.0)) for measure in measures}
-    return typed.withColumns({**filled, "text_clean": or_empty(F.col("text_clean"))})
+    return typed.withColumns(
+        {**filled, "row_id": typed.row_id.cast("bigint"), "text_clean": or_empty(typed.text_clean)}
+    )
 
 
 def usable(rows: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from inkprint.functions import style, tokens
 from inkprint.functions.vectors import mean_pairwise_cosine, unit_vector
+from inkprint.operators.encoding import EncoderLoader, encode
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,11 @@ class Similarity:
         """The column that tells how many usable vectors the feature rests on."""
         return f"n_{self.vector_column}"
 
+    @property
+    def flag_column(self) -> str:
+        """The working column that tells whether a sentence is among those compared."""
+        return f"_in_{self.feature}"
+
     def sentence_numbers(self, sentences: Column) -> Column:
         """The positions, from 1, of the sentences that are compared."""
         numbers = F.transform(sentences, lambda s, i: F.when(F.length(s) > self.min_chars, i + 1))
@@ -54,33 +60,57 @@ def similarity_features(
     the texts, and a text gathers no more vectors than the features compare.
     """
     sentence_key = [*key, "sentence_no"]
-    numbers = {s: f"_{s.feature}" for s in similarities}
-    wanted = (
-        texts.select(*key, tokens.sentences(F.col(text)).alias("_sentences"))
-        .withColumns({c: s.sentence_numbers(F.col("_sentences")) for s, c in numbers.items()})
-        .withColumn("sentence_no", F.explode_outer(reduce(F.array_union, numbers.values())))
-        .select(
-            *sentence_key,
-            *[F.array_contains(c, F.col("sentence_no")).alias(c) for c in numbers.values()],
-        )
-    )
-
+    wanted = _compared_sentences(texts, key, similarities, text).drop("sentence")
     available = vectors.select(*sentence_key, *[s.vector_column for s in similarities])
     if not any(s.min_chars for s in similarities):
         last = max(s.n_sentences for s in similarities)
         available = available.where(F.col("sentence_no") <= last)
     matched = wanted.join(available.dropDuplicates(sentence_key), sentence_key, "left")
+    return _mean_cosines(matched, key, similarities)
+
+
+def encoded_similarity_features(
+    texts: DataFrame,
+    encoders: Mapping[Similarity, EncoderLoader],
+    key: Sequence[str],
+    text: str = "text",
+) -> DataFrame:
+    """``similarity_features`` straight from encoders, which see only the compared sentences."""
+    wanted = _compared_sentences(texts, key, list(encoders), text).fillna({"sentence": ""})
+    encoded = encode(wanted, {s.vector_column: load for s, load in encoders.items()})
+    return _mean_cosines(encoded, key, list(encoders))
+
 
-    units = {
-        c: F.when(F.col(c), unit_vector(F.col(s.vector_column), s.dimensions))
-        for s, c in numbers.items()
-    }
-    gathered = matched.groupBy(*key).agg(*[F.collect_list(u).alias(c) for c, u in units.items()])
-    results = []
-    for s, c in numbers.items():
-        cosine = F.round(mean_pairwise_cosine(F.col(c), s.dimensions), style.DECIMALS)
-        results += [F.size(c).alias(s.count_column), cosine.alias(s.feature)]
-    return gathered.select(*key, *results)
+def _compared_sentences(
+    texts: DataFrame, key: Sequence[str], similarities: Sequence[Similarity], text: str
+) -> DataFrame:
+    """One row per sentence that some feature compares; a text without any gets one of nulls."""
+    numbers = {s.flag_column: s.sentence_numbers(F.col("_sentences")) for s in similarities}
+    number = F.col("sentence_no")
+    return (
+        texts.select(*key, tokens.sentences(F.col(text)).alias("_sentences"))
+        .withColumns(numbers)
+        .withColumn("sentence_no", F.explode_outer(reduce(F.array_union, numbers)))
+        .select(
+            *key,
+            number,
+            F.try_element_at("_sentences", number).alias("sentence"),
+            *[F.array_contains(flag, number).alias(flag) for flag in numbers],
+        )
+    )
+
+
+def _mean_cosines(
+    sentences: DataFrame, key: Sequence[str], similarities: Sequence[Similarity]
+) -> DataFrame:
+    units, results = [], []
+    for s in similarities:
+        vector = F.col(s.vector_column)
+        unit = F.when(F.col(s.flag_column), unit_vector(vector, s.dimensions))
+        units.append(F.collect_list(unit).alias(s.vector_column))
+        cosine = F.round(mean_pairwise_cosine(vector, s.dimensions), style.DECIMALS)
+        results += [F.size(vector).alias(s.count_column), cosine.alias(s.feature)]
+    return sentences.groupBy(*key).agg(*units).select(*key, *results)
 
 
 def with_zero_similarities(rows: DataFrame) -> DataFrame:

@@ -33,6 +33,8 @@ from inkprint.sources.workspace import Workspace
 
 TRIAL_FEED_QUOTAS = {HUMAN: 60, MACHINE: 140}
 
+_MEMBERSHIP = (*TEXT_KEY, "label", "split_name")
+
 
 def stratified_split(
     spark: SparkSession,
@@ -82,6 +84,19 @@ def _split_texts_and_features(
     return splits.random_split(cleaned, TEXT_KEY), features.drop("label")
 
 
+def model_input_stages(workspace: Workspace, data_dir: str, fast: bool = False) -> list[DataFrame]:
+    """The stages ``assembled_train``, ``assembled_val`` and ``assembled_test``, built if need be."""
+
+    def build() -> list[DataFrame]:
+        texts, features = _split_texts_and_features(workspace, data_dir, fast)
+        fit = partial(vectorize.fit_tfidf, in_split(texts, "train"), "clean_text")
+        weighted = workspace.model("corpus_tfidf", fit).transform(texts.join(features, [*TEXT_KEY]))
+        assembled = vectorize.assemble(weighted, FEATURES)
+        return splits.each_split(assembled.select(*_MEMBERSHIP, *FEATURES, INPUT_VECTOR))
+
+    return workspace.stage_group([f"assembled_{name}" for name in SPLITS], build)
+
+
 def prepare_model_inputs(
     spark: SparkSession,
     data_dir: str,
@@ -95,16 +110,7 @@ def prepare_model_inputs(
     The weighting is fitted on the train rows only, so held-out texts leak nothing into it.
     """
     workspace = Workspace(spark, work_dir, force=force)
-    identity = [*TEXT_KEY, "label", "split_name"]
-
-    def build() -> list[DataFrame]:
-        texts, features = _split_texts_and_features(workspace, data_dir, fast)
-        fit = partial(vectorize.fit_tfidf, in_split(texts, "train"), "clean_text")
-        weighted = workspace.model("corpus_tfidf", fit).transform(texts.join(features, [*TEXT_KEY]))
-        assembled = vectorize.assemble(weighted, FEATURES)
-        return splits.each_split(assembled.select(*identity, *FEATURES, INPUT_VECTOR))
-
-    stages = workspace.stage_group([f"assembled_{name}" for name in SPLITS], build)
+    stages = model_input_stages(workspace, data_dir, fast)
     assembled = union_all(stages)
     reports = {
         "split_balance": splits.balance(assembled),
@@ -115,7 +121,7 @@ def prepare_model_inputs(
     vector = F.col(INPUT_VECTOR)
     weights = F.filter(vectors.nonzero_entries(vector), lambda e: e["position"] >= len(FEATURES))
     return assembled.select(
-        *identity,
+        *_MEMBERSHIP,
         vectors.vector_size(vector).alias("vector_size"),
         F.array(*FEATURES).cast("array<double>").alias("stylometric"),
         F.size(weights).alias("n_weights"),
@@ -168,7 +174,7 @@ def load_feature_csv(
         lines = _through_csv(workspace, read_table(spark, data_dir, "feature_rows"))
     present = measures.present(lines)
     typed = measures.sanitized(lines, present).select(
-        F.col("row_id").cast("bigint"),
+        *ROW_KEY,
         "split_name",
         "text_clean",
         "label",

@@ -14,24 +14,16 @@ from inkprint.operators.relational import union_all
 from inkprint.plans.acquisition import labelled_stage
 from inkprint.schema import CLASSES, MACHINE, PAPER_KEY, SPLITS, TEXT_KEY
 from inkprint.session import concurrently
-from inkprint.sources.tables import read_table, read_texts, spread
+from inkprint.sources.tables import read_texts, spread
 from inkprint.sources.workspace import Workspace
 
 
-def read_featurizer(spark: SparkSession, data_dir: str) -> Featurizer:
-    """The featurizer with the stop list and the lexicon of a data folder."""
-    return Featurizer(
-        read_table(spark, data_dir, "stop_words"), read_table(spark, data_dir, "morph_lexicon")
-    )
-
-
 def _scored_corpus(workspace: Workspace, data_dir: str, detector_dir: str | None) -> DataFrame:
     spark = workspace.spark
     if detector_dir is None:
-        detector_dir = workspace.path("detectors", "delivery")
         texts = spread(labelled_stage(workspace, data_dir))
-        featurizer = read_featurizer(spark, data_dir)
-        Detector.fit_on_texts(workspace, featurizer, texts, PAPER_KEY).save(detector_dir)
+        fitted = Detector.fit_on_texts(workspace, Featurizer.read(spark, data_dir), texts, PAPER_KEY)
+        detector_dir = fitted.save(workspace, "delivery_detector")
     return Detector.load(spark, detector_dir).score(read_texts(spark, data_dir), TEXT_KEY)
 
 
@@ -45,7 +37,7 @@ def batch_score_corpus(
     """Classify every text of the corpus with a saved detector, and store the predictions.
 
     Without ``detector_dir``, one is first fitted on the raw delivery and saved in the workspace
-    as ``detectors/delivery``.
+    as ``models/delivery_detector``.
     """
     workspace = Workspace(spark, work_dir)
     scored = _scored_corpus(workspace, data_dir, detector_dir)
@@ -80,10 +72,10 @@ def detect_end_to_end(
     """Go from the raw delivery to a saved, evaluated detector and its verdict on every text.
 
     A rerun with the same ``work_dir`` resumes at the first incomplete stage and keeps the stored
-    splits and detector. Batch and stream scoring can load ``detectors/evaluated``.
+    splits and detector. Batch and stream scoring can load ``models/detector``.
     """
     workspace = Workspace(spark, work_dir, force=force)
-    featurizer = read_featurizer(spark, data_dir)
+    featurizer = Featurizer.read(spark, data_dir)
 
     texts = labelled_stage(workspace, data_dir)
     cleaned = workspace.stage("labelled_clean", lambda: featurizer.clean(spread(texts), PAPER_KEY))
@@ -95,12 +87,11 @@ def detect_end_to_end(
         lambda: splits.each_split(splits.random_split(described, PAPER_KEY)),
     )
 
-    detector_dir = workspace.path("detectors", "evaluated")
-    if Detector.is_saved(spark, detector_dir) and not force:
-        detector = Detector.load(spark, detector_dir)
+    if workspace.can_reuse_model("detector"):
+        detector = Detector(featurizer, workspace.load_model("detector"))
     else:
         detector = Detector.fit(featurizer, train, PAPER_KEY)
-        detector.save(detector_dir)
+        detector.save(workspace, "detector")
 
     shown = [*PAPER_KEY, "label", "clean_text", "split_name", "score", "predicted_label"]
     verdicts = workspace.stage(

@@ -18,6 +18,8 @@ from inkprint.session import concurrently
 from inkprint.sources.tables import read_table, read_texts
 from inkprint.sources.workspace import Workspace
 
+Encoders = Mapping[Similarity, EncoderLoader]
+
 
 def _light(spark: SparkSession, data_dir: str) -> DataFrame:
     return stylometry.with_light_features(read_texts(spark, data_dir))
@@ -73,20 +75,29 @@ def long_sentence_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured.withColumnRenamed(CONTEXTUAL.count_column, "n_vectors")
 
 
-def _stand_in_encoders(similarities: Sequence[Similarity]) -> dict[str, EncoderLoader]:
-    return {s.vector_column: encoding.hashed_ngram_encoder(s.dimensions) for s in similarities}
+def _stand_in_encoders() -> Encoders:
+    return {s: encoding.hashed_ngram_encoder(s.dimensions) for s in SIMILARITIES}
 
 
 def encode_sentences(
-    spark: SparkSession, data_dir: str, *, encoders: Mapping[str, EncoderLoader] | None = None
+    spark: SparkSession, data_dir: str, *, encoders: Encoders | None = None
 ) -> DataFrame:
     """Encode every sentence of every text, in the layout of the table ``sentence_vectors``.
 
-    ``encoders`` maps each vector column to a loader, such as ``encoding.onnx_encoder``. Without
-    them, hashed character trigrams stand in for pretrained models.
+    ``encoders`` maps each similarity feature to a loader, such as ``encoding.onnx_encoder``.
+    Without them, hashed character trigrams stand in for pretrained models.
     """
+    loaders = {s.vector_column: load for s, load in (encoders or _stand_in_encoders()).items()}
     sentences = encoding.numbered_sentences(read_texts(spark, data_dir), TEXT_KEY)
-    return encoding.encode(sentences, encoders or _stand_in_encoders(SIMILARITIES))
+    return encoding.encode(sentences, loaders)
+
+
+def encoded_similarity(
+    spark: SparkSession, data_dir: str, *, encoders: Encoders | None = None
+) -> DataFrame:
+    """Compute both similarity features straight from encoders, with no table of vectors."""
+    texts = read_texts(spark, data_dir)
+    return similarity.encoded_similarity_features(texts, encoders or _stand_in_encoders(), TEXT_KEY)
 
 
 def feature_tiers(workspace: Workspace, data_dir: str, fast: bool = False) -> DataFrame:

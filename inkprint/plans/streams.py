@@ -10,17 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkprint.ml.detector import Detector
+from inkprint.ml.detector import Detector, Featurizer
 from inkprint.operators import monitoring, stylometry
 from inkprint.operators.corpus import labelled
 from inkprint.operators.morphology import Traits
-from inkprint.plans.detection import read_featurizer
 from inkprint.plans.preprocessing import read_stemmer
 from inkprint.schema import CORPUS_COLUMNS, FILE_KEY, TEXT_KEY
 from inkprint.sources.tables import read_table, read_texts, small_table, spread, table_path
 from inkprint.sources.workspace import Workspace
 from inkprint.streaming import detection, inbox
-from inkprint.streaming.outputs import BatchFolders, BatchStep, ParquetLog, running_totals
+from inkprint.streaming.outputs import BatchFolders, BatchStep, ParquetLog, RunningTotals
 from inkprint.streaming.runner import DEFAULT_SETTINGS, PROGRESS_SCHEMA, StreamSettings
 
 
@@ -108,8 +107,7 @@ def stream_word_counts(
     records = inbox.parse_records(_open_inbox(spark, data_dir, json_dir, settings))
     key = ["label", "word"]
     counts = read_stemmer(spark, data_dir).occurrences(records, ["label"]).groupBy(*key).count()
-    output = BatchFolders(Workspace(spark, work_dir), "word_counts")
-    return running_totals(output, counts, key, settings)
+    return RunningTotals(Workspace(spark, work_dir), "word_counts", counts, key).run(settings)
 
 
 def stream_accuracy_by_hour(
@@ -122,9 +120,8 @@ def stream_accuracy_by_hour(
     """Keep a detector's accuracy per hour and source current, from the table ``stream_outputs``."""
     path = table_path(data_dir, "stream_outputs")
     verdicts = inbox.watch_table(spark, path, detection.VERDICT_SCHEMA, settings)
-    output = BatchFolders(Workspace(spark, work_dir), "accuracy_by_hour")
-    hourly = monitoring.accuracy_by_hour(verdicts)
-    return running_totals(output, hourly, ["hour_start", "source_model"], settings)
+    hourly, key = monitoring.accuracy_by_hour(verdicts), ["hour_start", "source_model"]
+    return RunningTotals(Workspace(spark, work_dir), "accuracy_by_hour", hourly, key).run(settings)
 
 
 def stream_progress_log(
@@ -150,12 +147,12 @@ def stream_progress_log(
 
 
 def corpus_detector(workspace: Workspace, data_dir: str) -> str:
-    """The folder ``detectors/corpus``, after fitting one on the labelled corpus if it has none."""
-    spark, folder = workspace.spark, workspace.path("detectors", "corpus")
-    if not Detector.is_saved(spark, folder):
-        texts, featurizer = labelled(read_texts(spark, data_dir)), read_featurizer(spark, data_dir)
-        Detector.fit_on_texts(workspace, featurizer, texts, TEXT_KEY).save(folder)
-    return folder
+    """The folder of the model ``corpus_detector``, fitted on the labelled corpus if need be."""
+    spark, name = workspace.spark, "corpus_detector"
+    if workspace.can_reuse_model(name):
+        return workspace.path("models", name)
+    texts, featurizer = labelled(read_texts(spark, data_dir)), Featurizer.read(spark, data_dir)
+    return Detector.fit_on_texts(workspace, featurizer, texts, TEXT_KEY).save(workspace, name)
 
 
 def stream_detect(

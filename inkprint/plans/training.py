@@ -17,15 +17,17 @@ from inkprint.ml.classifiers import (
     LOGISTIC_REGRESSION,
     RANDOM_FOREST,
     Family,
+    training_examples,
     with_scores,
 )
 from inkprint.ml.experiment import Experiment, scorecard
 from inkprint.operators import metrics
 from inkprint.operators.splits import in_split
-from inkprint.schema import ROW_KEY
+from inkprint.plans.datasets import model_input_stages
+from inkprint.schema import ROW_KEY, TEXT_KEY
 from inkprint.session import concurrently
 from inkprint.sources import feature_csv
-from inkprint.sources.tables import read_table, read_texts, small_table
+from inkprint.sources.tables import read_texts, small_table
 from inkprint.sources.workspace import Workspace
 
 TOP_IMPORTANCES = 25
@@ -33,7 +35,7 @@ MIN_PROBABILITY = 1e-6
 
 
 def _experiment(spark: SparkSession, data_dir: str) -> Experiment:
-    return Experiment(read_table(spark, data_dir, "feature_rows"))
+    return Experiment(read_texts(spark, data_dir, "feature_rows"))
 
 
 def _tuned_predictions(
@@ -129,6 +131,30 @@ def _save_winner(workspace: Workspace, winner: PipelineModel, card: DataFrame) -
     )
 
 
+def train_on_model_inputs(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    force: bool = False,
+    fast: bool = False,
+    family: Family = LOGISTIC_REGRESSION,
+) -> DataFrame:
+    """Tune a classifier on the stored input vectors of the corpus, and evaluate it held out."""
+    workspace = Workspace(spark, work_dir, force=force)
+    train, val, test = model_input_stages(workspace, data_dir, fast)
+
+    def tune() -> PipelineModel:
+        examples = training_examples(train, TEXT_KEY, train.count(), family)
+        classifier, _, _ = tuning.tune(examples, TEXT_KEY, family)
+        return PipelineModel([classifier])
+
+    name = f"corpus_{family.folder}"
+    scored = with_scores(workspace.model(name, tune), val.unionByName(test))
+    shown = scored.select(*TEXT_KEY, "split_name", "label", "score", "prediction")
+    return scorecard(workspace.save_stage(f"{name}_predictions", shown), ["split_name"])
+
+
 def cross_validate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each regularisation strength of the logistic regression fares in every fold."""
     trials = _experiment(spark, data_dir).cross_validate(LOGISTIC_REGRESSION)

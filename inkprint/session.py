@@ -15,15 +15,24 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 12
 
+DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # The state of streaming word counts grows with the vocabulary, so it belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def build_session(app_name: str = "inkprint", master: str | None = None) -> SparkSession:
-    """A session for the command line. Everything else is left to ``spark-submit``."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-    )
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session with the ``DEFAULTS``, except where the cluster or ``spark-submit`` sets them."""
+    builder = SparkSession.builder.appName(app_name)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in DEFAULTS.items():
+        if not given.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

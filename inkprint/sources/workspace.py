@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from inkprint.session import concurrently, shared_folder
 from inkprint.sources import files
 from inkprint.sources.feature_csv import DIALECT
+from inkprint.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +23,13 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 Build = Callable[[], DataFrame]
 
 
+def load_pipeline(spark: SparkSession, folder: str) -> PipelineModel:
+    """A pipeline that a workspace saved to the end."""
+    if not files.is_complete(spark, folder):
+        raise FileNotFoundError(f"Model missing or half-written: {folder}")
+    return PipelineModel.load(folder)
+
+
 class Workspace:
     """Named outputs under one root, on storage that outlives any executor.
 
@@ -111,20 +119,21 @@ class Workspace:
         """Whether a model was saved to the end and no rebuild is demanded."""
         return files.is_complete(self.spark, self.path("models", name)) and not self.force
 
-    def save_model(self, name: str, model: PipelineModel) -> PipelineModel:
-        """Save a fitted pipeline, replacing an older one."""
+    def save_model(
+        self, name: str, model: PipelineModel, tables: Mapping[str, DataFrame] | None = None
+    ) -> PipelineModel:
+        """Save a fitted pipeline, and any ``tables`` it is served with, replacing an older one."""
         path = self.path("models", name)
         model.write().overwrite().save(path)
+        for table, rows in (tables or {}).items():
+            rows.write.parquet(table_path(path, table))
         files.mark_complete(self.spark, path)
         log.info("Saved model %s", path)
         return model
 
     def load_model(self, name: str) -> PipelineModel:
-        """A pipeline whose save finished."""
-        path = self.path("models", name)
-        if not files.is_complete(self.spark, path):
-            raise FileNotFoundError(f"Model {name} is missing or half-written in {self.root}")
-        return PipelineModel.load(path)
+        """The pipeline saved under ``name``."""
+        return load_pipeline(self.spark, self.path("models", name))
 
     def model(self, name: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
         """The saved model; ``fit`` is called only if it cannot be reused."""

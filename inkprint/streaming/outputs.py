@@ -15,6 +15,8 @@ from inkprint.streaming.runner import DEFAULT_SETTINGS, BatchProgress, StreamSet
 
 BatchStep = Callable[[DataFrame], DataFrame]
 
+BATCHES_PER_SNAPSHOT = 100
+
 
 class StreamOutput:
     """A stream's place in a workspace: ``streams/NAME/output`` and ``streams/NAME/checkpoint``."""
@@ -67,7 +69,7 @@ class BatchFolders(StreamOutput):
         return run_stream(writer, self.checkpoint, settings)
 
     def paths(self) -> list[str]:
-        """The folders whose write finished, oldest first."""
+        """The folders whose write finished."""
         return files.complete_folders(self.spark, self.folder, "batch_*")
 
     def read(self, schema: StructType | str) -> DataFrame:
@@ -75,19 +77,54 @@ class BatchFolders(StreamOutput):
         return read_folders(self.spark, self.paths(), schema)
 
 
-def running_totals(
-    output: BatchFolders,
-    aggregate: DataFrame,
-    key: Sequence[str],
-    settings: StreamSettings = DEFAULT_SETTINGS,
-) -> DataFrame:
-    """Keep a streaming aggregate stored, and return its current value for every ``key``.
+class RunningTotals:
+    """A streaming aggregate, kept current on storage.
 
-    Spark's checkpointed state holds the totals. Each micro-batch stores the new totals of just
-    the keys it touched, so its cost does not grow with the table; a key's latest row is current.
+    Spark's checkpointed state holds the totals. A micro-batch stores the new totals of just the
+    keys it touched, so its cost does not grow with the table, and a key's latest row is current.
+    Now and then a snapshot ``totals_NNNNNN`` gathers those rows, so reading does not slow down
+    as batches pile up; folders older than the last snapshot are no longer read.
     """
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(output.write)
-    run_stream(writer, output.checkpoint, settings)
-    changes = output.read(StructType(list(aggregate.schema)).add("batch_id", "long"))
-    values = [F.max_by(c, "batch_id").alias(c) for c in aggregate.columns if c not in key]
-    return changes.groupBy(*key).agg(*values)
+
+    def __init__(
+        self,
+        workspace: Workspace,
+        name: str,
+        aggregate: DataFrame,
+        key: Sequence[str],
+        batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+    ):
+        self._changes = BatchFolders(workspace, name)
+        self._aggregate = aggregate
+        self._key = key
+        self._batches_per_snapshot = batches_per_snapshot
+
+    def run(self, settings: StreamSettings = DEFAULT_SETTINGS) -> DataFrame:
+        """Run the stream, and return the totals as they then stand."""
+        writer = self._aggregate.writeStream.outputMode("update").foreachBatch(self._store)
+        run_stream(writer, self._changes.checkpoint, settings)
+        return self.read()
+
+    def read(self) -> DataFrame:
+        """The current totals."""
+        return self._latest().drop("batch_id")
+
+    def _store(self, changed: DataFrame, batch_id: int) -> None:
+        self._changes.write(changed, batch_id)
+        path = files.join(self._changes.folder, f"totals_{batch_id:06d}")
+        is_due = (batch_id + 1) % self._batches_per_snapshot == 0
+        if is_due and not files.is_complete(self._changes.spark, path):
+            self._latest().write.options(**files.MARK_SUCCESS).parquet(path, mode="overwrite")
+
+    def _latest(self) -> DataFrame:
+        spark, paths = self._changes.spark, self._changes.paths()
+        if snapshots := files.complete_folders(spark, self._changes.folder, "totals_*"):
+            snapshot = max(snapshots, key=_batch_number)
+            paths = [snapshot, *(p for p in paths if _batch_number(p) > _batch_number(snapshot))]
+        schema = StructType(list(self._aggregate.schema)).add("batch_id", "long")
+        values = [F.max_by(c, "batch_id").alias(c) for c in schema.names if c not in self._key]
+        return read_folders(spark, paths, schema).groupBy(*self._key).agg(*values)
+
+
+def _batch_number(path: str) -> int:
+    return int(path.rpartition("_")[2])

@@ -66,13 +66,14 @@ def deliver(folder: Path, payloads: Sequence[str], first_number: int = 0) -> Non
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
     """Set options under ``spark.sql`` for a while."""
+    earlier = {name: spark.conf.get(f"spark.sql.{name}") for name in values}
     for name, value in values.items():
         spark.conf.set(f"spark.sql.{name}", value)
     try:
         yield
     finally:
-        for name in values:
-            spark.conf.unset(f"spark.sql.{name}")
+        for name, value in earlier.items():
+            spark.conf.set(f"spark.sql.{name}", value)
 
 
 def physical_plan(rows: DataFrame) -> str:

@@ -8,9 +8,12 @@ from collections import Counter
 
 import pytest
 
-from inkprint.ml.detector import Detector
-from inkprint.plans import detection, evaluation, streams, streams_sql
-from inkprint.schema import FILE_KEY, PAPER_KEY
+from inkprint.ml.classifiers import LOGISTIC_REGRESSION
+from inkprint.ml.detector import Detector, Featurizer
+from inkprint.ml.experiment import Experiment
+from inkprint.plans import datasets, detection, evaluation, streams, streams_sql
+from inkprint.schema import FILE_KEY, PAPER_KEY, SPLITS
+from inkprint.sources import feature_csv
 from inkprint.sources.workspace import Workspace
 from inkprint.streaming.outputs import BatchFolders
 from inkprint.streaming.runner import StreamSettings
@@ -38,7 +41,7 @@ def verdicts(spark, small_dir, work_dir):
 
 @pytest.fixture(scope="module")
 def detector_dir(work_dir, verdicts):
-    return str(work_dir / "detectors" / "evaluated")
+    return str(work_dir / "models" / "detector")
 
 
 def test_every_delivered_text_gets_a_split_and_a_verdict(spark, work_dir, verdicts):
@@ -62,7 +65,7 @@ def test_quality_on_held_out_texts_is_reported(work_dir, verdicts):
 
 
 def test_a_resumed_run_keeps_splits_and_detector(spark, small_dir, work_dir, verdicts):
-    kept = [work_dir / "detectors", work_dir / "stages" / "labelled_train"]
+    kept = [work_dir / "models", work_dir / "stages" / "labelled_train"]
     before = [snapshot(folder) for folder in kept]
     break_stage(work_dir, "labelled_features")
     break_stage(work_dir, "labelled_predictions")
@@ -86,7 +89,7 @@ def test_batch_scoring_and_the_journal_report(spark, small_dir, tmp_path):
     scored_texts = {(texts[row.text_id]["text"], row.score) for row in scored}
     assert len(scored_texts) == len({row["text"] for row in texts.values()})
 
-    saved = str(tmp_path / "detectors" / "delivery")
+    saved = str(tmp_path / "models" / "delivery_detector")
     journals = detection.machine_share_by_journal(spark, small_dir, detector_dir=saved).collect()
     assert sum(journal.n_texts for journal in journals) == len(texts)
     for journal in journals:
@@ -108,12 +111,31 @@ def test_awkward_texts_get_a_score(spark, odd_dir, detector_dir):
     assert all(0 <= row.score <= 1 for row in scored)
 
 
+def test_a_half_written_detector_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="half-written"):
+        Detector.load(spark, str(tmp_path))
+
+
+def test_a_model_of_the_exported_files_serves_raw_text(spark, odd_dir, tmp_path):
+    datasets.export_feature_csv(spark, odd_dir, tmp_path, fast=True)
+    paths = {name: str(tmp_path / "exports/feature_csv" / f"split_name={name}") for name in SPLITS}
+    experiment = Experiment(feature_csv.read_splits(spark, paths))
+    pipeline = experiment.fit_untuned(LOGISTIC_REGRESSION)
+    expected = dict(experiment.predictions(pipeline).select("row_id", "score").collect())
+
+    detector = Detector.from_measures(Featurizer.read(spark, odd_dir), pipeline)
+    folder = detector.save(Workspace(spark, tmp_path), "served")
+    served = detection.batch_score_corpus(spark, odd_dir, detector_dir=folder).collect()
+    assert expected
+    assert {r.text_id: r.score for r in served if r.text_id in expected} == pytest.approx(expected)
+
+
 def test_stream_verdicts_equal_batch_verdicts(spark, small_dir, tmp_path):
     stored = streams.stream_detect(spark, small_dir, tmp_path)
     cleaned = stored.selectExpr("file_no", "true_label AS label", "clean_text")
     assert_matches_sql(cleaned, small_dir, streams_sql.STREAM_PREPROCESS)
 
-    detector = Detector.load(spark, str(tmp_path / "detectors" / "corpus"))
+    detector = Detector.load(spark, str(tmp_path / "models" / "corpus_detector"))
     in_batch = detector.score(stored.select("file_no", "text"), FILE_KEY).collect()
     rows = stored.collect()
     assert {r[0]: r.predicted_label for r in rows} == {r[0]: r.predicted_label for r in in_batch}

@@ -82,8 +82,9 @@ def test_every_sentence_is_encoded_and_feeds_the_similarities(spark, odd_dir):
     assert sorted(row[:2] for row in encoded.collect()) == expected
 
     texts = read_table(spark, odd_dir, "abstracts")
-    measured = similarity.similarity_features(texts, encoded, ["text_id"]).join(texts, "text_id")
-    repetitive = measured.where(F.col("text").startswith("قصير")).first()
+    measured = similarity.similarity_features(texts, encoded, ["text_id"])
+    assert sorted(features.encoded_similarity(spark, odd_dir).collect()) == sorted(measured.collect())
+    repetitive = measured.join(texts, "text_id").where(F.col("text").startswith("قصير")).first()
     assert (repetitive.n_cls_vec, repetitive.feat_f97_bert_sim) == (6, 1.0)
     assert repetitive.n_sentence_vec == 10
     assert repetitive.feat_f88_semantic_sim < 1

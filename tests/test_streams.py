@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from inkprint.operators.cleaning import Stemmer
 from inkprint.plans import streams, streams_sql
+from inkprint.session import DEFAULTS
 from inkprint.sources.tables import read_table, table_path
 from inkprint.sources.workspace import Workspace
 from inkprint.streaming import inbox
-from inkprint.streaming.outputs import BatchFolders, ParquetLog, running_totals
+from inkprint.streaming.outputs import BatchFolders, ParquetLog, RunningTotals
 from inkprint.streaming.runner import StreamSettings
 from tests import odd_tables
-from tests.helpers import assert_matches_sql, deliver, report_rows, snapshot
+from tests.helpers import assert_matches_sql, deliver, report_rows, settings, snapshot
 
 
 @pytest.mark.parametrize(
@@ -36,23 +37,23 @@ def test_instalments_and_a_replay_add_up_to_the_whole(spark, odd_dir, tmp_path,
     data_dir, work_dir = odd_tables.write(tmp_path / "data", tables), tmp_path / "work"
     watched = tmp_path / "data" / f"{source}.parquet"
     watched.mkdir()
-    settings = StreamSettings(files_per_batch=1)
+    one_by_one = StreamSettings(files_per_batch=1)
 
     def arrive(part):
         pq.write_table(rows.take(list(range(part, len(rows), 3))), watched / f"{part}.parquet")
 
     arrive(0)
     arrive(1)
-    job(spark, data_dir, work_dir, settings=settings)
+    job(spark, data_dir, work_dir, settings=one_by_one)
     # As after a crash: the second batch is written, but not recorded as done.
     for commit in work_dir.glob("streams/*/checkpoint/commits/*1*"):
         commit.unlink()
     arrive(2)
-    job(spark, data_dir, work_dir, settings=settings)
+    job(spark, data_dir, work_dir, settings=one_by_one)
 
     (output,) = work_dir.glob("streams/*/output")
     before = snapshot(output)
-    result = job(spark, data_dir, work_dir, settings=settings)
+    result = job(spark, data_dir, work_dir, settings=one_by_one)
     assert snapshot(output) == before
     assert_matches_sql(result, odd_dir, getattr(streams_sql, job.__name__.upper()))
 
@@ -99,10 +100,10 @@ def test_at_the_time_limit_the_running_batch_may_finish(spark, tmp_path):
         return batch
 
     deliver(tmp_path / "inbox", ["{}"])
-    settings = StreamSettings(follow=True, trigger_seconds=0.2, time_limit_s=3)
+    limited = StreamSettings(follow=True, trigger_seconds=0.2, time_limit_s=3)
     output = BatchFolders(Workspace(spark, tmp_path), "slow")
-    arriving = inbox.watch_json_files(spark, str(tmp_path / "inbox"), settings)
-    assert [batch.batch_id for batch in output.run(arriving, settings, slowly)] == [0]
+    arriving = inbox.watch_json_files(spark, str(tmp_path / "inbox"), limited)
+    assert [batch.batch_id for batch in output.run(arriving, limited, slowly)] == [0]
     assert output.read(arriving.schema).count() == 1
     assert spark.streams.active == []
 
@@ -120,6 +121,23 @@ def test_word_counts_with_a_stop_list_too_large_for_the_plan(spark, odd_dir):
     stemmer = Stemmer(read_table(spark, odd_dir, "stop_words"), max_inline=1)
     arriving = inbox.watch_table(spark, table_path(odd_dir, "stream_inbox"), inbox.INBOX_SCHEMA)
     words = stemmer.occurrences(inbox.parse_records(arriving), ["label"])
-    output, key = BatchFolders(Workspace(spark), "counts"), ["label", "word"]
-    totals = running_totals(output, words.groupBy(*key).count(), key)
+    key = ["label", "word"]
+    totals = RunningTotals(Workspace(spark), "counts", words.groupBy(*key).count(), key).run()
     assert_matches_sql(totals, odd_dir, streams_sql.STREAM_WORD_COUNTS)
+
+
+def test_totals_are_read_from_the_last_snapshot_onwards(spark, tmp_path):
+    deliver(tmp_path / "inbox", list("abac"))
+    one_by_one = StreamSettings(files_per_batch=1)
+    arriving = inbox.watch_json_files(spark, str(tmp_path / "inbox"), one_by_one)
+    counts = arriving.groupBy("payload").count()
+    totals = RunningTotals(Workspace(spark, tmp_path), "counts", counts, ["payload"], 2)
+    with settings(spark, {name.removeprefix("spark.sql."): v for name, v in DEFAULTS.items()}):
+        totals.run()
+        # The batch that made the last snapshot is replayed.
+        for commit in tmp_path.glob("streams/*/checkpoint/commits/*3*"):
+            commit.unlink()
+        deliver(tmp_path / "inbox", ["a"], first_number=4)
+        current = totals.run()
+    assert dict(current.collect()) == {"a": 3, "b": 1, "c": 1}
+    assert {path.split("/")[-2] for path in current.inputFiles()} == {"totals_000003", "batch_000004"}

@@ -6,9 +6,11 @@ import sys
 
 import pytest
 import regex
+from pyspark.ml.feature import NGram, Tokenizer
 from pyspark.sql import functions as F
 
 from inkprint.functions import arabic, arrays, numbers, style, tokens, vectors
+from inkprint.operators import frequency
 from inkprint.operators.stylometry import LIGHT_FEATURES, with_light_features
 from inkprint.sources.tables import small_table
 from tests import brute_force
@@ -28,6 +30,15 @@ def test_ascii_tokenisers_do_not_split_at_other_spaces(spark):
     assert apply(spark, tokens.quick_word_count, texts) == [None, 1, 4, 1]
 
 
+def test_ngrams_with_empty_terms_are_those_of_mllib(spark):
+    texts = small_table(spark, [(" a  B\tc ",), ("",), ("d e",)], "text string")
+    tokenized = Tokenizer(inputCol="text", outputCol="terms").transform(texts)
+    found = frequency.ngrams(texts, tokens.terms(F.col("text"), keep_empty=True)).collect()
+    for n in (1, 2, 3):
+        grams = NGram(n=n, inputCol="terms", outputCol="grams").transform(tokenized).collect()
+        assert [row.ngram for row in found if row.n == n] == [g for row in grams for g in row.grams]
+
+
 def test_sentences(spark):
     texts = [None, "...", f"a b.{NBSP}c{QUESTION}! d\ne 3.5"]
     assert apply(spark, tokens.sentences, texts) == [[], [], ["a b", "c", "d\ne 3", "5"]]

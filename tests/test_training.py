@@ -116,6 +116,14 @@ def test_tuning_is_reported(work_dir, card):
     assert float(summary["elapsed_s"]) > 0
 
 
+def test_training_on_the_stored_vectors_of_the_corpus(spark, small_dir, tmp_path):
+    rows = training.train_on_model_inputs(spark, small_dir, tmp_path).collect()
+    assert {row.split_name for row in rows} == {"val", "test"}
+    for row in rows:
+        assert row.n_records == Workspace(spark, tmp_path).row_count(f"assembled_{row.split_name}")
+        assert row.roc_auc >= 0.7
+
+
 def test_held_out_rows_affect_no_score(spark, odd_dir):
     lines = read_table(spark, odd_dir, "feature_rows")
     relabelled = F.when(F.col("split_name") == "train", F.col("label")).otherwise("1")
