@@ -68,7 +68,7 @@ def _parser() -> argparse.ArgumentParser:
             argument_default=argparse.SUPPRESS,
         )
         command.add_argument("data_dir", help="the folder of the input tables")
-        command.add_argument("--output", default=None, help="a new folder for the result as Parquet")
+        command.add_argument("--output", default=None, help="a new Parquet folder for the result")
         command.add_argument("--master", default=None, help="the Spark master, if not yet set")
         _add_job_options(command, inspect.signature(job).parameters)
     return parser

@@ -44,7 +44,8 @@ class Family:
 
     def settings(self) -> list[Setting]:
         """Every combination of the grid's values, the first values first."""
-        return [dict(zip(self.grid, values, strict=True)) for values in product(*self.grid.values())]
+        combinations = product(*self.grid.values())
+        return [dict(zip(self.grid, values, strict=True)) for values in combinations]
 
     def fit(self, examples: DataFrame, **setting: Any) -> Model:
         """Fit on ``training_examples``, with ``setting`` overriding the untuned one."""

@@ -27,8 +27,7 @@ class Featurizer:
     """Turns raw ``text`` into the ``MODEL_INPUTS``. ``key`` names columns that identify a row."""
 
     def __init__(self, stop_words: DataFrame, lexicon: DataFrame):
-        self.stop_words = stop_words
-        self.lexicon = lexicon
+        self.tables = {"stop_words": stop_words, "morph_lexicon": lexicon}
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Featurizer:
@@ -37,11 +36,11 @@ class Featurizer:
 
     @cached_property
     def _stemmer(self) -> Stemmer:
-        return Stemmer(self.stop_words)
+        return Stemmer(self.tables["stop_words"])
 
     @cached_property
     def _traits(self) -> Traits:
-        return Traits(self.lexicon)
+        return Traits(self.tables["morph_lexicon"])
 
     def clean(self, texts: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``clean_text``."""
@@ -101,7 +100,8 @@ class Detector:
         values = {feature: "0D" if feature in DEEP_FEATURES else feature for feature in FEATURES}
         measures = ", ".join(f"{values[f]} AS {name}" for name, f in FEATURE_OF_MEASURE.items())
         statement = f"SELECT *, clean_text AS text_clean, {measures} FROM __THIS__"
-        return cls(featurizer, PipelineModel([SQLTransformer(statement=statement), *pipeline.stages]))
+        renaming = SQLTransformer(statement=statement)
+        return cls(featurizer, PipelineModel([renaming, *pipeline.stages]))
 
     def classify(self, prepared: DataFrame) -> DataFrame:
         """Add ``score`` and ``predicted_label`` to rows that have the ``MODEL_INPUTS``."""
@@ -114,8 +114,7 @@ class Detector:
 
     def save(self, workspace: Workspace, name: str) -> str:
         """Store the detector as a model of the workspace, and return its folder."""
-        tables = {"stop_words": self.featurizer.stop_words, "morph_lexicon": self.featurizer.lexicon}
-        workspace.save_model(name, self.model, tables)
+        workspace.save_model(name, self.model, self.featurizer.tables)
         return workspace.path("models", name)
 
     @classmethod

@@ -81,7 +81,7 @@ def _nodes(spark: SparkSession, forest: RandomForestClassificationModel) -> pd.D
 
 
 def _votes_when_cut(nodes: pd.DataFrame, depth: int) -> np.ndarray:
-    """For each leaf's row, the probability of machine text that its tree gives if cut at ``depth``."""
+    """At each leaf's row, its tree's probability of machine text if cut at ``depth``."""
     left, right = nodes["left"].to_numpy(), nodes["right"].to_numpy()
     forks_by_level = []
     level = np.flatnonzero(nodes["id"] == 0)

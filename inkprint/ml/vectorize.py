@@ -45,7 +45,7 @@ def assembler(features: Sequence[str]) -> VectorAssembler:
 
 
 def assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the input vector. Absent feature columns are skipped with a warning; TF-IDF must exist."""
+    """Add the input vector. Absent features are skipped with a warning; TF-IDF must exist."""
     if TFIDF not in rows.columns:
         raise ValueError(f"Column {TFIDF} is missing: apply the fitted TF-IDF pipeline first")
     return without_slot_names(assembler(measures.present(rows, features)).transform(rows))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkprint.functions import arabic, tokens
@@ -14,6 +14,10 @@ from inkprint.operators.morphology import likeliest_analyses
 MIN_WORD_LENGTH = 2
 
 
+def _folded_words(text: str) -> Column:
+    return arabic.script_runs(arabic.fold_spelling(F.col(text)), MIN_WORD_LENGTH)
+
+
 class Stemmer:
     """Cleaning by light stemming, which needs only a stop list (a table with ``word``).
 
@@ -26,20 +30,21 @@ class Stemmer:
 
     def with_words(self, texts: DataFrame, key: Sequence[str], text: str = "text") -> DataFrame:
         """Add ``clean_words``: the stems in order, repeats kept."""
-        runs = arabic.script_runs(arabic.fold_spelling(F.col(text)), MIN_WORD_LENGTH)
-        kept = self._stop_words.remove_from(texts.withColumn("clean_words", runs), key, "clean_words")
+        split = texts.withColumn("clean_words", _folded_words(text))
+        kept = self._stop_words.remove_from(split, key, "clean_words")
         return kept.withColumn("clean_words", arabic.light_stems(F.col("clean_words")))
 
     def clean(self, texts: DataFrame, key: Sequence[str], text: str = "text") -> DataFrame:
         """Add ``clean_text``: the stems joined by single spaces, never null."""
         stemmed = self.with_words(texts, key, text)
-        return stemmed.withColumn("clean_text", F.array_join("clean_words", " ")).drop("clean_words")
+        joined = stemmed.withColumn("clean_text", F.array_join("clean_words", " "))
+        return joined.drop("clean_words")
 
     def occurrences(self, texts: DataFrame, keep: Sequence[str], text: str = "text") -> DataFrame:
         """One row per clean ``word`` of each text, beside the columns ``keep``. Stateless."""
-        runs = arabic.script_runs(arabic.fold_spelling(F.col(text)), MIN_WORD_LENGTH)
+        words = texts.select(*keep, F.explode(_folded_words(text)).alias("word"))
         return (
-            self._stop_words.exclude_rows(texts.select(*keep, F.explode(runs).alias("word")))
+            self._stop_words.exclude_rows(words)
             .withColumn("word", arabic.strip_prefix(F.col("word")))
             .withColumn("word", arabic.strip_suffix(F.col("word")))
         )

@@ -23,7 +23,10 @@ WordRule = Callable[[Column], Column]
 
 
 class WordSet:
-    """The distinct words of a table's ``word`` column. ``key`` names columns that identify a row."""
+    """The distinct words of a table's ``word`` column.
+
+    In all methods, ``key`` names columns that identify a row.
+    """
 
     def __init__(self, words: DataFrame, max_inline: int = MAX_INLINE_WORDS):
         self.words = words.select("word").where(F.length("word") > 0)
@@ -100,8 +103,8 @@ def _fetch_if_small(entries: DataFrame, max_entries: int) -> list[tuple[int, str
 def _in_list(words: set[str]) -> str:
     # Column.isin would cross into the JVM several times for each word. Whatever is not plain
     # letters goes in as bytes, so nothing needs escaping.
-    literals = [f"'{w}'" if w.isalpha() else f"string(X'{w.encode().hex()}')" for w in sorted(words)]
-    return f"word IN ({', '.join(literals)})" if literals else "false"
+    literals = [f"'{w}'" if w.isalpha() else f"string(X'{w.encode().hex()}')" for w in words]
+    return f"word IN ({', '.join(sorted(literals))})" if literals else "false"
 
 
 def _inline_lookup(entries: list[tuple[int, str, str]]) -> WordRule:

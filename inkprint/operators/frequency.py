@@ -93,29 +93,30 @@ def most_frequent_screened(
 
     A first pass counts occurrences by hash bucket (after Park, Chen and Yu, 1995), and a second
     counts the items of the heaviest buckets. No item outnumbers its bucket, so the result is
-    final unless another bucket reaches the count at rank ``k``; then a third pass counts the
-    items of all such buckets. ``occurrences`` should be cheap to read again.
+    final unless another bucket reaches the count at rank ``k``; then the items of all such
+    buckets are counted. ``occurrences`` should be cheap to read again.
     """
     bucketed = occurrences.withColumn("_bucket", F.pmod(F.xxhash64(*by, item), F.lit(n_buckets)))
-    totals = checkpointed(bucketed.groupBy(*by, "_bucket").count())
+    totals = bucketed.groupBy(*by, "_bucket").count()
 
     def leaders_in(buckets: DataFrame) -> DataFrame:
         at_most_n_buckets = F.broadcast(buckets.select("_bucket").distinct())
         candidates = bucketed.join(at_most_n_buckets, "_bucket", "left_semi")
         return most_frequent(candidates.groupBy(*by, item).count(), by, k, item)
 
-    heaviest = top_k(totals, by, [F.desc("count"), "_bucket"], k * buckets_per_rank, "_place")
+    n_heaviest = k * buckets_per_rank
+    heaviest = checkpointed(top_k(totals, by, [F.desc("count"), "_bucket"], n_heaviest, "_place"))
     leaders = checkpointed(leaders_in(heaviest))
 
-    group = F.struct(F.lit(0), *by).alias("_group")
-    last_places = leaders.where(F.col(f"{item}_rank") == k).select(group, F.col("count").alias("_bar"))
-    contenders = (
-        totals.select(group, "_bucket", "count")
-        .join(last_places, "_group", "left")
-        .where(F.col("_bar").isNull() | (F.col("count") >= F.col("_bar")))
-    )
-    is_final = contenders.join(heaviest, "_bucket", "left_anti").isEmpty()
-    return leaders if is_final else leaders_in(contenders)
+    def reaching_rank_k(buckets: DataFrame) -> DataFrame:
+        # Structs are equal even where their fields are null.
+        group = F.struct(F.lit(0), *by).alias("_group")
+        bars = leaders.where(F.col(f"{item}_rank") == k).select(group, F.col("count").alias("_bar"))
+        with_bars = buckets.select(group, "_bucket", "count").join(bars, "_group", "left")
+        return with_bars.where(F.col("count") >= F.ifnull("_bar", F.lit(0)))
+
+    is_final = reaching_rank_k(heaviest.where(F.col("_place") == n_heaviest)).isEmpty()
+    return leaders if is_final else leaders_in(reaching_rank_k(totals))
 
 
 def rank_frequency(counts: DataFrame, by: Sequence[str], k: int) -> DataFrame:

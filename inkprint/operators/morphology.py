@@ -72,8 +72,9 @@ class Traits:
     def count_words(self, rows: DataFrame, key: Sequence[str], words: Column) -> DataFrame:
         """Add ``n_nouns``, ``n_verbs``, ``n_adverbs``, ``n_nominatives`` and ``n_singulars``."""
         coded = self._codes.replace_words(rows, key, words, "_codes", lambda _: F.lit(""))
+        n_codes = F.octet_length("_codes")
         counts = {
-            f"n_{trait}": F.octet_length("_codes") - F.octet_length(F.replace("_codes", F.lit(code)))
+            f"n_{trait}": n_codes - F.octet_length(F.replace("_codes", F.lit(code)))
             for trait, code in self._CODES.items()
         }
         joined = coded.withColumn("_codes", F.array_join("_codes", ""))

@@ -36,7 +36,7 @@ def with_lengths(texts: DataFrame, text: str = "text") -> DataFrame:
 
 
 def length_stats(measured: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group of ``with_lengths`` rows: ``n_texts``, and avg, min, max and std of both lengths."""
+    """Per group of ``with_lengths`` rows: ``n_texts`` and each length's avg, min, max and std."""
     statistics = {"avg": F.avg, "min": F.min, "max": F.max, "std": F.stddev_samp}
     return measured.groupBy(*by).agg(
         F.count("*").alias("n_texts"),

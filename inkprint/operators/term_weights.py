@@ -15,7 +15,8 @@ MIN_DOCUMENT_FREQUENCY = 2
 
 def document_frequencies(rows: DataFrame, terms: Column, is_train: Column) -> DataFrame:
     """For each ``term``, the training rows (``df``) and all rows (``count``) that hold it."""
-    holders = rows.select(is_train.alias("_train"), F.explode(F.array_distinct(terms)).alias("term"))
+    term = F.explode(F.array_distinct(terms))
+    holders = rows.select(is_train.alias("_train"), term.alias("term"))
     return holders.groupBy("term").agg(
         F.count_if("_train").alias("df"), F.count("*").alias("count")
     )

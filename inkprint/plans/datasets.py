@@ -85,7 +85,7 @@ def _split_texts_and_features(
 
 
 def model_input_stages(workspace: Workspace, data_dir: str, fast: bool = False) -> list[DataFrame]:
-    """The stages ``assembled_train``, ``assembled_val`` and ``assembled_test``, built if need be."""
+    """The stage ``assembled_SPLIT`` of each split, built from the corpus if need be."""
 
     def build() -> list[DataFrame]:
         texts, features = _split_texts_and_features(workspace, data_dir, fast)

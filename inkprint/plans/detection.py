@@ -22,7 +22,8 @@ def _scored_corpus(workspace: Workspace, data_dir: str, detector_dir: str | None
     spark = workspace.spark
     if detector_dir is None:
         texts = spread(labelled_stage(workspace, data_dir))
-        fitted = Detector.fit_on_texts(workspace, Featurizer.read(spark, data_dir), texts, PAPER_KEY)
+        featurizer = Featurizer.read(spark, data_dir)
+        fitted = Detector.fit_on_texts(workspace, featurizer, texts, PAPER_KEY)
         detector_dir = fitted.save(workspace, "delivery_detector")
     return Detector.load(spark, detector_dir).score(read_texts(spark, data_dir), TEXT_KEY)
 

@@ -14,7 +14,8 @@ KEEP_SCRIPT = f"SELECT text_id, {joined(arabic_runs('text'))} AS script_text FRO
 TOKENIZE_SCRIPT = rf"""
 SELECT text_id,
        list_filter({words("text")},
-           lambda w: regexp_full_match(w, '[\x{{0600}}-\x{{06FF}}\x{{0750}}-\x{{077F}}]+')) AS tokens,
+           lambda w: regexp_full_match(w, '[\x{{0600}}-\x{{06FF}}\x{{0750}}-\x{{077F}}]+')
+       ) AS tokens,
        len(tokens)::INTEGER AS n_tokens
 FROM abstracts
 """

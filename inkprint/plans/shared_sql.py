@@ -100,7 +100,8 @@ stems AS (
 cleaned AS (
     SELECT t.*, coalesce(ws, []) AS clean_words, {joined("ws")} AS clean_text
     FROM {table} t
-    LEFT JOIN (SELECT {key}, list(word ORDER BY place) AS ws FROM stems GROUP BY 1) USING ({key}))"""
+    LEFT JOIN (SELECT {key}, list(word ORDER BY place) AS ws FROM stems GROUP BY {key})
+    USING ({key}))"""
 
 
 CLEANED_CORPUS = cleaning("abstracts", "text_id")

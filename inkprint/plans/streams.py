@@ -132,7 +132,7 @@ def stream_progress_log(
     json_dir: str | None = None,
     settings: StreamSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Archive the inbox, report this run's micro-batches, and set their rows beside those stored."""
+    """Archive the inbox, log this run's micro-batches, and compare logged with stored rows."""
     workspace = Workspace(spark, work_dir)
     arriving = _open_inbox(spark, data_dir, json_dir, settings)
     output = ParquetLog(workspace, "archive")

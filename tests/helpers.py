@@ -26,7 +26,10 @@ def table_rows(data_dir: str, name: str) -> list[dict[str, Any]]:
 
 
 def apply(
-    spark: SparkSession, function: Callable[[Column], Column], values: Sequence, kind: str = "string"
+    spark: SparkSession,
+    function: Callable[[Column], Column],
+    values: Sequence,
+    kind: str = "string",
 ) -> list:
     """A column function's result for each value."""
     rows = small_table(spark, list(enumerate(values)), f"place int, value {kind}")

@@ -76,7 +76,8 @@ FIELDS = [None, "", "NaN", "Infinity", "-inf", "n/a", "0,5", "١٢", "1f", "0x1p
 FIELDS += [" 2 ", "+3", "-0", "4.", ".5", "1E-2", "7"]
 
 CLEAN_TEXTS = [None, "", " ", " outer  spaces ", 'a "quoted", text', '"', '""', "back\\slash\\"]
-CLEAN_TEXTS += ["line\nbreak", "cr\r\nlf\rend\r", "#hash", f"ÉCOLE école{NBSP}x\tÉcole", '\\"', "\n"]
+CLEAN_TEXTS += ["line\nbreak", "cr\r\nlf\rend\r", "#hash", f"ÉCOLE école{NBSP}x\tÉcole"]
+CLEAN_TEXTS += ['\\"', "\n", 'nul"\0']
 
 BROKEN_PAYLOADS = [
     None,
@@ -198,7 +199,8 @@ def _sentence_vectors(chance: random.Random, n_texts: int) -> pa.Table:
         for number in range(-1, 17)
         if i % 11 and chance.random() < 0.9
     ]
-    return _table(rows + rows[::3], "text_id:int64 sentence_no:int32 sentence_vec:vector cls_vec:vector")
+    columns = "text_id:int64 sentence_no:int32 sentence_vec:vector cls_vec:vector"
+    return _table(rows + rows[::3], columns)
 
 
 def _feature_rows(chance: random.Random, texts: Sequence[str | None]) -> pa.Table:
@@ -216,7 +218,7 @@ def _feature_rows(chance: random.Random, texts: Sequence[str | None]) -> pa.Tabl
         )
         for i, text in enumerate(texts)
     ]
-    return _table(rows, " ".join(["row_id:int64 split_name text_clean label model_name", *MEASURES]))
+    return _table(rows, "row_id:int64 split_name text_clean label model_name " + " ".join(MEASURES))
 
 
 def _stream_outputs(chance: random.Random) -> pa.Table:

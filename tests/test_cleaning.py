@@ -64,7 +64,7 @@ def test_a_table_too_large_for_the_plan_is_joined_with_the_same_result(spark, od
     ids=["empty", "special characters", "oversized entry"],
 )
 def test_any_word_can_be_an_entry(spark, members):
-    table = small_table(spark, [(word, word[::-1]) for word in members], "word string, value string")
+    table = small_table(spark, [(w, w[::-1]) for w in members], "word string, value string")
     rows = small_table(spark, [(None, ["other", *members])], "id int, words array<string>")
     word_set = WordSet(table)
     assert word_set.remove_from(rows, ["id"], "words").first().words == ["other"]

@@ -43,13 +43,15 @@ def test_a_text_vector_is_the_mean_of_the_saved_word_vectors(spark, odd_dir, tmp
         assert row.text_vector == pytest.approx(total / max(row.n_terms, 1), abs=1e-6)
 
     before = snapshot(tmp_path)
-    assert sorted(training.word2vec_text_vectors(spark, odd_dir, tmp_path).collect()) == sorted(rows)
+    again = training.word2vec_text_vectors(spark, odd_dir, tmp_path).collect()
+    assert sorted(again) == sorted(rows)
     assert snapshot(tmp_path) == before
 
 
 def test_an_oversized_vocabulary_shares_vectors_and_loses_no_word(spark, odd_dir, tmp_path):
     lines, terms = read_table(spark, odd_dir, "feature_rows"), tokens.terms(F.col(TERMS))
-    rows = text_vectors(Workspace(spark, tmp_path), lines, ["row_id"], terms, max_vectors=8).collect()
+    workspace = Workspace(spark, tmp_path)
+    rows = text_vectors(workspace, lines, ["row_id"], terms, max_vectors=8).collect()
     _, known = known_terms(odd_dir)
     assert len(saved_vectors(spark, tmp_path)) <= 8
     assert {row.row_id: row.n_known for row in rows} == {i: len(known[i]) for i in known}
@@ -83,7 +85,8 @@ def test_every_sentence_is_encoded_and_feeds_the_similarities(spark, odd_dir):
 
     texts = read_table(spark, odd_dir, "abstracts")
     measured = similarity.similarity_features(texts, encoded, ["text_id"])
-    assert sorted(features.encoded_similarity(spark, odd_dir).collect()) == sorted(measured.collect())
+    direct = features.encoded_similarity(spark, odd_dir)
+    assert sorted(direct.collect()) == sorted(measured.collect())
     repetitive = measured.join(texts, "text_id").where(F.col("text").startswith("قصير")).first()
     assert (repetitive.n_cls_vec, repetitive.feat_f97_bert_sim) == (6, 1.0)
     assert repetitive.n_sentence_vec == 10
@@ -112,7 +115,8 @@ def lookup_model(table: np.ndarray) -> bytes:
 
     float32, int64 = 1, 7
     shape = b"".join(field(1, size) for size in table.shape)
-    weights = shape + field(2, float32) + field(8, b"table") + field(9, table.astype("<f4").tobytes())
+    values = table.astype("<f4").tobytes()
+    weights = shape + field(2, float32) + field(8, b"table") + field(9, values)
     gather = field(1, b"table") + field(1, b"input_ids") + field(2, b"states") + field(4, b"Gather")
     ports = field(11, port(b"input_ids", int64)) + field(12, port(b"states", float32))
     graph = field(1, gather) + field(2, b"lookup") + field(5, weights) + ports

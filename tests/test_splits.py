@@ -58,7 +58,13 @@ def test_stored_splits_are_reused_only_if_all_are_complete(spark, odd_dir, tmp_p
 
 @pytest.mark.parametrize(
     ("class_sizes", "train", "val"),
-    [((0, 1), 70, 15), ((3, 20), 70, 15), ((100, 200_001), 70, 15), ((5, 9), 100, 0), ((5, 9), 0, 0)],
+    [
+        ((0, 1), 70, 15),
+        ((3, 20), 70, 15),
+        ((100, 200_001), 70, 15),
+        ((5, 9), 100, 0),
+        ((5, 9), 0, 0),
+    ],
 )
 def test_an_exact_split_has_exact_sizes(spark, class_sizes, train, val):
     label = (F.col("id") >= class_sizes[0]).cast("int")

@@ -130,7 +130,7 @@ def test_evaluation_reports(spark, tiny_dir, tmp_path):
     assert [r["run_kind"] for r in report_rows(tmp_path, "batch_vs_stream")] == ["batch", "stream"]
 
 
-def test_delivered_csv_may_have_line_breaks_short_lines_and_absent_measures(spark, tmp_path, caplog):
+def test_csv_may_have_line_breaks_short_lines_and_absent_measures(spark, tmp_path, caplog):
     # Made-up lines, some of them damaged on purpose.
     lines = [
         "row_id,label,text_clean,model_name,f004_ws_over_C",

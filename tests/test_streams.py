@@ -140,4 +140,5 @@ def test_totals_are_read_from_the_last_snapshot_onwards(spark, tmp_path):
         deliver(tmp_path / "inbox", ["a"], first_number=4)
         current = totals.run()
     assert dict(current.collect()) == {"a": 3, "b": 1, "c": 1}
-    assert {path.split("/")[-2] for path in current.inputFiles()} == {"totals_000003", "batch_000004"}
+    folders_read = {path.split("/")[-2] for path in current.inputFiles()}
+    assert folders_read == {"totals_000003", "batch_000004"}

@@ -42,7 +42,7 @@ def test_ngrams_with_empty_terms_are_those_of_mllib(spark):
 def test_sentences(spark):
     texts = [None, "...", f"a b.{NBSP}c{QUESTION}! d\ne 3.5"]
     assert apply(spark, tokens.sentences, texts) == [[], [], ["a b", "c", "d\ne 3", "5"]]
-    lengths = apply(spark, lambda text: tokens.sentence_lengths(tokens.words_and_breaks(text)), texts)
+    lengths = apply(spark, lambda t: tokens.sentence_lengths(tokens.words_and_breaks(t)), texts)
     assert lengths == [[], [], [2, 1, 3, 1]]
 
 

@@ -56,7 +56,7 @@ def examples(spark):
 
 def test_the_best_validation_model_wins_and_is_saved_whole(spark, small_dir, work_dir, card):
     assert len(card) == 6
-    winner = min((-row.f1_macro, model) for (model, split), row in card.items() if split == "val")[1]
+    _, winner = min((-row.f1_macro, row.model) for row in card.values() if row.split_name == "val")
     assert {key for key, row in card.items() if row.is_best} == {(winner, "val"), (winner, "test")}
 
     workspace = Workspace(spark, work_dir)

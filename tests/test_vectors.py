@@ -68,7 +68,8 @@ def test_model_inputs_hold_features_and_weights_learned_on_train(spark, odd_dir,
     workspace = Workspace(spark, tmp_path)
     texts = {row.text_id: row for row in workspace.load_stage("preprocessed").collect()}
     features = {row.text_id: row for row in datasets.feature_tiers(workspace, odd_dir).collect()}
-    weigh = brute_force.tfidf([texts[r.text_id].clean_text for r in rows if r.split_name == "train"])
+    train = [texts[row.text_id].clean_text for row in rows if row.split_name == "train"]
+    weigh = brute_force.tfidf(train)
 
     assert [r.text_id for r in rows] == sorted(i for i in texts if texts[i].label in (0, 1))
     for row in rows:
