@@ -42,6 +42,11 @@ class Featurizer:
     def _traits(self) -> Traits:
         return Traits(self.tables["morph_lexicon"])
 
+    @property
+    def is_inline(self) -> bool:
+        """Whether both dictionaries fit in the plan, which makes all the work a projection."""
+        return self._stemmer.is_inline and self._traits.is_inline
+
     def clean(self, texts: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``clean_text``."""
         return self._stemmer.clean(texts, key)

@@ -1,13 +1,14 @@
 """Grid search by cross-validation.
 
 Unlike MLlib's ``CrossValidator``, it keeps the score of every fold, draws folds that do not
-depend on partitioning, runs the fits of all folds side by side, and fits one forest per fold
-instead of one per setting.
+depend on partitioning, runs small fits side by side, and fits one forest per fold instead of one
+per setting.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -31,6 +32,8 @@ log = logging.getLogger(__name__)
 
 N_FOLDS = 3
 
+_TASKS_PER_CORE = 4
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -73,7 +76,7 @@ def cross_validate(
         fits = [partial(try_all_forests, fold) for fold in range(n_folds)]
     else:
         fits = [partial(try_one, *pair) for pair in product(range(n_folds), range(len(settings)))]
-    predictions = union_all(concurrently(examples.sparkSession, fits))
+    predictions = union_all(concurrently(examples.sparkSession, fits, _fits_at_once(examples)))
     counts = metrics.confusion_counts(predictions, ["setting", "fold"])
     results = {
         (row.setting, row.fold): (row.n_records, row.f1_weighted)
@@ -87,6 +90,12 @@ def cross_validate(
     return [trial(number) for number in range(len(settings))]
 
 
+def _fits_at_once(examples: DataFrame) -> int:
+    """Each fit caches its own copy of the examples, so large ones, which fill the cores, queue."""
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(_TASKS_PER_CORE * cores / examples.rdd.getNumPartitions())
+
+
 def best_trial(trials: Sequence[Trial]) -> Trial:
     """The trial with the highest mean F1; a tie goes to the earlier setting."""
     return max(trials, key=lambda trial: trial.mean_f1)

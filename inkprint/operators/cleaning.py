@@ -27,6 +27,7 @@ class Stemmer:
     def __init__(self, stop_words: DataFrame, max_inline: int = MAX_INLINE_WORDS):
         folded = tokens.trim(arabic.fold_spelling(F.col("word")))
         self._stop_words = WordSet(stop_words.select(folded.alias("word")), max_inline)
+        self.is_inline = self._stop_words.is_inline
 
     def with_words(self, texts: DataFrame, key: Sequence[str], text: str = "text") -> DataFrame:
         """Add ``clean_words``: the stems in order, repeats kept."""

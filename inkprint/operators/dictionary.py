@@ -1,8 +1,8 @@
 """Looking up every word of a text in a table, with the words staying in order.
 
-A table that passes a size check travels inside the plan, and the look-up is part of a
-projection: no shuffle, and no state on a stream. A larger table is joined to the exploded words
-and the arrays are put together again. Both ways give the same rows.
+A table that passes a size check ``is_inline``: it travels inside the plan, and the look-up is part
+of a projection, with no shuffle and no state on a stream. A larger table is joined to the exploded
+words and the arrays are put together again. Both ways give the same rows.
 """
 
 from __future__ import annotations
@@ -14,11 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkprint.operators.relational import lookup_join
+from inkprint.session import checkpointed
 
 MAX_INLINE_WORDS = 5_000
 MAX_INLINE_ENTRIES = 100_000
 MAX_INLINE_ENTRY_BYTES = 256
 
+_ENTRIES_PER_MAP = 6
+
 WordRule = Callable[[Column], Column]
 
 
@@ -29,14 +32,15 @@ class WordSet:
     """
 
     def __init__(self, words: DataFrame, max_inline: int = MAX_INLINE_WORDS):
-        self.words = words.select("word").where(F.length("word") > 0)
-        fetched = _fetch_if_small(self.words.withColumn("value", F.lit("")), max_inline)
-        self._holds_word = None if fetched is None else _in_list({word for _, word, _ in fetched})
+        self._table = words.select("word").where(F.length("word") > 0)
+        fetched = _fetch_if_small(self._table.withColumn("value", F.lit("")), max_inline)
+        self.is_inline = fetched is not None
+        self._holds_word = _in_list({word for _, word, _ in fetched}) if self.is_inline else None
 
     def exclude_rows(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``word`` is not in the set. Works on streams at any size of the set."""
-        if self._holds_word is None:
-            return rows.join(self.words, "word", "left_anti")
+        if not self.is_inline:
+            return rows.join(self._table, "word", "left_anti")
         return rows.where(f"NOT ({self._holds_word})")
 
     def remove_from(self, rows: DataFrame, key: Sequence[str], column: str) -> DataFrame:
@@ -48,11 +52,11 @@ class WordSet:
         return self._filter(rows, key, column, members=True)
 
     def _filter(self, rows: DataFrame, key: Sequence[str], column: str, members: bool) -> DataFrame:
-        if self._holds_word is not None:
+        if self.is_inline:
             test = self._holds_word if members else f"NOT ({self._holds_word})"
             return rows.withColumn(column, F.expr(f"filter(`{column}`, word -> {test})"))
         known, unknown = (_keep, _blank) if members else (_blank, _keep)
-        entries = self.words.distinct().withColumn("value", known(F.col("word")))
+        entries = self._table.distinct().withColumn("value", known(F.col("word")))
         blanked = _replace_by_join(rows, key, F.col(column), column, entries, unknown)
         return blanked.withColumn(column, F.array_remove(column, ""))
 
@@ -61,9 +65,10 @@ class Dictionary:
     """A table with one non-null string ``value`` for each distinct ``word``."""
 
     def __init__(self, entries: DataFrame, max_inline: int = MAX_INLINE_ENTRIES):
-        self.entries = entries.select("word", "value")
-        fetched = _fetch_if_small(self.entries, max_inline)
-        self._lookup = None if fetched is None else _inline_lookup(fetched)
+        fetched = _fetch_if_small(entries, max_inline)
+        self.is_inline = fetched is not None
+        self._lookup = _inline_lookup(fetched) if self.is_inline else None
+        self._table = None if self.is_inline else checkpointed(entries.select("word", "value"))
 
     def replace_words(
         self, rows: DataFrame, key: Sequence[str], words: Column, into: str, unknown: WordRule
@@ -72,8 +77,8 @@ class Dictionary:
 
         ``key`` names columns that identify a row.
         """
-        if self._lookup is None:
-            return _replace_by_join(rows, key, words, into, self.entries, unknown)
+        if not self.is_inline:
+            return _replace_by_join(rows, key, words, into, self._table, unknown)
         replaced = F.transform(words, lambda word: F.coalesce(self._lookup(word), unknown(word)))
         return rows.withColumn(into, replaced)
 
@@ -110,7 +115,7 @@ def _in_list(words: set[str]) -> str:
 def _inline_lookup(entries: list[tuple[int, str, str]]) -> WordRule:
     # Spark searches a map from its first key on, so the entries go into many tiny maps, of which
     # the word's hash picks one. The JSON is parsed once, when Catalyst folds constants.
-    maps = [{} for _ in range(len(entries) + 1)]
+    maps = [{} for _ in range(len(entries) // _ENTRIES_PER_MAP + 1)]
     for word_hash, word, value in entries:
         maps[word_hash % len(maps)][word] = value
     as_json = json.dumps(maps, ensure_ascii=False, separators=(",", ":"))

@@ -68,6 +68,7 @@ class Traits:
                 partial(WordSet, passives, min(max_inline, MAX_INLINE_WORDS)),
             ],
         )
+        self.is_inline = self._codes.is_inline and self._passives_and_break.is_inline
 
     def count_words(self, rows: DataFrame, key: Sequence[str], words: Column) -> DataFrame:
         """Add ``n_nouns``, ``n_verbs``, ``n_adverbs``, ``n_nominatives`` and ``n_singulars``."""

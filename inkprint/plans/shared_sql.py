@@ -76,12 +76,18 @@ def number(field: str) -> str:
     return f"CASE WHEN regexp_full_match({field}, {shape}) AND isfinite({value}) THEN {value} END"
 
 
-def ngrams(table: str, word_list: str, keep: str) -> str:
-    """A subquery with ``keep``, ``n`` and ``ngram`` for n from 1 to 3."""
+def ngrams(table: str, word_list: str, key: str) -> str:
+    """A subquery with ``key``, ``n`` and ``ngram`` for n from 1 to 3."""
     return f"""(
-    SELECT {keep}, n, unnest(list_transform(
-        range(1, len(ws) - n + 2), lambda i: array_to_string(ws[i:i + n - 1], ' '))) AS ngram
-    FROM (SELECT *, {word_list} AS ws FROM {table}), (VALUES (1), (2), (3)) AS sizes(n))"""
+    WITH placed AS (
+        SELECT {key}, unnest(ws) AS w1, generate_subscripts(ws, 1) AS place
+        FROM (SELECT {key}, {word_list} AS ws FROM {table})),
+    following AS (
+        SELECT *, lead(w1, 1) OVER in_text AS w2, lead(w1, 2) OVER in_text AS w3
+        FROM placed WINDOW in_text AS (PARTITION BY {key} ORDER BY place))
+    SELECT {key}, 1 AS n, w1 AS ngram FROM following
+    UNION ALL SELECT {key}, 2, concat_ws(' ', w1, w2) FROM following WHERE w2 IS NOT NULL
+    UNION ALL SELECT {key}, 3, concat_ws(' ', w1, w2, w3) FROM following WHERE w3 IS NOT NULL)"""
 
 
 STOP_LIST = f"stop_list AS (SELECT DISTINCT {trimmed(folded('word'))} AS word FROM stop_words)"

@@ -15,11 +15,18 @@ from inkprint.operators import monitoring, stylometry
 from inkprint.operators.corpus import labelled
 from inkprint.operators.morphology import Traits
 from inkprint.plans.preprocessing import read_stemmer
-from inkprint.schema import CORPUS_COLUMNS, FILE_KEY, TEXT_KEY
-from inkprint.sources.tables import read_table, read_texts, small_table, spread, table_path
+from inkprint.schema import CORPUS_COLUMNS, FEATURE_TYPES, FILE_KEY, TEXT_KEY
+from inkprint.sources.tables import (
+    read_folders,
+    read_table,
+    read_texts,
+    small_table,
+    spread,
+    table_path,
+)
 from inkprint.sources.workspace import Workspace
 from inkprint.streaming import detection, inbox
-from inkprint.streaming.outputs import BatchFolders, BatchStep, ParquetLog, RunningTotals
+from inkprint.streaming.outputs import BatchFolders, ParquetLog, RunningTotals
 from inkprint.streaming.runner import DEFAULT_SETTINGS, PROGRESS_SCHEMA, StreamSettings
 
 
@@ -32,11 +39,15 @@ def _open_inbox(
     return inbox.watch_table(spark, path, inbox.INBOX_SCHEMA, settings)
 
 
-def _store_each_batch(
-    output: BatchFolders, records: DataFrame, settings: StreamSettings, step: BatchStep
+def _open_texts(
+    spark: SparkSession, data_dir: str, json_dir: str | None, settings: StreamSettings
 ) -> DataFrame:
-    output.run(records, settings, lambda batch: step(spread(batch)))
-    return output.read(step(small_table(output.spark, [], records.schema)).schema)
+    """The inbox, spread over the cores if it is a small table that is to be drained."""
+    arriving = _open_inbox(spark, data_dir, json_dir, settings)
+    if json_dir is not None or settings.follow:
+        return arriving
+    path = table_path(data_dir, "stream_inbox")
+    return spread(arriving, read_folders(spark, [path], inbox.INBOX_SCHEMA))
 
 
 def stream_ingest_json(
@@ -65,14 +76,15 @@ def stream_preprocess(
 ) -> DataFrame:
     """Clean arriving texts as in batch, and drop those left too short to classify."""
     stemmer = read_stemmer(spark, data_dir)
-    parsed = inbox.parse_records(_open_inbox(spark, data_dir, json_dir, settings))
+    parsed = inbox.parse_records(_open_texts(spark, data_dir, json_dir, settings))
     records = parsed.select(*FILE_KEY, "label", "text", "ingest_timestamp")
 
     def clean(batch: DataFrame) -> DataFrame:
         return detection.long_enough(stemmer.clean(batch, FILE_KEY)).drop("text")
 
     output = BatchFolders(Workspace(spark, work_dir), "cleaned")
-    return _store_each_batch(output, records, settings, clean).drop("ingest_timestamp")
+    output.run(records, settings, clean, stateless=stemmer.is_inline)
+    return output.read("file_no bigint, label int, clean_text string")
 
 
 def stream_features(
@@ -85,14 +97,16 @@ def stream_features(
 ) -> DataFrame:
     """Compute the style features of arriving texts by the definitions used in training."""
     traits = Traits(read_table(spark, data_dir, "morph_lexicon"))
-    parsed = inbox.parse_records(_open_inbox(spark, data_dir, json_dir, settings))
+    parsed = inbox.parse_records(_open_texts(spark, data_dir, json_dir, settings))
     records = inbox.with_string_text(parsed).select(*FILE_KEY, "text")
 
     def describe(batch: DataFrame) -> DataFrame:
         return stylometry.with_style_features(batch, FILE_KEY, traits).drop("text")
 
     output = BatchFolders(Workspace(spark, work_dir), "features")
-    return _store_each_batch(output, records, settings, describe)
+    output.run(records, settings, describe, stateless=traits.is_inline)
+    features = ", ".join(f"{name} {FEATURE_TYPES[name]}" for name in stylometry.STYLE_FEATURES)
+    return output.read(f"file_no bigint, {features}")
 
 
 def stream_word_counts(
@@ -104,7 +118,7 @@ def stream_word_counts(
     settings: StreamSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Keep the clean word frequencies of each class current as texts arrive."""
-    records = inbox.parse_records(_open_inbox(spark, data_dir, json_dir, settings))
+    records = inbox.parse_records(_open_texts(spark, data_dir, json_dir, settings))
     key = ["label", "word"]
     counts = read_stemmer(spark, data_dir).occurrences(records, ["label"]).groupBy(*key).count()
     return RunningTotals(Workspace(spark, work_dir), "word_counts", counts, key).run(settings)
@@ -171,6 +185,6 @@ def stream_detect(
     workspace = Workspace(spark, work_dir)
     detector = Detector.load(spark, detector_dir or corpus_detector(workspace, data_dir))
     output = BatchFolders(workspace, "detections")
-    detection.detect(_open_inbox(spark, data_dir, json_dir, settings), detector, output, settings)
+    detection.detect(_open_texts(spark, data_dir, json_dir, settings), detector, output, settings)
     stored = output.read(detection.DETECTION_SCHEMA)
     return stored.drop("ingest_timestamp", "output_timestamp", "batch_id")

@@ -63,7 +63,7 @@ SELECT label, n,
        (row_number() OVER (PARTITION BY label, n ORDER BY count(*) DESC, ngram))::INTEGER
            AS ngram_rank,
        ngram, count(*) AS count
-FROM {ngrams("cleaned", "clean_words", "label")}
+FROM {ngrams("cleaned", "clean_words", "text_id, label")}
 WHERE label IN (0, 1) GROUP BY label, n, ngram QUALIFY ngram_rank <= 15
 """
 

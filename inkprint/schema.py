@@ -21,25 +21,26 @@ FILE_KEY = ("file_no",)
 CORPUS_COLUMNS = ("text", "label", "source_model", "generation_method")
 
 # The 17 style features in the order they take in a model's input vector.
-FEATURES = (
-    "feat_f1_total_chars",
-    "feat_f22_word_entropy",
-    "feat_f43_num_nouns",
-    "feat_f64_num_nominatives",
-    "feat_f85_sent_len_variance",
-    "feat_f106_tanween_freq",
-    "feat_f4_whitespace_ratio",
-    "feat_f25_single_quotes",
-    "feat_f46_num_adverbs",
-    "feat_f67_num_singular",
-    "feat_f88_semantic_sim",
-    "feat_f109_link_freq",
-    "feat_f13_hapax_ratio",
-    "feat_f34_num_sentences",
-    "feat_f55_noun_verb_ratio",
-    "feat_f76_passive_sents",
-    "feat_f97_bert_sim",
-)
+FEATURE_TYPES = {
+    "feat_f1_total_chars": "int",
+    "feat_f22_word_entropy": "double",
+    "feat_f43_num_nouns": "int",
+    "feat_f64_num_nominatives": "int",
+    "feat_f85_sent_len_variance": "double",
+    "feat_f106_tanween_freq": "int",
+    "feat_f4_whitespace_ratio": "double",
+    "feat_f25_single_quotes": "int",
+    "feat_f46_num_adverbs": "int",
+    "feat_f67_num_singular": "int",
+    "feat_f88_semantic_sim": "double",
+    "feat_f109_link_freq": "int",
+    "feat_f13_hapax_ratio": "double",
+    "feat_f34_num_sentences": "int",
+    "feat_f55_noun_verb_ratio": "double",
+    "feat_f76_passive_sents": "int",
+    "feat_f97_bert_sim": "double",
+}
+FEATURES = tuple(FEATURE_TYPES)
 
 # The modelling CSV files call the same features "measures", with their own names and order.
 FEATURE_OF_MEASURE = {

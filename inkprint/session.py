@@ -26,15 +26,23 @@ DEFAULTS = {
 
 def build_session(app_name: str = "inkprint", master: str | None = None) -> SparkSession:
     """A session with the ``DEFAULTS``, except where the cluster or ``spark-submit`` sets them."""
-    builder = SparkSession.builder.appName(app_name)
+    # A stream adds two plans to Spark's history with every micro-batch, and ours can be large.
+    builder = SparkSession.builder.appName(app_name).config("spark.sql.ui.retainedExecutions", 100)
     spark = (builder.master(master) if master else builder).getOrCreate()
     given = spark.sparkContext.getConf()
-    for name, value in DEFAULTS.items():
+    defaults = dict(DEFAULTS)
+    if _is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in defaults.items():
         if not given.contains(name):
             spark.conf.set(name, value)
     return spark
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach and that outlives them: ``spark.checkpoint.dir``.
 
@@ -44,7 +52,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="inkprint-")
     if context.getCheckpointDir() is None:
@@ -58,11 +66,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_JOBS
+) -> list[T]:
     """Run independent Spark actions side by side, so that one's idle cores serve another.
 
     The actions inherit the caller's job group and tags. Results come back in the given order.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(min(at_once, MAX_CONCURRENT_JOBS)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from inkprint.schema import GENERATION_METHODS
 from inkprint.sources import files
 
+MAX_TASKS_PER_SPLIT = 8
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table ``name``."""
@@ -24,18 +26,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_texts(spark: SparkSession, data_dir: str, name: str = "abstracts") -> DataFrame:
-    """A table whose texts are about to be worked through, spread over all cores."""
+    """A table whose texts are about to be worked through, spread over the cores."""
     return spread(read_table(spark, data_dir, name))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal the rows of a scan out to all cores if it would leave most of them idle.
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal rows out to more tasks if their scan would leave most cores idle.
 
     Text costs far more to analyse than to move, so a few compressed megabytes are worth a
-    shuffle. A large input has enough splits already and passes through untouched.
+    shuffle. A large input has enough splits already and passes through untouched. For a stream,
+    give a batch ``scan`` of the same files.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    if 0 < 2 * n_splits <= cores:
+        return rows.repartition(min(cores, n_splits * MAX_TASKS_PER_SPLIT))
+    return rows
 
 
 def read_deliveries(

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from inkprint.ml.detector import Detector
 from inkprint.operators.relational import filter_computed
 from inkprint.schema import FILE_KEY
-from inkprint.sources.tables import spread
 from inkprint.streaming.inbox import parse_records
 from inkprint.streaming.outputs import BatchFolders
 from inkprint.streaming.runner import DEFAULT_SETTINGS, BatchProgress, StreamSettings
@@ -32,9 +31,9 @@ def long_enough(cleaned: DataFrame) -> DataFrame:
 
 
 def classify_records(detector: Detector, records: DataFrame) -> DataFrame:
-    """The verdicts on one batch of parsed records."""
+    """The verdicts on parsed records, except those too short to classify."""
     featurizer = detector.featurizer
-    kept = long_enough(featurizer.clean(spread(records), FILE_KEY))
+    kept = long_enough(featurizer.clean(records, FILE_KEY))
     return detector.classify(featurizer.describe(kept, FILE_KEY)).select(
         *FILE_KEY,
         "text",
@@ -44,7 +43,6 @@ def classify_records(detector: Detector, records: DataFrame) -> DataFrame:
         "source_model",
         "generation_method",
         "ingest_timestamp",
-        F.current_timestamp().alias("output_timestamp"),
     )
 
 
@@ -56,4 +54,5 @@ def detect(
 ) -> list[BatchProgress]:
     """Classify an inbox stream into ``output``, resuming from its checkpoint."""
     records = parse_records(inbox).drop("payload")
-    return output.run(records, settings, partial(classify_records, detector))
+    classify = partial(classify_records, detector)
+    return output.run(records, settings, classify, stateless=detector.featurizer.is_inline)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -13,9 +14,11 @@ from inkprint.sources.tables import read_folders
 from inkprint.sources.workspace import Workspace
 from inkprint.streaming.runner import DEFAULT_SETTINGS, BatchProgress, StreamSettings, run_stream
 
-BatchStep = Callable[[DataFrame], DataFrame]
+Step = Callable[[DataFrame], DataFrame]
 
+ROWS_PER_FILE = 20_000
 BATCHES_PER_SNAPSHOT = 100
+MAX_PLAN_CHARS = 20_000
 
 
 class StreamOutput:
@@ -46,15 +49,19 @@ class BatchFolders(StreamOutput):
     """One Parquet folder ``batch_NNNNNN`` per micro-batch; a replayed batch replaces its own."""
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a micro-batch with its ``batch_id``; an empty one leaves no folder.
+        """Store a micro-batch with ``output_timestamp`` and ``batch_id``, unless it is empty.
 
-        The rows are cached, so the input is read, and counted in the progress log, only once.
+        The rows are cached, so the input is read, and counted in the progress log, only once, and
+        the timestamp is taken when they are ready.
         """
-        cached = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
+        cached = rows.persist()
         try:
-            if cached.count():
+            if n_rows := cached.count():
+                stamped = cached.coalesce(math.ceil(n_rows / ROWS_PER_FILE)).withColumns(
+                    {"output_timestamp": F.now(), "batch_id": F.lit(batch_id).cast("bigint")}
+                )
                 path = files.join(self.folder, f"batch_{batch_id:06d}")
-                cached.write.options(**files.MARK_SUCCESS).parquet(path, mode="overwrite")
+                stamped.write.options(**files.MARK_SUCCESS).parquet(path, mode="overwrite")
         finally:
             cached.unpersist()
 
@@ -62,10 +69,23 @@ class BatchFolders(StreamOutput):
         self,
         stream: DataFrame,
         settings: StreamSettings = DEFAULT_SETTINGS,
-        step: BatchStep = lambda batch: batch,
+        step: Step = lambda rows: rows,
+        *,
+        stateless: bool = False,
     ) -> list[BatchProgress]:
-        """Pass each micro-batch of ``stream`` through ``step``, any batch code, and store it."""
-        writer = stream.writeStream.foreachBatch(lambda rows, n: self.write(step(rows), n))
+        """Pass ``stream`` through ``step`` and store the result.
+
+        A ``stateless`` step joins the stream's own plan and is planned once. Any other is applied
+        to each micro-batch as to a table, so it may join and aggregate freely.
+        """
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            # Spark keeps the text of recent plans, which here can hold a whole dictionary. The
+            # batch's session is the stream's own copy, so the caller's stays as it is.
+            batch.sparkSession.conf.set("spark.sql.maxPlanStringLength", MAX_PLAN_CHARS)
+            self.write(batch if stateless else step(batch), batch_id)
+
+        writer = (step(stream) if stateless else stream).writeStream.foreachBatch(process)
         return run_stream(writer, self.checkpoint, settings)
 
     def paths(self) -> list[str]:

@@ -7,7 +7,7 @@ import pytest
 from inkprint.cli import JOBS
 from inkprint.plans.preprocessing import read_stemmer
 from inkprint.schema import TEXT_KEY
-from inkprint.sources.tables import read_table, spread
+from inkprint.sources.tables import MAX_TASKS_PER_SPLIT, read_table, spread
 from inkprint.streaming.detection import long_enough
 from tests.helpers import physical_plan, settings
 
@@ -68,4 +68,4 @@ def test_only_narrow_scans_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     wide = spark.range(100, numPartitions=cores)
     assert spread(wide) is wide
-    assert spread(wide.coalesce(1)).rdd.getNumPartitions() == cores
+    assert spread(wide.coalesce(1)).rdd.getNumPartitions() == min(cores, MAX_TASKS_PER_SPLIT)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import time
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from inkprint.operators.cleaning import Stemmer
+from inkprint.operators.dictionary import MAX_INLINE_WORDS
 from inkprint.plans import streams, streams_sql
 from inkprint.session import DEFAULTS
 from inkprint.sources.tables import read_table, table_path
@@ -126,6 +128,14 @@ def test_word_counts_with_a_stop_list_too_large_for_the_plan(spark, odd_dir):
     assert_matches_sql(totals, odd_dir, streams_sql.STREAM_WORD_COUNTS)
 
 
+def test_cleaning_with_a_stop_list_too_large_for_the_plan(spark, odd_dir, tmp_path):
+    unused = [f"unused{i}" for i in range(MAX_INLINE_WORDS)]
+    long_list = pa.table({"word": odd_tables.STOP_WORDS + unused})
+    data_dir = odd_tables.write(tmp_path, {**odd_tables.build(), "stop_words": long_list})
+    cleaned = streams.stream_preprocess(spark, data_dir)
+    assert_matches_sql(cleaned, odd_dir, streams_sql.STREAM_PREPROCESS)
+
+
 def test_totals_are_read_from_the_last_snapshot_onwards(spark, tmp_path):
     deliver(tmp_path / "inbox", list("abac"))
     one_by_one = StreamSettings(files_per_batch=1)
