@@ -25,6 +25,11 @@ def unit_vector(vector: Column, dimensions: int) -> Column:
     return let(F.sqrt(squared_norm(vector)), scale)
 
 
+def unit_vectors(vectors: Column, dimensions: int) -> Column:
+    """The ``unit_vector`` of each usable one in an array of vectors."""
+    return F.array_compact(F.transform(vectors, lambda vector: unit_vector(vector, dimensions)))
+
+
 def mean_pairwise_cosine(units: Column, dimensions: int) -> Column:
     """The mean cosine over all pairs of unit vectors, or 0 with fewer than two.
 

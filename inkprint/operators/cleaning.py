@@ -91,5 +91,4 @@ class Lemmatizer:
         folded = texts.withColumn("_folded", arabic.fold_for_lookup(F.col(text)))
         runs = arabic.core_script_runs(F.col("_folded"), MIN_WORD_LENGTH)
         looked_up = self._lemmas.replace_words(folded, key, runs, "_lemmas", lambda word: word)
-        clean_text = F.array_join(F.array_remove("_lemmas", ""), " ")
-        return looked_up.select(*texts.columns, clean_text.alias("clean_text"))
+        return looked_up.select(*texts.columns, F.array_join("_lemmas", " ").alias("clean_text"))

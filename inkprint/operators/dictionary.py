@@ -57,8 +57,7 @@ class WordSet:
             return rows.withColumn(column, F.expr(f"filter(`{column}`, word -> {test})"))
         known, unknown = (_keep, _blank) if members else (_blank, _keep)
         entries = self._table.distinct().withColumn("value", known(F.col("word")))
-        blanked = _replace_by_join(rows, key, F.col(column), column, entries, unknown)
-        return blanked.withColumn(column, F.array_remove(column, ""))
+        return _replace_by_join(rows, key, F.col(column), column, entries, unknown)
 
 
 class Dictionary:
@@ -75,12 +74,12 @@ class Dictionary:
     ) -> DataFrame:
         """Add ``into``: each of ``words`` replaced by its value, or else by ``unknown(word)``.
 
-        ``key`` names columns that identify a row.
+        Words replaced by '' are dropped. ``key`` names columns that identify a row.
         """
         if not self.is_inline:
             return _replace_by_join(rows, key, words, into, self._table, unknown)
         replaced = F.transform(words, lambda word: F.coalesce(self._lookup(word), unknown(word)))
-        return rows.withColumn(into, replaced)
+        return rows.withColumn(into, F.array_remove(replaced, ""))
 
 
 def _keep(word: Column) -> Column:
@@ -136,6 +135,7 @@ def _replace_by_join(
     value = F.coalesce("value", unknown(F.col("word"))).alias("value")
     replaced = (
         lookup_join(occurrences, entries, "word", spread_by=["_key", "position"])
+        .where(value != "")
         .groupBy("_key")
         .agg(F.sort_array(F.collect_list(F.struct("position", value)))["value"].alias("_values"))
     )

@@ -65,10 +65,12 @@ def histogram(rows: DataFrame, by: Sequence[str], value: str, n_bins: Column) ->
     may depend on the columns ``by``. Gives ``bin``, ``bin_start``, ``bin_end`` and ``n_texts``.
     """
     group = Window.partitionBy(*by)
+    # Nulls go after the count; a filter ahead of it would make Catalyst compute the value twice.
     frequencies = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*by, F.col(value).cast("long").alias("_value"))
-        .count()
+        rows.select(*by, F.col(value).cast("long").alias("_value"))
+        .groupBy(*by, "_value")
+        .agg(F.count("_value").alias("count"))
+        .where(F.col("count") > 0)
         .withColumn("_low", F.min("_value").over(group))
         .withColumn("_span", F.max("_value").over(group) - F.col("_low"))
     )

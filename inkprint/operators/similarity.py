@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkprint.functions import style, tokens
-from inkprint.functions.vectors import mean_pairwise_cosine, unit_vector
+from inkprint.functions.vectors import mean_pairwise_cosine, unit_vectors
 from inkprint.operators.encoding import EncoderLoader, encode
 
 
@@ -103,14 +103,14 @@ def _compared_sentences(
 def _mean_cosines(
     sentences: DataFrame, key: Sequence[str], similarities: Sequence[Similarity]
 ) -> DataFrame:
-    units, results = [], []
+    compared, units, results = [], {}, []
     for s in similarities:
-        vector = F.col(s.vector_column)
-        unit = F.when(F.col(s.flag_column), unit_vector(vector, s.dimensions))
-        units.append(F.collect_list(unit).alias(s.vector_column))
-        cosine = F.round(mean_pairwise_cosine(vector, s.dimensions), style.DECIMALS)
-        results += [F.size(vector).alias(s.count_column), cosine.alias(s.feature)]
-    return sentences.groupBy(*key).agg(*units).select(*key, *results)
+        name, column = s.vector_column, F.col(s.vector_column)
+        compared.append(F.collect_list(F.when(F.col(s.flag_column), column)).alias(name))
+        units[name] = unit_vectors(column, s.dimensions)
+        cosine = F.round(mean_pairwise_cosine(column, s.dimensions), style.DECIMALS)
+        results += [F.size(column).alias(s.count_column), cosine.alias(s.feature)]
+    return sentences.groupBy(*key).agg(*compared).withColumns(units).select(*key, *results)
 
 
 def with_zero_similarities(rows: DataFrame) -> DataFrame:

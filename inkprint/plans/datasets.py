@@ -54,7 +54,8 @@ def stratified_split(
         return splits.each_split(splits.random_split(members, TEXT_KEY, shares))
 
     workspace = Workspace(spark, work_dir, force=force)
-    return union_all(workspace.stage_group([f"split_{name}" for name in SPLITS], build))
+    names = [f"split_{name}" for name in SPLITS]
+    return union_all(workspace.stage_group(names, build, all_or_none=True))
 
 
 def stratified_split_exact(

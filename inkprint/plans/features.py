@@ -113,7 +113,7 @@ def feature_tiers(workspace: Workspace, data_dir: str, fast: bool = False) -> Da
         tiers["features_deep"] = lambda: _similarities(spark, data_dir, SIMILARITIES)
     joined, *others = concurrently(spark, [partial(workspace.stage, *t) for t in tiers.items()])
     for tier in others:
-        joined = joined.join(tier, list(TEXT_KEY), "left")
+        joined = joined.join(tier, list(TEXT_KEY))
     if fast:
         joined = similarity.with_zero_similarities(joined)
     if missing := [feature for feature in FEATURES if feature not in joined.columns]:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -36,6 +37,15 @@ def require(spark: SparkSession, path: str, what: str) -> str:
     return path
 
 
+def forbid_overwriting_input(rows: DataFrame, folder: str) -> None:
+    """Fail if ``rows`` come from ``folder``, which an overwrite would clear before reading them."""
+    file_system, location = _locate(rows.sparkSession, folder)
+    if file_system.exists(location):
+        inside = file_system.makeQualified(location).toUri().getPath() + "/"
+        if any(unquote(urlsplit(file).path).startswith(inside) for file in rows.inputFiles()):
+            raise ValueError(f"Cannot replace {folder} by rows that are read from it")
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the write to ``folder`` finished. Data files alone prove nothing."""
     return exists(spark, join(folder, SUCCESS_MARKER))

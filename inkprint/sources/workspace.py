@@ -66,6 +66,7 @@ class Workspace:
         if not overwrite and self.has_stage(name):
             raise FileExistsError(f"Stage {name} already exists in {self.root}")
         path = self.path("stages", name)
+        files.forbid_overwriting_input(rows, path)
         rows.write.options(**files.MARK_SUCCESS).parquet(path, mode="overwrite")
         log.info("Wrote stage %s", path)
         return self.spark.read.schema(rows.schema).parquet(path)
@@ -78,17 +79,24 @@ class Workspace:
         return self.save_stage(name, build())
 
     def stage_group(
-        self, names: Sequence[str], build: Callable[[], Sequence[DataFrame]]
+        self,
+        names: Sequence[str],
+        build: Callable[[], Sequence[DataFrame]],
+        *,
+        all_or_none: bool = False,
     ) -> list[DataFrame]:
-        """Stages that only make sense together: all are reused, or all are built."""
-        if all(map(self.has_stage, names)) and not self.force:
-            log.info("Reusing stages %s", ", ".join(names))
-            return [self.load_stage(name) for name in names]
-        return self.save_stages(dict(zip(names, build(), strict=True)))
+        """Stages that one call of ``build`` defines; those not reused are written side by side.
 
-    def save_stages(self, stages: Mapping[str, DataFrame]) -> list[DataFrame]:
-        """Store independent stages side by side."""
-        return concurrently(self.spark, [partial(self.save_stage, *s) for s in stages.items()])
+        With ``all_or_none``, one incomplete stage has all of them built again.
+        """
+        incomplete = [name for name in names if self.force or not self.has_stage(name)]
+        to_build = names if incomplete and all_or_none else incomplete
+        plans = dict(zip(names, build(), strict=True)) if to_build else {}
+
+        def obtain(name: str) -> DataFrame:
+            return self.save_stage(name, plans[name]) if name in to_build else self.load_stage(name)
+
+        return concurrently(self.spark, [partial(obtain, name) for name in names])
 
     def row_count(self, name: str) -> int:
         """The size of a complete stage, which Parquet answers without reading a column."""
@@ -123,9 +131,11 @@ class Workspace:
         self, name: str, model: PipelineModel, tables: Mapping[str, DataFrame] | None = None
     ) -> PipelineModel:
         """Save a fitted pipeline, and any ``tables`` it is served with, replacing an older one."""
-        path = self.path("models", name)
+        path, tables = self.path("models", name), tables or {}
+        for rows in tables.values():
+            files.forbid_overwriting_input(rows, path)
         model.write().overwrite().save(path)
-        for table, rows in (tables or {}).items():
+        for table, rows in tables.items():
             rows.write.parquet(table_path(path, table))
         files.mark_complete(self.spark, path)
         log.info("Saved model %s", path)

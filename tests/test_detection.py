@@ -11,6 +11,7 @@ import pytest
 from inkprint.ml.classifiers import LOGISTIC_REGRESSION
 from inkprint.ml.detector import Detector, Featurizer
 from inkprint.ml.experiment import Experiment
+from inkprint.operators.dictionary import MAX_INLINE_ENTRIES
 from inkprint.plans import datasets, detection, evaluation, streams, streams_sql
 from inkprint.schema import FILE_KEY, PAPER_KEY, SPLITS
 from inkprint.sources import feature_csv
@@ -143,6 +144,23 @@ def test_stream_verdicts_equal_batch_verdicts(spark, small_dir, tmp_path):
     assert brute_force.macro_f1(pairs) >= 0.6
 
 
+def test_a_lexicon_too_large_for_the_plan_gives_the_same_verdicts(spark, odd_dir, detector_dir):
+    detector = Detector.load(spark, detector_dir)
+    stop_words, lexicon = detector.featurizer.tables.values()
+    unused = spark.range(MAX_INLINE_ENTRIES).selectExpr(
+        "concat('unused', id) AS token", "1 AS analysis_rank", "'noun' AS pos"
+    )
+    large = Featurizer(stop_words, lexicon.unionByName(unused, allowMissingColumns=True))
+    assert not large.is_inline
+    large_dir = Detector(large, detector.model).save(Workspace(spark), "large")
+    first, second = (
+        sorted(streams.stream_detect(spark, odd_dir, detector_dir=folder).collect())
+        for folder in (detector_dir, large_dir)
+    )
+    assert first
+    assert first == second
+
+
 def test_a_crashed_stream_replays_only_its_last_batch(spark, detector_dir, tmp_path):
     inbox, stream = tmp_path / "inbox", tmp_path / "streams" / "detections"
     settings = StreamSettings(files_per_batch=2)

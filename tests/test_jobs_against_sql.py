@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -36,17 +37,37 @@ DEFINED_ON_NOTHING = [
     "stream_word_counts",
 ]
 
+CASES = [
+    *(("sample", name) for name in STATEMENTS),
+    *(("awkward", name) for name in STATEMENTS),
+    *(("empty", name) for name in DEFINED_ON_NOTHING),
+]
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, small_dir, odd_dir, empty_dir):
+    """The selected comparisons. Each leaves most cores idle, so several run at once."""
+    folders = {"sample": small_dir, "awkward": odd_dir, "empty": empty_dir}
+
+    def compare(tables, name):
+        assert_matches_sql(JOBS[name](spark, folders[tables]), folders[tables], STATEMENTS[name])
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, small_dir, name):
-    assert_matches_sql(JOBS[name](spark, small_dir), small_dir, STATEMENTS[name])
+    cases = [t.callspec.params for t in request.session.items if "outcomes" in t.fixturenames]
+    futures = {}
+    with ThreadPoolExecutor(3) as batch_jobs, ThreadPoolExecutor(1) as stream_jobs:
+        for case in cases:
+            pool = stream_jobs if case["name"].startswith("stream") else batch_jobs
+            futures[case["tables"], case["name"]] = pool.submit(compare, **case)
+    return futures
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows(spark, odd_dir, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, STATEMENTS[name])
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_job_returns_the_rows_of_its_statement(outcomes, tables, name):
+    outcomes[tables, name].result()
 
 
-@pytest.mark.parametrize("name", DEFINED_ON_NOTHING)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), empty_dir, STATEMENTS[name])
+@pytest.mark.parametrize("wrong", ["n_texts + 1 AS n_texts", "pct + 1e-6 AS pct", "0 AS label"])
+def test_the_comparison_notices_a_small_difference(spark, odd_dir, wrong):
+    statement = f"SELECT * REPLACE ({wrong}) FROM ({STATEMENTS['class_distribution']})"
+    with pytest.raises(AssertionError):
+        assert_matches_sql(JOBS["class_distribution"](spark, odd_dir), odd_dir, statement)

@@ -58,6 +58,10 @@ def test_texts_are_cleaned_once(plan_of, name):
     assert plan_of(name).count("translate(") == 1
 
 
+def test_words_are_counted_once_for_the_histogram(plan_of):
+    assert plan_of("word_count_histogram").count("split(") == 1
+
+
 def test_a_filter_on_clean_text_does_not_clean_twice(spark, small_dir):
     texts = read_table(spark, small_dir, "abstracts")
     kept = long_enough(read_stemmer(spark, small_dir).clean(texts, TEXT_KEY))

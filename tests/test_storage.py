@@ -40,6 +40,22 @@ def test_a_refused_save_touches_nothing(spark, tmp_path):
     assert snapshot(tmp_path) == before
 
 
+def test_a_stage_cannot_be_replaced_by_its_own_rows(spark, tmp_path):
+    workspace = Workspace(spark, tmp_path / "with space")
+    numbers = workspace.save_stage("numbers", spark.range(3))
+    with pytest.raises(ValueError, match="read from it"):
+        workspace.save_stage("numbers", numbers.where("id > 0"))
+    assert workspace.row_count("numbers") == 3
+
+
+def test_a_group_rebuilds_only_its_incomplete_stages(spark, tmp_path):
+    workspace = Workspace(spark, tmp_path)
+    workspace.stage_group(["a", "b"], lambda: [spark.range(1)] * 2)
+    break_stage(tmp_path, "b")
+    stages = workspace.stage_group(["a", "b"], lambda: [spark.range(2)] * 2)
+    assert [stage.count() for stage in stages] == [1, 2]
+
+
 @pytest.mark.parametrize("name", ["", ".", "..", "a/b", "_hidden"])
 def test_a_name_cannot_point_outside_its_own_folder(spark, tmp_path, name):
     with pytest.raises(ValueError, match="name"):
