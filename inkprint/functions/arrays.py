@@ -22,26 +22,16 @@ def array_sum(values: Column, term: Callable[[Column], Column] = lambda value: v
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + term(value.cast("double")))
 
 
-def multiplicities(values: Column) -> Column:
-    """How often each distinct element occurs, found by sorting within the row."""
+def run_lengths(values: Column) -> Column:
+    """The length of each run of equal elements; for a sorted array, how often each one occurs."""
 
-    def run_ends(ordered: Column) -> Column:
+    def run_ends(items: Column) -> Column:
         ends = F.transform(
-            ordered, lambda value, i: F.when(value == F.get(ordered, i + 1), 0).otherwise(i + 1)
+            items, lambda item, i: F.when(item == F.get(items, i + 1), 0).otherwise(i + 1)
         )
         return F.array_remove(ends, 0)
 
-    def run_lengths(ends: Column) -> Column:
+    def distances(ends: Column) -> Column:
         return F.transform(ends, lambda end, i: end - F.coalesce(F.get(ends, i - 1), F.lit(0)))
 
-    return let(let(F.sort_array(values), run_ends), run_lengths)
-
-
-def value_counts(values: Column) -> Column:
-    """``(value, count)`` for each distinct element, in ascending order of value."""
-    return let(
-        F.sort_array(values),
-        lambda ordered: F.arrays_zip(
-            F.array_distinct(ordered).alias("value"), multiplicities(ordered).alias("count")
-        ),
-    )
+    return let(let(values, run_ends), distances)

@@ -51,13 +51,25 @@ def vector_size(vector: Column) -> Column:
     return F.coalesce(parts["size"], F.size(parts["values"]))
 
 
-def nonzero_entries(vector: Column) -> Column:
-    """The ``(position, weight)`` pairs of an MLlib vector, ascending, without making it dense."""
+def _stored(vector: Column) -> tuple[Column, Column]:
+    parts = F.unwrap_udt(vector)
+    n_values = F.size(parts["values"])
+    all_positions = F.slice(F.sequence(F.lit(0), n_values), 1, n_values)
+    return F.coalesce(parts["indices"], all_positions), parts["values"]
+
+
+def stored_entries(vector: Column) -> Column:
+    """The ``(position, weight)`` pairs that an MLlib vector stores, which may include zeros."""
+    positions, weights = _stored(vector)
+    return F.arrays_zip(positions.alias("position"), weights.alias("weight"))
+
+
+def nonzero_positions(vector: Column) -> Column:
+    """Where an MLlib vector is not 0, ascending, found without making it dense."""
+    marked = F.zip_with(*_stored(vector), lambda at, weight: F.when(weight == 0, -1).otherwise(at))
+    return F.array_remove(marked, -1)
 
-    def entries(parts: Column) -> Column:
-        weights = parts["values"]
-        positions = F.coalesce(parts["indices"], F.transform(weights, lambda _, i: i))
-        pairs = F.arrays_zip(positions.alias("position"), weights.alias("weight"))
-        return F.filter(pairs, lambda pair: pair["weight"] != 0)
 
-    return let(F.unwrap_udt(vector), entries)
+def nonzero_weights(vector: Column) -> Column:
+    """The values at the ``nonzero_positions``."""
+    return F.array_remove(F.unwrap_udt(vector)["values"], 0.0)

@@ -94,6 +94,8 @@ def training_examples(
     and on every retry of a task. After the checkpoint, iterations and lost executors go back to
     shared storage instead of to the texts.
     """
+    if n_rows == 0:
+        raise ValueError("There are no train rows labelled 0 or 1")
     small_tasks = math.ceil(n_rows / family.rows_per_task)
     cores = vectorized.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(1, min(small_tasks, cores), small_tasks // _TASK_GROWTH)

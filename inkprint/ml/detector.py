@@ -80,11 +80,8 @@ class Detector:
         family: Family = LOGISTIC_REGRESSION,
     ) -> Detector:
         """Fit on labelled rows that ``featurizer`` prepared. Pass a stage: they are read twice."""
-        n_rows = prepared.count()
-        if n_rows == 0:
-            raise ValueError("There are no labelled texts to fit a detector on")
         vectorizer = vectorize.fit_vectorizer(prepared, "clean_text", STYLE_FEATURES)
-        examples = training_examples(vectorizer.transform(prepared), key, n_rows, family)
+        examples = training_examples(vectorizer.transform(prepared), key, prepared.count(), family)
         return cls(featurizer, vectorize.extended(vectorizer, family.fit(examples)))
 
     @classmethod

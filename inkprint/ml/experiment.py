@@ -50,8 +50,6 @@ class Experiment:
 
     def examples(self, family: Family) -> DataFrame:
         """The vectorised train rows, ready for fits of ``family``."""
-        if not self.class_sizes:
-            raise ValueError("There are no train rows labelled 0 or 1")
         if family.rows_per_task not in self._examples_by_layout:
             self._examples_by_layout[family.rows_per_task] = self._lay_out(self.vectorizer, family)
         return self._examples_by_layout[family.rows_per_task]

@@ -12,15 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkprint.functions import arabic, style, tokens
-from inkprint.functions.arrays import let
 from inkprint.functions.numbers import ratio_or_zero
 from inkprint.operators.cleaning import Stemmer
-from inkprint.operators.relational import explode_computed, top_k
+from inkprint.operators.relational import explode_computed, split_off_hot_groups, top_k
 from inkprint.session import checkpointed
 
 NGRAM_SIZES = (1, 2, 3)
 
 SCREENING_BUCKETS = 1 << 15
+SMALL_GROUP_TEXTS = 5_000
 
 
 def word_counts(rows: DataFrame, words: Column, by: Sequence[str] = ()) -> DataFrame:
@@ -56,13 +56,13 @@ def ngrams(
     rows: DataFrame, words: Column, sizes: Sequence[int] = NGRAM_SIZES, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row, with ``n`` and ``ngram``, per run of ``n`` consecutive elements of ``words``."""
-    windows = let(words, lambda array: tokens.word_windows(array, max(sizes)))
     cells = []
     for n in sizes:
         members = [F.col(f"w{i}") for i in range(n)]
         cells += [F.lit(n), F.when(members[-1].isNotNull(), F.concat_ws(" ", *members))]
     return (
-        rows.select(*keep, F.inline(windows))
+        rows.select(*keep, words.alias("_words"))
+        .select(*keep, F.inline(tokens.word_windows(F.col("_words"), max(sizes))))
         .select(*keep, F.stack(F.lit(len(sizes)), *cells).alias("n", "ngram"))
         .where(F.col("ngram").isNotNull())
     )
@@ -81,6 +81,22 @@ def most_frequent(counts: DataFrame, by: Sequence[str], k: int, item: str = "wor
     return top_k(counts, by, [F.desc("count"), item], k, rank).select(*by, rank, item, "count")
 
 
+def top_words_of_many_groups(
+    texts: DataFrame, stemmer: Stemmer, group: str, k: int, small: int = SMALL_GROUP_TEXTS
+) -> DataFrame:
+    """``most_frequent`` clean words where groups are countless and of very unequal size.
+
+    A task sees few texts of any one ``small`` group, so its word counts would outweigh the texts.
+    Those texts are therefore brought together, and counted and ranked in place with no further
+    shuffle. Large groups stay spread out and have their counts combined.
+    """
+    in_large, in_small = split_off_hot_groups(texts.select(group, "text"), group, small)
+    gathered = stemmer.occurrences(in_small.repartition(group), [group])
+    of_small = most_frequent(gathered.groupBy(group, "word").count(), [group], k)
+    of_large = most_frequent(clean_word_counts(in_large, stemmer, [group]), [group], k)
+    return of_small.unionByName(of_large)
+
+
 def most_frequent_screened(
     occurrences: DataFrame,
     by: Sequence[str],

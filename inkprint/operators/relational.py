@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 1_000_000
-MAX_SALTED_KEYS = 1_000_000
+MAX_HOT_KEYS = 1_000_000
 
 _ROW_OVERHEAD_BYTES = 48
 
@@ -66,6 +66,22 @@ def top_k(
     return leaders(rows, by)
 
 
+def _hot_keys(weighted: DataFrame, key: str, weight: Column, threshold: int) -> DataFrame:
+    """``_hot``, the hash of each key that outweighs ``threshold``, and its ``_weight``.
+
+    The list is bounded for broadcasting. A key left off it just takes the ordinary path.
+    """
+    weights = weighted.groupBy(F.xxhash64(key).alias("_hot")).agg(F.sum(weight).alias("_weight"))
+    heavy = weights.where(F.col("_weight") > threshold)
+    return F.broadcast(heavy.orderBy(F.desc("_weight"), "_hot").limit(MAX_HOT_KEYS))
+
+
+def split_off_hot_groups(rows: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of the groups that have more than ``max_rows``, and all other rows."""
+    hot, is_hot = _hot_keys(rows, key, F.lit(1), max_rows), F.xxhash64(key) == F.col("_hot")
+    return rows.join(hot, is_hot, "left_semi"), rows.join(hot, is_hot, "left_anti")
+
+
 def estimated_bytes(table: DataFrame) -> int:
     """Roughly how much memory a table of flat columns takes as the build side of a join."""
     widths = [F.ifnull(F.octet_length(table[c].cast("string")), F.lit(0)) for c in table.columns]
@@ -91,18 +107,12 @@ def lookup_join(
     if estimated_bytes(table) <= max_broadcast_bytes:
         return rows.join(F.broadcast(table), on, "left")
 
-    counts = rows.select(on, F.lit(1).alias("count")) if key_counts is None else key_counts
-    hot_keys = (
-        counts.groupBy(F.xxhash64(on).alias("_hot"))
-        .agg(F.ceil(F.sum("count") / rows_per_salt).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), "_hot")
-        .limit(MAX_SALTED_KEYS)
-    )
-    n_salts = F.ifnull("_salts", F.lit(1))
+    weighted, weight = (rows, F.lit(1)) if key_counts is None else (key_counts, F.col("count"))
+    hot = _hot_keys(weighted, on, weight, rows_per_salt)
+    n_salts = F.ifnull(F.ceil(F.col("_weight") / rows_per_salt), F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot_keys), F.xxhash64(on) == F.col("_hot"), "left")
+        marked = side.join(hot, F.xxhash64(on) == F.col("_hot"), "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
     left = salted(rows, F.pmod(F.xxhash64(*spread_by), n_salts))

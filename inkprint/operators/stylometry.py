@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkprint.functions import style, tokens
-from inkprint.functions.arrays import multiplicities
+from inkprint.functions.arrays import run_lengths
 from inkprint.operators.morphology import Traits
 
 SURFACE_FEATURES = (
@@ -79,7 +79,7 @@ def _tokenized(texts: DataFrame, text: str) -> DataFrame:
 def _light(tokenized: DataFrame) -> DataFrame:
     counted = tokenized.withColumns(
         {
-            "_counts": multiplicities(F.col("_words")),
+            "_counts": run_lengths(F.sort_array("_words")),
             "_lengths": tokens.sentence_lengths(F.col("_words_and_breaks")),
         }
     )

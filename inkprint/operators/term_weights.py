@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkprint.functions.arrays import value_counts
+from inkprint.functions.arrays import run_lengths
 from inkprint.operators.relational import lookup_join
 
 MIN_DOCUMENT_FREQUENCY = 2
@@ -35,7 +35,12 @@ def weigh_terms(
     Terms are counted within the row, so the join to the ``document_frequencies`` is the only step
     that can need a shuffle. Pass those as a stored table: they are read more than once.
     """
-    counted = rows.select(*key, F.inline(value_counts(terms)).alias("term", "tf"))
+    ordered = F.col("_ordered")
+    counted = (
+        rows.select(*key, F.sort_array(terms).alias("_ordered"))
+        .select(*key, F.array_distinct(ordered).alias("term"), run_lengths(ordered).alias("tf"))
+        .select(*key, F.inline(F.arrays_zip("term", "tf")))
+    )
     seen = frequencies.where(F.col("df") > 0).select("term", "df")
     joined = lookup_join(counted, seen, "term", spread_by=key, key_counts=frequencies)
     df = F.ifnull("df", F.lit(0))

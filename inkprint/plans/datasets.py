@@ -120,7 +120,7 @@ def prepare_model_inputs(
     concurrently(spark, [partial(workspace.report, name, rows) for name, rows in reports.items()])
 
     vector = F.col(INPUT_VECTOR)
-    weights = F.filter(vectors.nonzero_entries(vector), lambda e: e["position"] >= len(FEATURES))
+    weights = F.filter(vectors.nonzero_positions(vector), lambda at: at >= len(FEATURES))
     return assembled.select(
         *_MEMBERSHIP,
         vectors.vector_size(vector).alias("vector_size"),
@@ -214,8 +214,8 @@ def tfidf_vectors(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     lines = read_texts(spark, data_dir, "feature_rows")
     weighting = vectorize.fit_tfidf(in_split(lines, "train"), "text_clean")
     Workspace(spark, work_dir).save_model("tfidf", weighting)
-    entries = F.inline(vectors.nonzero_entries(F.col(TFIDF)))
-    return weighting.transform(lines).select(*ROW_KEY, entries.alias("bucket", "weight"))
+    entries = F.inline(vectors.stored_entries(F.col(TFIDF))).alias("bucket", "weight")
+    return weighting.transform(lines).select(*ROW_KEY, entries).where(F.col("weight") != 0)
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,14 +225,9 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = measures.sanitized(lines, present)
     weighted = vectorize.fit_tfidf(in_split(typed, "train"), "text_clean").transform(typed)
     vector = F.col(INPUT_VECTOR)
-    unpacked = vectorize.assemble(weighted, present).select(
+    return vectorize.assemble(weighted, present).select(
         *ROW_KEY,
         vectors.vector_size(vector).alias("vector_size"),
-        vectors.nonzero_entries(vector).alias("entries"),
-    )
-    return unpacked.select(
-        *ROW_KEY,
-        "vector_size",
-        F.col("entries.position").alias("positions"),
-        F.col("entries.weight").alias("weights"),
+        vectors.nonzero_positions(vector).alias("positions"),
+        vectors.nonzero_weights(vector).alias("weights"),
     )

@@ -78,14 +78,18 @@ def exploration_report(
     )
     group_counts = frequency.regroup(counts, METHOD_AND_SOURCE)
     tables = {
-        "avg_word_count_table": _pivot_table(measured),
-        "zipf_rank_frequency": vocabulary.zipf_table(group_counts),
-        "wordcloud_weights": vocabulary.cloud_table(counts),
-        "top_ngrams_by_class": vocabulary.ngram_table(cleaned),
-        "ttr_by_class": _ttr_table(stemmed),
-        "word_count_histogram": _word_histogram_table(measured),
+        "avg_word_count_table": lambda: _pivot_table(measured),
+        "zipf_rank_frequency": lambda: vocabulary.zipf_table(group_counts),
+        "wordcloud_weights": lambda: vocabulary.cloud_table(counts),
+        "top_ngrams_by_class": lambda: vocabulary.ngram_table(cleaned),
+        "ttr_by_class": lambda: _ttr_table(stemmed),
+        "word_count_histogram": lambda: _word_histogram_table(measured),
     }
-    concurrently(spark, [partial(workspace.report, name, rows) for name, rows in tables.items()])
+
+    def write(name: str) -> None:
+        workspace.report(name, tables[name]())
+
+    concurrently(spark, [partial(write, name) for name in tables])
     return _group_summary(measured, group_counts)
 
 

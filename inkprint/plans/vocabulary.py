@@ -85,10 +85,8 @@ def top_words_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words_by_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the most frequent clean words of each journal, however unequal their sizes."""
-    # Most journals repeat too few forms for counting ahead of cleaning to pay.
-    words = read_stemmer(spark, data_dir).occurrences(read_texts(spark, data_dir), ["journal_id"])
-    counts = words.groupBy("journal_id", "word").count()
-    return frequency.most_frequent(counts, ["journal_id"], JOURNAL_WORDS)
+    texts, stemmer = read_table(spark, data_dir, "abstracts"), read_stemmer(spark, data_dir)
+    return frequency.top_words_of_many_groups(texts, stemmer, "journal_id", JOURNAL_WORDS)
 
 
 def zipf_rank_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 import math
 import time
-from collections.abc import Mapping
+from collections.abc import Container, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 log = logging.getLogger(__name__)
 
@@ -73,7 +74,8 @@ def run_stream(
 
     def wait(seconds: float) -> bool:
         ended = query.awaitTermination(max(seconds, _STOP_POLL_SECONDS))
-        finished.update((batch.batch_id, batch) for batch in _recent_batches(query, started))
+        for progress in _unseen_batches(query, finished):
+            finished[progress.batchId] = _summary(progress, started)
         return ended
 
     try:
@@ -92,18 +94,21 @@ def run_stream(
     return list(finished.values())
 
 
-def _recent_batches(query: StreamingQuery, started: float) -> list[BatchProgress]:
-    def rate(value: float) -> float:
-        return value if math.isfinite(value) else 0.0
-
-    return [
-        BatchProgress(
-            datetime.fromisoformat(p.timestamp).timestamp() + p.batchDuration / 1000 - started,
-            p.batchId,
-            p.numInputRows,
-            rate(p.inputRowsPerSecond),
-            rate(p.processedRowsPerSecond),
-        )
-        for p in query.recentProgress
-        if "addBatch" in p.durationMs
-    ]
+def _unseen_batches(query: StreamingQuery, seen: Container[int]) -> list[StreamingQueryProgress]:
+    last = query.lastProgress
+    if last is None or last.batchId in seen:
+        return []
+    # Fetching the whole history is slow, so it is done only to fill a gap.
+    history = [last] if last.batchId - 1 in seen else query.recentProgress
+    return [progress for progress in history if "addBatch" in progress.durationMs]
+
+
+def _summary(progress: StreamingQueryProgress, started: float) -> BatchProgress:
+    begun = datetime.fromisoformat(progress.timestamp).timestamp()
+    rates = (progress.inputRowsPerSecond, progress.processedRowsPerSecond)
+    return BatchProgress(
+        begun + progress.batchDuration / 1000 - started,
+        progress.batchId,
+        progress.numInputRows,
+        *(rate if math.isfinite(rate) else 0.0 for rate in rates),
+    )

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from inkprint.operators import frequency, metrics
 from inkprint.operators.relational import lookup_join, top_k
+from inkprint.plans import vocabulary_sql
+from inkprint.plans.preprocessing import read_stemmer
+from inkprint.sources.tables import read_table
 from tests import brute_force
-from tests.helpers import settings
+from tests.helpers import assert_matches_sql, settings
 
 
 @pytest.fixture
@@ -53,6 +56,13 @@ def test_screened_top_items_are_exact_however_crowded_the_buckets(
     assert sorted(map(repr, screened.collect())) == sorted(map(repr, expected.collect()))
 
 
+@pytest.mark.parametrize("small", [0, 20])
+def test_large_and_small_journals_get_the_same_top_words(spark, odd_dir, small):
+    texts, stemmer = read_table(spark, odd_dir, "abstracts"), read_stemmer(spark, odd_dir)
+    top = frequency.top_words_of_many_groups(texts, stemmer, "journal_id", 10, small)
+    assert_matches_sql(top, odd_dir, vocabulary_sql.TOP_WORDS_BY_JOURNAL)
+
+
 def test_exact_auc_over_many_ranges_with_a_hot_score(spark):
     row = F.col("id")
     score = F.when(row % 3 == 0, 0.5).otherwise(F.sin(row) + row % 2 / 4)

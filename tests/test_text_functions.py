@@ -103,9 +103,9 @@ def test_long_texts_take_linear_time(spark):
     assert apply(spark, lambda t: F.size(tokens.sentences(t)), [f"a{' ' * n}b"]) == [1]
 
 
-def test_value_counts(spark):
-    counted = apply(spark, arrays.value_counts, [[], ["b", "a", "b", "c", "b"]], "array<string>")
-    assert counted == [[], [("a", 1), ("b", 3), ("c", 1)]]
+def test_run_lengths(spark):
+    lengths = apply(spark, arrays.run_lengths, [[], ["a"], list("abbbcc")], "array<string>")
+    assert lengths == [[], [1], [1, 3, 2]]
 
 
 def test_only_finite_ascii_decimals_are_numbers(spark):

@@ -57,7 +57,7 @@ def test_assembly_skips_absent_features_but_needs_tfidf(spark, caplog):
     weighted = vectorize.fit_tfidf(rows, "text", n_buckets=1).transform(rows)
     vector = F.col(vectorize.INPUT_VECTOR)
     layout = vectorize.assemble(weighted, ["gone", "f"]).select(
-        vectors.vector_size(vector), vectors.nonzero_entries(vector)["position"]
+        vectors.vector_size(vector), vectors.nonzero_positions(vector)
     )
     assert list(map(tuple, layout.collect())) == [(2, [0, 1]), (2, [1]), (2, [0])]
     assert "gone" in caplog.text
