@@ -14,25 +14,30 @@ from inkprint.ml import vectorize
 from inkprint.ml.classifiers import LOGISTIC_REGRESSION, Family, training_examples, with_scores
 from inkprint.operators.cleaning import Stemmer
 from inkprint.operators.morphology import Traits
-from inkprint.operators.similarity import DEEP_FEATURES
+from inkprint.operators.similarity import Encoders, encoded_similarity_features
 from inkprint.operators.stylometry import STYLE_FEATURES, with_style_features
 from inkprint.schema import FEATURE_OF_MEASURE, FEATURES
 from inkprint.sources.tables import read_table
 from inkprint.sources.workspace import Workspace, load_pipeline
 
-MODEL_INPUTS = ("clean_text", *STYLE_FEATURES)
-
 
 class Featurizer:
-    """Turns raw ``text`` into the ``MODEL_INPUTS``. ``key`` names columns that identify a row."""
+    """Turns raw ``text`` into ``clean_text`` and numeric ``features``.
+
+    Those are the fifteen style features, and one similarity for each of the ``encoders``. In all
+    methods, ``key`` names columns that identify a row.
+    """
 
-    def __init__(self, stop_words: DataFrame, lexicon: DataFrame):
+    def __init__(self, stop_words: DataFrame, lexicon: DataFrame, encoders: Encoders | None = None):
         self.tables = {"stop_words": stop_words, "morph_lexicon": lexicon}
+        self._encoders = encoders or {}
+        self.features = (*STYLE_FEATURES, *(similarity.feature for similarity in self._encoders))
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> Featurizer:
+    def read(cls, spark: SparkSession, folder: str, encoders: Encoders | None = None) -> Featurizer:
         """The featurizer with the tables ``stop_words`` and ``morph_lexicon`` of a folder."""
-        return cls(*(read_table(spark, folder, name) for name in ("stop_words", "morph_lexicon")))
+        stop_words = read_table(spark, folder, "stop_words")
+        return cls(stop_words, read_table(spark, folder, "morph_lexicon"), encoders)
 
     @cached_property
     def _stemmer(self) -> Stemmer:
@@ -43,20 +48,24 @@ class Featurizer:
         return Traits(self.tables["morph_lexicon"])
 
     @property
-    def is_inline(self) -> bool:
-        """Whether both dictionaries fit in the plan, which makes all the work a projection."""
-        return self._stemmer.is_inline and self._traits.is_inline
+    def is_projection(self) -> bool:
+        """Whether no join is needed: both dictionaries fit in the plan, and nothing is encoded."""
+        return self._stemmer.is_inline and self._traits.is_inline and not self._encoders
 
     def clean(self, texts: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``clean_text``."""
         return self._stemmer.clean(texts, key)
 
     def describe(self, texts: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add the fifteen style features of the raw text."""
-        return with_style_features(texts, key, self._traits)
+        """Add the ``features`` of the raw text."""
+        described = with_style_features(texts, key, self._traits)
+        if self._encoders:
+            similarities = encoded_similarity_features(texts, self._encoders, key)
+            described = described.join(similarities, list(key))
+        return described.select(*texts.columns, *self.features)
 
     def prepare(self, texts: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add all the ``MODEL_INPUTS``."""
+        """Add ``clean_text`` and the ``features``."""
         return self.describe(self.clean(texts, key), key)
 
 
@@ -80,7 +89,7 @@ class Detector:
         family: Family = LOGISTIC_REGRESSION,
     ) -> Detector:
         """Fit on labelled rows that ``featurizer`` prepared. Pass a stage: they are read twice."""
-        vectorizer = vectorize.fit_vectorizer(prepared, "clean_text", STYLE_FEATURES)
+        vectorizer = vectorize.fit_vectorizer(prepared, "clean_text", featurizer.features)
         examples = training_examples(vectorizer.transform(prepared), key, prepared.count(), family)
         return cls(featurizer, vectorize.extended(vectorizer, family.fit(examples)))
 
@@ -89,24 +98,25 @@ class Detector:
         cls, workspace: Workspace, featurizer: Featurizer, texts: DataFrame, key: Sequence[str]
     ) -> Detector:
         """Fit on raw labelled texts, by way of the stage ``detector_inputs``."""
-        inputs = featurizer.prepare(texts, key).select(*key, "label", *MODEL_INPUTS)
+        prepared = featurizer.prepare(texts, key)
+        inputs = prepared.select(*key, "label", "clean_text", *featurizer.features)
         return cls.fit(featurizer, workspace.save_stage("detector_inputs", inputs), key)
 
     @classmethod
     def from_measures(cls, featurizer: Featurizer, pipeline: PipelineModel) -> Detector:
         """Serve on raw text a pipeline that was trained on the modelling files.
 
-        A detector runs no sentence encoder and gives both similarities as 0, so the files should
-        have been exported in fast mode.
+        A featurizer without encoders gives both similarities as 0, which suits files that were
+        exported in fast mode.
         """
-        values = {feature: "0D" if feature in DEEP_FEATURES else feature for feature in FEATURES}
+        values = {name: name if name in featurizer.features else "0D" for name in FEATURES}
         measures = ", ".join(f"{values[f]} AS {name}" for name, f in FEATURE_OF_MEASURE.items())
         statement = f"SELECT *, clean_text AS text_clean, {measures} FROM __THIS__"
         renaming = SQLTransformer(statement=statement)
         return cls(featurizer, PipelineModel([renaming, *pipeline.stages]))
 
     def classify(self, prepared: DataFrame) -> DataFrame:
-        """Add ``score`` and ``predicted_label`` to rows that have the ``MODEL_INPUTS``."""
+        """Add ``score`` and ``predicted_label`` to rows that the featurizer prepared."""
         return with_scores(self.model, prepared).withColumnRenamed("prediction", "predicted_label")
 
     def score(self, texts: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -120,7 +130,7 @@ class Detector:
         return workspace.path("models", name)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Detector:
-        """The detector saved in ``folder``."""
+    def load(cls, spark: SparkSession, folder: str, encoders: Encoders | None = None) -> Detector:
+        """The detector saved in ``folder``. One that was fitted with encoders needs them again."""
         model = load_pipeline(spark, folder)
-        return cls(Featurizer.read(spark, folder), model)
+        return cls(Featurizer.read(spark, folder, encoders), model)

@@ -45,6 +45,8 @@ CONTEXTUAL = Similarity("feat_f97_bert_sim", "cls_vec", dimensions=12, n_sentenc
 SIMILARITIES = (SEMANTIC, CONTEXTUAL)
 DEEP_FEATURES = tuple(similarity.feature for similarity in SIMILARITIES)
 
+Encoders = Mapping[Similarity, EncoderLoader]
+
 
 def similarity_features(
     texts: DataFrame,
@@ -70,10 +72,7 @@ def similarity_features(
 
 
 def encoded_similarity_features(
-    texts: DataFrame,
-    encoders: Mapping[Similarity, EncoderLoader],
-    key: Sequence[str],
-    text: str = "text",
+    texts: DataFrame, encoders: Encoders, key: Sequence[str], text: str = "text"
 ) -> DataFrame:
     """``similarity_features`` straight from encoders, which see only the compared sentences."""
     wanted = _compared_sentences(texts, key, list(encoders), text).fillna({"sentence": ""})

@@ -11,6 +11,7 @@ from inkprint.ml.detector import Detector, Featurizer
 from inkprint.ml.experiment import scorecard
 from inkprint.operators import metrics, splits
 from inkprint.operators.relational import union_all
+from inkprint.operators.similarity import Encoders
 from inkprint.plans.acquisition import labelled_stage
 from inkprint.schema import CLASSES, MACHINE, PAPER_KEY, SPLITS, TEXT_KEY
 from inkprint.session import concurrently
@@ -18,14 +19,16 @@ from inkprint.sources.tables import read_texts, spread
 from inkprint.sources.workspace import Workspace
 
 
-def _scored_corpus(workspace: Workspace, data_dir: str, detector_dir: str | None) -> DataFrame:
+def _scored_corpus(
+    workspace: Workspace, data_dir: str, detector_dir: str | None, encoders: Encoders | None
+) -> DataFrame:
     spark = workspace.spark
     if detector_dir is None:
         texts = spread(labelled_stage(workspace, data_dir))
-        featurizer = Featurizer.read(spark, data_dir)
+        featurizer = Featurizer.read(spark, data_dir, encoders)
         fitted = Detector.fit_on_texts(workspace, featurizer, texts, PAPER_KEY)
         detector_dir = fitted.save(workspace, "delivery_detector")
-    return Detector.load(spark, detector_dir).score(read_texts(spark, data_dir), TEXT_KEY)
+    return Detector.load(spark, detector_dir, encoders).score(read_texts(spark, data_dir), TEXT_KEY)
 
 
 def batch_score_corpus(
@@ -34,6 +37,7 @@ def batch_score_corpus(
     work_dir: str | None = None,
     *,
     detector_dir: str | None = None,
+    encoders: Encoders | None = None,
 ) -> DataFrame:
     """Classify every text of the corpus with a saved detector, and store the predictions.
 
@@ -41,7 +45,7 @@ def batch_score_corpus(
     as ``models/delivery_detector``.
     """
     workspace = Workspace(spark, work_dir)
-    scored = _scored_corpus(workspace, data_dir, detector_dir)
+    scored = _scored_corpus(workspace, data_dir, detector_dir, encoders)
     predictions = scored.select(*TEXT_KEY, "label", "score", "predicted_label")
     return workspace.save_stage("corpus_predictions", predictions)
 
@@ -52,9 +56,10 @@ def machine_share_by_journal(
     work_dir: str | None = None,
     *,
     detector_dir: str | None = None,
+    encoders: Encoders | None = None,
 ) -> DataFrame:
     """Report how much of each journal the detector takes for machine-written."""
-    scored = _scored_corpus(Workspace(spark, work_dir), data_dir, detector_dir)
+    scored = _scored_corpus(Workspace(spark, work_dir), data_dir, detector_dir, encoders)
     label, predicted = F.col("label"), F.col("predicted_label")
     n_flagged = F.count_if(predicted == MACHINE)
     return scored.groupBy("journal_id").agg(
@@ -68,7 +73,12 @@ def machine_share_by_journal(
 
 
 def detect_end_to_end(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, force: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    force: bool = False,
+    encoders: Encoders | None = None,
 ) -> DataFrame:
     """Go from the raw delivery to a saved, evaluated detector and its verdict on every text.
 
@@ -76,7 +86,7 @@ def detect_end_to_end(
     splits and detector. Batch and stream scoring can load ``models/detector``.
     """
     workspace = Workspace(spark, work_dir, force=force)
-    featurizer = Featurizer.read(spark, data_dir)
+    featurizer = Featurizer.read(spark, data_dir, encoders)
 
     texts = labelled_stage(workspace, data_dir)
     cleaned = workspace.stage("labelled_clean", lambda: featurizer.clean(spread(texts), PAPER_KEY))

@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkprint.operators import encoding, profile, similarity, stylometry
-from inkprint.operators.encoding import EncoderLoader
 from inkprint.operators.morphology import Match, Traits
-from inkprint.operators.similarity import CONTEXTUAL, SEMANTIC, SIMILARITIES, Similarity
+from inkprint.operators.similarity import CONTEXTUAL, SEMANTIC, SIMILARITIES, Encoders, Similarity
 from inkprint.plans.preprocessing import read_stemmer
 from inkprint.schema import FEATURES, HUMAN_SOURCE, TEXT_KEY
 from inkprint.session import concurrently
 from inkprint.sources.tables import read_table, read_texts
 from inkprint.sources.workspace import Workspace
 
-Encoders = Mapping[Similarity, EncoderLoader]
-
 
 def _light(spark: SparkSession, data_dir: str) -> DataFrame:
     return stylometry.with_light_features(read_texts(spark, data_dir))
@@ -100,7 +97,9 @@ def encoded_similarity(
     return similarity.encoded_similarity_features(texts, encoders or _stand_in_encoders(), TEXT_KEY)
 
 
-def feature_tiers(workspace: Workspace, data_dir: str, fast: bool = False) -> DataFrame:
+def feature_tiers(
+    workspace: Workspace, data_dir: str, fast: bool = False, encoders: Encoders | None = None
+) -> DataFrame:
     """All 17 features, from three stages that each hold only their own tier's columns."""
     spark = workspace.spark
     tiers = {
@@ -109,7 +108,9 @@ def feature_tiers(workspace: Workspace, data_dir: str, fast: bool = False) -> Da
         ),
         "features_morphology": lambda: morphology_features(spark, data_dir),
     }
-    if not fast:
+    if encoders and not fast:
+        tiers["features_deep"] = lambda: encoded_similarity(spark, data_dir, encoders=encoders)
+    elif not fast:
         tiers["features_deep"] = lambda: _similarities(spark, data_dir, SIMILARITIES)
     joined, *others = concurrently(spark, [partial(workspace.stage, *t) for t in tiers.items()])
     for tier in others:
@@ -128,12 +129,14 @@ def extract_features_tiered(
     *,
     force: bool = False,
     fast: bool = False,
+    encoders: Encoders | None = None,
 ) -> DataFrame:
     """Compute all 17 features in three stored tiers, so a rerun repeats only unfinished ones.
 
-    ``fast`` skips the tier that needs sentence vectors and sets its two features to 0.
+    The last tier takes its vectors from ``encoders`` if given, else from the table
+    ``sentence_vectors``. ``fast`` skips that tier and sets its two features to 0.
     """
-    return feature_tiers(Workspace(spark, work_dir, force=force), data_dir, fast)
+    return feature_tiers(Workspace(spark, work_dir, force=force), data_dir, fast, encoders)
 
 
 def clean_text_features_fast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from inkprint.ml.detector import Detector, Featurizer
 from inkprint.operators import monitoring, stylometry
 from inkprint.operators.corpus import labelled
 from inkprint.operators.morphology import Traits
+from inkprint.operators.similarity import Encoders
 from inkprint.plans.preprocessing import read_stemmer
 from inkprint.schema import CORPUS_COLUMNS, FEATURE_TYPES, FILE_KEY, TEXT_KEY
 from inkprint.sources.tables import (
@@ -160,12 +161,13 @@ def stream_progress_log(
     )
 
 
-def corpus_detector(workspace: Workspace, data_dir: str) -> str:
+def corpus_detector(workspace: Workspace, data_dir: str, encoders: Encoders | None = None) -> str:
     """The folder of the model ``corpus_detector``, fitted on the labelled corpus if need be."""
     spark, name = workspace.spark, "corpus_detector"
     if workspace.can_reuse_model(name):
         return workspace.path("models", name)
-    texts, featurizer = labelled(read_texts(spark, data_dir)), Featurizer.read(spark, data_dir)
+    texts = labelled(read_texts(spark, data_dir))
+    featurizer = Featurizer.read(spark, data_dir, encoders)
     return Detector.fit_on_texts(workspace, featurizer, texts, TEXT_KEY).save(workspace, name)
 
 
@@ -175,6 +177,7 @@ def stream_detect(
     work_dir: str | None = None,
     *,
     detector_dir: str | None = None,
+    encoders: Encoders | None = None,
     json_dir: str | None = None,
     settings: StreamSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
@@ -183,7 +186,8 @@ def stream_detect(
     Without ``detector_dir``, one is fitted on the labelled corpus before the stream starts.
     """
     workspace = Workspace(spark, work_dir)
-    detector = Detector.load(spark, detector_dir or corpus_detector(workspace, data_dir))
+    folder = detector_dir or corpus_detector(workspace, data_dir, encoders)
+    detector = Detector.load(spark, folder, encoders)
     output = BatchFolders(workspace, "detections")
     detection.detect(_open_texts(spark, data_dir, json_dir, settings), detector, output, settings)
     stored = output.read(detection.DETECTION_SCHEMA)

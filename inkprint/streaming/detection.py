@@ -55,4 +55,4 @@ def detect(
     """Classify an inbox stream into ``output``, resuming from its checkpoint."""
     records = parse_records(inbox).drop("payload")
     classify = partial(classify_records, detector)
-    return output.run(records, settings, classify, stateless=detector.featurizer.is_inline)
+    return output.run(records, settings, classify, stateless=detector.featurizer.is_projection)

@@ -21,6 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        # One test loses the executor far more often than any cluster would.
+        .config("spark.stage.maxConsecutiveAttempts", "100")
         # Half an hour off UTC, so that any reliance on the session's clock shows.
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
         .getOrCreate()

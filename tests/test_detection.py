@@ -12,6 +12,8 @@ from inkprint.ml.classifiers import LOGISTIC_REGRESSION
 from inkprint.ml.detector import Detector, Featurizer
 from inkprint.ml.experiment import Experiment
 from inkprint.operators.dictionary import MAX_INLINE_ENTRIES
+from inkprint.operators.encoding import hashed_ngram_encoder
+from inkprint.operators.similarity import SIMILARITIES
 from inkprint.plans import datasets, detection, evaluation, streams, streams_sql
 from inkprint.schema import FILE_KEY, PAPER_KEY, SPLITS
 from inkprint.sources import feature_csv
@@ -151,7 +153,7 @@ def test_a_lexicon_too_large_for_the_plan_gives_the_same_verdicts(spark, odd_dir
         "concat('unused', id) AS token", "1 AS analysis_rank", "'noun' AS pos"
     )
     large = Featurizer(stop_words, lexicon.unionByName(unused, allowMissingColumns=True))
-    assert not large.is_inline
+    assert not large.is_projection
     large_dir = Detector(large, detector.model).save(Workspace(spark), "large")
     first, second = (
         sorted(streams.stream_detect(spark, odd_dir, detector_dir=folder).collect())
@@ -161,6 +163,17 @@ def test_a_lexicon_too_large_for_the_plan_gives_the_same_verdicts(spark, odd_dir
     assert first == second
 
 
+def test_a_detector_with_encoders_uses_all_17_features(spark, odd_dir, tmp_path):
+    encoders = {s: hashed_ngram_encoder(s.dimensions) for s in SIMILARITIES}
+    stored = streams.stream_detect(spark, odd_dir, tmp_path, encoders=encoders)
+    detector = Detector.load(spark, str(tmp_path / "models" / "corpus_detector"), encoders)
+    assert detector.model.stages[-1].numFeatures == 20_017
+    in_batch = detector.score(stored.select("file_no", "text"), FILE_KEY)
+    assert sorted(stored.select("file_no", "predicted_label").collect()) == sorted(
+        in_batch.select("file_no", "predicted_label").collect()
+    )
+
+
 def test_a_crashed_stream_replays_only_its_last_batch(spark, detector_dir, tmp_path):
     inbox, stream = tmp_path / "inbox", tmp_path / "streams" / "detections"
     settings = StreamSettings(files_per_batch=2)

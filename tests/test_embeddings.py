@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -93,6 +94,18 @@ def test_every_sentence_is_encoded_and_feeds_the_similarities(spark, odd_dir):
     assert repetitive.feat_f88_semantic_sim < 1
 
 
+def test_the_last_feature_tier_can_run_encoders_of_any_width(spark, odd_dir):
+    wide = [replace(s, dimensions=48) for s in similarity.SIMILARITIES]
+    encoders = dict.fromkeys(wide, encoding.hashed_ngram_encoder(48))
+    columns = ["text_id", *similarity.DEEP_FEATURES]
+    tiered, direct = (
+        job(spark, odd_dir, encoders=encoders).select(columns).collect()
+        for job in (features.extract_features_tiered, features.encoded_similarity)
+    )
+    assert sorted(tiered) == sorted(direct)
+    assert any(row.feat_f88_semantic_sim for row in tiered)
+
+
 def test_a_hashed_vector_does_not_depend_on_its_neighbours():
     encode = encoding.hashed_ngram_encoder(16)()
     sentences = ["a", "كتاب قلم", "", "\N{GRINNING FACE} x"]
