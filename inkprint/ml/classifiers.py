@@ -58,7 +58,7 @@ LOGISTIC_REGRESSION = Family(
     estimator=LogisticRegression,
     base={"family": "binomial", "regParam": 0.01, "maxIter": 100},
     grid={"regParam": (0.001, 0.01, 0.1), "maxIter": (200,)},
-    rows_per_task=50_000,
+    rows_per_task=25_000,
 )
 RANDOM_FOREST = Family(
     name="RandomForest",
@@ -80,7 +80,7 @@ LINEAR_SVM = Family(
     estimator=LinearSVC,
     base={"regParam": 0.1, "maxIter": 100},
     grid={"regParam": (0.01, 0.1, 1.0)},
-    rows_per_task=50_000,
+    rows_per_task=25_000,
 )
 FAMILIES = (LOGISTIC_REGRESSION, RANDOM_FOREST, LINEAR_SVM)
 

@@ -1,4 +1,7 @@
-"""Judging detectors from stored predictions, stream output and run logs."""
+"""Judging detectors from stored predictions, stream output and run logs.
+
+The jobs on stream output read the table ``stream_outputs``, or the given micro-batch ``folders``.
+"""
 
 from __future__ import annotations
 
@@ -85,10 +88,7 @@ def missed_machine_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_output_metrics(
     spark: SparkSession, data_dir: str, *, folders: Sequence[str] | None = None
 ) -> DataFrame:
-    """Measure a stream detector's volume, wall time and throughput.
-
-    Like the next two jobs, it reads the table ``stream_outputs`` or the given batch ``folders``.
-    """
+    """Measure a stream detector's volume, wall time and throughput."""
     return monitoring.run_metrics(_outputs(spark, data_dir, folders))
 
 

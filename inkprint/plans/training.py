@@ -220,5 +220,5 @@ def scoring_throughput(
     experiment = _experiment(spark, data_dir)
     model = workspace.model("baseline", partial(experiment.fit_untuned, LOGISTIC_REGRESSION))
     timings = throughput.time_scoring(model, in_split(experiment.rows, "test"))
-    workspace.report("scalability_benchmark", timings)
+    workspace.report("scoring_throughput", timings)
     return timings

@@ -59,7 +59,7 @@ def write_splits(rows: DataFrame, folder: str, mode: str = "errorifexists") -> d
     file and reading stays as parallel as writing was.
     """
     writer = rows.write.options(**DIALECT, **files.MARK_SUCCESS).partitionBy("split_name")
-    writer.csv(folder, mode=mode, quoteAll=True)
+    writer.option("partitionOverwriteMode", "static").csv(folder, mode=mode, quoteAll=True)
     paths = files.matching(rows.sparkSession, folder, "split_name=*")
     names = [unquote(path.rpartition("/split_name=")[2]) for path in paths]
     return {"" if name == _UNNAMED else name: path for name, path in zip(names, paths, strict=True)}

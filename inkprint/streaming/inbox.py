@@ -37,7 +37,7 @@ def watch_json_files(
     """A folder of one-record JSON files as an inbox.
 
     Files are taken as plain text, so a broken one cannot stop the stream. ``record_000042.json``
-    has the number 42; a file named otherwise gets the hash of its path.
+    has the number 42; a file named otherwise gets the hash of its path. Spark skips empty files.
     """
     contents = _reader(spark, settings).text(files.require(spark, folder, "Inbox"), wholetext=True)
     number = F.regexp_extract("_metadata.file_name", _NUMBERED_FILE, 1).try_cast("bigint")

@@ -72,6 +72,13 @@ def test_a_folder_of_json_files_is_parsed_and_left_in_place(spark, tmp_path):
     assert len(list(folder.iterdir())) == 3
 
 
+def test_source_options_reach_spark(spark, tmp_path):
+    deliver(tmp_path, ["{}"] * 3)
+    only_the_last = StreamSettings(source_options={"pathGlobFilter": "*2.json"})
+    stored = streams.stream_ingest_json(spark, "", json_dir=str(tmp_path), settings=only_the_last)
+    assert [row.file_no for row in stored.collect()] == [2]
+
+
 def test_the_progress_log_counts_each_file_once(spark, tmp_path):
     deliver(tmp_path / "inbox", ["{}", "broken"] * 12 + ["{}"])
     summary = streams.stream_progress_log(spark, "", tmp_path, json_dir=str(tmp_path / "inbox"))

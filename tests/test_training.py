@@ -240,4 +240,4 @@ def test_throughput_covers_the_whole_test_set(spark, tiny_dir, tmp_path):
     n_test = len(usable_lines(tiny_dir, "test"))
     assert [trial[:2] for trial in trials] == [(level, n_test) for level in (1, 2, 4, 8)]
     assert all(trial.rows_per_s * trial.elapsed_s == pytest.approx(n_test) for trial in trials)
-    assert len(report_rows(tmp_path, "scalability_benchmark")) == 4
+    assert len(report_rows(tmp_path, "scoring_throughput")) == 4
