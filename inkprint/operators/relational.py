@@ -66,7 +66,7 @@ def top_k(
     return leaders(rows, by)
 
 
-def _hot_keys(weighted: DataFrame, key: str, weight: Column, threshold: int) -> DataFrame:
+def hot_keys(weighted: DataFrame, key: str, weight: Column, threshold: int) -> DataFrame:
     """``_hot``, the hash of each key that outweighs ``threshold``, and its ``_weight``.
 
     The list is bounded for broadcasting. A key left off it just takes the ordinary path.
@@ -78,7 +78,7 @@ def _hot_keys(weighted: DataFrame, key: str, weight: Column, threshold: int) ->
 
 def split_off_hot_groups(rows: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, DataFrame]:
     """The rows of the groups that have more than ``max_rows``, and all other rows."""
-    hot, is_hot = _hot_keys(rows, key, F.lit(1), max_rows), F.xxhash64(key) == F.col("_hot")
+    hot, is_hot = hot_keys(rows, key, F.lit(1), max_rows), F.xxhash64(key) == F.col("_hot")
     return rows.join(hot, is_hot, "left_semi"), rows.join(hot, is_hot, "left_anti")
 
 
@@ -88,27 +88,23 @@ def estimated_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(sum(widths, F.lit(_ROW_OVERHEAD_BYTES)))).first()[0] or 0
 
 
-def lookup_join(
+def salted_join(
     rows: DataFrame,
     table: DataFrame,
     on: str,
     *,
     spread_by: Sequence[str],
     key_counts: DataFrame | None = None,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Left-join ``rows``, whose keys may be as skewed as words are, to a table keyed by ``on``.
+    """Left-join ``rows``, whose keys may be as skewed as words are, to a table of any size.
 
-    A table measured to be small is broadcast. Otherwise each hot key is split into as many salts
-    as it needs: its rows pick a salt from their ``spread_by`` columns, and only its own table
-    entry is replicated. ``key_counts`` (``on``, ``count``) saves a pass where it is at hand.
+    Each hot key is split into as many salts as it needs: its rows pick a salt from their
+    ``spread_by`` columns, and only its own table entry is replicated. ``key_counts`` (``on``,
+    ``count``) saves a pass where it is at hand.
     """
-    if estimated_bytes(table) <= max_broadcast_bytes:
-        return rows.join(F.broadcast(table), on, "left")
-
     weighted, weight = (rows, F.lit(1)) if key_counts is None else (key_counts, F.col("count"))
-    hot = _hot_keys(weighted, on, weight, rows_per_salt)
+    hot = hot_keys(weighted, on, weight, rows_per_salt)
     n_salts = F.ifnull(F.ceil(F.col("_weight") / rows_per_salt), F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -118,3 +114,21 @@ def lookup_join(
     left = salted(rows, F.pmod(F.xxhash64(*spread_by), n_salts))
     right = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return left.join(right, [on, "_salt"], "left").drop("_salt")
+
+
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str,
+    *,
+    spread_by: Sequence[str],
+    key_counts: DataFrame | None = None,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """A left join by broadcast if the table is measured to be small, else a ``salted_join``."""
+    if estimated_bytes(table) <= max_broadcast_bytes:
+        return rows.join(F.broadcast(table), on, "left")
+    return salted_join(
+        rows, table, on, spread_by=spread_by, key_counts=key_counts, rows_per_salt=rows_per_salt
+    )

@@ -66,6 +66,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session deals a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(
     spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_JOBS
 ) -> list[T]:
