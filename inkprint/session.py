@@ -71,6 +71,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def per_worker(spark: SparkSession, load: Callable[[], T]) -> Callable[[], T]:
+    """``load`` for use in tasks, run once by each Python worker instead of once by each task.
+
+    A worker keeps the value of a broadcast from task to task, so an empty one holds the result.
+    """
+    slot = spark.sparkContext.broadcast([])
+
+    def loaded() -> T:
+        if not slot.value:
+            slot.value.append(load())
+        return slot.value[0]
+
+    return loaded
+
+
 def concurrently(
     spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_JOBS
 ) -> list[T]:
