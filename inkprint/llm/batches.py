@@ -10,12 +10,27 @@ import pyarrow as pa
 
 Batches = Iterator[pa.RecordBatch]
 
+_ROW_OVERHEAD_BYTES = 200
+
 
 def values(column: pa.Array) -> Iterator[Any]:
     """The Python values of a column one at a time, which spares a second copy of all its texts."""
     return (value.as_py() for value in column)
 
 
+def to_batches(rows: Iterable[tuple], schema: pa.Schema, max_bytes: int = 4 << 20) -> Batches:
+    """Python rows as batches of bounded size, going by the length of their last field."""
+    waiting, n_bytes, kind = [], 0, pa.struct(schema)
+    for row in rows:
+        waiting.append(row)
+        n_bytes += len(row[-1]) + _ROW_OVERHEAD_BYTES
+        if n_bytes >= max_bytes:
+            yield pa.RecordBatch.from_struct_array(pa.array(waiting, kind))
+            waiting, n_bytes = [], 0
+    if waiting:
+        yield pa.RecordBatch.from_struct_array(pa.array(waiting, kind))
+
+
 def run_starts(ordered: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins."""
     is_new = np.ones(len(ordered), dtype=bool)
@@ -54,14 +69,3 @@ def jump_to_ends(pointers: np.ndarray) -> np.ndarray:
     while not np.array_equal(further := pointers[pointers], pointers):
         pointers = further
     return pointers
-
-
-def merge_ranges(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The union of half-open ranges, as sorted ranges that do not touch."""
-    merged: list[tuple[int, int]] = []
-    for start, end in sorted(ranges):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
-        else:
-            merged.append((start, end))
-    return merged

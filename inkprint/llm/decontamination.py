@@ -9,11 +9,10 @@ once, without a shuffle, and its hits are mapped back to offsets in the original
 from __future__ import annotations
 
 import math
-import re
 import string
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import islice, repeat
+from itertools import repeat
 from typing import Any
 
 import ahocorasick
@@ -23,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from inkprint.functions.arrays import let
-from inkprint.llm.batches import merge_ranges, values
+from inkprint.llm.batches import values
 from inkprint.llm.bloom import sparse_join
 from inkprint.llm.rows import packed, row_key, unpacked, utf8
+from inkprint.llm.spans import locate_words, merge_ranges, total_length
 from inkprint.session import checkpointed
 
 WINDOW_WORDS = 10
@@ -160,19 +160,10 @@ def _scan_text(matcher: Matcher, text: bytes, earlier: dict[str, Any] | None) ->
         ranges += [(span["first_word"], span["end_word"]) for span in earlier["spans"]]
         item_ids.update(earlier["item_ids"])
     ranges = merge_ranges(ranges)
+    offsets = locate_words(text.decode(errors="replace"), WORD, ranges) if ranges else []
     return {
         "n_words": len(words),
-        "n_hit": sum(end - first for first, end in ranges),
+        "n_hit": total_length(ranges),
         "item_ids": sorted(item_ids),
-        "spans": _locate(text.decode(errors="replace"), ranges) if ranges else [],
+        "spans": [(*place, *run) for place, run in zip(offsets, ranges, strict=True)],
     }
-
-
-def _locate(text: str, ranges: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
-    """Sorted word ranges, each preceded by its range of code points in the original text."""
-    words, n_read, spans = (word.span() for word in re.finditer(WORD, text)), 0, []
-    for first, end in ranges:
-        inside = list(islice(words, first - n_read, end - n_read))
-        spans.append((inside[0][0], inside[-1][1], first, end))
-        n_read = end
-    return spans

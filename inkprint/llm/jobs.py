@@ -1,4 +1,4 @@
-"""The operators applied to the tables of a data folder, each giving one audit row per input row.
+"""The operators applied to the tables of a data folder, each giving one row per input row.
 
 ``documents`` has ``doc_id``, ``text`` and ``source``; ``labels`` has ``doc_id`` and ``toxic``;
 ``benchmark`` has ``item_id`` and ``text``; ``pages`` has ``page_id``, ``url`` and ``html``.
@@ -6,16 +6,57 @@
 
 from __future__ import annotations
 
+import logging
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkprint.llm import decontamination, exact_dedup, mixing, simhash
+from inkprint.llm import (
+    decontamination,
+    exact_dedup,
+    mixing,
+    pii,
+    secret_scan,
+    simhash,
+    suffix_dedup,
+    token_counts,
+    toxicity,
+    warc,
+)
 from inkprint.session import checkpointed
+from inkprint.sources import files
 from inkprint.sources.tables import read_table, read_texts
+from inkprint.sources.workspace import Workspace
+
+log = logging.getLogger(__name__)
 
+N_FOLDS = 5
+TOKENIZER_FILE = "byte_bpe_50k.json"
+TOKEN_LIMIT = 1_024
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET_FACTOR = 1.5
 MIX_MAX_EPOCHS = 2
+SURROGATE_SECRET_SETTING = "spark.inkprint.surrogate.secret"
+PUBLIC_TRIAL_SECRET = "public key for trial runs"
+
+
+def is_held_out(key: str = "doc_id") -> Column:
+    """Whether a document is in the fifth whose labels are kept for evaluation; null ids are not."""
+    return (F.crc32(F.col(key).cast("string")) % N_FOLDS).eqNullSafe(0)
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """The classifier learnt from the labels that are not held out."""
+    return toxicity.train_toxicity_model(docs, labels.where(~is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and verdict, and whether its label was kept from the classifier."""
+    docs = read_texts(spark, data_dir, "documents")
+    score = fit_toxicity(docs, read_table(spark, data_dir, "labels")).score("text")
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,27 +65,44 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
-def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's SimHash in hexadecimal, and its group of near duplicates."""
-    found = simhash.find_near_duplicates(read_texts(spark, data_dir, "documents"))
-    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier one has."""
+    cut = suffix_dedup.remove_repeated_passages(read_texts(spark, data_dir, "documents"))
+    spans = {name: _listed(name, "start", "end") for name in ("repeated_spans", "removed_spans")}
+    return cut.withColumns({**spans, "has_repeat": F.col("n_repeated") > 0})
 
 
-def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document repeats test items, which ones, and where."""
-    windows = decontamination.benchmark_windows(read_table(spark, data_dir, "benchmark"))
-    found = decontamination.find_contamination(read_texts(spark, data_dir, "documents"), windows)
-    return found.select(
+def pseudonymised_texts(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """Each document with surrogates for its personal data, how many they are, and of which kinds.
+
+    Without a ``secret`` here or in the setting ``spark.inkprint.surrogate.secret``, a public one is
+    used, under which anyone can test a guess at an original value.
+    """
+    secret = secret or spark.conf.get(SURROGATE_SECRET_SETTING, PUBLIC_TRIAL_SECRET)
+    if secret == PUBLIC_TRIAL_SECRET:
+        log.warning("Surrogates use a public key; set %s for real data", SURROGATE_SECRET_SETTING)
+    replaced = pii.replace_personal_data(read_texts(spark, data_dir, "documents"), secret)
+    kinds = F.array_sort(F.array_distinct("replacements.kind"))
+    return replaced.select(
         "doc_id",
-        "n_words",
-        "n_hit",
-        F.size("item_ids").cast("long").alias("n_items"),
-        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
-        (F.col("n_hit") > 0).alias("contaminated"),
-        _listed("spans", "start", "end").alias("spans"),
+        F.col("safe_text").alias("text"),
+        F.size("replacements").cast("long").alias("n_replaced"),
+        F.array_join(kinds, ",").alias("kinds"),
     )
 
 
+def document_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Each document's bytes and tokens, by default under the byte-level BPE in ``TOKENIZER_DIR``."""
+    if tokenizer_path is None:
+        folder = os.path.abspath(os.environ["TOKENIZER_DIR"])
+        tokenizer_path = files.join(f"file:{folder}", TOKENIZER_FILE)
+    counted = token_counts.count_tokens(read_texts(spark, data_dir, "documents"), tokenizer_path)
+    over_limit = (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
+    return counted.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_chunks")
+
+
 def plan_source_mix(docs: DataFrame, size: Column) -> DataFrame:
     """The standard mix: one and a half times the corpus, with no source seen more than twice."""
     weights = mixing.repeating_weights(SOURCE_WEIGHTS)
@@ -63,6 +121,57 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_report(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Each document's secrets, by the rules and by a network trained on labelled ``findings``.
+
+    ``base_sha256`` digests what the rules found, so it stays the same under any network.
+    """
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def count(kind: str) -> Column:
+        return F.size(of_kind(kind)).cast("long").alias(f"n_{kind}")
+
+    fields = ("kind", "start", "end")
+    return secret_scan.find_secrets(docs, secret_scan.train_secret_scanner(findings)).select(
+        "doc_id",
+        *map(count, secret_scan.RULES),
+        F.sha2(_listed(of_kind(*secret_scan.RULES), *fields), 256).alias("base_sha256"),
+        _listed("spans", *fields).alias("spans"),
+        count(secret_scan.LEARNED),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats test items, which ones, and where."""
+    windows = decontamination.benchmark_windows(read_table(spark, data_dir, "benchmark"))
+    found = decontamination.find_contamination(read_texts(spark, data_dir, "documents"), windows)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        _listed("spans", "start", "end").alias("spans"),
+    )
+
+
+def archive_pages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write all pages to ``archives/pages`` as WARC, and list what reading that back finds."""
+    folder = Workspace(spark, work_dir).path("archives", "pages")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    return warc.page_index(warc.read_archives(spark, folder))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and its group of near duplicates."""
+    found = simhash.find_near_duplicates(read_texts(spark, data_dir, "documents"))
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
 def _listed(structs: str | Column, *fields: str) -> Column:
     """An array of structs as text, with colons between fields and commas between structs."""
-    return F.array_join(F.transform(structs, lambda s: F.concat_ws(":", *map(s.getField, fields))), ",")
+    entries = F.transform(structs, lambda struct: F.concat_ws(":", *map(struct.getField, fields)))
+    return F.array_join(entries, ",")
