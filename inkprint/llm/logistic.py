@@ -12,6 +12,7 @@ L1_PENALTY = 0.3
 L2_PENALTY = 0.05
 
 _MAX_PASSES = 200
+_PASSES_PER_FULL_PASS = 20
 _TOLERANCE = 1e-3
 
 
@@ -43,19 +44,22 @@ def fit_sparse_logistic(
 
     labels = np.append(labels, False).astype(float)
     intercept, weights, logits = 0.0, [0.0] * n_features, np.zeros(len(labels))
-    for _ in range(_MAX_PASSES):
+    largest_step = 0.0
+    for number in range(_MAX_PASSES):
         while abs(step := _newton_step(sigmoid(logits), labels, l2 * intercept, l2)) > _TOLERANCE:
             intercept, logits = intercept + step, logits + step
+        # Most passes visit only the few features that have a weight.
+        visits_all = largest_step < _TOLERANCE or number % _PASSES_PER_FULL_PASS == 0
         chances, largest_step = sigmoid(logits), 0.0
-        for feature, weight in enumerate(weights):
-            rows, links = rows_with[feature], coupled.get(feature, {})
+        for feature in range(n_features) if visits_all else np.flatnonzero(weights):
+            rows, weight, links = rows_with[feature], weights[feature], coupled.get(feature, {})
             slope = l1 + l2 * weight + sum(entry * weights[f] for f, entry in links.items())
             step = _newton_step(chances[rows], labels[rows], slope, l2 + links.get(feature, 0))
             if step := max(step, -weight):
                 weights[feature] += step
                 logits[rows] += step
                 chances[rows], largest_step = sigmoid(logits[rows]), max(largest_step, abs(step))
-        if largest_step < _TOLERANCE:
+        if visits_all and largest_step < _TOLERANCE:
             break
     return intercept, weights
 
