@@ -42,7 +42,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document as often as the standard mix takes it, with its copies numbered in ``epoch``."""
+    """Each document as often as the standard mix takes it, its copies numbered in ``epoch``."""
     return mixing.mixed_corpus(jobs.plan_source_mix(docs, mixing.word_count("text")))
 
 
@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Apply all ``STAGES`` to a data folder's ``documents``. The same ``work_dir`` again resumes."""
+    """Apply all ``STAGES`` to a data folder's ``documents``. The same ``work_dir`` resumes."""
     workspace, docs = Workspace(spark, work_dir), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = workspace.stage(name, partial(stage, spark, docs, sf_dir))

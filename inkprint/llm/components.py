@@ -51,8 +51,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     n_tasks = max(1, math.ceil(links.count() / links_per_task))
     links = checkpointed(links.coalesce(n_tasks).mapInArrow(contract, LINK_SCHEMA))
     while not _are_stars(links):
-        above = links.groupBy("node").agg(F.min("hub").alias("above"))
-        moved = salted_join(links, above.withColumnRenamed("node", "hub"), "hub", spread_by=["node"])
+        above = links.groupBy("node").agg(F.min("hub")).toDF("hub", "above")
+        moved = salted_join(links, above, "hub", spread_by=["node"])
         moved = moved.select("node", F.ifnull("above", "hub").alias("hub")).distinct()
         by_node = moved.repartition(n_tasks, "node").sortWithinPartitions("node")
         links = checkpointed(by_node.mapInArrow(contract_by_node, LINK_SCHEMA))

@@ -134,6 +134,7 @@ def _by_shard(parts: list[np.ndarray], n_shards: int) -> pa.RecordBatch:
 
 def _bits_set_twice(shard: pa.Table) -> pa.Table:
     """The words of a merged shard with enough bits set twice to hold a repeated hash."""
-    word, _, twice = _merge(*(shard[p].combine_chunks().flatten().to_numpy() for p in _FILTER_PARTS))
+    parts = (shard[name].combine_chunks().flatten().to_numpy() for name in _FILTER_PARTS)
+    word, _, twice = _merge(*parts)
     possible = np.bitwise_count(twice.view(np.uint64)) >= BITS_PER_HASH
     return pa.table({"word": word[possible], "bits": twice[possible]})

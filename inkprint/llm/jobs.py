@@ -94,7 +94,7 @@ def pseudonymised_texts(spark: SparkSession, data_dir: str, secret: str | None =
 def document_tokens(
     spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
 ) -> DataFrame:
-    """Each document's bytes and tokens, by default under the byte-level BPE in ``TOKENIZER_DIR``."""
+    """Each document's bytes and tokens, by default by the byte-level BPE in ``TOKENIZER_DIR``."""
     if tokenizer_path is None:
         folder = os.path.abspath(os.environ["TOKENIZER_DIR"])
         tokenizer_path = files.join(f"file:{folder}", TOKENIZER_FILE)

@@ -162,7 +162,8 @@ def _targets(
     lengths: DataFrame, weights: Weights, budget_factor: float, max_epochs: float
 ) -> DataFrame:
     """``source_size`` and ``target`` of each group. The tokens per weight rise until all fit."""
-    sizes = lengths.groupBy("group").agg(F.sum(F.col("size") * F.col("n_docs")).alias("source_size"))
+    tokens = F.col("size") * F.col("n_docs")
+    sizes = lengths.groupBy("group").agg(F.sum(tokens).alias("source_size"))
     sources = checkpointed(weights(sizes.withColumn("source", F.col("group.source"))))
     weight, cap, level = F.col("weight"), F.col("source_size") * float(max_epochs), 0.0
     while True:
@@ -198,6 +199,7 @@ def _quotas(lengths: DataFrame, seed: int) -> DataFrame:
             "quota": fit_lengths("cells.size", "cells.n_docs", wanted % one_pass),
         }
     )
-    quotas = fitted.select("group", "source_size", "target", F.inline(F.arrays_zip("size", "quota")))
+    per_length = F.inline(F.arrays_zip("size", "quota"))
+    quotas = fitted.select("group", "source_size", "target", per_length)
     epochs = F.when(F.col("size") > 0, F.call_function("div", wanted, one_pass)).otherwise(0)
     return quotas.withColumn("epochs", epochs)

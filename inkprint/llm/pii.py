@@ -11,6 +11,8 @@ Only mentions are shuffled, and then the texts that have any.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,7 +46,9 @@ NUMBERS = {
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
     r"|\+[1-9](?:[ .-]?\(?\d\)?){7,14}",
 }
-PERSON = rf"(?:{'|'.join(_TITLES)})\.? {_NAME}(?: {NAME_SHAPE})?|{_GIVEN}(?: {_GIVEN})? {NAME_SHAPE}"
+PERSON = (
+    rf"(?:{'|'.join(_TITLES)})\.? {_NAME}(?: {NAME_SHAPE})?|{_GIVEN}(?: {_GIVEN})? {NAME_SHAPE}"
+)
 
 # The look-aheads spare most words the alternatives behind them.
 _MENTION = rf"{EMAIL}|(?=[\d(+])(?:{'|'.join(NUMBERS.values())})|(?![a-z])(?:{PERSON})"
@@ -70,7 +74,8 @@ def replace_personal_data(
     surrogates = assign_surrogates(personal.select("entity.*"), secret)
     surrogates = surrogates.select(F.struct(*ENTITY).alias("entity"), "surrogate")
     replaced = salted_join(personal, surrogates, "entity", spread_by=["doc", "mention_no"])
-    parts = replaced.unionByName(parts.where(F.col("entity.kind").isNull()), allowMissingColumns=True)
+    unchanged = parts.where(F.col("entity.kind").isNull())
+    parts = replaced.unionByName(unchanged, allowMissingColumns=True)
 
     piece = F.struct("mention_no", "part_no", "entity.kind", _styled().alias("text"))
     edits = parts.groupBy("doc", "has_person").agg(F.collect_list(piece).alias("pieces"))
@@ -98,14 +103,16 @@ def _kind(mention: Column) -> Column:
 def _parts(rows: DataFrame) -> DataFrame:
     """The parts of all mentions as ``written``; titles, spaces and country codes have no ``kind``.
 
-    In a document that names a person, every word shaped like a name is a mention, as yet of no kind.
+    In a document that names a person, every word shaped like a name is a mention of no kind yet.
     """
     found = rows.withColumn("mentions", F.regexp_extract_all("text", _whole_words(_MENTION), 0))
     found = filter_computed(found, F.size("mentions") > 0)
-    found = found.withColumn("has_person", F.exists("mentions", lambda m: m.rlike(f"^(?:{PERSON})$")))
+    has_person = F.exists("mentions", lambda mention: mention.rlike(f"^(?:{PERSON})$"))
+    found = found.withColumn("has_person", has_person)
     with_names = F.regexp_extract_all("text", _whole_words(f"{_MENTION}|{_NAME}"), 0)
     listed = F.when(F.col("has_person"), with_names).otherwise(F.col("mentions"))
-    mentions = found.select("doc", "has_person", F.posexplode(listed).alias("mention_no", "mention"))
+    numbered = F.posexplode(listed).alias("mention_no", "mention")
+    mentions = found.select("doc", "has_person", numbered)
 
     mention, kind, written = F.col("mention"), F.col("kind"), F.col("written")
     cut = (
@@ -144,18 +151,21 @@ def _entities(parts: DataFrame) -> DataFrame:
 
 
 def _styled() -> Column:
-    """A part's ``surrogate`` with the separators, capitals or ending that the part was written in."""
+    """A part's ``surrogate`` with the separators, capitals or ending of the part as written."""
     kind, written, surrogate = F.col("entity.kind"), F.col("written"), F.col("surrogate")
 
-    def merged(model: Column, merge) -> Column:
+    def merged(model: Column, merge: Callable[[Column, Column], Column]) -> Column:
         return F.array_join(F.zip_with(model, F.split(surrogate, ""), merge), "")
 
+    def after_separator(separator: Column, digit: Column) -> Column:
+        return F.concat_ws("", separator, digit)
+
     def same_case(old: Column, new: Column) -> Column:
         return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
 
     return (
         F.when(kind.isNull(), written)
-        .when(kind.isin(*_DIGIT_KINDS), merged(F.split(written, r"\d"), lambda a, b: F.concat_ws("", a, b)))
+        .when(kind.isin(*_DIGIT_KINDS), merged(F.split(written, r"\d"), after_separator))
         .when(kind == "email", merged(F.split(written, ""), same_case))
         .when(kind == "family", F.concat(surrogate, F.regexp_extract(written, FEMININE_ENDING, 0)))
         .otherwise(surrogate)
@@ -170,5 +180,6 @@ def _rewritten() -> Column:
         return F.struct(*place, F.lit("").alias("kind"), gap.alias("text"))
 
     with_names = F.when(F.col("has_person"), F.split("text", _whole_words(f"{_MENTION}|{_NAME}")))
-    gaps = F.transform(with_names.otherwise(F.split("text", _whole_words(_MENTION))), before_mention)
+    between = with_names.otherwise(F.split("text", _whole_words(_MENTION)))
+    gaps = F.transform(between, before_mention)
     return F.array_join(F.sort_array(F.concat(gaps, "pieces"))["text"], "")

@@ -140,7 +140,10 @@ def _count_logits(findings: DataFrame, network: CharCnn) -> list[np.ndarray]:
 def _candidates(texts: pa.Array) -> Iterator[tuple[int, str, int, int, InContext]]:
     """Row, kind, offsets and context of every rule match, and of every other candidate."""
     # Arrow's automaton rules out most texts far faster than a backtracking search.
-    may_match = {kind: pc.match_substring_regex(texts, p).to_pylist() for kind, (p, _) in RULES.items()}
+    may_match = {
+        kind: pc.match_substring_regex(texts, pattern).to_pylist()
+        for kind, (pattern, _) in RULES.items()
+    }
     for row, text in enumerate(values(texts)):
         spans = [
             (kind, *match.span(match.lastindex))
@@ -154,5 +157,6 @@ def _candidates(texts: pa.Array) -> Iterator[tuple[int, str, int, int, InContext
             if not _PLAIN_WORD.fullmatch(match[0]) and match.span() not in known:
                 spans.append((LEARNED, *match.span()))
         for kind, start, end in sorted(spans, key=lambda span: span[1]):
-            before, after = text[max(start - CHARS_BEFORE, 0) : start], text[end : end + CHARS_AFTER]
+            before = text[max(start - CHARS_BEFORE, 0) : start]
+            after = text[end : end + CHARS_AFTER]
             yield row, kind, start, end, (before, text[start:end], after)

@@ -67,7 +67,7 @@ def find_near_duplicates(
     """
     prints = docs.select(F.col(key).alias("id"), fingerprint(text, shingle_words).alias("print"))
     grouped = group_fingerprints(checkpointed(prints), max_distance)
-    return grouped.select(F.col("id").alias(key), F.col("print").alias("fingerprint"), "component_id")
+    return grouped.select("id", "print", "component_id").toDF(key, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

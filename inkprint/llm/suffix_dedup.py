@@ -77,7 +77,7 @@ def remove_repeated_passages(
     """
     if min_words < 4:
         raise ValueError(f"A passage has at least 4 words, not {min_words}")
-    rows = docs.select(row_key(F.col(key).cast("long"), text).alias("doc"), F.col(text).alias("text"))
+    rows = docs.select(row_key(F.col(key).cast("long"), text), text).toDF("doc", "text")
     texts = rows.where(F.col("doc.id").isNotNull()).withColumn("text", utf8("text"))
     suffixes = _sorted_suffixes(texts, min_words, suffixes_per_slice)
     runs = F.collect_list(F.struct("start", "end", "state")).alias("runs")
@@ -89,7 +89,8 @@ def remove_repeated_passages(
 
     result = cut_passages(utf8("text"), "runs")
     result = result.withField("clean_text", F.ifnull(result["clean_text"], "text"))
-    return marked.select("doc", result.alias("result")).select(F.col("doc.id").alias(key), "result.*")
+    cut = marked.select("doc", result.alias("result"))
+    return cut.select(F.col("doc.id").alias(key), "result.*")
 
 
 def _sorted_suffixes(texts: DataFrame, min_words: int, suffixes_per_slice: int) -> DataFrame:
@@ -105,19 +106,23 @@ def _sorted_suffixes(texts: DataFrame, min_words: int, suffixes_per_slice: int)
 
     counts = explode_computed(texts, [], list_seeds("text"), "seed").groupBy("seed").count()
     repeated = checkpointed(counts.where(F.col("count") > 1))
-    bloom = texts.sparkSession.sparkContext.broadcast(BloomFilter.of(repeated, F.col("seed")).to_array())
+    filter_words = BloomFilter.of(repeated, F.col("seed")).to_array()
+    bloom = texts.sparkSession.sparkContext.broadcast(filter_words)
 
     def retain(batches: Batches) -> Batches:
         docs = (row for batch in batches for row in zip(*map(values, batch.columns), strict=True))
         kept = (suffix for doc in docs for suffix in _suffixes(*doc, min_words, bloom.value))
         return to_batches(kept, _SUFFIX)
 
-    hot, n_suffixes = hot_keys(repeated, "seed", F.col("count"), suffixes_per_slice), F.col("_weight")
+    hot = hot_keys(repeated, "seed", F.col("count"), suffixes_per_slice)
+    n_suffixes = F.col("_weight")
     n_slices = F.ceil(F.least(n_suffixes / suffixes_per_slice, F.sqrt(n_suffixes)))
     group = F.xxhash64("seed", F.pmod(F.xxhash64("doc", "place"), n_slices))
     suffixes = texts.mapInArrow(retain, from_arrow_schema(_SUFFIX))
     grouped = suffixes.join(hot, F.xxhash64("seed") == F.col("_hot"), "left").select(
-        group.alias("group"), n_slices.isNotNull().alias("sliced"), "doc", "place", "before", "after"
+        group.alias("group"),
+        n_slices.isNotNull().alias("sliced"),
+        *suffixes.drop("seed").columns,
     )
     return grouped.repartition("group").sortWithinPartitions("group", "after")
 

@@ -36,7 +36,8 @@ def hmac_sha256(secret: str, message: Column) -> Column:
         F.lit(bytes(byte ^ pad for byte in key.ljust(_HMAC_BLOCK_BYTES, b"\0")))
         for pad in (0x36, 0x5C)
     )
-    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256)
+    inner_hash = F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))
+    return F.sha2(F.concat(outer, inner_hash), 256)
 
 
 def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
@@ -85,7 +86,8 @@ def _pick(options: Sequence[str], *salt: Column | str | int) -> Column:
 def _by_script(text: Column, build: Callable[[Script], Column]) -> Column:
     """``build`` for the script of a text. Latin stands in for scripts that are not described."""
     latin, *others = SCRIPTS
-    return F.coalesce(*(F.when(text.rlike(rf"\p{{Is{s.name}}}"), build(s)) for s in others), build(latin))
+    choices = [F.when(text.rlike(rf"\p{{Is{script.name}}}"), build(script)) for script in others]
+    return F.coalesce(*choices, build(latin))
 
 
 def _scrambled(text: Column) -> Column:
@@ -125,7 +127,7 @@ def _address(address: Column, keep_widths: bool) -> Column:
 
 
 def _card(digits: Column) -> Column:
-    """The first digit, which tells the card's network, stays, and the last is a valid Luhn digit."""
+    """The first digit, which tells the card's network, stays; the last is a valid Luhn digit."""
 
     def with_check_digit(body: Column) -> Column:
         def term(digit: Column, place: Column) -> Column:

@@ -73,7 +73,8 @@ def count_tokens(
         failed = counts.where(~F.col("aligned"))
         if failed.count() == 0:
             break
-        unaligned, overlap_chars = unaligned.join(failed, "doc", "left_semi"), overlap_chars * WIDENING
+        unaligned = unaligned.join(failed, "doc", "left_semi")
+        overlap_chars *= WIDENING
 
     long = rows.where(is_long).join(union_all(spliced), "doc")
     columns = [F.col("doc.id").alias(key), "n_bytes", "n_tokens", "n_chunks"]

@@ -11,11 +11,12 @@ Tasks open files through Arrow, which reaches HDFS, S3, GCS, Azure and mounted f
 
 from __future__ import annotations
 
+import gzip
 import io
 import math
 import re
+import string
 import uuid
-import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
@@ -43,6 +44,8 @@ MAX_URL_CHARS = 8_192
 PAGE_ID_FIELD = "Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_BASE_32 = string.ascii_uppercase + "234567"
+_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 _RECORD = pa.schema(
     {
         "path": pa.string(),
@@ -58,7 +61,7 @@ def payload_digest(payload: Column) -> Column:
     """SHA-1 in upper-case base 32, as archives write it."""
     quarters = [F.substring(F.sha1(payload), at, 10) for at in range(1, 41, 10)]
     digits = F.concat(*(F.lpad(F.conv(part, 16, 32), 8, "0") for part in quarters))
-    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    return F.translate(digits, string.digits + string.ascii_uppercase[:22], _BASE_32)
 
 
 def write_archives(
@@ -106,7 +109,8 @@ def read_archives(
     n_splits, longest_chain = archives.agg(F.sum("n_splits"), F.max("n_splits")).first()
 
     def one_per_task(splits: DataFrame) -> DataFrame:
-        return splits.select("path", "length", "offset").repartitionByRange(n_splits or 1, "path", "offset")
+        placed = splits.select("path", "length", "offset")
+        return placed.repartitionByRange(n_splits or 1, "path", "offset")
 
     reached = archives.select("path", "length", F.lit(0).cast("long").alias("offset"))
     starts = F.sequence("offset", F.col("length") - 1, F.lit(split_bytes))
@@ -124,7 +128,8 @@ def read_archives(
         links = first_hop.join(links, node).drop("offset").withColumnRenamed("origin", "offset")
 
     entries = one_per_task(reached.where(F.col("offset") < F.col("length")))
-    return entries.mapInArrow(partial(_read_splits, split_bytes, strict), from_arrow_schema(_RECORD))
+    reader = partial(_read_splits, split_bytes, strict)
+    return entries.mapInArrow(reader, from_arrow_schema(_RECORD))
 
 
 def page_index(records: DataFrame) -> DataFrame:
@@ -163,7 +168,8 @@ def _with_originals(captures: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Add the ``original`` that a revisit refers to. SHA-256 decides, as SHA-1 can be forged."""
     large = captures.where(F.length("payload") >= min_revisit_bytes)
     digests = checkpointed(large.select("capture", F.unhex(F.sha2("payload", 256)).alias("digest")))
-    groups = digests.groupBy("digest").agg(F.max("capture").alias("original"), F.count("*").alias("count"))
+    latest = F.max("capture").alias("original")
+    groups = digests.groupBy("digest").agg(latest, F.count("*").alias("count"))
     groups = checkpointed(groups.where(F.col("count") > 1))
     grouped = salted_join(digests, groups, "digest", spread_by=["capture"], key_counts=groups)
     revisits = grouped.where(F.col("capture") != F.col("original")).select("capture", "original")
@@ -173,13 +179,14 @@ def _with_originals(captures: DataFrame, min_revisit_bytes: int) -> DataFrame:
 def _record_bytes(date: datetime) -> Column:
     def record_id(capture: Column) -> Column:
         digits = F.md5(F.to_json(capture))
-        return F.regexp_replace(digits, "(.{8})(.{4}).(...).(...)(.*)", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+        as_uuid = "<urn:uuid:$1-$2-3$3-8$4-$5>"
+        return F.regexp_replace(digits, "(.{8})(.{4}).(...).(...)(.*)", as_uuid)
 
     capture, original, payload = F.col("capture"), F.col("original"), F.col("payload")
     is_revisit, stamp = original.isNotNull(), F.lit(f"{date:%Y-%m-%dT%H:%M:%SZ}")
-    http_head = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+    http_head = utf8(F.format_string(_HTTP_HEAD, F.length(payload)))
     stored = F.when(is_revisit, F.lit(b"")).otherwise(payload)
-    block = F.concat(utf8(F.format_string(http_head, F.length(payload))), stored)
+    block = F.concat(http_head, F.lit(RECORD_END), stored)
     fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": record_id(capture),
@@ -215,7 +222,7 @@ def _write_file(folder: str, gzip_level: int | None, batches: Batches) -> Batche
     draft, n_records = f"{parent}/_{uuid.uuid4().hex}.open", 0
     with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
         for record in chain([first], records):
-            file.write(record if gzip_level is None else zlib.compress(record, gzip_level, wbits=31))
+            file.write(record if gzip_level is None else gzip.compress(record, gzip_level, mtime=0))
             n_records += 1
     file_system.move(draft, f"{parent}/{name}")
     yield pa.record_batch({"path": [f"{folder}/{name}"], "n_records": [n_records]})
@@ -227,7 +234,8 @@ def _open_splits(batches: Batches, split_bytes: int) -> Iterator[tuple]:
         for path, size, offset in zip(*map(values, batch.columns), strict=True):
             file_system, name = _locate(path)
             with io.BufferedReader(file_system.open_input_file(name), 1 << 20) as file:
-                yield file, path, size, offset, min(size, offset - offset % split_bytes + split_bytes)
+                next_split = offset - offset % split_bytes + split_bytes
+                yield file, path, size, offset, min(size, next_split)
 
 
 def _candidates(split_bytes: int, batches: Batches) -> Batches:
@@ -247,7 +255,8 @@ def _candidates(split_bytes: int, batches: Batches) -> Batches:
             pointers = np.where(np.isin(successors, offsets), following, np.arange(len(links)))
             exits = successors[jump_to_ends(pointers)]
             same = {"path": [path] * len(links), "length": [size] * len(links)}
-            yield pa.record_batch({**same, "offset": offsets, "jump": np.where(exits < end, size, exits)})
+            jumps = np.where(exits < end, size, exits)
+            yield pa.record_batch({**same, "offset": offsets, "jump": jumps})
 
 
 def _read_splits(split_bytes: int, strict: bool, batches: Batches) -> Batches:

@@ -60,7 +60,7 @@ def split_http(record: Record) -> tuple[bytes | None, bytes]:
 
 
 def _parse_head(data: bytes) -> tuple[dict[str, str], int, int] | None:
-    """The fields at the start of ``data``, and where the block that they announce starts and ends."""
+    """The fields at the start of ``data``, and where the block they announce starts and ends."""
     if not (match := _HEADER.match(data, 0, MAX_HEADER_BYTES)):
         return None
     fields = _FIELD.findall(match[1].decode(errors="replace"))

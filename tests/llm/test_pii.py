@@ -30,7 +30,9 @@ CLEAN = [*odd_rows(), (8, "Version 1.2.3.4.5 of 2024-01-15, pi 3.141592653589793
 
 
 def shape(text):
-    return re.sub("[а-я]", "я", re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub(r"\d", "0", text))))
+    for letters in ("0-9", "a-z", "A-Z", "а-я"):
+        text = re.sub(f"[{letters}]", letters[0], text)
+    return text
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +60,8 @@ def test_clean_texts_are_untouched_and_no_python_runs(replaced, rows):
 def test_numbers_and_addresses_change_but_keep_their_format(texts):
     for doc_id in (1, 2, 3, 7):
         assert shape(texts[doc_id]) == shape(PERSONAL[doc_id])
-    assert not re.search(r"0142|7946|(?i:jo\.ek)|иван|201\.3|05-1120|1111", " ".join(texts.values()))
+    originals = r"0142|7946|(?i:jo\.ek)|иван|201\.3|05-1120|1111"
+    assert not re.search(originals, " ".join(texts.values()))
     assert re.fullmatch(r"Call \+1 .* or .*, not \+44 .*", texts[1])
     ipaddress.ip_address(re.search(r"\n(.*),", texts[2])[1])
     digits = [int(digit) for digit in texts[3].split()[5][:16]]

@@ -29,7 +29,8 @@ def plain_fingerprint(text):
     words = (text or "").encode().lower().split()
     shingles = [words[i : i + 3] for i in range(max(len(words) - 2, 1))] if words else []
     hashes = [xxhash.xxh64_intdigest(b" ".join(shingle), 42) for shingle in shingles]
-    return signed(sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)))
+    votes = [sum(h >> bit & 1 for h in hashes) for bit in range(64)]
+    return signed(sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(hashes)))
 
 
 def flood(nodes, links):
@@ -70,7 +71,8 @@ def test_one_row_of_each_component_stays(spark):
     kept = bag(drop_near_duplicates(docs))
     components = plain_components([(i, plain_fingerprint(text)) for i, text in ROWS], 2)
     assert kept <= bag(docs)
-    assert bag(row[:1] for row in kept.elements()) == bag(zip([*{*components.values()}, None, None]))
+    staying = [*set(components.values()), None, None]
+    assert bag(row[:1] for row in kept.elements()) == bag(zip(staying))
 
 
 @pytest.mark.parametrize(("max_distance", "max_shard_size"), [(0, 512), (1, 8), (2, 16), (3, 512)])

@@ -32,7 +32,8 @@ def plain_removal(rows, min_words):
 
 
 def summary(result):
-    return bag((*row[:4], tuple((row.clean_text or "").encode().split())) for row in result.collect())
+    rows = result.collect()
+    return bag((*row[:4], tuple((row.clean_text or "").encode().split())) for row in rows)
 
 
 @pytest.mark.parametrize("suffixes_per_slice", [SUFFIXES_PER_SLICE, 2])
@@ -40,7 +41,8 @@ def test_planted_passages_are_found_to_the_word(spark, suffixes_per_slice):
     rng, passage, rows = random.Random(5), words(200, 55), odd_rows()
     for doc_id in range(80):
         start, length = rng.randrange(130), rng.choice([0, 30, 49, 50, 51, 70])
-        parts = [words(rng.randrange(60), doc_id), passage[start : start + length], words(9, -doc_id)]
+        opening = words(rng.randrange(60), doc_id)
+        parts = [opening, passage[start : start + length], words(9, -doc_id)]
         rows.append((doc_id, rng.choice([" ", "\n", " \t"]).join(sum(parts, []))))
     rows += [(80, "la " * 300), (81, "la " * 60), (82, prose(60, 82) + " " + prose(60, 82))]
     docs = with_clashing_columns(documents(spark, rows))
@@ -61,7 +63,8 @@ def test_tangled_repeats_of_a_two_word_language(spark, suffixes_per_slice):
 def test_spans_point_into_the_original_and_other_text_is_untouched(spark):
     shared = "un  deux\ttrois quatre cinq"
     rows = [(1, f"{shared} fin"), (2, f"\N{GRINNING FACE}é\n{shared}\n suite "), (3, None)]
-    first, second, third = sorted(remove_repeated_passages(documents(spark, rows), min_words=4).collect())
+    result = remove_repeated_passages(documents(spark, rows), min_words=4)
+    first, second, third = sorted(result.collect())
     assert (first.clean_text, first.removed_spans) == (rows[0][1], [])
     assert second.repeated_spans == second.removed_spans == [(3, 3 + len(shared))]
     assert second.clean_text == "\N{GRINNING FACE}é\n\n suite "

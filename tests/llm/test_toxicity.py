@@ -57,7 +57,8 @@ def test_the_filter_keeps_clean_rows_untouched(spark, model):
 
 def test_the_bounded_sample_does_not_depend_on_the_layout(biased, model):
     docs, labels = biased
-    one, other = (train_toxicity_model(docs.repartition(n), labels, max_train_rows=80) for n in (1, 5))
+    layouts = (docs.repartition(1), docs.repartition(5))
+    one, other = (train_toxicity_model(rows, labels, max_train_rows=80) for rows in layouts)
     assert one.weights == pytest.approx(other.weights, abs=1e-6)
     assert 0 < len(one.weights) < len(model.weights)
 

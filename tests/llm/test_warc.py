@@ -20,7 +20,7 @@ SCHEMA = "page_id long, url string, html binary"
 
 def record(block, length=None):
     head = "WARC/1.0\r\nWARC-Type: resource\r\nNote: one\r\n two\r\ncontent-length: "
-    return f"{head}{len(block) if length is None else length}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    return f"{head}{length or len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
 # Made-up pages, several with deliberately misleading bytes.
@@ -46,16 +46,20 @@ def plain_index(min_revisit_bytes):
         last = max(i for i, _, other in PAGES if (other or b"") == payload and i is not None)
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         revisits = page_id != last and len(payload) >= min_revisit_bytes
-        yield page_id, len(payload), digest, *(("revisit", last) if revisits else ("response", None))
+        verdict = ("revisit", last) if revisits else ("response", None)
+        yield page_id, len(payload), digest, *verdict
 
 
 @pytest.mark.parametrize(
-    ("gzip_level", "split_bytes", "min_revisit_bytes"), [(None, 4_001, 0), (0, 5_003, 7), (6, 10**6, 0)]
+    ("gzip_level", "split_bytes", "min_revisit_bytes"),
+    [(None, 4_001, 0), (0, 5_003, 7), (6, 10**6, 0)],
 )
 def test_round_trip(spark, tmp_path, gzip_level, split_bytes, min_revisit_bytes):
     pages = with_clashing_columns(small_table(spark, PAGES, SCHEMA)).coalesce(1)
     folder = str(tmp_path / "my archives 100%")
-    written = write_archives(pages, folder, gzip_level=gzip_level, min_revisit_bytes=min_revisit_bytes)
+    written = write_archives(
+        pages, folder, gzip_level=gzip_level, min_revisit_bytes=min_revisit_bytes
+    )
     records = read_archives(spark, folder, split_bytes=split_bytes)
     assert sum(row.n_records for row in written.collect()) == len(PAGES)
     assert bag(page_index(records)) == bag(plain_index(min_revisit_bytes))
