@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
@@ -59,8 +60,23 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that a folder written in several steps now has all its parts."""
-    file_system, marker = _locate(spark, join(folder, SUCCESS_MARKER))
-    file_system.create(marker).close()
+    write_note(spark, join(folder, SUCCESS_MARKER), "")
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file without starting a job."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file, or the empty string if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def complete_folders(spark: SparkSession, parent: str, pattern: str) -> list[str]:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import copy
+import json
 import logging
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from typing import Any
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +22,7 @@ from inkprint.sources.tables import table_path
 log = logging.getLogger(__name__)
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+OPTIONS_FILE = "_OPTIONS.json"
 
 Build = Callable[[], DataFrame]
 
@@ -30,6 +34,11 @@ def load_pipeline(spark: SparkSession, folder: str) -> PipelineModel:
     return PipelineModel.load(folder)
 
 
+def stored_options(spark: SparkSession, folder: str) -> dict[str, Any]:
+    """The options that a stage or a model was built with."""
+    return json.loads(files.read_note(spark, files.join(folder, OPTIONS_FILE)) or "{}")
+
+
 class Workspace:
     """Named outputs under one root, on storage that outlives any executor.
 
@@ -44,6 +53,26 @@ class Workspace:
         self.spark = spark
         self.root = str(root or files.join(shared_folder(spark), f"inkprint-{uuid.uuid4().hex}"))
         self.force = force
+        self.options: dict[str, Any] = {}
+
+    def depending_on(self, **options: Any) -> Workspace:
+        """The same workspace, for outputs that also depend on these JSON-like options.
+
+        The options are stored with each stage and model, and one with other options is rebuilt.
+        """
+        dependent = copy.copy(self)
+        dependent.options = json.loads(json.dumps({**self.options, **options}))
+        return dependent
+
+    def _can_reuse(self, kind: str, name: str) -> bool:
+        path = self.path(kind, name)
+        if self.force or not files.is_complete(self.spark, path):
+            return False
+        return stored_options(self.spark, path) == self.options
+
+    def _store_options(self, path: str) -> None:
+        if self.options:
+            files.write_note(self.spark, files.join(path, OPTIONS_FILE), json.dumps(self.options))
 
     def path(self, kind: str, name: str) -> str:
         """The folder of one named output, such as ``path("stages", "preprocessed")``."""
@@ -61,19 +90,22 @@ class Workspace:
             raise FileNotFoundError(f"Stage {name} is missing or half-written in {self.root}")
         return self.spark.read.parquet(self.path("stages", name))
 
-    def save_stage(self, name: str, rows: DataFrame, *, overwrite: bool = True) -> DataFrame:
-        """Store a stage and return the stored rows, not the plan that made them."""
+    def save_stage(
+        self, name: str, rows: DataFrame, *, overwrite: bool = True, by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Store a stage, partitioned ``by`` some columns, and return the stored rows."""
         if not overwrite and self.has_stage(name):
             raise FileExistsError(f"Stage {name} already exists in {self.root}")
         path = self.path("stages", name)
         files.forbid_overwriting_input(rows, path)
-        rows.write.options(**files.MARK_SUCCESS).parquet(path, mode="overwrite")
+        rows.write.options(**files.MARK_SUCCESS).partitionBy(*by).parquet(path, mode="overwrite")
+        self._store_options(path)
         log.info("Wrote stage %s", path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def stage(self, name: str, build: Build) -> DataFrame:
         """The stage's rows; ``build`` is called only if they cannot be reused."""
-        if self.has_stage(name) and not self.force:
+        if self._can_reuse("stages", name):
             log.info("Reusing stage %s", name)
             return self.load_stage(name)
         return self.save_stage(name, build())
@@ -89,7 +121,7 @@ class Workspace:
 
         With ``all_or_none``, one incomplete stage has all of them built again.
         """
-        incomplete = [name for name in names if self.force or not self.has_stage(name)]
+        incomplete = [name for name in names if not self._can_reuse("stages", name)]
         to_build = names if incomplete and all_or_none else incomplete
         plans = dict(zip(names, build(), strict=True)) if to_build else {}
 
@@ -124,8 +156,8 @@ class Workspace:
         return stored
 
     def can_reuse_model(self, name: str) -> bool:
-        """Whether a model was saved to the end and no rebuild is demanded."""
-        return files.is_complete(self.spark, self.path("models", name)) and not self.force
+        """Whether a model was saved to the end, with these options, and no rebuild is demanded."""
+        return self._can_reuse("models", name)
 
     def save_model(
         self, name: str, model: PipelineModel, tables: Mapping[str, DataFrame] | None = None
@@ -137,6 +169,7 @@ class Workspace:
         model.write().overwrite().save(path)
         for table, rows in tables.items():
             rows.write.parquet(table_path(path, table))
+        self._store_options(path)
         files.mark_complete(self.spark, path)
         log.info("Saved model %s", path)
         return model
