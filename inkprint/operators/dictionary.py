@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,7 +68,11 @@ class Dictionary:
         fetched = _fetch_if_small(entries, max_inline)
         self.is_inline = fetched is not None
         self._lookup = _inline_lookup(fetched) if self.is_inline else None
-        self._table = None if self.is_inline else checkpointed(entries.select("word", "value"))
+        self._entries = entries
+
+    @cached_property
+    def _table(self) -> DataFrame:
+        return checkpointed(self._entries.select("word", "value"))
 
     def replace_words(
         self, rows: DataFrame, key: Sequence[str], words: Column, into: str, unknown: WordRule

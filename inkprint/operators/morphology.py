@@ -7,15 +7,17 @@ The lexicon is any analyser's output as a table, one row per analysis: ``token``
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import cached_property, partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inkprint.functions import tokens
 from inkprint.functions.tokens import SENTENCE_BREAK
 from inkprint.operators.dictionary import MAX_INLINE_ENTRIES, MAX_INLINE_WORDS, Dictionary, WordSet
-from inkprint.session import concurrently
+from inkprint.operators.relational import lookup_join
+from inkprint.session import checkpointed, concurrently
 
 Match = Literal["first", "any"]
 
@@ -32,7 +34,7 @@ def likeliest_analyses(lexicon: DataFrame) -> DataFrame:
 class Traits:
     """The grammatical traits of words, by their likeliest analysis or by any of their analyses.
 
-    In all methods, ``key`` names columns that identify a row.
+    A small lexicon ``is_inline`` and travels inside the plan. A larger one is joined.
     """
 
     # A word's entry in the dictionary has one letter for each of its traits.
@@ -55,40 +57,82 @@ class Traits:
             "singulars": F.col("num") == "s",
         }
         codes = [F.when(holds(tests[trait]), code) for trait, code in self._CODES.items()]
-        words = lexicon.groupBy(F.col("token").alias("word")).agg(
+        self._words = lexicon.groupBy(F.col("token").alias("word")).agg(
             F.concat_ws("", *codes).alias("value"), holds(F.col("voice") == "p").alias("passive")
         )
         spark = lexicon.sparkSession
         sentence_break = spark.range(1).select(F.lit(SENTENCE_BREAK))
-        passives = words.where("passive").select("word").union(sentence_break)
+        passives = self._words.where("passive").select("word").union(sentence_break)
         self._codes, self._passives_and_break = concurrently(
             spark,
             [
-                partial(Dictionary, words.where(F.col("value") != ""), max_inline),
+                partial(Dictionary, self._words.where(F.col("value") != ""), max_inline),
                 partial(WordSet, passives, min(max_inline, MAX_INLINE_WORDS)),
             ],
         )
         self.is_inline = self._codes.is_inline and self._passives_and_break.is_inline
 
-    def count_words(self, rows: DataFrame, key: Sequence[str], words: Column) -> DataFrame:
-        """Add ``n_nouns``, ``n_verbs``, ``n_adverbs``, ``n_nominatives`` and ``n_singulars``."""
+    def count(
+        self, rows: DataFrame, key: Sequence[str], words: Column, words_and_breaks: Column
+    ) -> DataFrame:
+        """Add ``n_nouns``, ``n_verbs``, ``n_adverbs``, ``n_nominatives`` and ``n_singulars`` from
+        a text's ``words``, and ``n_passive_sentences`` from its ``tokens.words_and_breaks``.
+
+        ``key`` names columns that identify a row.
+        """
+        if not self.is_inline:
+            return self._count_by_join(rows, key, words, words_and_breaks)
         coded = self._codes.replace_words(rows, key, words, "_codes", lambda _: F.lit(""))
+        coded = coded.withColumn("_codes", F.array_join("_codes", ""))
+        coded = coded.withColumn("_marks", words_and_breaks)
         n_codes = F.octet_length("_codes")
+        marked = self._passives_and_break.retain_in(coded, key, "_marks")
         counts = {
             f"n_{trait}": n_codes - F.octet_length(F.replace("_codes", F.lit(code)))
             for trait, code in self._CODES.items()
         }
-        joined = coded.withColumn("_codes", F.array_join("_codes", ""))
-        return joined.withColumns(counts).drop("_codes")
+        n_passive = F.regexp_count(F.array_join("_marks", ""), F.lit(f"[^{SENTENCE_BREAK}]+"))
+        counted = marked.withColumns({**counts, "n_passive_sentences": n_passive})
+        return counted.drop("_codes", "_marks")
 
-    def count_passive_sentences(
-        self, rows: DataFrame, key: Sequence[str], words_and_breaks: Column
+    @cached_property
+    def _table(self) -> DataFrame:
+        return checkpointed(self._words.toDF("_word", "_code", "_passive"))
+
+    def _count_by_join(
+        self, rows: DataFrame, key: Sequence[str], words: Column, words_and_breaks: Column
     ) -> DataFrame:
-        """Add ``n_passive_sentences``, given each text's ``tokens.words_and_breaks``."""
-        candidates = rows.withColumn("_passives", words_and_breaks)
-        retained = self._passives_and_break.retain_in(candidates, key, "_passives")
-        count = F.regexp_count(F.array_join("_passives", ""), F.lit(f"[^{SENTENCE_BREAK}]+"))
-        return retained.withColumn("n_passive_sentences", count).drop("_passives")
+        """One explosion, one join and one aggregation; other columns ride on a row's first word."""
+
+        def tagged(some_words: Column, sentence: Column) -> Column:
+            tag = sentence.alias("_in")
+            return F.transform(some_words, lambda word: F.struct(word.alias("_word"), tag))
+
+        sentences = F.split(F.array_join(words_and_breaks, " "), f"[{SENTENCE_BREAK}]")
+        by_sentence = F.transform(sentences, lambda one, i: tagged(tokens.spaced_words(one), i))
+        listed = F.concat(tagged(words, F.lit(None).cast("int")), F.flatten(by_sentence))
+        exploded = rows.withColumn("_listed", listed).select(
+            *rows.columns, F.posexplode_outer("_listed").alias("_place", "_token")
+        )
+        others = [column for column in rows.columns if column not in key]
+        is_first = F.ifnull("_place", F.lit(0)) == 0
+        riders = [F.when(is_first, F.col(column)).alias(column) for column in others]
+        occurrences = exploded.select(*key, *riders, "_token.*")
+
+        codes = F.when(F.col("_in").isNull(), F.col("_code"))
+        passive_sentences = F.collect_set(F.when(F.col("_passive"), F.col("_in")))
+        return (
+            lookup_join(occurrences, self._table, "_word", spread_by=key)
+            .groupBy(*key)
+            .agg(
+                *(F.first(column, ignorenulls=True).alias(column) for column in others),
+                *(
+                    F.count_if(codes.contains(code)).cast("int").alias(f"n_{trait}")
+                    for trait, code in self._CODES.items()
+                ),
+                F.size(passive_sentences).alias("n_passive_sentences"),
+            )
+        )
 
 
 def analyse_words(vocabulary: DataFrame, lexicon: DataFrame) -> DataFrame:

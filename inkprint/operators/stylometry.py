@@ -53,7 +53,7 @@ def with_style_features(
     texts: DataFrame, key: Sequence[str], traits: Traits, text: str = "text"
 ) -> DataFrame:
     """Add the light and the morphology features, cutting each text up only once."""
-    described = _light(_morphology(_tokenized(texts, text), key, traits))
+    described = _morphology(_light(_tokenized(texts, text)), key, traits)
     return described.select(*texts.columns, *STYLE_FEATURES)
 
 
@@ -100,8 +100,7 @@ def _light(tokenized: DataFrame) -> DataFrame:
 
 
 def _morphology(tokenized: DataFrame, key: Sequence[str], traits: Traits) -> DataFrame:
-    counted = traits.count_words(tokenized, key, F.col("_words"))
-    counted = traits.count_passive_sentences(counted, key, F.col("_words_and_breaks"))
+    counted = traits.count(tokenized, key, F.col("_words"), F.col("_words_and_breaks"))
     nouns_per_verb = F.col("n_nouns") / F.greatest("n_verbs", F.lit(1))
     return counted.withColumns(
         {
