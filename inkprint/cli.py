@@ -9,9 +9,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from inkprint.ml.classifiers import FAMILIES
+from inkprint.ml.settings import Training
+from inkprint.operators.encoding import onnx_encoder
+from inkprint.operators.similarity import CONTEXTUAL, SEMANTIC
 from inkprint.operators.splits import Shares
 from inkprint.plans import (
     acquisition,
@@ -43,6 +46,10 @@ MODULES = (
 )
 
 _FAMILY_BY_NAME = {family.folder: family for family in FAMILIES}
+_ENCODER_OPTIONS = {
+    "semantic_encoder": (SEMANTIC, "mean"),
+    "contextual_encoder": (CONTEXTUAL, "cls"),
+}
 
 
 def _is_job(name: str, member: Any) -> bool:
@@ -76,6 +83,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_job_options(command: argparse.ArgumentParser, parameters: Sequence[str]) -> None:
     switch = {"action": "store_true"}
+    model_files = {"nargs": 2, "metavar": ("MODEL.onnx", "TOKENIZER.json")}
     options = {
         "work_dir": {"help": "where to store outputs; give it again to resume"},
         "force": {"help": "rebuild stored stages and models", **switch},
@@ -89,8 +97,19 @@ def _add_job_options(command: argparse.ArgumentParser, parameters: Sequence[str]
         "folders": {"help": "the stored micro-batches to read", "nargs": "*"},
         "detector_dir": {"help": "a saved detector to use instead of fitting one"},
         "json_dir": {"help": "a folder of one-record JSON files to watch"},
+        "semantic_encoder": {"help": "the mean-pooled sentence encoder", **model_files},
+        "contextual_encoder": {"help": "the encoder whose first token is used", **model_files},
+        "max_train_rows": {"help": "the most rows that a classifier learns from", "type": int},
+        "n_folds": {"help": "the folds of cross-validation (3)", "type": int},
+        "n_buckets": {"help": "the width of TF-IDF (20000)", "type": int},
+        "min_df": {"help": "the fewest texts that a weighted term is in (2)", "type": int},
+        "dimensions": {"help": "the width of the vectors", "type": int},
+        "min_count": {"help": "the fewest occurrences of a word with a vector (2)", "type": int},
+        "n_partitions": {"help": "the parts in which word vectors are learnt (8)", "type": int},
     }
-    for name in filter(options.__contains__, parameters):
+    groups = {"encoders": list(_ENCODER_OPTIONS), "training": [f.name for f in fields(Training)]}
+    names = [name for parameter in parameters for name in groups.get(parameter, [parameter])]
+    for name in filter(options.__contains__, names):
         command.add_argument("--" + name.replace("_", "-"), **options[name])
     if "settings" in parameters:
         command.add_argument("--follow", help="keep watching for new files", **switch)
@@ -99,7 +118,11 @@ def _add_job_options(command: argparse.ArgumentParser, parameters: Sequence[str]
         command.add_argument("--time-limit-s", type=float, help="stop after so many seconds")
 
 
-def _job_arguments(given: dict[str, Any]) -> dict[str, Any]:
+def _job_arguments(spark: SparkSession, given: dict[str, Any]) -> dict[str, Any]:
+    for option, (feature, pooling) in _ENCODER_OPTIONS.items():
+        if option in given:
+            encoder = onnx_encoder(spark, *given.pop(option), pooling)
+            given.setdefault("encoders", {})[feature] = encoder
     if settings := {f.name: given.pop(f.name) for f in fields(StreamSettings) if f.name in given}:
         given["settings"] = StreamSettings(**settings)
     if "family" in given:
@@ -118,7 +141,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("inkprint").setLevel(logging.INFO)
 
-    result = JOBS[name](build_session(f"inkprint {name}", master), **_job_arguments(given))
+    spark = build_session(f"inkprint {name}", master)
+    result = JOBS[name](spark, **_job_arguments(spark, given))
     if output:
         result.write.parquet(output, mode="errorifexists")
     else:

@@ -15,30 +15,30 @@ def squared_norm(vector: Column) -> Column:
     return array_sum(vector, lambda value: value * value)
 
 
-def unit_vector(vector: Column, dimensions: int) -> Column:
-    """The vector scaled to length 1; null unless it is ``dimensions`` finite values, not all 0."""
+def unit_vector(vector: Column) -> Column:
+    """The vector scaled to length 1; null unless its values are finite and not all 0."""
 
     def scale(norm: Column) -> Column:
-        usable = (F.size(vector) == dimensions) & (norm > 0) & (norm < math.inf)
+        usable = (norm > 0) & (norm < math.inf)
         return F.when(usable, F.transform(vector, lambda value: value / norm))
 
     return let(F.sqrt(squared_norm(vector)), scale)
 
 
-def unit_vectors(vectors: Column, dimensions: int) -> Column:
+def unit_vectors(vectors: Column) -> Column:
     """The ``unit_vector`` of each usable one in an array of vectors."""
-    return F.array_compact(F.transform(vectors, lambda vector: unit_vector(vector, dimensions)))
+    return F.array_compact(F.transform(vectors, unit_vector))
 
 
-def mean_pairwise_cosine(units: Column, dimensions: int) -> Column:
-    """The mean cosine over all pairs of unit vectors, or 0 with fewer than two.
+def mean_pairwise_cosine(units: Column) -> Column:
+    """The mean cosine over all pairs of unit vectors of one width, or 0 with fewer than two.
 
     No pair is formed: the squared length of the vectors' sum is ``n`` plus twice the sum of
     their pairwise cosines.
     """
     total = F.aggregate(
         units,
-        F.array_repeat(F.lit(0.0), dimensions),
+        F.array_repeat(F.lit(0.0), F.size(F.get(units, 0))),
         lambda so_far, unit: F.zip_with(so_far, unit, lambda a, b: a + b),
     )
     n = F.size(units).cast("double")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkprint.ml.vectorize import INPUT_VECTOR, without_slot_names
+from inkprint.operators.splits import sample_at_most
 from inkprint.schema import CLASSES, MACHINE, SEED
 from inkprint.session import checkpointed
 
@@ -32,7 +33,9 @@ class Family:
     """A kind of classifier: its untuned setting, and the grid that tuning tries on top of it.
 
     ``rows_per_task`` is the least work worth a task. Every iteration of a fit is a Spark job,
-    so slicing a small training set thinly makes it slower.
+    so slicing a small training set thinly makes it slower. ``max_train_rows`` bounds a fit's
+    memory and time: the forest holds about 80 kB per row, and the support vector machine passes
+    over its rows some 300 times.
     """
 
     name: str
@@ -41,6 +44,7 @@ class Family:
     base: Setting
     grid: Mapping[str, Sequence[Any]]
     rows_per_task: int
+    max_train_rows: int
 
     def settings(self) -> list[Setting]:
         """Every combination of the grid's values, the first values first."""
@@ -59,6 +63,7 @@ LOGISTIC_REGRESSION = Family(
     base={"family": "binomial", "regParam": 0.01, "maxIter": 100},
     grid={"regParam": (0.001, 0.01, 0.1), "maxIter": (200,)},
     rows_per_task=25_000,
+    max_train_rows=10_000_000,
 )
 RANDOM_FOREST = Family(
     name="RandomForest",
@@ -73,6 +78,7 @@ RANDOM_FOREST = Family(
     },
     grid={"numTrees": (100, 200), "maxDepth": (8, 12)},
     rows_per_task=1_000,
+    max_train_rows=200_000,
 )
 LINEAR_SVM = Family(
     name="LinearSVM",
@@ -81,14 +87,19 @@ LINEAR_SVM = Family(
     base={"regParam": 0.1, "maxIter": 100},
     grid={"regParam": (0.01, 0.1, 1.0)},
     rows_per_task=25_000,
+    max_train_rows=2_000_000,
 )
 FAMILIES = (LOGISTIC_REGRESSION, RANDOM_FOREST, LINEAR_SVM)
 
 
 def training_examples(
-    vectorized: DataFrame, key: Sequence[str], n_rows: int, family: Family
+    vectorized: DataFrame,
+    key: Sequence[str],
+    n_rows: int,
+    family: Family,
+    max_rows: int | None = None,
 ) -> DataFrame:
-    """Keys, labels and input vectors, laid out for ``family`` and checkpointed.
+    """Keys, labels and input vectors of up to ``max_rows``, by default the family's bound.
 
     Rows are placed and ordered by key, so a forest draws the same bootstrap samples on every run
     and on every retry of a task. After the checkpoint, iterations and lost executors go back to
@@ -96,6 +107,8 @@ def training_examples(
     """
     if n_rows == 0:
         raise ValueError("There are no train rows labelled 0 or 1")
+    if n_rows > (max_rows := max_rows or family.max_train_rows):
+        vectorized, n_rows = sample_at_most(vectorized, key, max_rows), max_rows
     small_tasks = math.ceil(n_rows / family.rows_per_task)
     cores = vectorized.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(1, min(small_tasks, cores), small_tasks // _TASK_GROWTH)
@@ -104,6 +117,13 @@ def training_examples(
     return checkpointed(laid_out.withMetadata("label", _BINARY_LABEL))
 
 
+def influences(classifier: Model) -> list[float]:
+    """The coefficient or importance of each input. One of 0 has no effect on any score."""
+    is_forest = hasattr(classifier, "featureImportances")
+    weights = classifier.featureImportances if is_forest else classifier.coefficients
+    return weights.toArray().tolist()
+
+
 def with_scores(model: Transformer, rows: DataFrame) -> DataFrame:
     """Add ``score`` and a 0 or 1 ``prediction`` from a classifier or a pipeline ending in one.
 

@@ -5,20 +5,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import compress
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 
 from inkprint.ml import vectorize
-from inkprint.ml.classifiers import LOGISTIC_REGRESSION, Family, training_examples, with_scores
+from inkprint.ml.classifiers import LOGISTIC_REGRESSION, influences, training_examples, with_scores
+from inkprint.ml.settings import DEFAULT_TRAINING, Training
 from inkprint.operators.cleaning import Stemmer
 from inkprint.operators.morphology import Traits
-from inkprint.operators.similarity import Encoders, encoded_similarity_features
+from inkprint.operators.similarity import Encoders, encoded_similarity_features, encoder_names
 from inkprint.operators.stylometry import STYLE_FEATURES, with_style_features
 from inkprint.schema import FEATURE_OF_MEASURE, FEATURES
-from inkprint.sources.tables import read_table
-from inkprint.sources.workspace import Workspace, load_pipeline
+from inkprint.sources import files
+from inkprint.sources.tables import read_table, table_path
+from inkprint.sources.workspace import Workspace, load_pipeline, stored_options
 
 
 class Featurizer:
@@ -31,7 +34,8 @@ class Featurizer:
     def __init__(self, stop_words: DataFrame, lexicon: DataFrame, encoders: Encoders | None = None):
         self.tables = {"stop_words": stop_words, "morph_lexicon": lexicon}
         self._encoders = encoders or {}
-        self.features = (*STYLE_FEATURES, *(similarity.feature for similarity in self._encoders))
+        self.encoder_names = encoder_names(encoders)
+        self.features = (*STYLE_FEATURES, *self.encoder_names)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, encoders: Encoders | None = None) -> Featurizer:
@@ -49,8 +53,8 @@ class Featurizer:
 
     @property
     def is_projection(self) -> bool:
-        """Whether no join is needed: both dictionaries fit in the plan, and nothing is encoded."""
-        return self._stemmer.is_inline and self._traits.is_inline and not self._encoders
+        """Whether no join is needed, as both dictionaries fit in the plan."""
+        return self._stemmer.is_inline and self._traits.is_inline
 
     def clean(self, texts: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``clean_text``."""
@@ -60,8 +64,7 @@ class Featurizer:
         """Add the ``features`` of the raw text."""
         described = with_style_features(texts, key, self._traits)
         if self._encoders:
-            similarities = encoded_similarity_features(texts, self._encoders, key)
-            described = described.join(similarities, list(key))
+            described = encoded_similarity_features(described, self._encoders, described.columns)
         return described.select(*texts.columns, *self.features)
 
     def prepare(self, texts: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -73,41 +76,57 @@ class Featurizer:
 class Detector:
     """A featurizer with a fitted pipeline of TF-IDF weighting, input order and classifier.
 
-    A saved detector includes its stop list and lexicon, so it cannot be served with other
-    dictionaries than it was trained with.
+    A saved detector includes its stop list, its lexicon and the names of its encoders, so it
+    cannot be served with other inputs than it was trained with.
     """
 
     featurizer: Featurizer
     model: PipelineModel
 
+    def __post_init__(self) -> None:
+        *_, assembler, classifier = self.model.stages
+        inputs = [FEATURE_OF_MEASURE.get(name, name) for name in assembler.getInputCols()[:-1]]
+        used = compress(inputs, influences(classifier))
+        if missing := [name for name in used if name not in self.featurizer.features]:
+            raise ValueError(f"The model relies on {', '.join(missing)}; give it its encoders")
+
     @classmethod
     def fit(
         cls,
         featurizer: Featurizer,
         prepared: DataFrame,
         key: Sequence[str],
-        family: Family = LOGISTIC_REGRESSION,
+        training: Training = DEFAULT_TRAINING,
     ) -> Detector:
         """Fit on labelled rows that ``featurizer`` prepared. Pass a stage: they are read twice."""
-        vectorizer = vectorize.fit_vectorizer(prepared, "clean_text", featurizer.features)
-        examples = training_examples(vectorizer.transform(prepared), key, prepared.count(), family)
+        vectorizer = vectorize.fit_vectorizer(
+            prepared, "clean_text", featurizer.features, training.n_buckets, training.min_df
+        )
+        vectorized, family = vectorizer.transform(prepared), LOGISTIC_REGRESSION
+        n_rows = prepared.count()
+        examples = training_examples(vectorized, key, n_rows, family, training.max_train_rows)
         return cls(featurizer, vectorize.extended(vectorizer, family.fit(examples)))
 
     @classmethod
     def fit_on_texts(
-        cls, workspace: Workspace, featurizer: Featurizer, texts: DataFrame, key: Sequence[str]
+        cls,
+        workspace: Workspace,
+        featurizer: Featurizer,
+        texts: DataFrame,
+        key: Sequence[str],
+        training: Training = DEFAULT_TRAINING,
     ) -> Detector:
         """Fit on raw labelled texts, by way of the stage ``detector_inputs``."""
         prepared = featurizer.prepare(texts, key)
         inputs = prepared.select(*key, "label", "clean_text", *featurizer.features)
-        return cls.fit(featurizer, workspace.save_stage("detector_inputs", inputs), key)
+        return cls.fit(featurizer, workspace.save_stage("detector_inputs", inputs), key, training)
 
     @classmethod
     def from_measures(cls, featurizer: Featurizer, pipeline: PipelineModel) -> Detector:
         """Serve on raw text a pipeline that was trained on the modelling files.
 
-        A featurizer without encoders gives both similarities as 0, which suits files that were
-        exported in fast mode.
+        It needs an encoder for each similarity that affects its scores. None does if the files
+        were exported in fast mode.
         """
         values = {name: name if name in featurizer.features else "0D" for name in FEATURES}
         measures = ", ".join(f"{values[f]} AS {name}" for name, f in FEATURE_OF_MEASURE.items())
@@ -126,11 +145,26 @@ class Detector:
 
     def save(self, workspace: Workspace, name: str) -> str:
         """Store the detector as a model of the workspace, and return its folder."""
+        workspace = workspace.depending_on(encoders=self.featurizer.encoder_names)
         workspace.save_model(name, self.model, self.featurizer.tables)
         return workspace.path("models", name)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, encoders: Encoders | None = None) -> Detector:
-        """The detector saved in ``folder``. One that was fitted with encoders needs them again."""
-        model = load_pipeline(spark, folder)
+    def load(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        encoders: Encoders | None = None,
+        data_dir: str | None = None,
+    ) -> Detector:
+        """The detector saved in ``folder``. One that was fitted with encoders needs them again.
+
+        A bare pipeline, trained on the modelling files, takes the dictionaries of ``data_dir``.
+        """
+        model, given = load_pipeline(spark, folder), encoder_names(encoders)
+        fitted_with = stored_options(spark, folder).get("encoders", {})
+        if not fitted_with.items() <= given.items():
+            raise ValueError(f"The model was fitted with the encoders {fitted_with}, not {given}")
+        if data_dir and not files.exists(spark, table_path(folder, "stop_words")):
+            return cls.from_measures(Featurizer.read(spark, data_dir, encoders), model)
         return cls(Featurizer.read(spark, folder, encoders), model)

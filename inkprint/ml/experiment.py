@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 from functools import cached_property, partial
 
 from pyspark.ml import PipelineModel, Transformer
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from inkprint.functions.numbers import round_half_up
 from inkprint.ml import tuning, vectorize
 from inkprint.ml.classifiers import LOGISTIC_REGRESSION, Family, training_examples, with_scores
+from inkprint.ml.settings import DEFAULT_TRAINING, Training
 from inkprint.operators import measures, metrics
 from inkprint.operators.relational import union_all
 from inkprint.operators.splits import in_split
@@ -30,13 +32,13 @@ class Experiment:
     or typed. Every model is one pipeline from ``text_clean`` and the measures to a prediction.
     """
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, training: Training = DEFAULT_TRAINING):
         self.spark = lines.sparkSession
+        self.training = training
         self.measures = measures.present(lines)
         self.rows = measures.usable(lines, self.measures)
         self.train = in_split(self.rows, "train")
         self.held_out = in_split(self.rows, "val", "test")
-        self._examples_by_layout: dict[int, DataFrame] = {}
 
     @cached_property
     def class_sizes(self) -> dict[int, int]:
@@ -46,17 +48,16 @@ class Experiment:
     @cached_property
     def vectorizer(self) -> PipelineModel:
         """TF-IDF weighting and assembly, shared by all classifiers."""
-        return vectorize.fit_vectorizer(self.train, "text_clean", self.measures)
+        n_buckets, min_df = self.training.n_buckets, self.training.min_df
+        return vectorize.fit_vectorizer(self.train, "text_clean", self.measures, n_buckets, min_df)
 
     def examples(self, family: Family) -> DataFrame:
         """The vectorised train rows, ready for fits of ``family``."""
-        if family.rows_per_task not in self._examples_by_layout:
-            self._examples_by_layout[family.rows_per_task] = self._lay_out(self.vectorizer, family)
-        return self._examples_by_layout[family.rows_per_task]
+        return self._lay_out(self.vectorizer, family)
 
     def _lay_out(self, vectorizer: Transformer, family: Family) -> DataFrame:
-        n_rows = sum(self.class_sizes.values())
-        return training_examples(vectorizer.transform(self.train), ROW_KEY, n_rows, family)
+        vectorized, n_rows = vectorizer.transform(self.train), sum(self.class_sizes.values())
+        return training_examples(vectorized, ROW_KEY, n_rows, family, self.training.max_train_rows)
 
     def fit_untuned(self, family: Family) -> PipelineModel:
         """A model with the family's base setting."""
@@ -73,13 +74,14 @@ class Experiment:
 
     def cross_validate(self, family: Family) -> list[tuning.Trial]:
         """The trial of each setting of the family's grid."""
-        return tuning.cross_validate(self.examples(family), ROW_KEY, family)
+        return tuning.cross_validate(self.examples(family), ROW_KEY, family, self.training.n_folds)
 
     def tuned(self, workspace: Workspace, families: Sequence[Family]) -> dict[str, PipelineModel]:
         """Each family's tuned model by name: loaded if saved before, else tuned and saved."""
+        workspace, n_folds = workspace.depending_on(**asdict(self.training)), self.training.n_folds
 
         def tune_and_save(family: Family, examples: DataFrame) -> PipelineModel:
-            classifier, best, elapsed = tuning.tune(examples, ROW_KEY, family)
+            classifier, best, elapsed = tuning.tune(examples, ROW_KEY, family, n_folds)
             summary = [(family.name, json.dumps(best.setting), best.mean_f1, elapsed)]
             schema = "model string, setting string, mean_f1 double, elapsed_s double"
             workspace.report(f"{family.folder}_tuning", small_table(self.spark, summary, schema))

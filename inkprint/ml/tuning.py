@@ -1,8 +1,7 @@
 """Grid search by cross-validation.
 
 Unlike MLlib's ``CrossValidator``, it keeps the score of every fold, draws folds that do not
-depend on partitioning, runs small fits side by side, and fits one forest per fold instead of one
-per setting.
+depend on partitioning, and runs small fits side by side.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkprint.functions.draws import uniform
-from inkprint.ml import subforests
 from inkprint.ml.classifiers import Family, Setting, with_scores
 from inkprint.operators import metrics
 from inkprint.operators.relational import union_all
@@ -60,22 +58,13 @@ def cross_validate(
     folded = examples.withColumn("fold", F.floor(uniform(key, seed, "fold") * n_folds))
     settings = family.settings()
 
-    def fit_without(fold: int, setting: Setting) -> tuple[Model, DataFrame]:
-        is_held_out = F.col("fold") == fold
-        return family.fit(folded.where(~is_held_out), **setting), folded.where(is_held_out)
-
     def try_one(fold: int, number: int) -> DataFrame:
-        scored = with_scores(*fit_without(fold, settings[number]))
+        is_held_out = F.col("fold") == fold
+        model = family.fit(folded.where(~is_held_out), **settings[number])
+        scored = with_scores(model, folded.where(is_held_out))
         return scored.select(F.lit(number).alias("setting"), "fold", "label", "prediction")
 
-    def try_all_forests(fold: int) -> DataFrame:
-        forest, held_out = fit_without(fold, subforests.largest(settings))
-        return subforests.score(forest, held_out, key, settings).withColumn("fold", F.lit(fold))
-
-    if set(family.grid) == set(subforests.SIZE_PARAMETERS):
-        fits = [partial(try_all_forests, fold) for fold in range(n_folds)]
-    else:
-        fits = [partial(try_one, *pair) for pair in product(range(n_folds), range(len(settings)))]
+    fits = [partial(try_one, *pair) for pair in product(range(n_folds), range(len(settings)))]
     predictions = union_all(concurrently(examples.sparkSession, fits, _fits_at_once(examples)))
     counts = metrics.confusion_counts(predictions, ["setting", "fold"])
     results = {
@@ -101,10 +90,12 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
     return max(trials, key=lambda trial: trial.mean_f1)
 
 
-def tune(examples: DataFrame, key: Sequence[str], family: Family) -> tuple[Model, Trial, float]:
+def tune(
+    examples: DataFrame, key: Sequence[str], family: Family, n_folds: int = N_FOLDS
+) -> tuple[Model, Trial, float]:
     """The best setting refitted on all examples, with its trial and the seconds it all took."""
     started = time.perf_counter()
-    best = best_trial(cross_validate(examples, key, family))
+    best = best_trial(cross_validate(examples, key, family, n_folds))
     model = family.fit(examples, **best.setting)
     elapsed = time.perf_counter() - started
     log.info("%s: %s has mean F1 %.4f (%.1f s)", family.name, best.setting, best.mean_f1, elapsed)

@@ -65,9 +65,15 @@ def extended(pipeline: PipelineModel, *stages: Transformer) -> PipelineModel:
     return PipelineModel([*pipeline.stages, *stages])
 
 
-def fit_vectorizer(train: DataFrame, text: str, features: Sequence[str]) -> PipelineModel:
+def fit_vectorizer(
+    train: DataFrame,
+    text: str,
+    features: Sequence[str],
+    n_buckets: int = N_BUCKETS,
+    min_df: int = MIN_DOCUMENT_FREQUENCY,
+) -> PipelineModel:
     """A pipeline from ``text`` and numeric ``features`` to the input vector."""
-    return extended(fit_tfidf(train, text), assembler(features))
+    return extended(fit_tfidf(train, text, n_buckets, min_df), assembler(features))
 
 
 def slot_names(features: Sequence[str], n_buckets: int = N_BUCKETS) -> list[str]:

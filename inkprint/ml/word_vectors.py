@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
@@ -11,77 +10,81 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkprint.operators.dictionary import Dictionary
 from inkprint.operators.frequency import word_counts
 from inkprint.operators.relational import lookup_join
 from inkprint.schema import SEED
+from inkprint.sources.tables import small_table
 from inkprint.sources.workspace import Workspace
 
 DIMENSIONS = 100
 MIN_COUNT = 2
+N_PARTITIONS = 8
 
-# MLlib broadcasts the whole matrix of word vectors, so its height must be bounded.
-MAX_VECTORS = 1_000_000
-TOKENS_PER_TASK = 100_000
+# MLlib holds all vectors in one array of floats, which it broadcasts.
+MAX_MATRIX_BYTES = 4 << 30
 
+# Vectors are summed as integers, so that the order of a text's terms changes nothing.
+_FIXED_POINT = float(2**32)
 
-def text_vectors(
+
+def learn_word_vectors(
     workspace: Workspace,
     rows: DataFrame,
     key: Sequence[str],
     terms: Column,
     dimensions: int = DIMENSIONS,
     min_count: int = MIN_COUNT,
-    max_vectors: int = MAX_VECTORS,
+    n_partitions: int = N_PARTITIONS,
+    max_matrix_bytes: int = MAX_MATRIX_BYTES,
 ) -> DataFrame:
-    """``n_terms``, ``n_known`` and ``text_vector`` of each row, by vectors learned from them all.
+    """``word``, ``count`` and its own ``vector`` for each term that occurs ``min_count`` times.
 
-    The workspace keeps the model ``word_vectors``. If the vocabulary outgrows ``max_vectors``, no
-    word is left out: rare words share vectors, as the stage ``shared_word_vectors`` records.
+    The workspace keeps the model ``word_vectors``. MLlib trains ``n_partitions`` parts of the
+    corpus apart and averages them, so that number changes the vectors and never follows the
+    cluster. A vocabulary too large for MLlib is refused before any fitting.
     """
     counts = workspace.stage(
         "term_counts", lambda: word_counts(rows, terms).where(F.col("count") >= min_count)
     )
-    n_words, n_tokens = counts.agg(F.count("*"), F.sum("count")).first()
-    occurrences = rows.select(*key, F.explode_outer(terms).alias("word"))
-    coverage = (
-        lookup_join(occurrences, counts, "word", spread_by=key)
-        .groupBy(*key)
-        .agg(
-            F.count("word").cast("int").alias("n_terms"),
-            F.count("count").cast("int").alias("n_known"),
-        )
-    )
+    n_words = counts.count()
     if n_words == 0:
-        return coverage.withColumn("text_vector", F.array_repeat(F.lit(0.0), dimensions))
-
-    tokenized = rows.select(*key, terms.alias("tokens"))
-    if n_words > max_vectors:
-        shared = workspace.stage("shared_word_vectors", lambda: _shared_tokens(counts, max_vectors))
-        aliased = Dictionary(shared).replace_words(rows, key, terms, "tokens", lambda word: word)
-        tokenized = workspace.stage("word_vector_tokens", lambda: aliased.select(*key, "tokens"))
-
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+        return small_table(rows.sparkSession, [], "word string, count long, vector array<float>")
+    if (n_bytes := 4 * dimensions * n_words) > max_matrix_bytes:
+        raise ValueError(
+            f"{n_words:,} vectors of {dimensions} values take {n_bytes:,} bytes, and at most "
+            f"{max_matrix_bytes:,} can be broadcast; raise min_count or lower dimensions"
+        )
     estimator = Word2Vec(
-        inputCol="tokens",
-        outputCol="text_vector",
+        inputCol="terms",
         vectorSize=dimensions,
         minCount=min_count,
-        numPartitions=min(cores, math.ceil(n_tokens / TOKENS_PER_TASK)),
+        numPartitions=n_partitions,
         seed=SEED,
     )
-    model = workspace.model("word_vectors", lambda: PipelineModel([estimator.fit(tokenized)]))
-
-    # Sorting fixes the order of summation, so texts with the same terms get the very same vector.
-    vectors = model.transform(tokenized.withColumn("tokens", F.sort_array("tokens")))
-    as_arrays = vectors.select(*key, vector_to_array("text_vector").alias("text_vector"))
-    return coverage.join(as_arrays, list(key))
+    texts = rows.select(*key, terms.alias("terms"))
+    in_fixed_order = texts.repartition(n_partitions, *key).sortWithinPartitions(*key)
+    model = workspace.model("word_vectors", lambda: PipelineModel([estimator.fit(in_fixed_order)]))
+    vectors = counts.join(model.stages[0].getVectors(), "word")
+    return vectors.withColumn("vector", vector_to_array("vector", "float32"))
 
 
-def _shared_tokens(counts: DataFrame, max_vectors: int) -> DataFrame:
-    """Half of the vectors go to the most frequent words; all others share the rest by hash."""
-    n_own = max_vectors // 2
-    frequent = counts.orderBy(F.desc("count"), "word").limit(n_own)
-    bucket = F.pmod(F.xxhash64("word"), F.lit(max_vectors - n_own))
-    token = F.concat(F.lit("shared "), bucket.cast("string"))
-    return counts.join(frequent, "word", "left_anti").select("word", token.alias("value"))
+def text_vectors(
+    rows: DataFrame,
+    key: Sequence[str],
+    terms: Column,
+    vectors: DataFrame,
+    dimensions: int = DIMENSIONS,
+) -> DataFrame:
+    """``n_terms``, ``n_known`` and the mean ``text_vector`` of each row, by stored word vectors."""
+    integers = F.transform("vector", lambda value: (value * _FIXED_POINT).cast("long"))
+    table = vectors.select("word", integers.alias("vector"))
+    occurrences = rows.select(*key, F.explode_outer(terms).alias("word"))
+    looked_up = lookup_join(occurrences, table, "word", spread_by=key, key_counts=vectors)
+    sums = ", ".join(f"ifnull(sum(vector[{place}]), 0)" for place in range(dimensions))
+    summed = looked_up.groupBy(*key).agg(
+        F.count("word").cast("int").alias("n_terms"),
+        F.count("vector").cast("int").alias("n_known"),
+        F.expr(f"array({sums})").alias("text_vector"),
+    )
+    divisor = F.greatest("n_terms", F.lit(1)) * _FIXED_POINT
+    return summed.withColumn("text_vector", F.transform("text_vector", lambda s: s / divisor))

@@ -1,6 +1,6 @@
 """Running sentence encoders over a corpus, the one step that needs Python workers.
 
-An encoder is given as a loader: a function without arguments that runs once per task and
+An encoder is given as a loader: a function without arguments that runs once per worker and
 returns a function from a list of sentences to a matrix with one row per sentence. The loaders
 here are closures, which Spark sends by value, so workers need not have this package installed.
 """
@@ -14,15 +14,17 @@ from typing import Literal
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
 
 from inkprint.functions import tokens
+from inkprint.session import per_worker
 
 Encode = Callable[[list[str]], np.ndarray]
 EncoderLoader = Callable[[], Encode]
 
+_ROWS_PER_CALL = 512
+
 
 def numbered_sentences(texts: DataFrame, key: Sequence[str], text: str = "text") -> DataFrame:
     """One row per ``sentence`` of each text, with its ``sentence_no`` from 1."""
@@ -32,25 +34,36 @@ def numbered_sentences(texts: DataFrame, key: Sequence[str], text: str = "text")
     )
 
 
-def encode(sentences: DataFrame, encoders: Mapping[str, EncoderLoader]) -> DataFrame:
-    """Replace the column ``sentence`` by one vector column for each of the named encoders."""
-    kept = [field for field in sentences.schema if field.name != "sentence"]
-    schema = StructType(kept + [StructField(name, ArrayType(FloatType())) for name in encoders])
-    loaders = dict(encoders)
+def encoder_name(load: EncoderLoader) -> str:
+    """How outputs and saved models refer to an encoder: by the ``__name__`` of its loader."""
+    return getattr(load, "__name__", type(load).__name__)
+
 
-    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loaded = {name: load() for name, load in loaders.items()}
-        for batch in filter(len, batches):
-            inputs = batch["sentence"].to_pylist()
-            encoded = batch.drop_columns("sentence")
-            for name, run in loaded.items():
-                matrix = np.asarray(run(inputs), dtype=np.float32)
-                offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-                vectors = pa.ListArray.from_arrays(offsets, matrix.ravel())
-                encoded = encoded.append_column(name, vectors)
-            yield encoded
+def embeddings(spark: SparkSession, load: EncoderLoader, sentences: Column) -> Column:
+    """The array of vectors for an array of sentences, in whatever width the encoder gives."""
+    encoder = per_worker(spark, load)
 
-    return sentences.mapInArrow(encode_batches, schema)
+    @F.arrow_udf("array<array<float>>")
+    def run_encoder(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for at in range(0, len(batch), _ROWS_PER_CALL):
+                rows = batch.slice(at, _ROWS_PER_CALL)
+                inputs, ends = rows.flatten().to_pylist(), rows.offsets.to_numpy()
+                matrix = np.asarray(encoder()(inputs) if inputs else np.empty((0, 0)), np.float32)
+                if matrix.ndim != 2 or len(matrix) != len(inputs):
+                    raise ValueError(f"An encoder gave {matrix.shape} for {len(inputs)} sentences")
+                starts = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+                vectors = pa.ListArray.from_arrays(starts, matrix.ravel())
+                yield pa.ListArray.from_arrays(ends - ends[0], vectors)
+
+    return run_encoder(sentences)
+
+
+def encode(sentences: DataFrame, encoders: Mapping[str, EncoderLoader]) -> DataFrame:
+    """Replace the column ``sentence`` by one vector column for each of the named encoders."""
+    spark, single = sentences.sparkSession, F.array(tokens.or_empty(F.col("sentence")))
+    vectors = {name: embeddings(spark, load, single)[0] for name, load in encoders.items()}
+    return sentences.withColumns(vectors).drop("sentence")
 
 
 def hashed_ngram_encoder(dimensions: int, n: int = 3) -> EncoderLoader:
@@ -73,7 +86,11 @@ def hashed_ngram_encoder(dimensions: int, n: int = 3) -> EncoderLoader:
         cells = owner[:n_grams] * dimensions + (bits >> 1) % dimensions
         return np.bincount(cells, signs, len(padded) * dimensions).reshape(-1, dimensions)
 
-    return lambda: encode_all
+    def load() -> Encode:
+        return encode_all
+
+    load.__name__ = f"stand-in:hashed-{n}-grams:{dimensions}"
+    return load
 
 
 def onnx_encoder(
@@ -138,4 +155,5 @@ def onnx_encoder(
 
         return encode_all
 
+    load.__name__ = f"onnx:{model_file}:{pooling}:{max_tokens}"
     return load

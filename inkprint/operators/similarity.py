@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkprint.functions import style, tokens
 from inkprint.functions.vectors import mean_pairwise_cosine, unit_vectors
-from inkprint.operators.encoding import EncoderLoader, encode
+from inkprint.operators.encoding import EncoderLoader, embeddings, encoder_name
 
 
 @dataclass(frozen=True)
 class Similarity:
-    """A feature: the mean cosine among a text's first ``n_sentences`` of over ``min_chars``."""
+    """A feature: the mean cosine among a text's first ``n_sentences`` of over ``min_chars``.
+
+    ``dimensions`` is the width of a usable vector in a stored table. Encoders may have any width.
+    """
 
     feature: str
     vector_column: str
@@ -29,11 +31,6 @@ class Similarity:
         """The column that tells how many usable vectors the feature rests on."""
         return f"n_{self.vector_column}"
 
-    @property
-    def flag_column(self) -> str:
-        """The working column that tells whether a sentence is among those compared."""
-        return f"_in_{self.feature}"
-
     def sentence_numbers(self, sentences: Column) -> Column:
         """The positions, from 1, of the sentences that are compared."""
         numbers = F.transform(sentences, lambda s, i: F.when(F.length(s) > self.min_chars, i + 1))
@@ -57,59 +54,59 @@ def similarity_features(
 ) -> DataFrame:
     """One row per text: its ``key``, and each similarity's feature and count columns.
 
-    ``vectors`` has ``key``, ``sentence_no`` and the vector columns. Its repeated rows collapse
-    before the shuffle, and missing or unusable vectors are skipped. Only sentence numbers leave
-    the texts, and a text gathers no more vectors than the features compare.
+    ``vectors`` has ``key``, ``sentence_no`` and the vector columns. Repeated rows count once, and
+    missing or unusable vectors are skipped. Only sentence numbers leave the texts, the vectors
+    are shuffled once, and a text gathers no more of them than the features compare.
     """
-    sentence_key = [*key, "sentence_no"]
-    wanted = _compared_sentences(texts, key, similarities, text).drop("sentence")
-    available = vectors.select(*sentence_key, *[s.vector_column for s in similarities])
+    numbers = {f"_in_{s.feature}": s.sentence_numbers(F.col("_sentences")) for s in similarities}
+    sentences = texts.select(*key, tokens.sentences(F.col(text)).alias("_sentences"))
+    number = F.col("sentence_no")
+    available = vectors.select(*key, number, *[s.vector_column for s in similarities])
     if not any(s.min_chars for s in similarities):
-        last = max(s.n_sentences for s in similarities)
-        available = available.where(F.col("sentence_no") <= last)
-    matched = wanted.join(available.dropDuplicates(sentence_key), sentence_key, "left")
-    return _mean_cosines(matched, key, similarities)
+        available = available.where(number <= max(s.n_sentences for s in similarities))
+
+    def compared(s: Similarity, wanted: str) -> Column:
+        is_compared = F.array_contains(wanted, number) & (F.size(s.vector_column) == s.dimensions)
+        found = F.collect_set(F.when(is_compared, F.struct(number, s.vector_column)))
+        return F.sort_array(found)[s.vector_column].alias(s.vector_column)
+
+    matched = sentences.withColumns(numbers).join(available, list(key), "left")
+    gathered = matched.groupBy(*key).agg(*map(compared, similarities, numbers))
+    return _mean_cosines(gathered, key, similarities)
 
 
 def encoded_similarity_features(
-    texts: DataFrame, encoders: Encoders, key: Sequence[str], text: str = "text"
+    texts: DataFrame, encoders: Encoders, keep: Sequence[str], text: str = "text"
 ) -> DataFrame:
-    """``similarity_features`` straight from encoders, which see only the compared sentences."""
-    wanted = _compared_sentences(texts, key, list(encoders), text).fillna({"sentence": ""})
-    encoded = encode(wanted, {s.vector_column: load for s, load in encoders.items()})
-    return _mean_cosines(encoded, key, list(encoders))
+    """The columns ``keep``, and ``similarity_features`` straight from encoders.
 
+    Each encoder sees only the sentences that its own feature compares, and nothing is shuffled.
+    """
+    sentences = F.col("_sentences")
 
-def _compared_sentences(
-    texts: DataFrame, key: Sequence[str], similarities: Sequence[Similarity], text: str
-) -> DataFrame:
-    """One row per sentence that some feature compares; a text without any gets one of nulls."""
-    numbers = {s.flag_column: s.sentence_numbers(F.col("_sentences")) for s in similarities}
-    number = F.col("sentence_no")
-    return (
-        texts.select(*key, tokens.sentences(F.col(text)).alias("_sentences"))
-        .withColumns(numbers)
-        .withColumn("sentence_no", F.explode_outer(reduce(F.array_union, numbers)))
-        .select(
-            *key,
-            number,
-            F.try_element_at("_sentences", number).alias("sentence"),
-            *[F.array_contains(flag, number).alias(flag) for flag in numbers],
-        )
-    )
+    def vectors(s: Similarity) -> Column:
+        own = F.transform(s.sentence_numbers(sentences), lambda n: F.element_at(sentences, n))
+        return embeddings(texts.sparkSession, encoders[s], own).alias(s.vector_column)
+
+    cut_up = texts.withColumn("_sentences", tokens.sentences(F.col(text)))
+    return _mean_cosines(cut_up.select(*keep, *map(vectors, encoders)), keep, list(encoders))
+
+
+def encoder_names(encoders: Encoders | None) -> dict[str, str]:
+    """The name of the encoder behind each feature."""
+    return {s.feature: encoder_name(load) for s, load in (encoders or {}).items()}
 
 
 def _mean_cosines(
-    sentences: DataFrame, key: Sequence[str], similarities: Sequence[Similarity]
+    texts: DataFrame, keep: Sequence[str], similarities: Sequence[Similarity]
 ) -> DataFrame:
-    compared, units, results = [], {}, []
+    units, results = {}, []
     for s in similarities:
-        name, column = s.vector_column, F.col(s.vector_column)
-        compared.append(F.collect_list(F.when(F.col(s.flag_column), column)).alias(name))
-        units[name] = unit_vectors(column, s.dimensions)
-        cosine = F.round(mean_pairwise_cosine(column, s.dimensions), style.DECIMALS)
+        column = F.col(s.vector_column)
+        units[s.vector_column] = unit_vectors(column)
+        cosine = F.round(mean_pairwise_cosine(column), style.DECIMALS)
         results += [F.size(column).alias(s.count_column), cosine.alias(s.feature)]
-    return sentences.groupBy(*key).agg(*compared).withColumns(units).select(*key, *results)
+    return texts.withColumns(units).select(*keep, *results)
 
 
 def with_zero_similarities(rows: DataFrame) -> DataFrame:

@@ -51,6 +51,22 @@ def sample(rows: DataFrame, key: Sequence[str], fraction: float, seed: int = SEE
     return rows.where(uniform(key, seed, "sample") < fraction)
 
 
+def sample_at_most(
+    rows: DataFrame, key: Sequence[str], max_rows: int, seed: int = SEED
+) -> DataFrame:
+    """At most ``max_rows`` labelled rows: of each class its share, those with the lowest draws."""
+    draw, label = uniform(key, seed, "bounded sample"), F.col("label")
+    sizes = dict(labelled(rows).groupBy(label).count().collect())
+    n_rows, is_drawn = sum(sizes.values()), F.lit(False)
+    for value, size in sizes.items():
+        quota = 1 + (max_rows - len(sizes)) * size // n_rows if n_rows > max_rows else size
+        # The quota lies well within this cut, which leaves each task few draws to rank.
+        early = rows.where((label == value) & (draw < (2 * quota + 100) / size))
+        lowest = early.select(draw.alias("draw")).orderBy("draw").limit(quota)
+        is_drawn |= (label == value) & (draw <= lowest.agg(F.max("draw")).first()[0])
+    return rows.where(is_drawn)
+
+
 def head_per_class(rows: DataFrame, key: Sequence[str], quotas: Mapping[int, int]) -> DataFrame:
     """For each label, its quota of rows with the lowest keys. Each task keeps only that many."""
     return union_all(

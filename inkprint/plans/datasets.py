@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from inkprint.functions import tokens, vectors
 from inkprint.ml import vectorize
-from inkprint.ml.vectorize import INPUT_VECTOR, TFIDF
+from inkprint.ml.vectorize import INPUT_VECTOR, N_BUCKETS, TFIDF
 from inkprint.operators import measures, profile, splits, term_weights
 from inkprint.operators.relational import union_all
+from inkprint.operators.similarity import Encoders, encoder_names
 from inkprint.operators.splits import DEFAULT_SHARES, Shares, in_split
+from inkprint.operators.term_weights import MIN_DOCUMENT_FREQUENCY
 from inkprint.plans.features import feature_tiers
 from inkprint.plans.preprocessing import preprocessed_stage
 from inkprint.schema import (
@@ -73,29 +75,44 @@ def stratified_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split_texts_and_features(
-    workspace: Workspace, data_dir: str, fast: bool
+    workspace: Workspace, data_dir: str, fast: bool, encoders: Encoders | None
 ) -> tuple[DataFrame, DataFrame]:
     cleaned, features = concurrently(
         workspace.spark,
         [
             partial(preprocessed_stage, workspace, data_dir),
-            partial(feature_tiers, workspace, data_dir, fast),
+            partial(feature_tiers, workspace, data_dir, fast, encoders),
         ],
     )
     return splits.random_split(cleaned, TEXT_KEY), features.drop("label")
 
 
-def model_input_stages(workspace: Workspace, data_dir: str, fast: bool = False) -> list[DataFrame]:
-    """The stage ``assembled_SPLIT`` of each split, built from the corpus if need be."""
+def model_input_stages(
+    workspace: Workspace,
+    data_dir: str,
+    fast: bool = False,
+    encoders: Encoders | None = None,
+    n_buckets: int = N_BUCKETS,
+    min_df: int = MIN_DOCUMENT_FREQUENCY,
+) -> list[DataFrame]:
+    """The stage ``assembled_SPLIT`` of each split, built from the corpus if need be.
+
+    The tiers are joined and assembled once, into a stage from which the three sets are cut.
+    """
+    weighted = workspace.depending_on(n_buckets=n_buckets, min_df=min_df)
+    outputs = weighted.depending_on(fast=fast, encoders=encoder_names(encoders))
 
     def build() -> list[DataFrame]:
-        texts, features = _split_texts_and_features(workspace, data_dir, fast)
-        fit = partial(vectorize.fit_tfidf, in_split(texts, "train"), "clean_text")
-        weighted = workspace.model("corpus_tfidf", fit).transform(texts.join(features, [*TEXT_KEY]))
-        assembled = vectorize.assemble(weighted, FEATURES)
-        return splits.each_split(assembled.select(*_MEMBERSHIP, *FEATURES, INPUT_VECTOR))
+        texts, features = _split_texts_and_features(workspace, data_dir, fast, encoders)
+        train, joined = in_split(texts, "train"), texts.join(features, [*TEXT_KEY])
+        fit = partial(vectorize.fit_tfidf, train, "clean_text", n_buckets, min_df)
+        weighting = weighted.model("corpus_tfidf", fit)
+        assembled = vectorize.assemble(weighting.transform(joined), FEATURES)
+        rows = assembled.select(*_MEMBERSHIP, *FEATURES, INPUT_VECTOR)
+        stored = outputs.save_stage("assembled", rows, by=["split_name"])
+        return splits.each_split(stored.select(rows.columns))
 
-    return workspace.stage_group([f"assembled_{name}" for name in SPLITS], build)
+    return outputs.stage_group([f"assembled_{name}" for name in SPLITS], build)
 
 
 def prepare_model_inputs(
@@ -105,13 +122,16 @@ def prepare_model_inputs(
     *,
     force: bool = False,
     fast: bool = False,
+    encoders: Encoders | None = None,
+    n_buckets: int = N_BUCKETS,
+    min_df: int = MIN_DOCUMENT_FREQUENCY,
 ) -> DataFrame:
     """Store train, validation and test sets of style features and TF-IDF in one vector.
 
     The weighting is fitted on the train rows only, so held-out texts leak nothing into it.
     """
     workspace = Workspace(spark, work_dir, force=force)
-    stages = model_input_stages(workspace, data_dir, fast)
+    stages = model_input_stages(workspace, data_dir, fast, encoders, n_buckets, min_df)
     assembled = union_all(stages)
     reports = {
         "split_balance": splits.balance(assembled),
@@ -129,6 +149,18 @@ def prepare_model_inputs(
     )
 
 
+def modelling_lines(described: DataFrame) -> DataFrame:
+    """Cleaned, described and split texts of the corpus in the layout of the modelling files."""
+    return described.select(
+        F.col("text_id").alias("row_id"),
+        "split_name",
+        F.col("clean_text").alias("text_clean"),
+        "label",
+        F.col("source_model").alias("model_name"),
+        *[F.col(feature).alias(measure) for measure, feature in FEATURE_OF_MEASURE.items()],
+    )
+
+
 def export_feature_csv(
     spark: SparkSession,
     data_dir: str,
@@ -136,18 +168,12 @@ def export_feature_csv(
     *,
     force: bool = False,
     fast: bool = False,
+    encoders: Encoders | None = None,
 ) -> DataFrame:
     """Write the modelling CSV files of the corpus, and return each split's size and balance."""
     workspace = Workspace(spark, work_dir, force=force)
-    texts, features = _split_texts_and_features(workspace, data_dir, fast)
-    lines = texts.join(features, [*TEXT_KEY]).select(
-        F.col("text_id").alias("row_id"),
-        "split_name",
-        F.col("clean_text").alias("text_clean"),
-        "label",
-        F.col("source_model").alias("model_name"),
-        *[F.col(feature).alias(measure) for measure, feature in FEATURE_OF_MEASURE.items()],
-    )
+    texts, features = _split_texts_and_features(workspace, data_dir, fast, encoders)
+    lines = modelling_lines(texts.join(features, [*TEXT_KEY]))
     return splits.balance(measures.parsed(_through_csv(workspace, lines), ["label"]))
 
 

@@ -1,18 +1,25 @@
-"""Detecting machine text in batch, from the raw delivery to stored verdicts."""
+"""Detecting machine text in batch, from the raw delivery to stored verdicts.
+
+The keywords ``training`` are the fields of ``inkprint.ml.settings.Training``.
+"""
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkprint.ml.detector import Detector, Featurizer
-from inkprint.ml.experiment import scorecard
+from inkprint.ml.experiment import Experiment, scorecard
+from inkprint.ml.settings import Training
 from inkprint.operators import metrics, splits
 from inkprint.operators.relational import union_all
-from inkprint.operators.similarity import Encoders
+from inkprint.operators.similarity import DEEP_FEATURES, Encoders
 from inkprint.plans.acquisition import labelled_stage
+from inkprint.plans.datasets import modelling_lines
+from inkprint.plans.training import compare_families
 from inkprint.schema import CLASSES, MACHINE, PAPER_KEY, SPLITS, TEXT_KEY
 from inkprint.session import concurrently
 from inkprint.sources.tables import read_texts, spread
@@ -20,15 +27,20 @@ from inkprint.sources.workspace import Workspace
 
 
 def _scored_corpus(
-    workspace: Workspace, data_dir: str, detector_dir: str | None, encoders: Encoders | None
+    workspace: Workspace,
+    data_dir: str,
+    detector_dir: str | None,
+    encoders: Encoders | None,
+    training: Training,
 ) -> DataFrame:
     spark = workspace.spark
     if detector_dir is None:
         texts = spread(labelled_stage(workspace, data_dir))
         featurizer = Featurizer.read(spark, data_dir, encoders)
-        fitted = Detector.fit_on_texts(workspace, featurizer, texts, PAPER_KEY)
+        fitted = Detector.fit_on_texts(workspace, featurizer, texts, PAPER_KEY, training)
         detector_dir = fitted.save(workspace, "delivery_detector")
-    return Detector.load(spark, detector_dir, encoders).score(read_texts(spark, data_dir), TEXT_KEY)
+    detector = Detector.load(spark, detector_dir, encoders, data_dir)
+    return detector.score(read_texts(spark, data_dir), TEXT_KEY)
 
 
 def batch_score_corpus(
@@ -38,6 +50,7 @@ def batch_score_corpus(
     *,
     detector_dir: str | None = None,
     encoders: Encoders | None = None,
+    **training: int,
 ) -> DataFrame:
     """Classify every text of the corpus with a saved detector, and store the predictions.
 
@@ -45,7 +58,7 @@ def batch_score_corpus(
     as ``models/delivery_detector``.
     """
     workspace = Workspace(spark, work_dir)
-    scored = _scored_corpus(workspace, data_dir, detector_dir, encoders)
+    scored = _scored_corpus(workspace, data_dir, detector_dir, encoders, Training(**training))
     predictions = scored.select(*TEXT_KEY, "label", "score", "predicted_label")
     return workspace.save_stage("corpus_predictions", predictions)
 
@@ -57,9 +70,11 @@ def machine_share_by_journal(
     *,
     detector_dir: str | None = None,
     encoders: Encoders | None = None,
+    **training: int,
 ) -> DataFrame:
     """Report how much of each journal the detector takes for machine-written."""
-    scored = _scored_corpus(Workspace(spark, work_dir), data_dir, detector_dir, encoders)
+    workspace = Workspace(spark, work_dir)
+    scored = _scored_corpus(workspace, data_dir, detector_dir, encoders, Training(**training))
     label, predicted = F.col("label"), F.col("predicted_label")
     n_flagged = F.count_if(predicted == MACHINE)
     return scored.groupBy("journal_id").agg(
@@ -72,6 +87,35 @@ def machine_share_by_journal(
     )
 
 
+def build_best_detector(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    force: bool = False,
+    encoders: Encoders | None = None,
+    **training: int,
+) -> DataFrame:
+    """Tune all three classifiers on the corpus, and save the best on validation ready to serve.
+
+    Its inputs come from the featurizer that it is saved with, so batch and stream scoring can
+    load ``models/best_detector`` as it is. Returns the scorecard of the three.
+    """
+    featurizer = Featurizer.read(spark, data_dir, encoders)
+    workspace = Workspace(spark, work_dir, force=force)
+    workspace = workspace.depending_on(lines="corpus", encoders=featurizer.encoder_names)
+
+    def build() -> DataFrame:
+        texts = splits.random_split(read_texts(spark, data_dir), TEXT_KEY)
+        absent = {name: F.lit(0.0) for name in DEEP_FEATURES if name not in featurizer.features}
+        return modelling_lines(featurizer.prepare(texts, TEXT_KEY).withColumns(absent))
+
+    experiment = Experiment(workspace.stage("corpus_lines", build), Training(**training))
+    winner, card = compare_families(workspace, experiment)
+    Detector.from_measures(featurizer, winner).save(workspace, "best_detector")
+    return card
+
+
 def detect_end_to_end(
     spark: SparkSession,
     data_dir: str,
@@ -79,6 +123,7 @@ def detect_end_to_end(
     *,
     force: bool = False,
     encoders: Encoders | None = None,
+    **training: int,
 ) -> DataFrame:
     """Go from the raw delivery to a saved, evaluated detector and its verdict on every text.
 
@@ -90,6 +135,7 @@ def detect_end_to_end(
 
     texts = labelled_stage(workspace, data_dir)
     cleaned = workspace.stage("labelled_clean", lambda: featurizer.clean(spread(texts), PAPER_KEY))
+    workspace = workspace.depending_on(encoders=featurizer.encoder_names)
     described = workspace.stage(
         "labelled_features", lambda: featurizer.describe(cleaned, PAPER_KEY).drop("text")
     )
@@ -98,10 +144,12 @@ def detect_end_to_end(
         lambda: splits.each_split(splits.random_split(described, PAPER_KEY)),
     )
 
+    chosen = Training(**training)
+    workspace = workspace.depending_on(**asdict(chosen))
     if workspace.can_reuse_model("detector"):
         detector = Detector(featurizer, workspace.load_model("detector"))
     else:
-        detector = Detector.fit(featurizer, train, PAPER_KEY)
+        detector = Detector.fit(featurizer, train, PAPER_KEY, chosen)
         detector.save(workspace, "detector")
 
     shown = [*PAPER_KEY, "label", "clean_text", "split_name", "score", "predicted_label"]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,6 +19,8 @@ from inkprint.session import concurrently
 from inkprint.sources.tables import read_table, read_texts
 from inkprint.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 
 def _light(spark: SparkSession, data_dir: str) -> DataFrame:
     return stylometry.with_light_features(read_texts(spark, data_dir))
@@ -60,41 +64,56 @@ def _similarities(spark: SparkSession, data_dir: str, wanted: Sequence[Similarit
     return similarity.similarity_features(read_texts(spark, data_dir), vectors, TEXT_KEY, wanted)
 
 
-def sentence_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentence_similarity(
+    spark: SparkSession, data_dir: str, *, dimensions: int = SEMANTIC.dimensions
+) -> DataFrame:
     """Measure how alike in meaning the first ten sentences of each text are."""
-    measured = _similarities(spark, data_dir, [SEMANTIC])
+    measured = _similarities(spark, data_dir, [replace(SEMANTIC, dimensions=dimensions)])
     return measured.withColumnRenamed(SEMANTIC.count_column, "n_vectors")
 
 
-def long_sentence_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def long_sentence_similarity(
+    spark: SparkSession, data_dir: str, *, dimensions: int = CONTEXTUAL.dimensions
+) -> DataFrame:
     """Measure how alike the first six substantial sentences are, by the second encoder."""
-    measured = _similarities(spark, data_dir, [CONTEXTUAL])
+    measured = _similarities(spark, data_dir, [replace(CONTEXTUAL, dimensions=dimensions)])
     return measured.withColumnRenamed(CONTEXTUAL.count_column, "n_vectors")
 
 
 def _stand_in_encoders() -> Encoders:
+    log.warning("No encoder given: hashed trigrams stand in, which compare spelling, not meaning")
     return {s: encoding.hashed_ngram_encoder(s.dimensions) for s in SIMILARITIES}
 
 
+def _naming_encoders(rows: DataFrame, encoders: Encoders) -> DataFrame:
+    names = {f"{s.vector_column}_encoder": encoding.encoder_name(encoders[s]) for s in encoders}
+    return rows.withColumns({column: F.lit(name) for column, name in names.items()})
+
+
 def encode_sentences(
     spark: SparkSession, data_dir: str, *, encoders: Encoders | None = None
 ) -> DataFrame:
     """Encode every sentence of every text, in the layout of the table ``sentence_vectors``.
 
     ``encoders`` maps each similarity feature to a loader, such as ``encoding.onnx_encoder``.
-    Without them, hashed character trigrams stand in for pretrained models.
+    Without them, hashed character trigrams stand in. The last columns name the encoders that ran.
     """
-    loaders = {s.vector_column: load for s, load in (encoders or _stand_in_encoders()).items()}
+    encoders = encoders or _stand_in_encoders()
+    loaders = {s.vector_column: load for s, load in encoders.items()}
     sentences = encoding.numbered_sentences(read_texts(spark, data_dir), TEXT_KEY)
-    return encoding.encode(sentences, loaders)
+    return _naming_encoders(encoding.encode(sentences, loaders), encoders)
 
 
 def encoded_similarity(
     spark: SparkSession, data_dir: str, *, encoders: Encoders | None = None
 ) -> DataFrame:
-    """Compute both similarity features straight from encoders, with no table of vectors."""
-    texts = read_texts(spark, data_dir)
-    return similarity.encoded_similarity_features(texts, encoders or _stand_in_encoders(), TEXT_KEY)
+    """Compute both similarity features straight from encoders, with no table of vectors.
+
+    Without ``encoders``, hashed character trigrams stand in. The last columns name those that ran.
+    """
+    texts, encoders = read_texts(spark, data_dir), encoders or _stand_in_encoders()
+    measured = similarity.encoded_similarity_features(texts, encoders, TEXT_KEY)
+    return _naming_encoders(measured, encoders)
 
 
 def feature_tiers(
@@ -102,23 +121,30 @@ def feature_tiers(
 ) -> DataFrame:
     """All 17 features, from three stages that each hold only their own tier's columns."""
     spark = workspace.spark
-    tiers = {
-        "features_light": lambda: _light(spark, data_dir).select(
-            *TEXT_KEY, "label", *stylometry.LIGHT_FEATURES
-        ),
-        "features_morphology": lambda: morphology_features(spark, data_dir),
-    }
-    if encoders and not fast:
-        tiers["features_deep"] = lambda: encoded_similarity(spark, data_dir, encoders=encoders)
-    elif not fast:
-        tiers["features_deep"] = lambda: _similarities(spark, data_dir, SIMILARITIES)
-    joined, *others = concurrently(spark, [partial(workspace.stage, *t) for t in tiers.items()])
+
+    def light() -> DataFrame:
+        return _light(spark, data_dir).select(*TEXT_KEY, "label", *stylometry.LIGHT_FEATURES)
+
+    def deep() -> DataFrame:
+        if encoders:
+            return encoded_similarity(spark, data_dir, encoders=encoders)
+        return _similarities(spark, data_dir, SIMILARITIES)
+
+    morphology = partial(morphology_features, spark, data_dir)
+    tiers = [
+        partial(workspace.stage, "features_light", light),
+        partial(workspace.stage, "features_morphology", morphology),
+    ]
+    if not fast:
+        encoded = workspace.depending_on(encoders=similarity.encoder_names(encoders))
+        tiers.append(partial(encoded.stage, "features_deep", deep))
+    joined, *others = concurrently(spark, tiers)
     for tier in others:
         joined = joined.join(tier, list(TEXT_KEY))
     if fast:
         joined = similarity.with_zero_similarities(joined)
     if missing := [feature for feature in FEATURES if feature not in joined.columns]:
-        raise ValueError(f"The stored tiers lack {', '.join(missing)}; force a rebuild")
+        raise ValueError(f"The tiers lack {', '.join(missing)}; give both encoders, or rebuild")
     return joined.select(*TEXT_KEY, "label", *FEATURES)
 
 

@@ -1,8 +1,13 @@
-"""Training, tuning, comparing and inspecting classifiers on the modelling files."""
+"""Training, tuning, comparing and inspecting classifiers on the modelling files.
+
+The keywords ``training`` are the fields of ``inkprint.ml.settings.Training``: ``max_train_rows``,
+``n_folds``, ``n_buckets`` and ``min_df``.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -21,7 +26,9 @@ from inkprint.ml.classifiers import (
     with_scores,
 )
 from inkprint.ml.experiment import Experiment, scorecard
+from inkprint.ml.settings import Training
 from inkprint.operators import metrics
+from inkprint.operators.similarity import Encoders, encoder_names
 from inkprint.operators.splits import in_split
 from inkprint.plans.datasets import model_input_stages
 from inkprint.schema import ROW_KEY, TEXT_KEY
@@ -34,43 +41,60 @@ TOP_IMPORTANCES = 25
 MIN_PROBABILITY = 1e-6
 
 
-def _experiment(spark: SparkSession, data_dir: str) -> Experiment:
-    return Experiment(read_texts(spark, data_dir, "feature_rows"))
+def _experiment(spark: SparkSession, data_dir: str, training: Mapping[str, int]) -> Experiment:
+    return Experiment(read_texts(spark, data_dir, "feature_rows"), Training(**training))
 
 
 def _tuned_predictions(
-    workspace: Workspace, data_dir: str, family: Family, shown: Mapping[str, str]
+    workspace: Workspace, experiment: Experiment, family: Family, shown: Mapping[str, str]
 ) -> DataFrame:
     """Held-out predictions, with the chosen value of each parameter in ``shown`` as a column."""
-    experiment = _experiment(workspace.spark, data_dir)
     model = experiment.tuned(workspace, [family])[family.name]
     chosen = {name: F.lit(model.stages[-1].getOrDefault(param)) for name, param in shown.items()}
     return experiment.predictions(model).withColumns(chosen)
 
 
 def train_logistic_regression(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, force: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    force: bool = False,
+    **training: int,
 ) -> DataFrame:
     """Tune and save the baseline, a logistic regression, and score the held-out rows."""
     workspace = Workspace(spark, work_dir, force=force)
-    return _tuned_predictions(workspace, data_dir, LOGISTIC_REGRESSION, {"reg_param": "regParam"})
+    experiment, shown = _experiment(spark, data_dir, training), {"reg_param": "regParam"}
+    return _tuned_predictions(workspace, experiment, LOGISTIC_REGRESSION, shown)
 
 
 def train_random_forest(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, force: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    force: bool = False,
+    **training: int,
 ) -> DataFrame:
     """Tune and save a random forest, and score the held-out rows."""
     workspace = Workspace(spark, work_dir, force=force)
+    experiment = _experiment(spark, data_dir, training)
     shown = {"num_trees": "numTrees", "max_depth": "maxDepth"}
-    return _tuned_predictions(workspace, data_dir, RANDOM_FOREST, shown)
+    return _tuned_predictions(workspace, experiment, RANDOM_FOREST, shown)
 
 
 def train_linear_svm(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, force: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    force: bool = False,
+    **training: int,
 ) -> DataFrame:
     """Tune and save a linear support vector machine, and score the held-out rows."""
     workspace = Workspace(spark, work_dir, force=force)
-    return _tuned_predictions(workspace, data_dir, LINEAR_SVM, {"reg_param": "regParam"})
+    experiment, shown = _experiment(spark, data_dir, training), {"reg_param": "regParam"}
+    return _tuned_predictions(workspace, experiment, LINEAR_SVM, shown)
 
 
 def train_and_select_detector(
@@ -80,17 +104,27 @@ def train_and_select_detector(
     *,
     force: bool = False,
     csv_paths: Mapping[str, str] | None = None,
+    **training: int,
 ) -> DataFrame:
     """Tune all three classifiers, choose on validation, evaluate on test and save the winner.
 
-    The splits come from the table ``feature_rows``, or from the CSV files in ``csv_paths``.
+    The splits come from the table ``feature_rows``, or from the CSV files in ``csv_paths``. Batch
+    and stream scoring can load ``models/best_pipeline``, given the encoders behind those files.
     """
     workspace = Workspace(spark, work_dir, force=force)
     if csv_paths:
-        lines = workspace.stage("feature_lines", partial(feature_csv.read_splits, spark, csv_paths))
-        experiment = Experiment(lines)
+        read = partial(feature_csv.read_splits, spark, csv_paths)
+        lines = workspace.depending_on(csv_paths=repr(csv_paths)).stage("feature_lines", read)
+        experiment = Experiment(lines, Training(**training))
     else:
-        experiment = _experiment(spark, data_dir)
+        experiment = _experiment(spark, data_dir, training)
+    return compare_families(workspace, experiment)[1]
+
+
+def compare_families(
+    workspace: Workspace, experiment: Experiment
+) -> tuple[PipelineModel, DataFrame]:
+    """The tuned model with the best validation macro F1, saved, and the scorecard of all three."""
     models = experiment.tuned(workspace, FAMILIES)
     predictions = workspace.save_stage("held_out_predictions", experiment.all_predictions(models))
     card = workspace.save_stage("scorecard", scorecard(predictions, ["model", "split_name"]))
@@ -99,7 +133,7 @@ def train_and_select_detector(
     if best is None:
         raise ValueError("There are no validation rows to choose a model on")
     _save_winner(workspace, models[best.model], card)
-    return card.select(
+    return models[best.model], card.select(
         "model",
         "split_name",
         "n_human",
@@ -138,26 +172,32 @@ def train_on_model_inputs(
     *,
     force: bool = False,
     fast: bool = False,
+    encoders: Encoders | None = None,
     family: Family = LOGISTIC_REGRESSION,
+    **training: int,
 ) -> DataFrame:
     """Tune a classifier on the stored input vectors of the corpus, and evaluate it held out."""
     workspace = Workspace(spark, work_dir, force=force)
-    train, val, test = model_input_stages(workspace, data_dir, fast)
+    chosen = Training(**training)
+    train, val, test = model_input_stages(
+        workspace, data_dir, fast, encoders, chosen.n_buckets, chosen.min_df
+    )
 
     def tune() -> PipelineModel:
-        examples = training_examples(train, TEXT_KEY, train.count(), family)
-        classifier, _, _ = tuning.tune(examples, TEXT_KEY, family)
+        examples = training_examples(train, TEXT_KEY, train.count(), family, chosen.max_train_rows)
+        classifier, _, _ = tuning.tune(examples, TEXT_KEY, family, chosen.n_folds)
         return PipelineModel([classifier])
 
     name = f"corpus_{family.folder}"
-    scored = with_scores(workspace.model(name, tune), val.unionByName(test))
+    models = workspace.depending_on(fast=fast, encoders=encoder_names(encoders), **asdict(chosen))
+    scored = with_scores(models.model(name, tune), val.unionByName(test))
     shown = scored.select(*TEXT_KEY, "split_name", "label", "score", "prediction")
     return scorecard(workspace.save_stage(f"{name}_predictions", shown), ["split_name"])
 
 
-def cross_validate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate_grid(spark: SparkSession, data_dir: str, **training: int) -> DataFrame:
     """Show how each regularisation strength of the logistic regression fares in every fold."""
-    trials = _experiment(spark, data_dir).cross_validate(LOGISTIC_REGRESSION)
+    trials = _experiment(spark, data_dir, training).cross_validate(LOGISTIC_REGRESSION)
     best = tuning.best_trial(trials)
     rows = [
         (t.setting["regParam"], fold, sum(t.fold_sizes), size, f1, t.mean_f1, t is best)
@@ -171,9 +211,9 @@ def cross_validate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
-def fit_stylometric_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_stylometric_logistic(spark: SparkSession, data_dir: str, **training: int) -> DataFrame:
     """Show how far style alone detects machine text, by a logistic regression without TF-IDF."""
-    experiment = _experiment(spark, data_dir)
+    experiment = _experiment(spark, data_dir, training)
     identity = [*ROW_KEY, "split_name", "label"]
     model = experiment.fit_on_style_alone()
     if model is None:
@@ -187,37 +227,52 @@ def _forest_importances(experiment: Experiment) -> DataFrame:
     return importance.importances(experiment.spark, forest, experiment.measures)
 
 
-def forest_top_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_top_importances(spark: SparkSession, data_dir: str, **training: int) -> DataFrame:
     """List the inputs that a random forest relies on most."""
-    top = importance.strongest(_forest_importances(_experiment(spark, data_dir)), TOP_IMPORTANCES)
+    importances = _forest_importances(_experiment(spark, data_dir, training))
+    top = importance.strongest(importances, TOP_IMPORTANCES)
     return top.select("feature_rank", "feature", "importance")
 
 
-def importance_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
+def importance_by_family(spark: SparkSession, data_dir: str, **training: int) -> DataFrame:
     """Weigh style against vocabulary in a random forest, and rank the style measures."""
-    return importance.by_family(_forest_importances(_experiment(spark, data_dir)))
+    return importance.by_family(_forest_importances(_experiment(spark, data_dir, training)))
 
 
 def word2vec_text_vectors(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, force: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    force: bool = False,
+    dimensions: int = word_vectors.DIMENSIONS,
+    min_count: int = word_vectors.MIN_COUNT,
+    n_partitions: int = word_vectors.N_PARTITIONS,
 ) -> DataFrame:
     """Learn word vectors from the corpus, and store each text as the mean of its words'."""
-    workspace = Workspace(spark, work_dir, force=force)
+    options = {"dimensions": dimensions, "min_count": min_count, "n_partitions": n_partitions}
+    workspace = Workspace(spark, work_dir, force=force).depending_on(**options)
 
     def build() -> DataFrame:
-        lines = read_texts(spark, data_dir, "feature_rows")
-        terms = tokens.terms(F.col("text_clean"))
-        return word_vectors.text_vectors(workspace, lines, ROW_KEY, terms)
+        rows, terms = read_texts(spark, data_dir, "feature_rows"), tokens.terms(F.col("text_clean"))
+        learn = partial(word_vectors.learn_word_vectors, workspace, rows, ROW_KEY, terms, **options)
+        vectors = workspace.stage("word_vectors", learn)
+        return word_vectors.text_vectors(rows, ROW_KEY, terms, vectors, dimensions)
 
     return workspace.stage("text_vectors", build)
 
 
 def scoring_throughput(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, force: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    force: bool = False,
+    **training: int,
 ) -> DataFrame:
     """Time the scoring of the test set at several levels of parallelism, and report the rates."""
     workspace = Workspace(spark, work_dir, force=force)
-    experiment = _experiment(spark, data_dir)
+    experiment = _experiment(spark, data_dir, training)
     model = workspace.model("baseline", partial(experiment.fit_untuned, LOGISTIC_REGRESSION))
     timings = throughput.time_scoring(model, in_split(experiment.rows, "test"))
     workspace.report("scoring_throughput", timings)

@@ -172,6 +172,26 @@ def test_a_detector_with_encoders_uses_all_17_features(spark, odd_dir, tmp_path)
     assert sorted(stored.select("file_no", "predicted_label").collect()) == sorted(
         in_batch.select("file_no", "predicted_label").collect()
     )
+    for others in (None, dict.fromkeys(SIMILARITIES, hashed_ngram_encoder(48))):
+        with pytest.raises(ValueError, match="was fitted with the encoders"):
+            Detector.load(spark, str(tmp_path / "models" / "corpus_detector"), others)
+
+
+def test_the_selected_model_is_served_alike_in_batch_and_on_a_stream(spark, small_dir, tmp_path):
+    card = detection.build_best_detector(spark, small_dir, tmp_path, n_folds=2, n_buckets=200)
+    winner = card.where("is_best").first().model
+    held_out = Workspace(spark, tmp_path).load_stage("held_out_predictions").collect()
+    expected = {row.row_id: row.score for row in held_out if row.model == winner}
+
+    folder = str(tmp_path / "models" / "best_detector")
+    served = detection.batch_score_corpus(spark, small_dir, detector_dir=folder).collect()
+    assert {r.text_id: r.score for r in served if r.text_id in expected} == pytest.approx(expected)
+    streamed = streams.stream_detect(spark, small_dir, detector_dir=folder)
+    in_batch = Detector.load(spark, folder).score(streamed.select("file_no", "text"), FILE_KEY)
+    shown = ["file_no", "predicted_label"]
+    first, second = (dict(rows.select(shown).collect()) for rows in (streamed, in_batch))
+    assert first == second
+    assert set(first.values()) == {0, 1}
 
 
 def test_a_crashed_stream_replays_only_its_last_batch(spark, detector_dir, tmp_path):

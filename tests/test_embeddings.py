@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import replace
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from inkprint import cli
 from inkprint.functions import tokens
-from inkprint.ml.word_vectors import text_vectors
+from inkprint.ml.word_vectors import learn_word_vectors
 from inkprint.operators import encoding, similarity
-from inkprint.plans import features, training
+from inkprint.plans import datasets, features, training
 from inkprint.sources.tables import read_table, small_table
 from inkprint.sources.workspace import Workspace
 from tests import brute_force
@@ -49,20 +50,20 @@ def test_a_text_vector_is_the_mean_of_the_saved_word_vectors(spark, odd_dir, tmp
     assert snapshot(tmp_path) == before
 
 
-def test_an_oversized_vocabulary_shares_vectors_and_loses_no_word(spark, odd_dir, tmp_path):
+def test_a_vocabulary_too_large_for_mllib_is_refused_before_fitting(spark, odd_dir, tmp_path):
     lines, terms = read_table(spark, odd_dir, "feature_rows"), tokens.terms(F.col(TERMS))
-    workspace = Workspace(spark, tmp_path)
-    rows = text_vectors(workspace, lines, ["row_id"], terms, max_vectors=8).collect()
-    _, known = known_terms(odd_dir)
-    assert len(saved_vectors(spark, tmp_path)) <= 8
-    assert {row.row_id: row.n_known for row in rows} == {i: len(known[i]) for i in known}
-    assert all(any(row.text_vector) == (row.n_known > 0) for row in rows)
+    with pytest.raises(ValueError, match="raise min_count"):
+        learn_word_vectors(Workspace(spark, tmp_path), lines, ["row_id"], terms, max_matrix_bytes=8)
+    assert not (tmp_path / "models").exists()
 
 
-def test_without_a_vocabulary_all_vectors_are_zero(spark):
-    lines = small_table(spark, [(1, "each word once")], f"row_id long, {TERMS} string")
-    rows = text_vectors(Workspace(spark), lines, ["row_id"], tokens.terms(F.col(TERMS))).collect()
-    assert rows == [(1, 3, 0, [0.0] * 100)]
+def test_word_vector_settings_are_explicit_and_rebuild_the_stages(spark, odd_dir, tmp_path):
+    nothing = training.word2vec_text_vectors(spark, odd_dir, tmp_path, min_count=10**9).collect()
+    assert {(row.n_known, *row.text_vector) for row in nothing} == {(0, *[0.0] * 100)}
+    rows = training.word2vec_text_vectors(spark, odd_dir, tmp_path, dimensions=7, n_partitions=3)
+    assert all(any(row.text_vector) == (row.n_known > 0) for row in rows.collect())
+    model = Workspace(spark, tmp_path).load_model("word_vectors").stages[0]
+    assert (model.getVectorSize(), model.getNumPartitions()) == (7, 3)
 
 
 def test_texts_of_one_class_lie_closer_together(spark, medium_dir):
@@ -77,9 +78,11 @@ def test_texts_of_one_class_lie_closer_together(spark, medium_dir):
     assert within > sums[0] @ sums[1] / (sizes[0] * sizes[1])
 
 
-def test_every_sentence_is_encoded_and_feeds_the_similarities(spark, odd_dir):
+def test_every_sentence_is_encoded_and_feeds_the_similarities(spark, odd_dir, caplog):
     encoded = features.encode_sentences(spark, odd_dir)
-    assert encoded.dtypes == read_table(spark, odd_dir, "sentence_vectors").dtypes
+    assert "hashed trigrams stand in" in caplog.text
+    assert encoded.first()[4:] == ("stand-in:hashed-3-grams:16", "stand-in:hashed-3-grams:12")
+    assert encoded.dtypes[:4] == read_table(spark, odd_dir, "sentence_vectors").dtypes
     n_sentences = {row[0]: row[1] for row in features.sentence_features(spark, odd_dir).collect()}
     expected = [(i, number + 1) for i, n in sorted(n_sentences.items()) for number in range(n)]
     assert sorted(row[:2] for row in encoded.collect()) == expected
@@ -87,7 +90,8 @@ def test_every_sentence_is_encoded_and_feeds_the_similarities(spark, odd_dir):
     texts = read_table(spark, odd_dir, "abstracts")
     measured = similarity.similarity_features(texts, encoded, ["text_id"])
     direct = features.encoded_similarity(spark, odd_dir)
-    assert sorted(direct.collect()) == sorted(measured.collect())
+    assert direct.first().cls_vec_encoder == "stand-in:hashed-3-grams:12"
+    assert sorted(direct.select(measured.columns).collect()) == sorted(measured.collect())
     repetitive = measured.join(texts, "text_id").where(F.col("text").startswith("قصير")).first()
     assert (repetitive.n_cls_vec, repetitive.feat_f97_bert_sim) == (6, 1.0)
     assert repetitive.n_sentence_vec == 10
@@ -95,8 +99,7 @@ def test_every_sentence_is_encoded_and_feeds_the_similarities(spark, odd_dir):
 
 
 def test_the_last_feature_tier_can_run_encoders_of_any_width(spark, odd_dir):
-    wide = [replace(s, dimensions=48) for s in similarity.SIMILARITIES]
-    encoders = dict.fromkeys(wide, encoding.hashed_ngram_encoder(48))
+    encoders = dict.fromkeys(similarity.SIMILARITIES, encoding.hashed_ngram_encoder(48))
     columns = ["text_id", *similarity.DEEP_FEATURES]
     tiered, direct = (
         job(spark, odd_dir, encoders=encoders).select(columns).collect()
@@ -106,6 +109,43 @@ def test_the_last_feature_tier_can_run_encoders_of_any_width(spark, odd_dir):
     assert any(row.feat_f88_semantic_sim for row in tiered)
 
 
+def test_each_encoder_sees_only_its_own_sentences_and_loads_once_per_worker(spark):
+    n_loads = spark.sparkContext.accumulator(0)
+
+    def expecting(own_sentences):
+        def encode(sentences):
+            if sentences != own_sentences:
+                raise ValueError(f"Unexpected sentences: {sentences}")
+            return np.ones((len(sentences), 3))
+
+        def load():
+            n_loads.add(1)
+            return encode
+
+        return load
+
+    n_texts = 6 * spark.sparkContext.defaultParallelism
+    text = F.lit("Short. " * 10 + "A longer sentence. " * 10)
+    texts = spark.range(n_texts, numPartitions=n_texts).withColumn("text", text)
+    encoders = {
+        similarity.SEMANTIC: expecting(["Short"] * 10),
+        similarity.CONTEXTUAL: expecting(["A longer sentence"] * 6),
+    }
+    rows = similarity.encoded_similarity_features(texts, encoders, []).collect()
+    assert rows == [(10, 1, 6, 1)] * n_texts
+    assert n_loads.value < 2 * n_texts
+
+
+def test_stages_follow_the_mode_and_the_encoders(spark, odd_dir, tmp_path):
+    def inputs(work_dir, **options):
+        return sorted(datasets.prepare_model_inputs(spark, odd_dir, work_dir, **options).collect())
+
+    encoders = dict.fromkeys(similarity.SIMILARITIES, encoding.hashed_ngram_encoder(48))
+    fast, full = inputs(tmp_path, fast=True), inputs(tmp_path)
+    assert fast != full == inputs(None)
+    assert inputs(tmp_path, encoders=encoders) not in (fast, full)
+
+
 def test_a_hashed_vector_does_not_depend_on_its_neighbours():
     encode = encoding.hashed_ngram_encoder(16)()
     sentences = ["a", "كتاب قلم", "", "\N{GRINNING FACE} x"]
@@ -136,7 +176,7 @@ def lookup_model(table: np.ndarray) -> bytes:
     return field(1, 8) + field(8, field(2, 13)) + field(7, graph)
 
 
-def test_an_onnx_model_encodes_whole_sentences(spark, tmp_path):
+def write_model(folder, name, table):
     pytest.importorskip("onnxruntime")
     tokenizers = pytest.importorskip("tokenizers")
     vocabulary = {"[UNK]": 0, "[CLS]": 1, "a": 2, "b": 3}
@@ -145,10 +185,28 @@ def test_an_onnx_model_encodes_whole_sentences(spark, tmp_path):
     tokenizer.post_processor = tokenizers.processors.TemplateProcessing(
         single="[CLS] $A", special_tokens=[("[CLS]", 1)]
     )
-    paths = [str(tmp_path / "lookup.onnx"), str(tmp_path / "lookup_tokenizer.json")]
-    (tmp_path / "lookup.onnx").write_bytes(lookup_model(np.eye(4)))
-    tokenizer.save(paths[1])
+    (folder / f"{name}.onnx").write_bytes(lookup_model(table))
+    tokenizer.save(str(folder / f"{name}.json"))
+    return str(folder / f"{name}.onnx"), str(folder / f"{name}.json")
+
 
+def test_a_wide_model_from_the_command_line_gives_its_cosines(spark, tmp_path, monkeypatch):
+    table = np.random.default_rng(0).standard_normal((4, 384))
+    texts = small_table(spark, [(1, "a a b. b! a")], "text_id long, text string")
+    texts.write.parquet(str(tmp_path / "abstracts.parquet"))
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
+    output, paths = str(tmp_path / "result"), write_model(tmp_path, "wide", table)
+    options = ["--output", output, "--semantic-encoder", *paths]
+    cli.main(["encoded_similarity", str(tmp_path), *options])
+
+    means = [table[ids].mean(axis=0) for ids in ([1, 2, 2, 3], [1, 3], [1, 2])]
+    cosines = [a @ b / np.sqrt((a @ a) * (b @ b)) for a, b in combinations(means, 2)]
+    expected = (1, 3, pytest.approx(np.mean(cosines), abs=1e-5), "onnx:wide.onnx:mean:128")
+    assert spark.read.parquet(output).collect() == [expected]
+
+
+def test_an_onnx_model_encodes_whole_sentences(spark, tmp_path):
+    paths = write_model(tmp_path, "lookup", np.eye(4))
     encoders = {
         pooling: encoding.onnx_encoder(spark, *paths, pooling, max_tokens=4, batch_size=2)
         for pooling in ("mean", "cls")

@@ -5,9 +5,13 @@ from __future__ import annotations
 import pytest
 
 from inkprint.cli import JOBS
+from inkprint.operators.morphology import Traits
+from inkprint.operators.stylometry import MORPHOLOGY_FEATURES, with_morphology_features
+from inkprint.plans.datasets import model_input_stages
 from inkprint.plans.preprocessing import read_stemmer
 from inkprint.schema import TEXT_KEY
 from inkprint.sources.tables import MAX_TASKS_PER_SPLIT, read_table, spread
+from inkprint.sources.workspace import Workspace
 from inkprint.streaming.detection import long_enough
 from tests.helpers import physical_plan, settings
 
@@ -68,6 +72,33 @@ def test_a_filter_on_clean_text_does_not_clean_twice(spark, small_dir):
     assert physical_plan(kept).count("translate(") == 1
 
 
+def test_a_large_lexicon_takes_one_scan_one_join_and_one_shuffle_without_texts(spark, small_dir):
+    traits = Traits(read_table(spark, small_dir, "morph_lexicon"), max_inline=1)
+    texts = read_table(spark, small_dir, "abstracts")
+    described = with_morphology_features(texts, TEXT_KEY, traits)
+    plan = physical_plan(described.select(*TEXT_KEY, *MORPHOLOGY_FEATURES))
+    assert [plan.count(step) for step in ("FileScan", "Join", " Exchange")] == [1, 1, 1]
+    assert "first(" not in plan
+
+
+def test_stored_vectors_are_shuffled_once_and_encoded_ones_never(spark, plan_of):
+    with settings(spark, {"autoBroadcastJoinThreshold": -1}):
+        assert plan_of("long_sentence_similarity").count("Exchange") == 2
+    assert "Exchange" not in plan_of("encoded_similarity")
+
+
+def test_the_tiers_are_joined_once_for_all_three_splits(spark, tiny_dir, monkeypatch):
+    plans, save_stage = {}, Workspace.save_stage
+
+    def recording(workspace, name, rows, **options):
+        plans[name] = physical_plan(rows)
+        return save_stage(workspace, name, rows, **options)
+
+    monkeypatch.setattr(Workspace, "save_stage", recording)
+    model_input_stages(Workspace(spark), tiny_dir, fast=True)
+    assert [name for name, plan in plans.items() if "Join" in plan] == ["assembled"]
+
+
 def test_only_narrow_scans_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     wide = spark.range(100, numPartitions=cores)

@@ -122,5 +122,5 @@ def test_mean_pairwise_cosine(spark):
     x, y, minus_x = [1.0, 0.0], [0.0, 1.0], [-1.0, 0.0]
     groups = [[], [x], [x, x], [x, y], [x, minus_x], [x, x, y]]
     kind = "array<array<double>>"
-    cosines = apply(spark, lambda units: vectors.mean_pairwise_cosine(units, 2), groups, kind)
+    cosines = apply(spark, vectors.mean_pairwise_cosine, groups, kind)
     assert cosines == pytest.approx([0, 0, 1, 0, -1, 1 / 3])

@@ -14,10 +14,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from inkprint.functions.draws import uniform
-from inkprint.ml import subforests, tuning
-from inkprint.ml.classifiers import LOGISTIC_REGRESSION, with_scores
+from inkprint.ml import tuning
+from inkprint.ml.classifiers import LOGISTIC_REGRESSION, RANDOM_FOREST
 from inkprint.ml.experiment import Experiment
-from inkprint.plans import training
+from inkprint.ml.settings import Training
+from inkprint.plans import detection, training
 from inkprint.schema import MEASURES
 from inkprint.sources import feature_csv
 from inkprint.sources.tables import read_table
@@ -157,32 +158,41 @@ def test_the_grid_table(spark, small_dir):
         assert row.is_best == (row.reg_param == best)
 
 
-def scores_of(scored):
-    return dict(scored.select("id", "score").collect())
-
-
-def test_a_cut_tree_scores_as_a_tree_fitted_to_that_depth(examples):
-    def fit(depth):
-        unrandomised = {"bootstrap": False, "featureSubsetStrategy": "all"}
-        return RandomForestClassifier(numTrees=2, maxDepth=depth, **unrandomised).fit(examples)
-
-    depths = [0, 2, 3, 5, 7]
-    settings = [{"numTrees": 2, "maxDepth": depth} for depth in depths]
-    cut = subforests.score(fit(7), examples, ["id"], settings)
-    for number, depth in enumerate(depths):
-        expected = scores_of(with_scores(fit(depth), examples))
-        assert scores_of(cut.where(F.col("setting") == number)) == pytest.approx(expected)
-
-
-def test_a_subforest_is_the_mean_of_the_first_trees(examples):
-    forest = RandomForestClassifier(numTrees=5, maxDepth=4, seed=1).fit(examples)
-    settings = [{"numTrees": 2, "maxDepth": 4}, {"numTrees": 5, "maxDepth": 4}]
-    cut = subforests.score(forest, examples, ["id"], settings)
-    first, second = (scores_of(with_scores(tree, examples)) for tree in forest.trees[:2])
-    means = {i: (first[i] + second[i]) / 2 for i in first}
-    assert scores_of(cut.where("setting = 0")) == pytest.approx(means)
-    whole = scores_of(with_scores(forest, examples))
-    assert scores_of(cut.where("setting = 1")) == pytest.approx(whole)
+def test_each_forest_setting_scores_as_a_separate_fit(examples):
+    family = replace(RANDOM_FOREST, grid={"numTrees": (3, 6), "maxDepth": (2, 4)})
+    held_out = F.floor(uniform(["id"], 42, "fold") * 2) == 1
+    trials = tuning.cross_validate(examples, ["id"], family, n_folds=2)
+    assert len(trials) == 4
+    for trial in trials:
+        forest = RandomForestClassifier(featureSubsetStrategy="sqrt", seed=42, **trial.setting)
+        scored = forest.fit(examples.where(~held_out)).transform(examples.where(held_out))
+        f1 = MulticlassClassificationEvaluator().evaluate(scored)
+        assert trial.fold_scores[1] == pytest.approx(f1)
+
+
+def test_training_rows_are_bounded_per_class_and_all_held_out_rows_are_scored(spark, small_dir):
+    lines, settings = read_table(spark, small_dir, "feature_rows"), Training(100, n_buckets=500)
+    experiment = Experiment(lines, settings)
+    drawn, again = (
+        sorted(e.examples(LOGISTIC_REGRESSION).select("row_id", "label").collect())
+        for e in (experiment, Experiment(lines.repartition(5), settings))
+    )
+    assert drawn == again
+    assert 98 <= len(drawn) <= 100
+    machine_share = experiment.class_sizes[1] / sum(experiment.class_sizes.values())
+    assert fmean(row.label for row in drawn) == pytest.approx(machine_share, abs=0.02)
+
+    model = experiment.fit_untuned(LOGISTIC_REGRESSION)
+    assert model.stages[-1].numFeatures == 517
+    assert experiment.predictions(model).count() == len(usable_lines(small_dir, "val", "test"))
+    grid = training.cross_validate_grid(spark, small_dir, max_train_rows=100, n_folds=2).collect()
+    assert {(row.fold, row.n_train) for row in grid} == {(0, len(drawn)), (1, len(drawn))}
+
+
+def test_the_winner_is_not_served_without_its_similarities(spark, small_dir, work_dir, card):
+    with pytest.raises(ValueError, match="relies on feat_f88_semantic_sim"):
+        folder = str(work_dir / "models" / "best_pipeline")
+        detection.batch_score_corpus(spark, small_dir, detector_dir=folder)
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
