@@ -7,28 +7,28 @@ from its checkpoint and takes only what is new.
 
 from __future__ import annotations
 
+import logging
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkprint.ml.detector import Detector, Featurizer
+from inkprint.ml.settings import DEFAULT_TRAINING, Training
 from inkprint.operators import monitoring, stylometry
 from inkprint.operators.corpus import labelled
 from inkprint.operators.morphology import Traits
-from inkprint.operators.similarity import Encoders
+from inkprint.operators.similarity import Encoders, encoder_names
 from inkprint.plans.preprocessing import read_stemmer
 from inkprint.schema import CORPUS_COLUMNS, FEATURE_TYPES, FILE_KEY, TEXT_KEY
-from inkprint.sources.tables import (
-    read_folders,
-    read_table,
-    read_texts,
-    small_table,
-    spread,
-    table_path,
-)
+from inkprint.sources import files
+from inkprint.sources.tables import read_folders, read_table, read_texts, spread, table_path
 from inkprint.sources.workspace import Workspace
 from inkprint.streaming import detection, inbox
-from inkprint.streaming.outputs import BatchFolders, ParquetLog, RunningTotals
-from inkprint.streaming.runner import DEFAULT_SETTINGS, PROGRESS_SCHEMA, StreamSettings
+from inkprint.streaming.outputs import BatchFolders, ParquetLog, ProgressLog, RunningTotals
+from inkprint.streaming.runner import DEFAULT_SETTINGS, StreamSettings
+
+log = logging.getLogger(__name__)
 
 
 def _open_inbox(
@@ -59,12 +59,34 @@ def stream_ingest_json(
     json_dir: str | None = None,
     settings: StreamSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Store every arriving record, parsed with a fixed schema; broken files are marked."""
-    parsed = inbox.parse_records(_open_inbox(spark, data_dir, json_dir, settings))
-    records = parsed.select(*FILE_KEY, *CORPUS_COLUMNS, "malformed")
-    output = ParquetLog(Workspace(spark, work_dir), "records")
+    """Store every arriving record, parsed with a fixed schema; broken files are marked.
+
+    Files of zero bytes never reach a stream, so they are looked for when it starts and ends.
+    """
+    workspace, shown = Workspace(spark, work_dir), [*FILE_KEY, *CORPUS_COLUMNS, "malformed"]
+    records = inbox.parse_records(_open_inbox(spark, data_dir, json_dir, settings)).select(shown)
+    output = ParquetLog(workspace, "records")
+    if json_dir is None:
+        output.run(records, settings)
+        return output.read(records.schema)
+
+    folder = files.join(workspace.path("streams", "records"), "empty_files")
+
+    def known_empty_files() -> DataFrame:
+        return read_folders(spark, [folder] if files.exists(spark, folder) else [], records.schema)
+
+    def note_empty_files() -> None:
+        empty = inbox.empty_files(spark, json_dir, settings)
+        new = empty.join(known_empty_files(), list(FILE_KEY), "left_anti")
+        if n_new := new.count():
+            log.warning("%d new files in %s are empty", n_new, json_dir)
+            inbox.parse_records(new).select(shown).write.parquet(folder, mode="append")
+
+    note_empty_files()
     output.run(records, settings)
-    return output.read(records.schema)
+    note_empty_files()
+    stored = output.read(records.schema)
+    return stored.unionByName(known_empty_files().join(stored, list(FILE_KEY), "left_anti"))
 
 
 def stream_preprocess(
@@ -147,28 +169,36 @@ def stream_progress_log(
     json_dir: str | None = None,
     settings: StreamSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Archive the inbox, log this run's micro-batches, and compare logged with stored rows."""
+    """Archive the inbox, log the micro-batches of all runs, and compare logged with stored rows."""
     workspace = Workspace(spark, work_dir)
     arriving = _open_inbox(spark, data_dir, json_dir, settings)
-    output = ParquetLog(workspace, "archive")
-    progress = output.run(arriving, settings)
-    workspace.report("stream_progress_log", small_table(spark, progress, PROGRESS_SCHEMA))
-    sizes = [batch.input_rows for batch in progress if batch.input_rows]
-    return output.read(arriving.schema).agg(
-        F.lit(sum(sizes)).cast("bigint").alias("logged_rows"),
-        F.count("*").alias("stored_rows"),
-        F.lit(len(sizes)).cast("bigint").alias("n_batches"),
+    output, progress = ParquetLog(workspace, "archive"), ProgressLog(workspace, "archive")
+    try:
+        output.run(arriving, settings, progress.record)
+    finally:
+        workspace.report("stream_progress_log", progress.read())
+    return progress.read().agg(
+        F.ifnull(F.sum("input_rows"), F.lit(0)).alias("logged_rows"),
+        F.lit(output.read(arriving.schema).count()).cast("bigint").alias("stored_rows"),
+        F.count_if(F.col("input_rows") > 0).alias("n_batches"),
     )
 
 
-def corpus_detector(workspace: Workspace, data_dir: str, encoders: Encoders | None = None) -> str:
+def corpus_detector(
+    workspace: Workspace,
+    data_dir: str,
+    encoders: Encoders | None = None,
+    training: Training = DEFAULT_TRAINING,
+) -> str:
     """The folder of the model ``corpus_detector``, fitted on the labelled corpus if need be."""
     spark, name = workspace.spark, "corpus_detector"
+    workspace = workspace.depending_on(encoders=encoder_names(encoders), **asdict(training))
     if workspace.can_reuse_model(name):
         return workspace.path("models", name)
     texts = labelled(read_texts(spark, data_dir))
     featurizer = Featurizer.read(spark, data_dir, encoders)
-    return Detector.fit_on_texts(workspace, featurizer, texts, TEXT_KEY).save(workspace, name)
+    detector = Detector.fit_on_texts(workspace, featurizer, texts, TEXT_KEY, training)
+    return detector.save(workspace, name)
 
 
 def stream_detect(
@@ -180,14 +210,15 @@ def stream_detect(
     encoders: Encoders | None = None,
     json_dir: str | None = None,
     settings: StreamSettings = DEFAULT_SETTINGS,
+    **training: int,
 ) -> DataFrame:
     """Classify arriving texts with a saved detector, storing each micro-batch in its own folder.
 
     Without ``detector_dir``, one is fitted on the labelled corpus before the stream starts.
     """
     workspace = Workspace(spark, work_dir)
-    folder = detector_dir or corpus_detector(workspace, data_dir, encoders)
-    detector = Detector.load(spark, folder, encoders)
+    folder = detector_dir or corpus_detector(workspace, data_dir, encoders, Training(**training))
+    detector = Detector.load(spark, folder, encoders, data_dir)
     output = BatchFolders(workspace, "detections")
     detection.detect(_open_texts(spark, data_dir, json_dir, settings), detector, output, settings)
     stored = output.read(detection.DETECTION_SCHEMA)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,13 +16,7 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 12
 
-DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # The state of streaming word counts grows with the vocabulary, so it belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-}
+DEFAULTS = {"spark.sql.session.timeZone": "UTC"}
 
 
 def build_session(app_name: str = "inkprint", master: str | None = None) -> SparkSession:
@@ -39,6 +34,19 @@ def build_session(app_name: str = "inkprint", master: str | None = None) -> Spar
     return spark
 
 
+@contextmanager
+def by_default(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting a value for a while, unless the user or the cluster has chosen one."""
+    is_open = spark.conf.get(name, None) is None
+    if is_open:
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if is_open:
+            spark.conf.unset(name)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 

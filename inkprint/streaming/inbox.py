@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from inkprint.functions import records
 from inkprint.operators.relational import filter_computed
 from inkprint.sources import files
+from inkprint.sources.tables import small_table
 from inkprint.streaming.runner import DEFAULT_SETTINGS, StreamSettings
 
 INBOX_SCHEMA = "file_no bigint, written_at timestamp, payload string"
 
-_NUMBERED_FILE = r"^record_(\d{1,18})\.json$"
+_NUMBERED_FILE = r"/record_(\d{1,18})\.json$"
+
+# Spark ignores files a week older than the newest, unless it is told to remember all names.
+_ANY_AGE = "36500d"
 
 
 def _reader(spark: SparkSession, settings: StreamSettings) -> DataStreamReader:
-    options = {"maxFilesPerTrigger": settings.files_per_batch, **settings.source_options}
-    return spark.readStream.options(**options)
+    options = {"maxFilesPerTrigger": settings.files_per_batch, "maxFileAge": _ANY_AGE}
+    return spark.readStream.options(**options).options(**settings.source_options)
 
 
 def watch_table(
@@ -37,17 +41,33 @@ def watch_json_files(
     """A folder of one-record JSON files as an inbox.
 
     Files are taken as plain text, so a broken one cannot stop the stream. ``record_000042.json``
-    has the number 42; a file named otherwise gets the hash of its path. Spark skips empty files.
+    has the number 42; a file named otherwise gets the hash of its path. Files are taken however
+    old they are. Spark gives no row for one of zero bytes; ``empty_files`` does.
     """
     contents = _reader(spark, settings).text(files.require(spark, folder, "Inbox"), wholetext=True)
-    number = F.regexp_extract("_metadata.file_name", _NUMBERED_FILE, 1).try_cast("bigint")
     return contents.select(
-        F.coalesce(number, F.xxhash64("_metadata.file_path")).alias("file_no"),
+        _file_number(F.col("_metadata.file_path")),
         F.col("_metadata.file_modification_time").alias("written_at"),
         F.col("value").alias("payload"),
     )
 
 
+def empty_files(
+    spark: SparkSession, folder: str, settings: StreamSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The ``file_no`` and an empty ``payload`` of each file of zero bytes now in a folder."""
+    listing = spark.read.options(**settings.source_options).format("binaryFile").load(folder)
+    listed = small_table(spark, list(zip(listing.inputFiles())), "uri string")
+    with_content = listing.select(_file_number(F.col("_metadata.file_path")))
+    empty = listed.select(_file_number(F.col("uri"))).subtract(with_content)
+    return empty.withColumn("payload", F.lit(""))
+
+
+def _file_number(uri: Column) -> Column:
+    number = F.regexp_extract(uri, _NUMBERED_FILE, 1).try_cast("bigint")
+    return F.coalesce(number, F.xxhash64(F.regexp_replace(uri, ":///", ":/"))).alias("file_no")
+
+
 def parse_records(inbox: DataFrame) -> DataFrame:
     """Add the four record fields, ``malformed`` and ``ingest_timestamp`` to an inbox.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Sequence
 
@@ -9,10 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from inkprint.session import by_default
 from inkprint.sources import files
-from inkprint.sources.tables import read_folders
+from inkprint.sources.tables import read_folders, small_table
 from inkprint.sources.workspace import Workspace
-from inkprint.streaming.runner import DEFAULT_SETTINGS, BatchProgress, StreamSettings, run_stream
+from inkprint.streaming.runner import (
+    DEFAULT_SETTINGS,
+    PROGRESS_SCHEMA,
+    BatchProgress,
+    OnBatch,
+    StreamSettings,
+    run_stream,
+)
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -20,6 +29,9 @@ ROWS_PER_FILE = 20_000
 BATCHES_PER_SNAPSHOT = 100
 MAX_PLAN_CHARS = 20_000
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamOutput:
     """A stream's place in a workspace: ``streams/NAME/output`` and ``streams/NAME/checkpoint``."""
@@ -30,40 +42,69 @@ class StreamOutput:
         self.checkpoint = files.join(workspace.path("streams", name), "checkpoint")
 
 
+class ProgressLog:
+    """The micro-batches of all runs of a stream, each stored under its id as it finishes."""
+
+    def __init__(self, workspace: Workspace, name: str):
+        self._spark = workspace.spark
+        self._folder = files.join(workspace.path("streams", name), "progress")
+        self._earlier_seconds = self.read().agg(F.max("elapsed_s")).first()[0] or 0.0
+
+    def record(self, batch: BatchProgress) -> None:
+        """Store a batch of this run, with the time of earlier runs added to its own."""
+        entry = batch._replace(elapsed_s=self._earlier_seconds + batch.elapsed_s)
+        path = files.join(self._folder, f"batch_{batch.batch_id:06d}.json")
+        files.write_note(self._spark, path, json.dumps(entry._asdict()))
+
+    def read(self) -> DataFrame:
+        """All stored batches."""
+        if not files.exists(self._spark, self._folder):
+            return small_table(self._spark, [], PROGRESS_SCHEMA)
+        return self._spark.read.json(self._folder, PROGRESS_SCHEMA)
+
+
 class ParquetLog(StreamOutput):
     """Rows appended by Spark's Parquet sink, whose own log hides the files of a failed batch."""
 
     def run(
-        self, stream: DataFrame, settings: StreamSettings = DEFAULT_SETTINGS
+        self,
+        stream: DataFrame,
+        settings: StreamSettings = DEFAULT_SETTINGS,
+        on_batch: OnBatch = lambda _: None,
     ) -> list[BatchProgress]:
         """Store the rows of ``stream``."""
         writer = stream.writeStream.format("parquet").option("path", self.folder)
-        return run_stream(writer, self.checkpoint, settings)
+        return run_stream(writer, self.checkpoint, settings, on_batch)
 
     def read(self, schema: StructType | str) -> DataFrame:
         """All stored rows."""
         return self.spark.read.schema(schema).parquet(self.folder)
 
 
+def _write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Store a micro-batch with ``output_timestamp`` and ``batch_id``, unless it is empty.
+
+    The rows are cached, so the input is read, and counted in the progress log, only once, and the
+    timestamp is taken when they are ready.
+    """
+    cached = rows.persist()
+    try:
+        if n_rows := cached.count():
+            stamped = cached.coalesce(math.ceil(n_rows / ROWS_PER_FILE)).withColumns(
+                {"output_timestamp": F.now(), "batch_id": F.lit(batch_id).cast("bigint")}
+            )
+            path = files.join(folder, f"batch_{batch_id:06d}")
+            stamped.write.options(**files.MARK_SUCCESS).parquet(path, mode="overwrite")
+    finally:
+        cached.unpersist()
+
+
 class BatchFolders(StreamOutput):
     """One Parquet folder ``batch_NNNNNN`` per micro-batch; a replayed batch replaces its own."""
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a micro-batch with ``output_timestamp`` and ``batch_id``, unless it is empty.
-
-        The rows are cached, so the input is read, and counted in the progress log, only once, and
-        the timestamp is taken when they are ready.
-        """
-        cached = rows.persist()
-        try:
-            if n_rows := cached.count():
-                stamped = cached.coalesce(math.ceil(n_rows / ROWS_PER_FILE)).withColumns(
-                    {"output_timestamp": F.now(), "batch_id": F.lit(batch_id).cast("bigint")}
-                )
-                path = files.join(self.folder, f"batch_{batch_id:06d}")
-                stamped.write.options(**files.MARK_SUCCESS).parquet(path, mode="overwrite")
-        finally:
-            cached.unpersist()
+        """Store a micro-batch with ``output_timestamp`` and ``batch_id``, unless it is empty."""
+        _write_batch(rows, self.folder, batch_id)
 
     def run(
         self,
@@ -97,13 +138,13 @@ class BatchFolders(StreamOutput):
         return read_folders(self.spark, self.paths(), schema)
 
 
-class RunningTotals:
+class RunningTotals(StreamOutput):
     """A streaming aggregate, kept current on storage.
 
-    Spark's checkpointed state holds the totals. A micro-batch stores the new totals of just the
-    keys it touched, so its cost does not grow with the table, and a key's latest row is current.
-    Now and then a snapshot ``totals_NNNNNN`` gathers those rows, so reading does not slow down
-    as batches pile up; folders older than the last snapshot are no longer read.
+    Spark's checkpointed state holds the totals, in RocksDB unless the session names another store.
+    A micro-batch stores the new totals of just the keys it touched, so its cost does not grow with
+    the table, and a key's latest row is current. Now and then a snapshot ``totals_NNNNNN`` gathers
+    those rows, and later batches go to a new folder. Earlier ones are not even listed again.
     """
 
     def __init__(
@@ -114,37 +155,51 @@ class RunningTotals:
         key: Sequence[str],
         batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
     ):
-        self._changes = BatchFolders(workspace, name)
+        super().__init__(workspace, name)
         self._aggregate = aggregate
         self._key = key
         self._batches_per_snapshot = batches_per_snapshot
 
     def run(self, settings: StreamSettings = DEFAULT_SETTINGS) -> DataFrame:
         """Run the stream, and return the totals as they then stand."""
-        writer = self._aggregate.writeStream.outputMode("update").foreachBatch(self._store)
-        run_stream(writer, self._changes.checkpoint, settings)
+        snapshot = self._last_snapshot()
+
+        def store(changed: DataFrame, batch_id: int) -> None:
+            nonlocal snapshot
+            if batch_id == snapshot:
+                # A replay of what the snapshot already holds only has to bring the state forward.
+                changed.write.save(format="noop", mode="overwrite")
+                return
+            _write_batch(changed, self._changes_folder(snapshot), batch_id)
+            if batch_id - snapshot >= self._batches_per_snapshot:
+                writer = self._latest(snapshot).write.options(**files.MARK_SUCCESS)
+                writer.parquet(self._snapshot_folder(batch_id), mode="overwrite")
+                snapshot = batch_id
+
+        with by_default(self.spark, STATE_STORE, ROCKSDB):
+            updates = self._aggregate.writeStream.outputMode("update")
+            run_stream(updates.foreachBatch(store), self.checkpoint, settings)
         return self.read()
 
     def read(self) -> DataFrame:
         """The current totals."""
-        return self._latest().drop("batch_id")
-
-    def _store(self, changed: DataFrame, batch_id: int) -> None:
-        self._changes.write(changed, batch_id)
-        path = files.join(self._changes.folder, f"totals_{batch_id:06d}")
-        is_due = (batch_id + 1) % self._batches_per_snapshot == 0
-        if is_due and not files.is_complete(self._changes.spark, path):
-            self._latest().write.options(**files.MARK_SUCCESS).parquet(path, mode="overwrite")
-
-    def _latest(self) -> DataFrame:
-        spark, paths = self._changes.spark, self._changes.paths()
-        if snapshots := files.complete_folders(spark, self._changes.folder, "totals_*"):
-            snapshot = max(snapshots, key=_batch_number)
-            paths = [snapshot, *(p for p in paths if _batch_number(p) > _batch_number(snapshot))]
-        schema = StructType(list(self._aggregate.schema)).add("batch_id", "long")
-        values = [F.max_by(c, "batch_id").alias(c) for c in schema.names if c not in self._key]
-        return read_folders(spark, paths, schema).groupBy(*self._key).agg(*values)
+        return self._latest(self._last_snapshot()).drop("batch_id")
+
+    def _last_snapshot(self) -> int:
+        """The batch that made the newest snapshot, or -1."""
+        paths = files.complete_folders(self.spark, self.folder, "totals_*")
+        return max((int(path.rpartition("_")[2]) for path in paths), default=-1)
 
+    def _snapshot_folder(self, snapshot: int) -> str:
+        return files.join(self.folder, f"totals_{snapshot:06d}")
 
-def _batch_number(path: str) -> int:
-    return int(path.rpartition("_")[2])
+    def _changes_folder(self, snapshot: int) -> str:
+        return files.join(self.folder, f"changes_from_{snapshot + 1:06d}")
+
+    def _latest(self, snapshot: int) -> DataFrame:
+        paths = files.complete_folders(self.spark, self._changes_folder(snapshot), "batch_*")
+        if snapshot >= 0:
+            paths.append(self._snapshot_folder(snapshot))
+        schema = StructType(list(self._aggregate.schema)).add("batch_id", "long")
+        values = [F.max_by(c, "batch_id").alias(c) for c in schema.names if c not in self._key]
+        return read_folders(self.spark, paths, schema).groupBy(*self._key).agg(*values)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import math
 import time
-from collections.abc import Container, Mapping
+from collections.abc import Callable, Container, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import NamedTuple
@@ -55,12 +55,19 @@ class BatchProgress(NamedTuple):
     proc_rps: float
 
 
+OnBatch = Callable[[BatchProgress], None]
+
+
 def run_stream(
-    writer: DataStreamWriter, checkpoint: str, settings: StreamSettings = DEFAULT_SETTINGS
+    writer: DataStreamWriter,
+    checkpoint: str,
+    settings: StreamSettings = DEFAULT_SETTINGS,
+    on_batch: OnBatch = lambda _: None,
 ) -> list[BatchProgress]:
     """Run a stream from its checkpoint to its end, and return this run's micro-batches.
 
-    At the time limit the batch under way may finish. A failure is logged and raised.
+    ``on_batch`` hears of each within a second of its end, also if a later one fails. At the time
+    limit the batch under way may finish. A failure is logged and raised.
     """
     if settings.follow:
         interval = f"{round(settings.trigger_seconds * 1000)} milliseconds"
@@ -73,10 +80,12 @@ def run_stream(
     finished: dict[int, BatchProgress] = {}
 
     def wait(seconds: float) -> bool:
-        ended = query.awaitTermination(max(seconds, _STOP_POLL_SECONDS))
-        for progress in _unseen_batches(query, finished):
-            finished[progress.batchId] = _summary(progress, started)
-        return ended
+        try:
+            return query.awaitTermination(max(seconds, _STOP_POLL_SECONDS))
+        finally:
+            for progress in _unseen_batches(query, finished):
+                finished[progress.batchId] = _summary(progress, started)
+                on_batch(finished[progress.batchId])
 
     try:
         ended = False
@@ -85,6 +94,7 @@ def run_stream(
         n_at_limit = len(finished)
         while not ended and query.status["isTriggerActive"] and len(finished) == n_at_limit:
             ended = wait(_STOP_POLL_SECONDS)
+        query.stop()
         wait(_STOP_POLL_SECONDS)
     except StreamingQueryException as error:
         log.error("The stream failed after %d micro-batches: %s", len(finished), error)
@@ -100,7 +110,7 @@ def _unseen_batches(query: StreamingQuery, seen: Container[int]) -> list[Streami
         return []
     # Fetching the whole history is slow, so it is done only to fill a gap.
     history = [last] if last.batchId - 1 in seen else query.recentProgress
-    return [progress for progress in history if "addBatch" in progress.durationMs]
+    return [one for one in history if "addBatch" in one.durationMs and one.batchId not in seen]
 
 
 def _summary(progress: StreamingQueryProgress, started: float) -> BatchProgress:

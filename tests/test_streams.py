@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 
 import pyarrow as pa
@@ -13,14 +14,14 @@ from pyspark.sql import functions as F
 from inkprint.operators.cleaning import Stemmer
 from inkprint.operators.dictionary import MAX_INLINE_WORDS
 from inkprint.plans import streams, streams_sql
-from inkprint.session import DEFAULTS
+from inkprint.sources import files
 from inkprint.sources.tables import read_table, table_path
 from inkprint.sources.workspace import Workspace
 from inkprint.streaming import inbox
-from inkprint.streaming.outputs import BatchFolders, ParquetLog, RunningTotals
+from inkprint.streaming.outputs import STATE_STORE, BatchFolders, ParquetLog, RunningTotals
 from inkprint.streaming.runner import StreamSettings
 from tests import odd_tables
-from tests.helpers import assert_matches_sql, deliver, report_rows, settings, snapshot
+from tests.helpers import assert_matches_sql, deliver, report_rows, snapshot
 
 
 @pytest.mark.parametrize(
@@ -72,6 +73,20 @@ def test_a_folder_of_json_files_is_parsed_and_left_in_place(spark, tmp_path):
     assert len(list(folder.iterdir())) == 3
 
 
+def test_old_and_empty_files_get_exactly_one_row(spark, tmp_path):
+    folder = tmp_path / "in box"
+
+    def run():
+        stored = streams.stream_ingest_json(spark, "", tmp_path / "work", json_dir=str(folder))
+        return sorted((row.file_no, row.text, row.malformed) for row in stored.collect())
+
+    deliver(folder, ['{"text": "new"}', ""])
+    assert run() == [(0, "new", False), (1, None, True)]
+    deliver(folder, ['{"text": "old"}'], first_number=2)
+    os.utime(folder / "record_000002.json", (time.time() - 30 * 86_400,) * 2)
+    assert run() == run() == [(0, "new", False), (1, None, True), (2, "old", False)]
+
+
 def test_source_options_reach_spark(spark, tmp_path):
     deliver(tmp_path, ["{}"] * 3)
     only_the_last = StreamSettings(source_options={"pathGlobFilter": "*2.json"})
@@ -89,6 +104,29 @@ def test_the_progress_log_counts_each_file_once(spark, tmp_path):
     assert all(float(value) >= 0 for row in log for value in row.values())
 
 
+def test_the_progress_log_spans_instalments_failures_and_idle_restarts(spark, tmp_path):
+    watched = tmp_path / "stream_inbox.parquet"
+    watched.mkdir()
+    rows = odd_tables.build()["stream_inbox"].slice(0, 4)
+
+    def run():
+        one_by_one = StreamSettings(files_per_batch=1)
+        return streams.stream_progress_log(spark, tmp_path, tmp_path, settings=one_by_one).collect()
+
+    pq.write_table(rows, watched / "0.parquet")
+    assert run() == [(4, 4, 1)]
+    pq.write_table(rows, watched / "1.parquet")
+    os.utime(watched / "1.parquet", (time.time() - 60,) * 2)
+    (watched / "2.parquet").write_text("deliberately not Parquet")
+    with pytest.raises(StreamingQueryException):
+        run()
+    assert len(report_rows(tmp_path, "stream_progress_log")) == 2
+    pq.write_table(rows, watched / "2.parquet")
+    assert run() == run() == [(12, 12, 3)]
+    log = report_rows(tmp_path, "stream_progress_log")
+    assert [row["batch_id"] for row in sorted(log, key=lambda r: float(r["elapsed_s"]))] == [*"012"]
+
+
 @pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
 def test_the_progress_log_of_a_table(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -143,19 +181,38 @@ def test_cleaning_with_a_stop_list_too_large_for_the_plan(spark, odd_dir, tmp_pa
     assert_matches_sql(cleaned, odd_dir, streams_sql.STREAM_PREPROCESS)
 
 
-def test_totals_are_read_from_the_last_snapshot_onwards(spark, tmp_path):
+def test_totals_are_read_from_the_last_snapshot_onwards(spark, tmp_path, monkeypatch):
     deliver(tmp_path / "inbox", list("abac"))
     one_by_one = StreamSettings(files_per_batch=1)
     arriving = inbox.watch_json_files(spark, str(tmp_path / "inbox"), one_by_one)
     counts = arriving.groupBy("payload").count()
     totals = RunningTotals(Workspace(spark, tmp_path), "counts", counts, ["payload"], 2)
-    with settings(spark, {name.removeprefix("spark.sql."): v for name, v in DEFAULTS.items()}):
-        totals.run()
-        # The batch that made the last snapshot is replayed.
-        for commit in tmp_path.glob("streams/*/checkpoint/commits/*3*"):
-            commit.unlink()
-        deliver(tmp_path / "inbox", ["a"], first_number=4)
-        current = totals.run()
+    totals.run()
+    # The batch that made the last snapshot is replayed.
+    for commit in tmp_path.glob("streams/*/checkpoint/commits/*3*"):
+        commit.unlink()
+    deliver(tmp_path / "inbox", ["a"], first_number=4)
+    listed, matching = [], files.matching
+
+    def recording(*arguments):
+        listed.extend(found := matching(*arguments))
+        return found
+
+    monkeypatch.setattr(files, "matching", recording)
+    current = totals.run()
+    assert {path.split("/")[-2] for path in listed if "/batch_" in path} == {"batch_000004"}
     assert dict(current.collect()) == {"a": 3, "b": 1, "c": 1}
     folders_read = {path.split("/")[-2] for path in current.inputFiles()}
     assert folders_read == {"totals_000003", "batch_000004"}
+
+
+@pytest.mark.parametrize("chosen", [None, "HDFSBacked"])
+def test_state_is_on_disk_unless_the_caller_chose_otherwise(spark, odd_dir, tmp_path, chosen):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set(STATE_STORE, session.conf.get(STATE_STORE))
+    before = session.conf.get(STATE_STORE, None)
+    streams.stream_word_counts(session, odd_dir, tmp_path)
+    recorded = (tmp_path / "streams/word_counts/checkpoint/offsets/0").read_text()
+    assert f"{chosen or 'RocksDB'}StateStoreProvider" in recorded
+    assert session.conf.get(STATE_STORE, None) == before
