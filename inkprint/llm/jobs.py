@@ -175,3 +175,19 @@ def _listed(structs: str | Column, *fields: str) -> Column:
     """An array of structs as text, with colons between fields and commas between structs."""
     entries = F.transform(structs, lambda struct: F.concat_ws(":", *map(struct.getField, fields)))
     return F.array_join(entries, ",")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        toxicity_scores,
+        exact_duplicates,
+        near_duplicates,
+        repeated_passages,
+        pseudonymised_texts,
+        benchmark_contamination,
+        document_tokens,
+        source_mix,
+        archive_pages,
+    )
+}

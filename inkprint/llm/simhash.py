@@ -78,7 +78,10 @@ def drop_near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
-    """One row of each component, with its smallest id, and all rows that have no id."""
+    """The document with the smallest id of each component, and all rows that have no id.
+
+    Where several rows have that id, one stays for each of their texts.
+    """
     identified = docs.select(F.col(key).alias("id"), text).where(F.col("id").isNotNull())
     found = find_near_duplicates(
         identified, key="id", text=text, shingle_words=shingle_words, max_distance=max_distance
@@ -86,10 +89,10 @@ def drop_near_duplicates(
     verdicts = found.groupBy("id", (F.col("id") != F.col("component_id")).alias("goes")).count()
     affected = checkpointed(verdicts.where(F.col("goes") | (F.col("count") > 1)))
 
-    rows, hashed = packed(docs, id=F.col(key)), F.xxhash64("id")
+    rows, hashed = packed(docs, id=F.col(key), text_hash=F.xxhash64(text)), F.xxhash64("id")
     likely, others = BloomFilter.of(affected, hashed).split(rows.dropna(subset="id"), hashed)
     staying = likely.join(affected.where("goes"), "id", "left_anti")
-    once_each = top_k(staying, ["id"], [F.xxhash64(F.col("row")[text])], 1, "place")
+    once_each = top_k(staying, ["id", "text_hash"], ["id"], 1, "place")
     return union_all(map(unpacked, [once_each, others, rows.where(F.col("id").isNull())]))
 
 

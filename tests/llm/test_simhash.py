@@ -14,6 +14,7 @@ from inkprint.llm.simhash import drop_near_duplicates, find_near_duplicates, gro
 from inkprint.sources.tables import small_table
 from tests.llm.corpora import bag, documents, odd_rows, prose, with_clashing_columns
 
+ID_OF_TWO_TEXTS = -11
 ROWS = [
     *odd_rows(),
     *((i, prose(40, i)) for i in range(20)),
@@ -71,7 +72,7 @@ def test_one_row_of_each_component_stays(spark):
     kept = bag(drop_near_duplicates(docs))
     components = plain_components([(i, plain_fingerprint(text)) for i, text in ROWS], 2)
     assert kept <= bag(docs)
-    staying = [*set(components.values()), None, None]
+    staying = [*set(components.values()), None, None, ID_OF_TWO_TEXTS]
     assert bag(row[:1] for row in kept.elements()) == bag(zip(staying))
 
 
