@@ -136,7 +136,8 @@ def _matches(suffixes: DataFrame, min_words: int) -> DataFrame:
     own_id, window = F.col("doc.id"), F.col("window")
     across_slices = Window.partitionBy(window, F.when(window.isNull(), own_id))
     state = (
-        F.when(F.min(own_id).over(across_slices) < own_id, _COPY)
+        F.when(window.isNull(), F.col("state"))
+        .when(F.min(own_id).over(across_slices) < own_id, _COPY)
         .when(F.max(own_id).over(across_slices) > own_id, _ORIGINAL)
         .otherwise(F.max("state").over(across_slices))
     )
