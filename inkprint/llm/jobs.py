@@ -69,7 +69,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages of 50 words or more that an earlier one has."""
     cut = suffix_dedup.remove_repeated_passages(read_texts(spark, data_dir, "documents"))
     spans = {name: _listed(name, "start", "end") for name in ("repeated_spans", "removed_spans")}
-    return cut.withColumns({**spans, "has_repeat": F.col("n_repeated") > 0})
+    flagged = cut.withColumns({**spans, "has_repeat": F.col("n_repeated") > 0})
+    return flagged.withColumnRenamed("clean_text", "text")
 
 
 def pseudonymised_texts(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
@@ -81,7 +82,7 @@ def pseudonymised_texts(spark: SparkSession, data_dir: str, secret: str | None =
     secret = secret or spark.conf.get(SURROGATE_SECRET_SETTING, PUBLIC_TRIAL_SECRET)
     if secret == PUBLIC_TRIAL_SECRET:
         log.warning("Surrogates use a public key; set %s for real data", SURROGATE_SECRET_SETTING)
-    replaced = pii.replace_personal_data(read_texts(spark, data_dir, "documents"), secret)
+    replaced = pii.replace_personal_data(read_table(spark, data_dir, "documents"), secret)
     kinds = F.array_sort(F.array_distinct("replacements.kind"))
     return replaced.select(
         "doc_id",

@@ -95,11 +95,11 @@ def _scrambled(text: Column) -> Column:
 
     def replace(character: Column, place: Column) -> Column:
         def letter(script: Script) -> Column:
-            vowel = F.when(character.isin(*script.vowels), _pick(script.vowels, text, place))
-            return vowel.otherwise(_pick(script.consonants, text, place))
+            vowel = F.when(character.isin(*script.vowels), _pick(script.vowels, place))
+            return vowel.otherwise(_pick(script.consonants, place))
 
         return (
-            F.when(character.between("0", "9"), _pick(string.digits, text, place))
+            F.when(character.between("0", "9"), _pick(string.digits, place))
             .when(character.rlike(r"[\p{L}\p{N}]"), _by_script(character, letter))
             .otherwise(character)
         )
@@ -111,7 +111,7 @@ def _email(address: Column, more_digits: Column) -> Column:
     """All but the top-level domain is replaced."""
     private = F.regexp_extract(address, r"^(.*)\.", 1)
     widened = F.replace(private, F.lit("@"), F.concat(more_digits, F.lit("@")))
-    return F.concat_ws(".", let(widened, _scrambled), F.substring_index(address, ".", -1))
+    return F.concat_ws(".", _scrambled(widened), F.substring_index(address, ".", -1))
 
 
 def _address(address: Column, keep_widths: bool) -> Column:
@@ -137,7 +137,7 @@ def _card(digits: Column) -> Column:
         terms = F.transform(F.split(F.reverse(body), ""), term)
         return F.concat(body, F.pmod(-F.aggregate(terms, F.lit(0), lambda a, b: a + b), F.lit(10)))
 
-    middle = let(F.substr(digits, F.lit(3)), _scrambled)
+    middle = _scrambled(F.substr(digits, F.lit(3)))
     return let(F.concat(F.substring(digits, 1, 1), middle), with_check_digit)
 
 

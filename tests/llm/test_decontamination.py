@@ -42,9 +42,9 @@ def normalised(text):
     return re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower())
 
 
-def plain_search(text):
+def plain_search(text, benchmark=ITEMS):
     found, hit, items = normalised(text), set(), set()
-    for item_id, item in ITEMS:
+    for item_id, item in benchmark:
         wanted = normalised(item)
         width = min(10, len(wanted))
         windows = {tuple(wanted[i : i + width]) for i in range(len(wanted) - width + 1)} - {()}

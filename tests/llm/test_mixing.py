@@ -30,9 +30,9 @@ ROWS = [
 ]
 
 
-def plain_targets(budget_factor, max_epochs):
+def plain_targets(rows, budget_factor, max_epochs):
     sizes = Counter()
-    for _, source, tokens in ROWS:
+    for _, source, tokens in rows:
         sizes[source] += tokens or 0
     ordered = sorted(sizes, key=lambda source: (source is None, source))
     weights = dict(zip(ordered, cycle([3, 1, 2])))
@@ -57,7 +57,7 @@ def plan_of(docs, **options):
 def test_sources_meet_their_targets(spark, budget_factor):
     docs = with_clashing_columns(small_table(spark, ROWS, SCHEMA))
     plan = plan_of(docs, budget_factor=budget_factor).collect()
-    (sizes, targets), taken = plain_targets(budget_factor, 2), Counter()
+    (sizes, targets), taken = plain_targets(ROWS, budget_factor, 2), Counter()
     assert bag(entry.row for entry in plan) == bag(docs)
     for entry in plan:
         assert entry.source_size == sizes[entry.row.source]

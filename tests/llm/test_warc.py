@@ -40,10 +40,10 @@ PAGES = [
 ]
 
 
-def plain_index(min_revisit_bytes):
-    for page_id, _, html in PAGES:
+def plain_index(pages, min_revisit_bytes):
+    for page_id, _, html in pages:
         payload = html or b""
-        last = max(i for i, _, other in PAGES if (other or b"") == payload and i is not None)
+        last = max(i for i, _, other in pages if (other or b"") == payload and i is not None)
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         revisits = page_id != last and len(payload) >= min_revisit_bytes
         verdict = ("revisit", last) if revisits else ("response", None)
@@ -62,7 +62,7 @@ def test_round_trip(spark, tmp_path, gzip_level, split_bytes, min_revisit_bytes)
     )
     records = read_archives(spark, folder, split_bytes=split_bytes)
     assert sum(row.n_records for row in written.collect()) == len(PAGES)
-    assert bag(page_index(records)) == bag(plain_index(min_revisit_bytes))
+    assert bag(page_index(records)) == bag(plain_index(PAGES, min_revisit_bytes))
     payloads = {str(page_id): html or b"" for page_id, _, html in PAGES}
     for row in records.collect():
         is_response = row.headers["warc-type"] == "response"
