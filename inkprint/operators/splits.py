@@ -51,6 +51,15 @@ def sample(rows: DataFrame, key: Sequence[str], fraction: float, seed: int = SEE
     return rows.where(uniform(key, seed, "sample") < fraction)
 
 
+def lowest_draws(rows: DataFrame, draw: Column, n_wanted: int, n_rows: int) -> DataFrame:
+    """Of ``n_rows`` rows, the ``n_wanted`` with the lowest uniform draws.
+
+    They lie well within a cut that is made first, so the rows that meet to be ranked are about
+    twice as many, however many tasks there are.
+    """
+    return rows.where(draw * n_rows < 2 * n_wanted + 100).orderBy(draw).limit(n_wanted)
+
+
 def sample_at_most(
     rows: DataFrame, key: Sequence[str], max_rows: int, seed: int = SEED
 ) -> DataFrame:
@@ -60,9 +69,8 @@ def sample_at_most(
     n_rows, is_drawn = sum(sizes.values()), F.lit(False)
     for value, size in sizes.items():
         quota = 1 + (max_rows - len(sizes)) * size // n_rows if n_rows > max_rows else size
-        # The quota lies well within this cut, which leaves each task few draws to rank.
-        early = rows.where((label == value) & (draw < (2 * quota + 100) / size))
-        lowest = early.select(draw.alias("draw")).orderBy("draw").limit(quota)
+        draws = rows.where(label == value).select(draw.alias("draw"))
+        lowest = lowest_draws(draws, F.col("draw"), quota, size)
         is_drawn |= (label == value) & (draw <= lowest.agg(F.max("draw")).first()[0])
     return rows.where(is_drawn)
 
