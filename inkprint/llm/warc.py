@@ -39,11 +39,11 @@ from inkprint.operators.relational import salted_join
 from inkprint.session import checkpointed
 from inkprint.sources import files
 
-SPLIT_BYTES = 32 << 20
 MAX_URL_CHARS = 8_192
 PAGE_ID_FIELD = "Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_USUAL_COMPRESSION = 4
 _BASE_32 = string.ascii_uppercase + "234567"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 _RECORD = pa.schema(
@@ -96,14 +96,16 @@ def write_archives(
 
 
 def read_archives(
-    spark: SparkSession, path: str, *, split_bytes: int = SPLIT_BYTES, strict: bool = True
+    spark: SparkSession, path: str, *, split_bytes: int | None = None, strict: bool = True
 ) -> DataFrame:
     """Each record of the archives at a path, folder or glob, as stored.
 
     The columns are ``path``, ``offset``, ``headers`` by lower-case name, ``http_head`` and
     ``payload``. Where a file's chain of records breaks, reading fails; without ``strict`` it gives
-    the records up to there and then one row with null headers.
+    the records up to there and then one row with null headers. By default a split inflates to
+    about ``spark.sql.files.maxPartitionBytes``.
     """
+    split_bytes = split_bytes or spark._jconf.filesMaxPartitionBytes() // _USUAL_COMPRESSION
     listing = spark.read.format("binaryFile").load(path).select("path", "length")
     archives = checkpointed(listing.withColumn("n_splits", F.ceil(F.col("length") / split_bytes)))
     n_splits, longest_chain = archives.agg(F.sum("n_splits"), F.max("n_splits")).first()
