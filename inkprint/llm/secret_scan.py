@@ -26,6 +26,7 @@ from inkprint.llm.batches import values
 from inkprint.llm.char_cnn import CHARS_AFTER, CHARS_BEFORE, CharCnn, InContext
 from inkprint.llm.logistic import fit_calibration, sigmoid
 from inkprint.llm.rows import text_or_empty
+from inkprint.operators.splits import lowest_draws
 
 MAX_TRAIN_ROWS = 100_000
 MIN_RECALL = 0.98
@@ -101,8 +102,8 @@ def train_secret_scanner(
         *(text_or_empty(name).alias(name) for name in fields), F.col("is_secret").cast("boolean")
     )
     is_held_out = uniform(["value"], seed, "calibration") < HELD_OUT_SHARE
-    drawn = labelled.where(~is_held_out).orderBy(uniform(labelled.columns, seed, "secrets"))
-    train = drawn.limit(max_train_rows).collect()
+    others, draw = labelled.where(~is_held_out), uniform(labelled.columns, seed, "secrets")
+    train = lowest_draws(others, draw, max_train_rows, others.count()).collect()
     labels = [row.is_secret for row in train]
     if len(set(labels)) < 2:
         raise ValueError("Training needs both real secrets and false alarms")

@@ -27,6 +27,7 @@ from inkprint.functions.draws import uniform
 from inkprint.llm.batches import Batches, values
 from inkprint.llm.logistic import fit_sparse_logistic, sigmoid
 from inkprint.llm.rows import text_or_empty
+from inkprint.operators.splits import lowest_draws
 from inkprint.session import checkpointed
 
 MAX_TRAIN_ROWS = 50_000
@@ -100,8 +101,9 @@ def train_toxicity_model(
     texts = docs.select(F.col(key).alias("id"), text_or_empty(text).alias("text"))
     marks = labels.select(F.col(key).alias("id"), F.col(label).cast("boolean").alias("toxic"))
     marks = marks.dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
-    drawn = marks.join(texts, "id", "left_semi").orderBy(uniform(["id"], seed, "toxicity"), "id")
-    labelled = texts.join(F.broadcast(drawn.limit(max_train_rows)), "id")
+    marks = checkpointed(marks.join(texts, "id", "left_semi"))
+    drawn = lowest_draws(marks, uniform(["id"], seed, "toxicity"), max_train_rows, marks.count())
+    labelled = texts.join(F.broadcast(drawn), "id")
     sample = checkpointed(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
 
     vocabulary = _telling_features(sample, max_features)
