@@ -1,9 +1,9 @@
 """Finding benchmark questions and answers in a corpus with one Aho-Corasick automaton.
 
 Texts are normalised to words: A to Z are lower-cased, and every other ASCII character but the
-digits separates. The automaton holds each window of consecutive words of each test item, and its
-alphabet is the benchmark's vocabulary, so it takes one step per word. Every document is scanned
-once, without a shuffle, and its hits are mapped back to offsets in the original text.
+digits separates. The automaton holds each window of consecutive words of each test item, with a
+short code for each word, which keeps it small. Every document is scanned once, without a shuffle,
+and its hits are mapped back to offsets in the original text.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import math
 import string
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import repeat
+from itertools import product, repeat
 from typing import Any
 
 import ahocorasick
@@ -29,12 +29,15 @@ from inkprint.llm.spans import locate_words, merge_ranges, total_length
 from inkprint.session import checkpointed
 
 WINDOW_WORDS = 10
-MAX_WINDOWS = 500_000
+MAX_WINDOWS = 200_000
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-_NORMALISE = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256)).lower()
-_UNKNOWN_WORD = 0
+_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+_NORMALISE = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS)).lower()
+# A code has one leading and some trailing characters, so it can only match at the start of a word.
+# The alphabets are small because the automaton searches a state's edges one by one.
+_LEADING, _TRAILING = ("".join(map(chr, range(first, first + 64))) for first in (64, 128))
 _SPAN = pa.struct([(name, pa.int64()) for name in ("start", "end", "first_word", "end_word")])
 _FINDING = pa.struct(
     {
@@ -45,7 +48,7 @@ _FINDING = pa.struct(
     }
 )
 
-Matcher = tuple[ahocorasick.Automaton, dict[bytes, int], list[tuple[int, list[str]]]]
+Matcher = tuple[ahocorasick.Automaton, dict[bytes, str], str, list[tuple[int, list[str]]]]
 
 
 def benchmark_windows(
@@ -88,7 +91,7 @@ def find_contamination(
     A word is hit if it lies in any occurrence of one of the ``benchmark_windows``. A span is a
     run of such words, with its half-open range in the original's code points and in its words.
 
-    An automaton is broadcast, so it gets about ``max_windows`` at most, some 250 MB by default.
+    An automaton is broadcast, so it gets about ``max_windows`` at most, some 200 MB by default.
     A larger benchmark is scanned for in several parts, with the same result.
     """
     scanned = _scan(docs.select(key, text), windows, key, text, max_windows)
@@ -137,30 +140,35 @@ def _matches(windows: DataFrame, text: Column, earlier: Column) -> Column:
 
 
 def _build_matcher(windows: pa.Table) -> Matcher:
-    """The automaton, the symbol of each word, and the length and items of each pattern."""
-    symbols: dict[bytes, int] = {}
+    """The automaton, the code of each word and of all others, and each pattern's size and items."""
     items = defaultdict(list)
     for item_id, window in zip(values(windows["item_id"]), values(windows["window"]), strict=True):
-        words = window.encode().split()
-        items[tuple(symbols.setdefault(word, len(symbols) + 1) for word in words)].append(item_id)
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
-    for number, pattern in enumerate(items):
-        automaton.add_word(pattern, number)
+        items[tuple(window.encode().split())].append(item_id)
+    vocabulary = sorted({word for window in items for word in window})
+    n_trailing = len(vocabulary).bit_length() // 6
+    unused = map("".join, product(_LEADING, *[_TRAILING] * n_trailing))
+    unknown, codes = next(unused), dict(zip(vocabulary, unused, strict=False))
+
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+    for number, window in enumerate(items):
+        automaton.add_word("".join(map(codes.get, window)), number)
     automaton.make_automaton()
-    return automaton, symbols, [(len(pattern), ids) for pattern, ids in items.items()]
+    return automaton, codes, unknown, [(len(window), ids) for window, ids in items.items()]
 
 
 def _scan_text(matcher: Matcher, text: bytes, earlier: dict[str, Any] | None) -> dict[str, Any]:
-    automaton, symbols, patterns = matcher
-    words = tuple(map(symbols.get, text.translate(_NORMALISE).split(), repeat(_UNKNOWN_WORD)))
-    hits = list(automaton.iter(words)) if patterns and words else []
-    ranges = [(last + 1 - patterns[number][0], last + 1) for last, number in hits]
+    automaton, codes, unknown, patterns = matcher
+    words = text.translate(_NORMALISE).split()
+    encoded = "".join(map(codes.get, words, repeat(unknown)))
+    matches = automaton.iter(encoded) if patterns else ()
+    hits = [((last + 1) // len(unknown), number) for last, number in matches]
+    ranges = [(end - patterns[number][0], end) for end, number in hits]
     item_ids = {item for number in {number for _, number in hits} for item in patterns[number][1]}
     if earlier:
         ranges += [(span["first_word"], span["end_word"]) for span in earlier["spans"]]
         item_ids.update(earlier["item_ids"])
     ranges = merge_ranges(ranges)
-    offsets = locate_words(text.decode(errors="replace"), WORD, ranges) if ranges else []
+    offsets = locate_words(text.decode(errors="replace"), _SEPARATORS, ranges) if ranges else []
     return {
         "n_words": len(words),
         "n_hit": total_length(ranges),

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
-from itertools import islice
+
+import numpy as np
 
 Range = tuple[int, int]
 
@@ -25,15 +25,13 @@ def total_length(ranges: Iterable[Range]) -> int:
     return sum(end - start for start, end in ranges)
 
 
-def locate_words(text: str, word_pattern: str, ranges: Iterable[Range]) -> list[Range]:
-    """The code points that merged ranges of words cover in the original text."""
-    words, n_read, located = re.finditer(word_pattern, text), 0, []
-    for start, end in ranges:
-        first = next(islice(words, start - n_read, None))
-        last = next(islice(words, end - start - 2, None)) if end - start > 1 else first
-        located.append((first.start(), last.end()))
-        n_read = end
-    return located
+def locate_words(text: str, separators: bytes, ranges: Iterable[Range]) -> list[Range]:
+    """The code points that ranges of words cover in a text, given the ASCII between its words."""
+    in_word = np.ones(129, dtype=bool)
+    in_word[list(separators)] = False
+    points = np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
+    edges = np.flatnonzero(np.diff(in_word.take(points, mode="clip"), prepend=False, append=False))
+    return [(int(edges[2 * start]), int(edges[2 * end - 1])) for start, end in ranges]
 
 
 def replace_ranges(text: str, ranges: Iterable[Range], filler: str = "") -> str:

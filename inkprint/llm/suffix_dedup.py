@@ -12,6 +12,7 @@ The result is that of comparing all windows, with words standing for their 32-bi
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from functools import partial
 from typing import Any
@@ -35,11 +36,10 @@ from inkprint.session import checkpointed
 MIN_WORDS = 50
 SUFFIXES_PER_SLICE = 1_024
 
-WORD = r"[^\x20\x09-\x0D]+"
-
 # What is known of a window: in no other document, in later ones only, or in an earlier one.
 _ALONE, _ORIGINAL, _COPY = range(3)
 _SUFFIXES_PER_BATCH = 8_192
+_SEPARATORS = string.whitespace.encode()
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _DOC = pa.struct({"id": pa.int64(), "text_hash": pa.int64()})
@@ -264,6 +264,6 @@ def _cut(text: bytes, runs: list[dict[str, int]] | None) -> tuple:
     repeated = merge_ranges((run["start"], run["end"]) for run in runs)
     removed = merge_ranges((run["start"], run["end"]) for run in runs if run["state"] == _COPY)
     original = text.decode(errors="replace")
-    repeated_at, removed_at = (locate_words(original, WORD, r) for r in (repeated, removed))
+    repeated_at, removed_at = (locate_words(original, _SEPARATORS, r) for r in (repeated, removed))
     clean = replace_ranges(original, removed_at) if removed else None
     return n_words, total_length(repeated), total_length(removed), repeated_at, removed_at, clean
