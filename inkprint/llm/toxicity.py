@@ -32,6 +32,7 @@ from inkprint.session import checkpointed
 
 MAX_TRAIN_ROWS = 50_000
 MAX_FEATURES = 4_096
+MIN_ODDS_RATIO = 2.0
 THRESHOLD = 0.5
 
 # Identity terms that can stand in for each other, each line led by a neutral word that fits too.
@@ -135,7 +136,7 @@ def _features(words: Iterable[str]) -> set[str]:
 
 
 def _telling_features(sample: DataFrame, max_features: int) -> list[str]:
-    """The features that most exceed their expected share of toxic texts, by the G statistic."""
+    """Of the features that at least double the odds of toxicity, the surest by the G statistic."""
 
     def tally(batches: Batches) -> Batches:
         for batch in batches:
@@ -153,7 +154,8 @@ def _telling_features(sample: DataFrame, max_features: int) -> list[str]:
     share = F.col("n_toxic") / F.col("n")
     clean_term = F.ifnull((1 - share) * F.ln((1 - share) / (1 - rate)), F.lit(0.0))
     surprise = F.col("n") * (share * F.ln(share / rate) + clean_term)
-    ranked = counts.where(share > rate).orderBy(surprise.desc(), "feature").limit(max_features)
+    is_telling = share * (1 - rate) >= MIN_ODDS_RATIO * rate * (1 - share)
+    ranked = counts.where(is_telling).orderBy(surprise.desc(), "feature").limit(max_features)
     return [row.feature for row in ranked.collect()]
 
 
