@@ -1,8 +1,8 @@
 """Connected components, by contracting a graph until each component is a star.
 
-Rounds alternate the two steps of Kiveris et al., "Connected Components in MapReduce and Beyond".
+It alternates the two steps of Kiveris et al., "Connected Components in MapReduce and Beyond".
 The large-star step is a join, which Spark splits where many links share a hub. The small-star step
-is widened into a union-find over all links that a task holds, which saves most of the rounds.
+is widened into a union-find over all links that a task holds, which saves most iterations.
 """
 
 from __future__ import annotations
