@@ -33,6 +33,7 @@ MAX_WINDOWS = 200_000
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
+_WINDOW_BYTES = 256
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _NORMALISE = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS)).lower()
 # A code has one leading and some trailing characters, so it can only match at the start of a word.
@@ -92,7 +93,8 @@ def find_contamination(
     run of such words, with its half-open range in the original's code points and in its words.
 
     An automaton is broadcast, so it gets about ``max_windows`` at most, some 200 MB by default.
-    A larger benchmark is scanned for in several parts, with the same result.
+    A very long window counts as several. A larger benchmark is scanned for in several parts, with
+    the same result.
     """
     scanned = _scan(docs.select(key, text), windows, key, text, max_windows)
     return scanned.select(F.col("row")[key].alias(key), "found.*")
@@ -113,7 +115,8 @@ def drop_contaminated(
 def _scan(docs: DataFrame, windows: DataFrame, key: str, text: str, max_windows: int) -> DataFrame:
     """The packed rows with what was ``found``. Each part of a benchmark adds to earlier hits."""
     windows = checkpointed(windows)
-    n_parts = max(1, math.ceil(windows.count() / max_windows))
+    weight = windows.agg(F.sum(F.ceil(F.octet_length("window") / _WINDOW_BYTES))).first()[0]
+    n_parts = math.ceil((weight or 1) / max_windows)
     rows = packed(docs, row_key=row_key(key, text))
 
     def scan_part(part: int, source: DataFrame, earlier: Column) -> DataFrame:
