@@ -26,6 +26,7 @@ from inkprint.llm.batches import values
 from inkprint.llm.char_cnn import CHARS_AFTER, CHARS_BEFORE, CharCnn, InContext
 from inkprint.llm.logistic import fit_calibration, sigmoid
 from inkprint.llm.rows import text_or_empty
+from inkprint.llm.spans import merge_ranges, replace_ranges
 from inkprint.operators.splits import lowest_draws
 
 MAX_TRAIN_ROWS = 100_000
@@ -97,9 +98,11 @@ def train_secret_scanner(
     threshold. The network is fitted on up to ``max_train_rows`` of the others. Findings without a
     value or a label are ignored. Both parts need real secrets as well as false alarms.
     """
-    fields = ["before", "value", "after"]
     labelled = findings.dropna(subset=["value", "is_secret"]).select(
-        *(text_or_empty(name).alias(name) for name in fields), F.col("is_secret").cast("boolean")
+        F.right(text_or_empty("before"), F.lit(CHARS_BEFORE)).alias("before"),
+        "value",
+        F.left(text_or_empty("after"), F.lit(CHARS_AFTER)).alias("after"),
+        F.col("is_secret").cast("boolean"),
     )
     is_held_out = uniform(["value"], seed, "calibration") < HELD_OUT_SHARE
     others, draw = labelled.where(~is_held_out), uniform(labelled.columns, seed, "secrets")
@@ -125,6 +128,22 @@ def find_secrets(
     return docs.select(key, scanner.spans(text).alias("spans"))
 
 
+def redact_secrets(
+    docs: DataFrame, scanner: SecretScanner, *, text: str = "text", filler: str = "[SECRET]"
+) -> DataFrame:
+    """The rows with one ``filler`` for each stretch of secrets. A null text stays null."""
+
+    def redact(original: str | None, spans: list[dict]) -> str | None:
+        ranges = merge_ranges((span["start"], span["end"]) for span in spans)
+        return replace_ranges(original, ranges, filler) if ranges else original
+
+    @F.arrow_udf("string")
+    def redact_spans(texts: pa.Array, found: pa.Array) -> pa.Array:
+        return pa.array(list(map(redact, values(texts), values(found))), pa.string())
+
+    return docs.withColumn(text, redact_spans(text, scanner.spans(text)))
+
+
 def _count_logits(findings: DataFrame, network: CharCnn) -> list[np.ndarray]:
     """Ascending logits, rounded down to a fixed grid, and the true and false findings at each."""
 
