@@ -43,7 +43,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document as often as the standard mix takes it, its copies numbered in ``epoch``."""
-    return mixing.mixed_corpus(jobs.plan_source_mix(docs, mixing.word_count("text")))
+    return mixing.mix_corpus(docs, jobs.STANDARD_MIX, mixing.word_count("text"))
 
 
 STAGES = [

@@ -24,7 +24,6 @@ from inkprint.llm import (
     toxicity,
     warc,
 )
-from inkprint.session import checkpointed
 from inkprint.sources import files
 from inkprint.sources.tables import read_table, read_texts
 from inkprint.sources.workspace import Workspace
@@ -34,9 +33,7 @@ log = logging.getLogger(__name__)
 N_FOLDS = 5
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1_024
-SOURCE_WEIGHTS = (3, 1, 2)
-MIX_BUDGET_FACTOR = 1.5
-MIX_MAX_EPOCHS = 2
+STANDARD_MIX = mixing.Mix(mixing.repeating_weights([3, 1, 2]), budget_factor=1.5, max_epochs=2)
 SURROGATE_SECRET_SETTING = "spark.inkprint.surrogate.secret"
 PUBLIC_TRIAL_SECRET = "public key for trial runs"
 
@@ -104,22 +101,12 @@ def document_tokens(
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_chunks")
 
 
-def plan_source_mix(docs: DataFrame, size: Column) -> DataFrame:
-    """The standard mix: one and a half times the corpus, with no source seen more than twice."""
-    weights = mixing.repeating_weights(SOURCE_WEIGHTS)
-    return mixing.plan_mix(
-        docs, weights, size, budget_factor=MIX_BUDGET_FACTOR, max_epochs=MIX_MAX_EPOCHS
-    )
-
-
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document, beside its source's target."""
     docs = read_table(spark, data_dir, "documents")
-    sized = checkpointed(docs.select("doc_id", "source", mixing.word_count("text").alias("size")))
-    taken = F.col("size") * F.col("copies")
-    return plan_source_mix(sized, F.col("size")).select(
-        "row.doc_id", "size", "source_size", "target", taken.alias("taken"), "copies"
-    )
+    plan = mixing.plan_mix(docs, STANDARD_MIX, mixing.word_count("text"))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return plan.select("doc_id", "size", "source_size", "target", taken, "copies")
 
 
 def secret_report(docs: DataFrame, findings: DataFrame) -> DataFrame:

@@ -4,11 +4,14 @@ A source's target is met by whole passes over it and one partial pass. For that
 are counted by exact length. Most of the budget is spread evenly over the lengths, which keeps the
 source's length profile, and a bounded knapsack over the counts closes the remaining gap. Then the
 chosen number of documents of each length is drawn by a seeded hash of their ids.
+
+All this works on ids and sizes. The texts get the outcome as one cut-off per source and length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
@@ -18,7 +21,8 @@ from pyspark.sql import functions as F
 
 from inkprint.functions.draws import uniform
 from inkprint.llm.batches import values
-from inkprint.llm.rows import packed, utf8
+from inkprint.llm.rows import packed, unpacked, utf8
+from inkprint.operators.relational import lookup_join
 from inkprint.session import checkpointed, shuffle_partitions
 
 KNAPSACK_TOKENS = 1 << 15
@@ -62,56 +66,60 @@ def repeating_weights(pattern: Sequence[float]) -> Weights:
     return weigh
 
 
+@dataclass(frozen=True)
+class Mix:
+    """The sources share ``budget_factor`` times all tokens by their ``weights``.
+
+    No target exceeds ``max_epochs`` times its source; the excess goes to the others, or is left
+    unspent if all are full. Null is a source like any other.
+    """
+
+    weights: Weights
+    budget_factor: float = 1.0
+    max_epochs: float = 2.0
+    seed: int = 42
+
+
 def plan_mix(
-    docs: DataFrame,
-    weights: Weights,
-    size: Column,
-    *,
-    budget_factor: float = 1.0,
-    max_epochs: float = 2.0,
-    key: str = "doc_id",
-    source: str = "source",
-    seed: int = 42,
+    docs: DataFrame, mix: Mix, size: Column, *, key: str = "doc_id", source: str = "source"
 ) -> DataFrame:
-    """Each input ``row``, as a struct, with ``size``, ``source_size``, ``target`` and ``copies``.
+    """Per row: its id, its source, ``size``, ``source_size``, ``target`` and ``copies``.
 
-    ``size`` gives a document's tokens; null and negative sizes count as zero. The sources share
-    ``budget_factor`` times all tokens by weight. No target exceeds ``max_epochs`` times its
-    source; the excess goes to the others, or is left unspent if all are full. Null is a source
-    like any other. Empty documents get no copies. Repeated rows are separate documents, and the
-    result depends on ids, sizes and ``seed`` alone, except for the choice between tied ids.
+    ``size`` gives a document's tokens; null and negative sizes count as zero, and such documents
+    get no copies. Repeated rows are separate documents. The result depends on ids, sizes and the
+    seed alone, except for the choice between rows that share an id.
     """
-    n_slices = shuffle_partitions(docs.sparkSession)
-    rows = packed(
-        docs,
-        group=F.struct(F.col(source).alias("source")),
-        size=F.greatest(size.cast("long"), F.lit(0)),
-        draw=uniform([key], seed, "mix"),
-    ).withColumn("slice", F.floor(F.col("draw") * n_slices))
+    plan = _plan(_drawn(docs, mix, size, key, source), mix)
+    copies = (F.col("epochs") + F.col("once_more").cast("long")).alias("copies")
+    named = [F.col("id").alias(key), F.col("group.source").alias(source)]
+    return plan.select(*named, "size", "source_size", "target", copies)
 
-    slices = checkpointed(rows.groupBy("group", "size", "slice").count())
-    lengths = slices.groupBy("group", "size").agg(F.sum("count").alias("n_docs"))
-    targets = _targets(lengths, weights, budget_factor, max_epochs)
-    quotas = _quotas(lengths.join(targets, "group"), seed)
 
-    # Documents of one source and length are ranked in slices of their draws, never all together.
-    earlier = F.sum("count").over(Window.partitionBy("group", "size").orderBy("slice"))
-    plans = slices.join(quotas, ["group", "size"]).withColumn(
-        "quota", F.col("quota") - earlier + F.col("count")
-    )
-    place = F.row_number().over(Window.partitionBy("group", "size", "slice").orderBy("draw"))
-    copies = F.col("epochs") + (place <= F.col("quota")).cast("long")
-    return rows.join(plans, ["group", "size", "slice"]).select(
-        "row", "size", "source_size", "target", copies.alias("copies")
+def mix_corpus(
+    docs: DataFrame, mix: Mix, size: Column, *, key: str = "doc_id", source: str = "source"
+) -> DataFrame:
+    """Each row as often as ``plan_mix`` says, numbered from 1 in a new or replaced ``epoch``."""
+    rows, cell = _drawn(docs, mix, size, key, source), F.struct("group", "size")
+    draw, once_more = F.col("draw"), F.col("once_more")
+    last = F.max(F.when(once_more, F.struct(draw, "place_in_tie")))
+    rules = _plan(rows, mix).groupBy(cell.alias("cell"), "epochs")
+    splits_tie = (F.min(F.when(~once_more, draw)) == last["draw"]).alias("splits_tie")
+    rules = checkpointed(rules.agg(F.count("*").alias("count"), last.alias("last"), splits_tie))
+    ruled = lookup_join(
+        rows.withColumn("cell", cell), rules, "cell", spread_by=["draw"], key_counts=rules
     )
 
+    decided = ruled.withColumn("once_more", draw <= F.col("last.draw"))
+    if rules.where("splits_tie").count():
+        # Rows that share an id share a draw, and only counting can part them.
+        is_tied = (F.col("splits_tie") & (draw == F.col("last.draw"))).eqNullSafe(True)
+        place = F.row_number().over(Window.partitionBy("cell").orderBy(F.col("row").cast("string")))
+        tied = ruled.where(is_tied).withColumn("once_more", place <= F.col("last.place_in_tie"))
+        decided = decided.where(~is_tied).union(tied)
 
-def mixed_corpus(plan: DataFrame, epoch: str = "epoch") -> DataFrame:
-    """Each document of a plan once per copy, numbered from 1 in ``epoch``, which is overwritten."""
-    taken = plan.where(F.col("copies") > 0)
-    copies = taken.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("number"))
-    numbered = F.col("row").withField(epoch, F.col("number"))
-    return copies.select(numbered.alias("row")).select("row.*")
+    copies = F.col("epochs") + F.when(once_more, 1).otherwise(0)
+    taken = decided.where(copies > 0).withColumn("epoch", F.explode(F.sequence(F.lit(1), copies)))
+    return unpacked(taken.withColumn("row", F.col("row").withField("epoch", F.col("epoch"))))
 
 
 def fit_budget(
@@ -158,20 +166,46 @@ def _knapsack(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int) ->
     return chosen
 
 
-def _targets(
-    lengths: DataFrame, weights: Weights, budget_factor: float, max_epochs: float
-) -> DataFrame:
+def _drawn(docs: DataFrame, mix: Mix, size: Column, key: str, source: str) -> DataFrame:
+    """The packed rows. A source is wrapped into a ``group``, so that a null one joins too."""
+    return packed(
+        docs,
+        id=F.col(key),
+        group=F.struct(F.col(source).alias("source")),
+        size=F.greatest(size.cast("long"), F.lit(0)),
+        draw=uniform([key], mix.seed, "mix"),
+    )
+
+
+def _plan(drawn: DataFrame, mix: Mix) -> DataFrame:
+    """Each document's whole ``epochs``, and whether its draw is low enough to go ``once_more``."""
+    n_slices = shuffle_partitions(drawn.sparkSession)
+    rows = checkpointed(drawn.drop("row").withColumn("slice", F.floor(F.col("draw") * n_slices)))
+    lengths = rows.groupBy("group", "size").agg(F.count("*").alias("n_docs"))
+    quotas = _quotas(lengths.join(_targets(rows, mix), "group"), mix.seed)
+
+    # Documents of one source and length are ranked in slices of their draws, never all together.
+    slices = rows.groupBy("group", "size", "slice").count().join(quotas, ["group", "size"])
+    up_to_here = F.sum("count").over(Window.partitionBy("group", "size").orderBy("slice"))
+    slices = slices.withColumn("quota", F.col("quota") - up_to_here + F.col("count"))
+    by_draw = Window.partitionBy("group", "size", "slice").orderBy("draw")
+    place = F.row_number().over(by_draw)
+    return rows.join(slices, ["group", "size", "slice"]).withColumns(
+        {"once_more": place <= F.col("quota"), "place_in_tie": place - F.rank().over(by_draw) + 1}
+    )
+
+
+def _targets(rows: DataFrame, mix: Mix) -> DataFrame:
     """``source_size`` and ``target`` of each group. The tokens per weight rise until all fit."""
-    tokens = F.col("size") * F.col("n_docs")
-    sizes = lengths.groupBy("group").agg(F.sum(tokens).alias("source_size"))
-    sources = checkpointed(weights(sizes.withColumn("source", F.col("group.source"))))
-    weight, cap, level = F.col("weight"), F.col("source_size") * float(max_epochs), 0.0
+    sizes = rows.groupBy("group").agg(F.sum("size").alias("source_size"))
+    sources = checkpointed(mix.weights(sizes.withColumn("source", F.col("group.source"))))
+    weight, cap, level = F.col("weight"), F.col("source_size") * float(mix.max_epochs), 0.0
     while True:
         is_full = weight * level >= cap
         total, spent, open_weight = sources.agg(
             F.sum("source_size"), F.sum(F.when(is_full, cap)), F.sum(F.when(~is_full, weight))
         ).first()
-        raised = (budget_factor * total - (spent or 0)) / open_weight if open_weight else level
+        raised = (mix.budget_factor * total - (spent or 0)) / open_weight if open_weight else level
         if raised <= level:
             target = F.least(weight * level, cap)
             return sources.select("group", "source_size", target.alias("target"))

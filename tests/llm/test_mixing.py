@@ -49,28 +49,28 @@ def plain_targets(rows, budget_factor, max_epochs):
     return sizes, targets
 
 
-def plan_of(docs, **options):
-    return mixing.plan_mix(docs, mixing.repeating_weights([3, 1, 2]), F.col("tokens"), **options)
+def mix_of(**options):
+    return mixing.Mix(mixing.repeating_weights([3, 1, 2]), **options), F.col("tokens")
 
 
 @pytest.mark.parametrize("budget_factor", [0.2, 1.5, 5.0])
 def test_sources_meet_their_targets(spark, budget_factor):
     docs = with_clashing_columns(small_table(spark, ROWS, SCHEMA))
-    plan = plan_of(docs, budget_factor=budget_factor).collect()
+    plan = mixing.plan_mix(docs, *mix_of(budget_factor=budget_factor)).collect()
     (sizes, targets), taken = plain_targets(ROWS, budget_factor, 2), Counter()
-    assert bag(entry.row for entry in plan) == bag(docs)
+    assert bag(entry[:3] for entry in plan) == bag((i, source, n or 0) for i, source, n in ROWS)
     for entry in plan:
-        assert entry.source_size == sizes[entry.row.source]
-        assert entry.target == pytest.approx(targets[entry.row.source])
+        assert entry.source_size == sizes[entry.source]
+        assert entry.target == pytest.approx(targets[entry.source])
         assert 0 <= entry.copies <= (2 if entry.size else 0)
-        taken[entry.row.source] += entry.size * entry.copies
+        taken[entry.source] += entry.size * entry.copies
     for source, target in targets.items():
         assert abs(taken[source] - target) <= {"copies": 3, "single": 500}.get(source, 0.5)
 
 
 def test_the_choice_depends_on_the_seed_and_not_on_the_layout(spark):
     def choice(docs, seed):
-        return bag(plan_of(docs, seed=seed).select("row.doc_id", "copies"))
+        return bag(mixing.plan_mix(docs, *mix_of(seed=seed)))
 
     docs = small_table(spark, ROWS, SCHEMA)
     first = choice(docs, 1)
@@ -82,12 +82,21 @@ def test_the_choice_depends_on_the_seed_and_not_on_the_layout(spark):
 def test_the_corpus_repeats_documents_and_leaves_out_unnamed_sources(spark):
     rows = [(1, "a", 10), (2, "b", 10), (3, None, 10), (4, None, 0)]
     docs = with_clashing_columns(small_table(spark, rows, SCHEMA)).withColumn("epoch", F.lit("old"))
-    plan = mixing.plan_mix(docs, mixing.named_weights({"a": 2, None: 1}), F.col("tokens"))
-    corpus = mixing.mixed_corpus(plan)
+    mix = mixing.Mix(mixing.named_weights({"a": 2, None: 1}))
+    corpus = mixing.mix_corpus(docs, mix, F.col("tokens"))
+    assert " Exchange" not in helpers.physical_plan(corpus)
     assert corpus.columns == docs.columns
     assert bag(corpus.select("doc_id", "epoch")) == bag([(1, 1), (1, 2), (3, 1)])
 
 
+def test_the_corpus_follows_the_plan_even_between_repeated_rows(spark):
+    docs = small_table(spark, ROWS * 3, SCHEMA)
+    plan = mixing.plan_mix(docs, *mix_of()).collect()
+    planned = bag(entry[:3] for entry in plan for _ in range(entry.copies))
+    assert any(n_copies % 3 for n_copies in planned.values())
+    assert bag(mixing.mix_corpus(docs, *mix_of()).drop("epoch")) == planned
+
+
 def test_weights_repeat_across_partitions(spark):
     names = [f"s{number:03d}" for number in range(200)] + [None]
     sources = small_table(spark, list(zip(names[::-1])), "source string")
