@@ -92,9 +92,9 @@ class BloomFilter:
 
 def might_contain(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which of the unsigned ``hashes`` may be in a filter that ``to_array`` gave."""
-    stored = words[(hashes >> 16) & (len(words) - 1)]
-    bits = [stored >> (((hashes >> 4 * q) & 15) + 16 * q) for q in range(BITS_PER_HASH)]
-    return (np.bitwise_and.reduce(bits) & 1).astype(bool)
+    quarters = np.arange(BITS_PER_HASH, dtype=np.uint64)[:, None]
+    places = ((hashes >> 4 * quarters) & 15) + 16 * quarters
+    return (words[(hashes >> 16) & (len(words) - 1)] >> places & 1).all(axis=0)
 
 
 def sparse_join(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Every window of ``min_words`` words selects the place where its short n-grams hash lowest, its
 minimiser. The choice depends on content alone, so equal windows select the same place, and as
 adjacent windows mostly agree, only one suffix in twenty is retained. A first pass counts the
-n-grams at these places, the seeds. In a second, the suffixes whose seed may repeat are sorted.
+n-grams at these places, the seeds. In a second, the suffixes whose seed may be shared are sorted.
 Comparing neighbours extends each match to the right, and doing the same with the preceding words
 extends it to the left. Overlapping matches then merge into passages of any length.
 
@@ -30,7 +30,7 @@ from inkprint.llm.batches import Batches, run_starts, to_batches, values, whole_
 from inkprint.llm.bloom import BloomFilter, might_contain, sparse_join
 from inkprint.llm.rows import row_key, utf8
 from inkprint.llm.spans import locate_words, merge_ranges, replace_ranges, total_length
-from inkprint.operators.relational import explode_computed, hot_keys
+from inkprint.operators.relational import MAX_HOT_KEYS, hot_keys
 from inkprint.session import checkpointed
 
 MIN_WORDS = 50
@@ -93,19 +93,29 @@ def remove_repeated_passages(
     return cut.select(F.col("doc.id").alias(key), "result.*")
 
 
+def _shared_seeds(texts: DataFrame, min_words: int) -> DataFrame:
+    """Each ``seed`` that more than one row has, with the ``count`` of its suffixes."""
+
+    @F.arrow_udf("array<struct<seed long, count long>>")
+    def count_seeds(column: pa.Array) -> pa.Array:
+        found = (_minimisers(_word_hashes(text), min_words)[0] for text in values(column))
+        counted = [np.unique(seeds.view(np.int64), return_counts=True) for seeds in found]
+        offsets = np.cumsum([0, *(len(seeds) for seeds, _ in counted)], dtype=np.int32)
+        fields = np.hstack([np.empty((2, 0), np.int64), *counted])
+        entries = pa.StructArray.from_arrays(list(fields), ["seed", "count"])
+        return pa.ListArray.from_arrays(offsets, entries)
+
+    counts = texts.select(F.inline_outer(count_seeds("text"))).dropna().groupBy("seed")
+    totals = counts.agg(F.sum("count").alias("count"), F.count("*").alias("n_rows"))
+    return totals.where(F.col("n_rows") > 1).drop("n_rows")
+
+
 def _sorted_suffixes(texts: DataFrame, min_words: int, suffixes_per_slice: int) -> DataFrame:
     """The suffixes that may repeat, sorted within a ``group`` for each seed.
 
     A frequent seed's ``n`` suffixes are ``sliced`` into up to ``sqrt(n)`` groups.
     """
-
-    @F.arrow_udf("array<long>")
-    def list_seeds(column: pa.Array) -> pa.Array:
-        found = (_minimisers(_word_hashes(text), min_words)[0] for text in values(column))
-        return pa.array([seeds.view(np.int64) for seeds in found], pa.list_(pa.int64()))
-
-    counts = explode_computed(texts, [], list_seeds("text"), "seed").groupBy("seed").count()
-    repeated = checkpointed(counts.where(F.col("count") > 1))
+    repeated = checkpointed(_shared_seeds(texts, min_words))
     filter_words = BloomFilter.of(repeated, F.col("seed")).to_array()
     bloom = texts.sparkSession.sparkContext.broadcast(filter_words)
 
@@ -114,7 +124,9 @@ def _sorted_suffixes(texts: DataFrame, min_words: int, suffixes_per_slice: int)
         kept = (suffix for doc in docs for suffix in _suffixes(*doc, min_words, bloom.value))
         return to_batches(kept, _SUFFIX)
 
-    hot = hot_keys(repeated, "seed", F.col("count"), suffixes_per_slice)
+    # No more seeds than the list has room for can each hold this share of all suffixes.
+    hot_share = (repeated.agg(F.sum("count")).first()[0] or 0) // MAX_HOT_KEYS
+    hot = hot_keys(repeated, "seed", F.col("count"), max(suffixes_per_slice, hot_share))
     n_suffixes = F.col("_weight")
     n_slices = F.ceil(F.least(n_suffixes / suffixes_per_slice, F.sqrt(n_suffixes)))
     group = F.xxhash64("seed", F.pmod(F.xxhash64("doc", "place"), n_slices))
