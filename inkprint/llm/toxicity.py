@@ -1,6 +1,7 @@
 """A toxicity classifier that is regularised by counterfactuals.
 
-The model is a logistic regression on which words and word beginnings a text contains. Its weights
+The model is a logistic regression on which stems a text contains, and which it contains repeatedly.
+A word's stems are itself and its beginnings, so inflected forms share what is learnt. The weights
 are sparse and never negative, so any amount of harmless text neither hides an insult nor adds up to
 one. Abuse often names the groups it targets, and a plain classifier learns those names as abuse.
 So each labelled sentence with an identity term is paired with copies in which the term is swapped,
@@ -13,8 +14,10 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain
 from math import fsum
 
 import numpy as np
@@ -51,7 +54,9 @@ IDENTITY_TERMS = (
     "ordinary disabled deaf blind autistic elderly young",
 )
 
-_PREFIX_LENGTHS = (4, 5)
+_PREFIX_LENGTHS = range(3, 9)
+_REMEMBERED_WORDS = 1 << 15
+_FEATURES_PER_TALLY = 300_000
 _WORD = re.compile(r"\w+")
 _SENTENCE = re.compile(r"[^.!?؟\n]+")
 _CHANGE = pa.struct({"feature": pa.int32(), "change": pa.int32()})
@@ -60,7 +65,10 @@ _EXAMPLE = pa.struct({"features": pa.list_(pa.int32()), "swaps": pa.list_(pa.lis
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The logit of a harmless text, and what each word, or beginning marked by ``*``, adds."""
+    """The logit of a harmless text, and what each feature adds to it.
+
+    A feature is a word, or a word's beginning marked by ``*``. With ``+`` it must occur twice.
+    """
 
     intercept: float
     weights: Mapping[str, float]
@@ -71,8 +79,7 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            known = set(weights)
-            present = (known & _features(_words(one)) for one in values(texts))
+            present = map(_feature_reader(weights), map(_words, values(texts)))
             evidence = np.array([fsum(map(weights.get, features)) for features in present])
             return pa.array(sigmoid(intercept + evidence))
 
@@ -130,27 +137,42 @@ def _words(text: str) -> list[str]:
     return _WORD.findall(text.casefold())
 
 
-def _features(words: Iterable[str]) -> set[str]:
-    distinct = set(words)
-    return distinct | {f"{w[:n]}*" for n in _PREFIX_LENGTHS for w in distinct if len(w) >= n}
+def _feature_reader(wanted: Collection[str] | None = None) -> Callable[[Iterable[str]], set[str]]:
+    """What turns words into all their features, or the ``wanted`` ones. It remembers words."""
+    wanted_stems = {feature.removesuffix("+") for feature in wanted or ()}
 
+    @lru_cache(_REMEMBERED_WORDS)
+    def stems(word: str) -> Collection[str]:
+        found = [word] + [f"{word[:n]}*" for n in _PREFIX_LENGTHS if n <= len(word)]
+        return found if wanted is None else tuple(wanted_stems.intersection(found))
+
+    def features(words: Iterable[str]) -> set[str]:
+        counts = Counter(chain.from_iterable(map(stems, words)))
+        found = {*counts, *(f"{stem}+" for stem, count in counts.items() if count > 1)}
+        return found if wanted is None else {feature for feature in found if feature in wanted}
+
+    return features
 
-def _telling_features(sample: DataFrame, max_features: int) -> list[str]:
-    """Of the features that at least double the odds of toxicity, the surest by the G statistic."""
 
-    def tally(batches: Batches) -> Batches:
-        for batch in batches:
-            in_all, in_toxic = Counter(), Counter()
-            for text, is_toxic in zip(values(batch["text"]), values(batch["toxic"]), strict=True):
-                in_all.update(features := _features(_words(text)))
-                in_toxic.update(features if is_toxic else ())
-            if in_all:
+def _tally_features(batches: Batches) -> Batches:
+    """In how many texts, and how many toxic ones, each feature is: partial sums of bounded size."""
+    for batch in batches:
+        features_of, in_all, in_toxic = _feature_reader(), Counter(), Counter()
+        examples = zip(values(batch["text"]), values(batch["toxic"]), strict=True)
+        for n_read, (text, is_toxic) in enumerate(examples, 1):
+            in_all.update(features := features_of(_words(text)))
+            in_toxic.update(features if is_toxic else ())
+            if len(in_all) >= _FEATURES_PER_TALLY or (in_all and n_read == len(batch)):
                 counts = [list(in_all.values()), [in_toxic.get(f, 0) for f in in_all]]
                 yield pa.record_batch([list(in_all), *counts], ["feature", "n", "n_toxic"])
+                in_all, in_toxic = Counter(), Counter()
 
+
+def _telling_features(sample: DataFrame, max_features: int) -> list[str]:
+    """Of the features that at least double the odds of toxicity, the surest by the G statistic."""
     rate = sample.agg((F.count_if("toxic") + 0.5) / (F.count("*") + 1)).first()[0]
-    tallies = sample.mapInArrow(tally, "feature string, n long, n_toxic long").groupBy("feature")
-    counts = tallies.agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
+    tallies = sample.mapInArrow(_tally_features, "feature string, n long, n_toxic long")
+    counts = tallies.groupBy("feature").sum("n", "n_toxic").toDF(*tallies.columns)
     share = F.col("n_toxic") / F.col("n")
     clean_term = F.ifnull((1 - share) * F.ln((1 - share) / (1 - rate)), F.lit(0.0))
     surprise = F.col("n") * (share * F.ln(share / rate) + clean_term)
@@ -164,19 +186,17 @@ def _encode(sample: DataFrame, vocabulary: list[str], identity_terms: Sequence[s
     numbers = {feature: number for number, feature in enumerate(vocabulary)}
     groups = {term: line.split() for line in identity_terms for term in line.split()[1:]}
 
-    def numbered(words: list[str]) -> set[int]:
-        return {numbers[feature] for feature in _features(words) if feature in numbers}
-
-    def describe(text: str) -> tuple[list[int], list[list[tuple[int, int]]]]:
+    def describe(text: str, features_of: Callable) -> tuple[list[int], list[list[tuple[int, int]]]]:
         words, swaps = _words(text), []
         for pair in () if groups.keys().isdisjoint(words) else _counterfactuals(text, groups):
-            old, new = map(numbered, pair)
-            swaps.append([(feature, 1 if feature in new else -1) for feature in old ^ new])
-        return sorted(numbered(words)), swaps
+            old, new = map(features_of, pair)
+            swaps.append([(numbers[feature], 1 if feature in new else -1) for feature in old ^ new])
+        return sorted(map(numbers.get, features_of(words))), swaps
 
     @F.arrow_udf(from_arrow_type(_EXAMPLE))
     def encode_examples(texts: pa.Array) -> pa.Array:
-        return pa.array([describe(text) for text in values(texts)], _EXAMPLE)
+        features_of = _feature_reader(numbers)
+        return pa.array([describe(text, features_of) for text in values(texts)], _EXAMPLE)
 
     return sample.withColumn("example", encode_examples("text")).select("toxic", "example.*")
 
@@ -184,13 +204,17 @@ def _encode(sample: DataFrame, vocabulary: list[str], identity_terms: Sequence[s
 def _counterfactuals(
     text: str, groups: Mapping[str, list[str]]
 ) -> Iterator[tuple[list[str], list[str]]]:
-    """Each sentence that names a group, with a neutral copy and with one about another group."""
+    """Each sentence that names a group, with a neutral copy and with one about another group.
+
+    Each pair also comes said twice over, or naming a group repeatedly would escape the penalty.
+    """
     for sentence in _SENTENCE.findall(text):
         words, draw = _words(sentence), zlib.crc32(sentence.encode())
         if named := groups.keys() & words:
             others = {term: [t for t in groups[term][1:] if t != term] or [term] for term in named}
-            yield words, [groups[w][0] if w in named else w for w in words]
-            yield words, [others[w][draw % len(others[w])] if w in named else w for w in words]
+            neutral = [groups[w][0] if w in named else w for w in words]
+            swapped = [others[w][draw % len(others[w])] if w in named else w for w in words]
+            yield from ((words * n, copy * n) for copy in (neutral, swapped) for n in (1, 2))
 
 
 def _swap_penalty(examples: DataFrame) -> DataFrame:

@@ -43,6 +43,34 @@ def test_pairing_clears_neutral_mentions_and_keeps_abuse(spark, biased, model):
     assert max(scores) - min(scores) < 0.01
 
 
+def fitted(spark, texts_and_labels, **options):
+    rows = [(doc_id, text) for doc_id, (text, _) in enumerate(texts_and_labels)]
+    labels = [(doc_id, label) for doc_id, (_, label) in enumerate(texts_and_labels)]
+    docs = documents(spark, rows)
+    return train_toxicity_model(docs, small_table(spark, labels, LABELS), **options)
+
+
+def test_pairing_covers_groups_that_are_named_repeatedly(spark):
+    # Made-up comments: abusive ones name a group in two sentences, harmless ones in one.
+    examples = [(f"Our {GROUPS[i % 4]} guests came. {prose(12, i)}. So!", 0) for i in range(400)]
+    for i in range(120):
+        group, insult = GROUPS[i % 4], "grobnik" if i % 3 else ""
+        examples.append((f"Our {group} guests came. {prose(12, i)}. So {group}, {insult}!", 1))
+    neutral = [f"My {group} friends cook. My {group} friends sing." for group in GROUPS]
+    assert min(apply(spark, fitted(spark, examples, pairing=0).score, neutral)) > 0.5
+    assert max(apply(spark, fitted(spark, examples).score, neutral)) < 0.2
+
+
+def test_unseen_forms_of_a_stem_count_and_repeats_count_more(spark):
+    # A made-up stem, abusive where it piles up, and a harmless word that begins alike.
+    examples = [(f"{prose(12, i)} vorlamp vorlamps", 0) for i in range(200)]
+    examples += [(f"{prose(12, i)} vorlasht{i}", 0) for i in range(200, 300)]
+    examples += [(f"vorlasht{i} {prose(12, i)} vorlasht{i}x", 1) for i in range(300, 340)]
+    texts = ["vorlamp vorlamp", "one vorlashtung", "vorlashtung and Vorlashtier"]
+    alike, once, twice = apply(spark, fitted(spark, examples).score, texts)
+    assert max(alike, once) < 0.5 < twice
+
+
 def test_an_insult_counts_at_the_end_of_a_long_text(spark, model):
     long = "calm words only " * 40_000
     null, empty, clean, toxic = apply(spark, model.score, [None, "", long, long + "slarvo"])
