@@ -1,16 +1,18 @@
 """Replacing personal data by surrogates, with DataFrame functions alone.
 
-Patterns find e-mail addresses, IPv4 addresses, and card, social security and telephone numbers.
-A person is a title or a known given name followed by a name; within that document the given or
-family name also counts where it stands alone. Mentions are reduced to entities, so that
-``+1 (202) 555-0142`` and ``202.555.0142``, or ``Ivanov`` and ``Ivanova`` in Cyrillic, are one. Each
-entity gets one surrogate for the whole corpus, which is written back in the style of each mention.
+Patterns find e-mail, street, IPv4 and IPv6 addresses, bank accounts (IBAN), and card, social
+security and telephone numbers, the last three in Western or Arabic-Indic digits. A person is a
+title or a known given name followed by a name; within that document the given or family name also
+counts where it stands alone. Mentions are reduced to entities, so that ``+1 (202) 555-0142`` and
+``202.555.0142``, or ``Ivanov`` and ``Ivanova`` in Cyrillic, are one. Each entity gets one surrogate
+for the whole corpus, which is written back in the style of each mention.
 
 Only mentions are shuffled, and then the texts that have any.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from inkprint.llm.bloom import sparse_join
 from inkprint.llm.rows import row_key
 from inkprint.llm.scripts import (
+    ARABIC_DIGITS,
     FEMALE,
     FEMININE_ENDING,
     MALE,
@@ -36,25 +39,67 @@ _GIVEN_NAMES = given_names(FEMALE, MALE)
 _GIVEN = f"(?:{'|'.join(_GIVEN_NAMES)})"
 _NAME = f"(?:{_GIVEN}|{NAME_SHAPE})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTET = r"\p{XDigit}{1,4}"
+_DIGIT = f"[0-9{ARABIC_DIGITS}]"
+
+# The countries whose IBAN has each length, from the ISO 13616 registry.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU",
+    21: "CH HR LI LV",
+    22: "BG BH DE GB GE IE ME RS",
+    23: "AE IL IQ",
+    24: "AD CZ ES MD PK RO SA SE SK TN",
+    25: "LY PT",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY HU LB PL",
+    29: "BR EG PS QA UA",
+    30: "JO KW",
+    31: "MT",
+}
 
 # The patterns of each kind of mention, as Java regular expressions.
 EMAIL = r"(?<![.%+-])[\p{L}\p{N}_.%+-]++@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,63}"
-NUMBERS = {
-    "ip": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
+IPV6 = (
+    r"(?i:[23]\p{XDigit}{3}|f[cd]\p{XDigit}{2}|fe80)"
+    rf"(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,6}}:(?:(?::{_HEXTET}){{1,6}}|:))(?!\.\d|:\w+\.\d)"
+)
+IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
+DIGIT_GROUPS = {
     "card": r"(?<!\d\.)(?:\d{4}(?:[ -]\d{4}){3}|\d{16}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-    r"|\+[1-9](?:[ .-]?\(?\d\)?){7,14}",
+    r"|\+(?!0)\d(?:[ .-]?\(?\d\)?){7,14}",
+}
+NUMBERS = {
+    "ip": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
+    **{kind: pattern.replace(r"\d", _DIGIT) for kind, pattern in DIGIT_GROUPS.items()},
+    "street": r"[1-9]\d{0,4}[A-Za-z]? (?:\p{Lu}\p{Ll}++ ){1,3}"
+    r"(?:Street|Avenue|Road|Lane|Drive|Boulevard|Terrace|St|Ave|Rd|Blvd)",
 }
 PERSON = (
     rf"(?:{'|'.join(_TITLES)})\.? {_NAME}(?: {NAME_SHAPE})?|{_GIVEN}(?: {_GIVEN})? {NAME_SHAPE}"
 )
 
 # The look-aheads spare most words the alternatives behind them.
-_MENTION = rf"{EMAIL}|(?=[\d(+])(?:{'|'.join(NUMBERS.values())})|(?![a-z])(?:{PERSON})"
-_AFTER_COUNTRY_CODE = r"(?<=^\+[17])|(?<=^\+[2-689]\d{1,2})(?=\D)"
+_MENTION = (
+    rf"{EMAIL}|(?=....:){IPV6}|(?=[{_DIGIT}(+])(?:{'|'.join(NUMBERS.values())})"
+    rf"|(?=[A-Z]{{2}}\d)(?:{IBAN})|(?![a-z])(?:{PERSON})"
+)
+_ONE_OR_SEVEN = f"[17{ARABIC_DIGITS[1]}{ARABIC_DIGITS[7]}]"
+_AFTER_COUNTRY_CODE = (
+    rf"(?<=^\+{_ONE_OR_SEVEN})|(?<=^\+(?!{_ONE_OR_SEVEN}){_DIGIT}{{2,3}})(?!{_DIGIT})"
+)
 _AROUND_SPACES = "(?<= )|(?= )"
-_DIGIT_KINDS = ("card", "ssn", "phone")
+_BEFORE_LAST_WORD = r"(?= \S+$)"
+_SIGNIFICANT_HEX = "(?i)[1-9a-f]|(?<=[1-9a-f]0{0,2})0"
 
 
 def replace_personal_data(
@@ -96,14 +141,15 @@ def _whole_words(pattern: str) -> Column:
 
 
 def _kind(mention: Column) -> Column:
-    patterns = {"email": EMAIL, **NUMBERS, "person": PERSON}
+    patterns = {"email": EMAIL, "ipv6": IPV6, **NUMBERS, "iban": IBAN, "person": PERSON}
     return F.coalesce(*(F.when(mention.rlike(f"^(?:{p})$"), kind) for kind, p in patterns.items()))
 
 
 def _parts(rows: DataFrame) -> DataFrame:
-    """The parts of all mentions as ``written``; titles, spaces and country codes have no ``kind``.
+    """The parts of all mentions as ``written``, with the ``kind`` of those that are personal.
 
-    In a document that names a person, every word shaped like a name is a mention of no kind yet.
+    Titles, spaces, dialling codes and types of street are not. In a document that names a person,
+    every word shaped like a name is a mention of no kind yet.
     """
     found = rows.withColumn("mentions", F.regexp_extract_all("text", _whole_words(_MENTION), 0))
     found = filter_computed(found, F.size("mentions") > 0)
@@ -118,6 +164,7 @@ def _parts(rows: DataFrame) -> DataFrame:
     cut = (
         F.when(kind == "person", F.split(mention, _AROUND_SPACES))
         .when(kind == "phone", F.split(mention, _AFTER_COUNTRY_CODE))
+        .when(kind == "street", F.split(mention, _BEFORE_LAST_WORD))
         .otherwise(F.array(mention))
     )
     parts = mentions.withColumn("kind", _kind(mention)).withColumn("n_parts", F.size(cut))
@@ -132,16 +179,22 @@ def _parts(rows: DataFrame) -> DataFrame:
         *(F.when(title.isin(titles(g)) & ~is_last, g) for g in (FEMALE, MALE)),
         F.lit(UNKNOWN),
     )
-    part_kind = F.when(kind == "person", F.when(is_name, name_kind)).when(is_last, kind)
+    part_kind = (
+        F.when(kind == "person", F.when(is_name, name_kind))
+        .when(kind == "street", F.when(~is_last, kind))
+        .when(is_last, kind)
+    )
     return parts.withColumns({"kind": part_kind, "gender": gender}).drop("mention", "n_parts")
 
 
 def _entities(parts: DataFrame) -> DataFrame:
     """Each part once, with its ``entity``. A name on its own takes that of a full mention."""
     kind, written = F.col("kind"), F.col("written")
+    western = F.translate(written, ARABIC_DIGITS, string.digits)
     value = (
-        F.when(kind.isin(*_DIGIT_KINDS), F.regexp_replace(written, r"\D", ""))
-        .when(kind == "email", F.lower(written))
+        F.when(kind.isin(*DIGIT_GROUPS, "iban"), F.regexp_replace(western, r"\W", ""))
+        .when(kind.isin("email", "street"), F.lower(written))
+        .when(kind == "ipv6", _all_hextets(written))
         .when(kind == "family", F.regexp_replace(written, FEMININE_ENDING, ""))
         .otherwise(written)
     )
@@ -150,12 +203,21 @@ def _entities(parts: DataFrame) -> DataFrame:
     return parts.distinct().withColumn("entity", entity).drop("kind", "gender")
 
 
+def _all_hextets(address: Column) -> Column:
+    """An IPv6 address as eight groups in lower case, without leading zeros."""
+    omitted = F.repeat(F.lit("0:"), 8 - F.regexp_count(address, F.lit(_HEXTET)))
+    expanded = F.replace(F.lower(address), F.lit("::"), F.concat(F.lit(":"), omitted))
+    return F.regexp_replace(expanded, r"\b0+(?=\w)|:$", "")
+
+
 def _styled() -> Column:
-    """A part's ``surrogate`` with the separators, capitals or ending of the part as written."""
+    """A part's ``surrogate`` with the separators, digits, capitals or ending as written."""
     kind, written, surrogate = F.col("entity.kind"), F.col("written"), F.col("surrogate")
 
-    def merged(model: Column, merge: Callable[[Column, Column], Column]) -> Column:
-        return F.array_join(F.zip_with(model, F.split(surrogate, ""), merge), "")
+    def merged(slot: str, merge: Callable[[Column, Column], Column]) -> Column:
+        """The surrogate's characters that fit a ``slot``, or all, set into the written form."""
+        fillers = F.regexp_extract_all(surrogate, F.lit(slot or "."), 0)
+        return F.array_join(F.zip_with(F.split(written, slot), fillers, merge), "")
 
     def after_separator(separator: Column, digit: Column) -> Column:
         return F.concat_ws("", separator, digit)
@@ -163,10 +225,17 @@ def _styled() -> Column:
     def same_case(old: Column, new: Column) -> Column:
         return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
 
+    number = merged(f"[A-Z{_DIGIT}]", after_separator)
+    in_arabic = F.translate(number, string.digits, ARABIC_DIGITS)
+    number = F.when(written.rlike(f"[{ARABIC_DIGITS}]"), in_arabic).otherwise(number)
+    # An address that was widened no longer fits the short form of its original.
+    n_old, n_new = (F.regexp_count(one, F.lit(_SIGNIFICANT_HEX)) for one in (written, surrogate))
+    address = F.when(n_old == n_new, merged(_SIGNIFICANT_HEX, after_separator)).otherwise(surrogate)
     return (
         F.when(kind.isNull(), written)
-        .when(kind.isin(*_DIGIT_KINDS), merged(F.split(written, r"\d"), after_separator))
-        .when(kind == "email", merged(F.split(written, ""), same_case))
+        .when(kind.isin(*DIGIT_GROUPS, "iban"), number)
+        .when(kind.isin("email", "street"), merged("", same_case))
+        .when(kind == "ipv6", same_case(written, address))
         .when(kind == "family", F.concat(surrogate, F.regexp_extract(written, FEMININE_ENDING, 0)))
         .otherwise(surrogate)
     )

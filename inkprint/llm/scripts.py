@@ -67,6 +67,9 @@ SCRIPTS = (
 # Word shapes of a name: capitalised, or in Arabic, which has no capitals, an adjective of origin.
 NAME_SHAPE = r"(?:\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?|ال[ء-ي]{2,12}ي)"
 
+# The Arabic-Indic digits from zero to nine.
+ARABIC_DIGITS = "٠١٢٣٤٥٦٧٨٩"
+
 # The final letter by which a Russian family name becomes a woman's.
 FEMININE_ENDING = "(?<=ов|ев|ёв|ин)а$"
 

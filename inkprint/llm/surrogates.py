@@ -67,6 +67,9 @@ def _draw(attempt: int) -> Column:
     return (
         F.when(kind == "email", _email(value, more_digits))
         .when(kind == "ip", _address(value, keep_widths=not widening))
+        .when(kind == "ipv6", _long_address(value, keep_widths=not widening))
+        .when(kind == "iban", _bank_account(value))
+        .when(kind == "street", _street(F.concat(more_digits, value)))
         .when(kind == "card", _card(F.concat(value, more_digits)))
         .when(kind == "given", _by_script(value, lambda script: _given_name(script, attempt)))
         .when(kind == "family", _by_script(value, lambda script: _family_name(script, widening)))
@@ -126,6 +129,40 @@ def _address(address: Column, keep_widths: bool) -> Column:
     return F.array_join(F.transform(F.split(address, r"\."), octet), ".")
 
 
+def _long_address(address: Column, keep_widths: bool) -> Column:
+    """The first group, which tells the scope, stays, as do groups of zero while widths are kept."""
+
+    def hextet(original: Column, place: Column) -> Column:
+        lowest = F.pow(16, F.length(original) - 1 if keep_widths else F.lit(3)).cast("int")
+        stays = (place == 0) | (F.lit(keep_widths) & (original == "0"))
+        drawn = F.lower(F.hex(lowest + _number(15 * lowest, place)))
+        return F.when(stays, original).otherwise(drawn)
+
+    return F.array_join(F.transform(F.split(address, ":"), hextet), ":")
+
+
+def _bank_account(iban: Column) -> Column:
+    """The country stays, and the check digits are valid modulo 97."""
+    country = F.substring(iban, 1, 2)
+
+    def appended(remainder: Column, character: Column) -> Column:
+        number = F.conv(character, 36, 10).cast("int")
+        return (remainder * F.when(number < 10, 10).otherwise(100) + number) % 97
+
+    def with_check_digits(account: Column) -> Column:
+        characters = F.split(F.concat(account, country, F.lit("00")), "")
+        check = 98 - F.aggregate(characters, F.lit(0), appended)
+        return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
+
+    return let(F.upper(_scrambled(F.lower(F.substr(iban, F.lit(5))))), with_check_digits)
+
+
+def _street(address: Column) -> Column:
+    """The house number, which never begins with zero, and the street's name are both replaced."""
+    first_digit = _pick(string.digits[1:], "house")
+    return F.concat(first_digit, _scrambled(F.substr(address, F.lit(2))))
+
+
 def _card(digits: Column) -> Column:
     """The first digit, which tells the card's network, stays; the last is a valid Luhn digit."""
 

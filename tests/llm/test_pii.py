@@ -25,8 +25,16 @@ PERSONAL = {
     5: "Иван Ветров и Ольга Ветрова",
     6: "قالت السيدة فاطمة البحري ذلك",
     7: f"{prose(30_000, 7)} 202-555-0142",
+    10: "GB82 WEST 1234 5698 7654 32 BIC, GB82WEST12345698765432, BE68 5390 0754 7034",
+    11: "2001:db8::8a2e:370:7034 2001:0DB8:0000:0000:0000:8A2E:0370:7034 fe80::1 2001:db8:a0::",
+    12: "From 221B Old Quill Street to 221b Old Quill St. and 7 Ox Road",
+    13: "اتصل على +١ (٢٠٢) ٥٥٥-٠١٤٢ أو +٤٤ ٢٠ ٧٩٤٦ ٠٠١٨",
 }
-CLEAN = [*odd_rows(), (8, "Version 1.2.3.4.5 of 2024-01-15, pi 3.1415926535897932, a@b, Emma said")]
+CLEAN = [
+    *odd_rows(),
+    (8, "Version 1.2.3.4.5 of 2024-01-15, pi 3.1415926535897932, a@b, Emma said"),
+    (9, "feed::add at 2024:10:30, DE12 3456, XX82WEST12345698765432, 12 long Roads, Wall Street"),
+]
 
 
 def shape(text):
@@ -89,6 +97,43 @@ def test_names_keep_gender_script_and_references(texts):
     assert not re.search("Emma|Quill|Peter|Zed|Иван|Ветров|فاطمة|البحري", " ".join(texts.values()))
 
 
+def test_bank_accounts_keep_country_and_spacing_and_have_valid_check_digits(texts):
+    assert shape(texts[10]) == shape(PERSONAL[10])
+    spaced, compact, other = texts[10].replace(" BIC,", ",").replace(" ", "").split(",")
+    assert spaced == compact and (compact[:2], other[:2]) == ("GB", "BE")
+    for iban in (compact, other):
+        assert iban[4:] not in PERSONAL[10].replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
+
+
+def test_spellings_of_one_ipv6_address_agree_and_keep_their_form(texts):
+    short, full, *others = map(ipaddress.ip_address, texts[11].split())
+    assert short == full and others[0].is_link_local
+    assert len({short, *others} - set(map(ipaddress.ip_address, PERSONAL[11].split()))) == 3
+    assert re.sub(r"\w", "x", texts[11]) == re.sub(r"\w", "x", PERSONAL[11])
+    assert texts[11].split()[:2] == [short.compressed, short.exploded.upper()]
+
+
+def test_crowded_ipv6_addresses_widen_into_valid_ones(spark):
+    real = [f"fe80::{number:x}" for number in range(1, 16)]
+    safe = replace_personal_data(documents(spark, [(1, " ".join(real))]), SECRET).first().safe_text
+    assert len({ipaddress.ip_address(one).compressed for one in safe.split()} - {*real}) == 15
+
+
+def test_street_addresses_keep_their_type_and_agree_when_abbreviated(texts):
+    assert shape(texts[12]) == shape(PERSONAL[12])
+    story = r"From ([1-9].+) Street to (.+) St\. and ([1-9].+) Road"
+    one, same, other = re.fullmatch(story, texts[12]).groups()
+    assert one.lower() == same.lower() != "221b old quill" and other != "7 Ox"
+
+
+def test_numbers_keep_their_digits_and_agree_across_scripts(texts):
+    assert re.sub("[٠-٩]", "0", texts[13]) == re.sub("[٠-٩]", "0", PERSONAL[13])
+    western = re.sub(r"\d", lambda digit: str(int(digit[0])), texts[13])
+    numbers = re.findall(r"\+[-() \d]+\d", western)
+    assert len(numbers) == 2 and all(number in texts[1] for number in numbers)
+
+
 def test_a_crowded_format_still_gives_distinct_and_unreal_surrogates(spark):
     entities = [("phone", "", f"{number:03d}") for number in range(150)]
     table = small_table(spark, entities * 2, "kind string, gender string, value string")
