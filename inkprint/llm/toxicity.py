@@ -14,20 +14,20 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import chain
 from math import fsum
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from inkprint.functions.draws import uniform
-from inkprint.llm.batches import Batches, values
+from inkprint.llm.batches import Batches, run_starts, values
 from inkprint.llm.logistic import fit_sparse_logistic, sigmoid
 from inkprint.llm.rows import text_or_empty
 from inkprint.operators.splits import lowest_draws
@@ -55,8 +55,7 @@ IDENTITY_TERMS = (
 )
 
 _PREFIX_LENGTHS = range(3, 9)
-_REMEMBERED_WORDS = 1 << 15
-_FEATURES_PER_TALLY = 300_000
+_TEXTS_PER_TALLY = 2_048
 _WORD = re.compile(r"\w+")
 _SENTENCE = re.compile(r"[^.!?؟\n]+")
 _CHANGE = pa.struct({"feature": pa.int32(), "change": pa.int32()})
@@ -137,35 +136,48 @@ def _words(text: str) -> list[str]:
     return _WORD.findall(text.casefold())
 
 
-def _feature_reader(wanted: Collection[str] | None = None) -> Callable[[Iterable[str]], set[str]]:
-    """What turns words into all their features, or the ``wanted`` ones. It remembers words."""
-    wanted_stems = {feature.removesuffix("+") for feature in wanted or ()}
+def _feature_reader(wanted: Collection[str]) -> Callable[[list[str]], set[str]]:
+    """What finds the ``wanted`` features in a text's words, in one scan."""
+    automaton = ahocorasick.Automaton()
+    for stem in {feature.removesuffix("+") for feature in wanted}:
+        automaton.add_word(f" {stem} ".removesuffix("* "), stem)
+    automaton.make_automaton()
 
-    @lru_cache(_REMEMBERED_WORDS)
-    def stems(word: str) -> Collection[str]:
-        found = [word] + [f"{word[:n]}*" for n in _PREFIX_LENGTHS if n <= len(word)]
-        return found if wanted is None else tuple(wanted_stems.intersection(found))
-
-    def features(words: Iterable[str]) -> set[str]:
-        counts = Counter(chain.from_iterable(map(stems, words)))
-        found = {*counts, *(f"{stem}+" for stem, count in counts.items() if count > 1)}
-        return found if wanted is None else {feature for feature in found if feature in wanted}
+    def features(words: list[str]) -> set[str]:
+        hits = automaton.iter(f" {' '.join(words)} ") if wanted else ()
+        counts = Counter(stem for _, stem in hits)
+        repeated = (f"{stem}+" for stem, count in counts.items() if count > 1)
+        return {feature for feature in (*counts, *repeated) if feature in wanted}
 
     return features
 
 
+def _stems(words: pa.Array) -> Iterator[pa.Array]:
+    """The words themselves, then their beginnings of each length; null where they are shorter."""
+    yield words
+    lengths = pc.utf8_length(words)
+    for n in _PREFIX_LENGTHS:
+        beginnings = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, n), "*", "")
+        yield pc.if_else(pc.greater_equal(lengths, n), beginnings, None)
+
+
 def _tally_features(batches: Batches) -> Batches:
-    """In how many texts, and how many toxic ones, each feature is: partial sums of bounded size."""
-    for batch in batches:
-        features_of, in_all, in_toxic = _feature_reader(), Counter(), Counter()
-        examples = zip(values(batch["text"]), values(batch["toxic"]), strict=True)
-        for n_read, (text, is_toxic) in enumerate(examples, 1):
-            in_all.update(features := features_of(_words(text)))
-            in_toxic.update(features if is_toxic else ())
-            if len(in_all) >= _FEATURES_PER_TALLY or (in_all and n_read == len(batch)):
-                counts = [list(in_all.values()), [in_toxic.get(f, 0) for f in in_all]]
-                yield pa.record_batch([list(in_all), *counts], ["feature", "n", "n_toxic"])
-                in_all, in_toxic = Counter(), Counter()
+    """In how many texts, and how many toxic ones, each feature is: a sum for each block of rows."""
+    n_rows = _TEXTS_PER_TALLY
+    for rows in (b.slice(at, n_rows) for b in batches for at in range(0, len(b), n_rows)):
+        texts = pa.array(map(_words, values(rows["text"])), pa.list_(pa.string()))
+        words, owners = texts.flatten().dictionary_encode(), texts.value_parent_indices().to_numpy()
+        is_toxic = rows["toxic"].cast(pa.int64()).to_numpy()
+        for stems in map(pc.dictionary_encode, _stems(words.dictionary)):
+            codes = stems.indices.cast(pa.int64()).fill_null(-1).take(words.indices).to_numpy()
+            pairs, times = np.unique((codes * n_rows + owners)[codes >= 0], return_counts=True)
+            for mark, found in (("", pairs), ("+", pairs[times > 1])):
+                code, owner = np.divmod(found, n_rows)
+                starts = run_starts(code)
+                names = pc.binary_join_element_wise(stems.dictionary.take(code[starts]), mark, "")
+                n_texts = np.diff(starts, append=len(found))
+                n_toxic = np.add.reduceat(is_toxic[owner], starts)
+                yield pa.record_batch({"feature": names, "n": n_texts, "n_toxic": n_toxic})
 
 
 def _telling_features(sample: DataFrame, max_features: int) -> list[str]:

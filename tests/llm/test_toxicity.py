@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 
+from inkprint.llm import toxicity
 from inkprint.llm.toxicity import drop_toxic, train_toxicity_model
 from inkprint.sources.tables import small_table
 from tests.helpers import apply
@@ -77,6 +81,25 @@ def test_an_insult_counts_at_the_end_of_a_long_text(spark, model):
     assert 0 < null == empty == clean < 0.5 < toxic
 
 
+def plain_features(words):
+    stems = Counter([*words, *(f"{w[:n]}*" for w in words for n in range(3, 9) if n <= len(w))])
+    return {*stems, *(f"{stem}+" for stem, count in stems.items() if count > 1)}
+
+
+def test_tallies_and_scans_agree_with_the_plain_definition_of_features():
+    texts = [text or "" for _, text in odd_rows()] + [prose(9, i) for i in range(2_500)] + ["a a"]
+    words = [re.findall(r"\w+", text.casefold()) for text in texts]
+    expected = list(map(plain_features, words))
+    batch = pa.record_batch({"text": texts, "toxic": [i % 3 == 0 for i in range(len(texts))]})
+    tallies = pa.Table.from_batches(toxicity._tally_features([batch[:2], batch[2:]])).to_pylist()
+    for column, counted in (("n", expected), ("n_toxic", expected[::3])):
+        tallied = Counter(row["feature"] for row in tallies for _ in range(row[column]))
+        assert tallied == Counter(feature for features in counted for feature in features)
+
+    wanted = {*sorted(set().union(*expected))[::3], "a+"}
+    assert list(map(toxicity._feature_reader(wanted), words)) == [f & wanted for f in expected]
+
+
 def test_the_filter_keeps_clean_rows_untouched(spark, model):
     rows = [(1, None), (2, ""), (None, "fine"), (3, "fine"), (3, "fine"), (4, "you slarvo")]
     docs = with_clashing_columns(documents(spark, rows))
