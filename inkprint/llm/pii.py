@@ -65,7 +65,7 @@ IBAN_COUNTRIES = {
 # The patterns of each kind of mention, as Java regular expressions.
 EMAIL = r"(?<![.%+-])[\p{L}\p{N}_.%+-]++@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,63}"
 IPV6 = (
-    r"(?i:[23]\p{XDigit}{3}|f[cd]\p{XDigit}{2}|fe80)"
+    r"(?i:[23]\p{XDigit}{3}|f[cd]\p{XDigit}{2}|fe80)(?=::?\p{XDigit})"
     rf"(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,6}}:(?:(?::{_HEXTET}){{1,6}}|:))(?!\.\d|:\w+\.\d)"
 )
 IBAN = "|".join(

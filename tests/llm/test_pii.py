@@ -34,6 +34,7 @@ CLEAN = [
     *odd_rows(),
     (8, "Version 1.2.3.4.5 of 2024-01-15, pi 3.1415926535897932, a@b, Emma said"),
     (9, "feed::add at 2024:10:30, DE12 3456, XX82WEST12345698765432, 12 long Roads, Wall Street"),
+    (14, "The code as of 2024::\n\n    print(1)"),
 ]
 
 
