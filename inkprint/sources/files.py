@@ -10,6 +10,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+MAX_FILE_BYTES = 256 << 20
 
 # Writer options that make Spark leave the marker even on clusters that turn it off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -21,7 +22,7 @@ def join(folder: str, *names: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -72,11 +73,16 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small file, or the empty string if there is none."""
+    return read_bytes(spark, path).decode() if exists(spark, path) else ""
+
+
+def read_bytes(spark: SparkSession, path: str, max_bytes: int = MAX_FILE_BYTES) -> bytes:
+    """A file of bounded size, read without a job, so that executors need not reach it."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return ""
+    if (size := file_system.getFileStatus(location).getLen()) > max_bytes:
+        raise ValueError(f"{path} has {size} bytes, more than the {max_bytes} allowed")
     with closing(file_system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
 
 
 def complete_folders(spark: SparkSession, parent: str, pattern: str) -> list[str]:

@@ -12,6 +12,7 @@ from inkprint.plans import acquisition, datasets, evaluation, exploration, featu
 from inkprint.plans.preprocessing import preprocess_corpus
 from inkprint.schema import FEATURE_OF_MEASURE, SPLITS
 from inkprint.session import shared_folder
+from inkprint.sources import files
 from inkprint.sources.tables import small_table
 from inkprint.sources.workspace import Workspace
 from tests.helpers import break_stage, report_file, report_rows, snapshot
@@ -187,3 +188,11 @@ def test_exported_features_load_back_unchanged(spark, odd_dir, tmp_path):
     assert sorted(loaded.select("row_id", "label", *FEATURE_OF_MEASURE).collect()) == expected
     assert sum(row.n_rows for row in balance) == len(expected)
     assert sum(row.n_machine for row in balance) == sum(row.label for row in expected)
+
+
+def test_a_file_is_read_whole_up_to_its_bound(spark, tmp_path):
+    path = tmp_path / "all bytes"
+    path.write_bytes(bytes(range(256)))
+    assert files.read_bytes(spark, str(path), max_bytes=256) == bytes(range(256))
+    with pytest.raises(ValueError, match="256 bytes, more than the 255 allowed"):
+        files.read_bytes(spark, str(path), max_bytes=255)
