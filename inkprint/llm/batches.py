@@ -23,7 +23,7 @@ def to_batches(rows: Iterable[tuple], schema: pa.Schema, max_bytes: int = 4 << 2
     waiting, n_bytes, kind = [], 0, pa.struct(schema)
     for row in rows:
         waiting.append(row)
-        n_bytes += len(row[-1]) + _ROW_OVERHEAD_BYTES
+        n_bytes += len(row[-1] or b"") + _ROW_OVERHEAD_BYTES
         if n_bytes >= max_bytes:
             yield pa.RecordBatch.from_struct_array(pa.array(waiting, kind))
             waiting, n_bytes = [], 0

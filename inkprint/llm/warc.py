@@ -34,7 +34,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from inkprint.llm.batches import Batches, jump_to_ends, to_batches, values
 from inkprint.llm.bloom import sparse_join
 from inkprint.llm.rows import utf8
-from inkprint.llm.warc_records import RECORD_END, magic_offsets, read_record, split_http
+from inkprint.llm.warc_records import RECORD_END, http_body, magic_offsets, read_record, split_http
 from inkprint.operators.relational import salted_join
 from inkprint.session import checkpointed
 from inkprint.sources import files
@@ -96,14 +96,22 @@ def write_archives(
 
 
 def read_archives(
-    spark: SparkSession, path: str, *, split_bytes: int | None = None, strict: bool = True
+    spark: SparkSession,
+    path: str,
+    *,
+    split_bytes: int | None = None,
+    strict: bool = True,
+    decode_bodies: bool = False,
 ) -> DataFrame:
-    """Each record of the archives at a path, folder or glob, as stored.
+    """Each record of the archives at a path, folder or glob.
 
     The columns are ``path``, ``offset``, ``headers`` by lower-case name, ``http_head`` and
     ``payload``. Where a file's chain of records breaks, reading fails; without ``strict`` it gives
     the records up to there and then one row with null headers. By default a split inflates to
     about ``spark.sql.files.maxPartitionBytes``.
+
+    Payloads come as stored. ``decode_bodies`` undoes the chunking and the gzip or deflate
+    compression that a server applied; a payload for which that fails becomes null.
     """
     split_bytes = split_bytes or spark._jconf.filesMaxPartitionBytes() // _USUAL_COMPRESSION
     listing = spark.read.format("binaryFile").load(path).select("path", "length")
@@ -130,7 +138,7 @@ def read_archives(
         links = first_hop.join(links, node).drop("offset").withColumnRenamed("origin", "offset")
 
     entries = one_per_task(reached.where(F.col("offset") < F.col("length")))
-    reader = partial(_read_splits, split_bytes, strict)
+    reader = partial(_read_splits, split_bytes, strict, decode_bodies)
     return entries.mapInArrow(reader, from_arrow_schema(_RECORD))
 
 
@@ -261,11 +269,13 @@ def _candidates(split_bytes: int, batches: Batches) -> Batches:
             yield pa.record_batch({**same, "offset": offsets, "jump": jumps})
 
 
-def _read_splits(split_bytes: int, strict: bool, batches: Batches) -> Batches:
+def _read_splits(split_bytes: int, strict: bool, decode_bodies: bool, batches: Batches) -> Batches:
     def rows() -> Iterator[tuple]:
         for file, path, size, offset, end in _open_splits(batches, split_bytes):
             while offset < end and (record := read_record(file, size, offset)):
-                yield path, offset, list(record.headers.items()), *split_http(record)
+                head, payload = split_http(record)
+                payload = http_body(head, payload) if decode_bodies else payload
+                yield path, offset, list(record.headers.items()), head, payload
                 offset = record.successor
             if offset < end and strict:
                 raise ValueError(f"No complete WARC record at byte {offset} of {path}")

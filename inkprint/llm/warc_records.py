@@ -5,14 +5,18 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple
 
 MAX_HEADER_BYTES = 1 << 16
+MAX_INFLATED_BYTES = 256 << 20
 RECORD_END = b"\r\n\r\n"
 
 _PLAIN_MAGIC, _GZIP_MAGIC = b"WARC/1.", b"\x1f\x8b\x08"
 _HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:(?:[\w-]++:|[ \t])[^\r\n]*+\r\n)++)\r\n")
 _FIELD = re.compile(r"([\w-]+):((?:[^\r\n]|\r\n[ \t])*+)")
+_CODING_FIELDS = ("content-encoding", "transfer-encoding")
+_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,16})[^\r\n]*+\r\n")
 _READ_BYTES = 4_096
 
 
@@ -59,6 +63,53 @@ def split_http(record: Record) -> tuple[bytes | None, bytes]:
     return head, payload
 
 
+def http_body(head: bytes | None, payload: bytes, limit: int = MAX_INFLATED_BYTES) -> bytes | None:
+    """A payload without the chunking and the gzip or deflate compression that its head names.
+
+    It is None if a coding is of another kind, is damaged, or inflates to more than ``limit``.
+    """
+    fields = _FIELD.findall((head or b"").decode("latin-1").lower())
+    applied = [value for wanted in _CODING_FIELDS for name, value in fields if name == wanted]
+    for coding in reversed(re.findall(r"[\w-]+", ",".join(applied))):
+        if not payload:
+            break
+        if coding == "chunked":
+            payload = _join_chunks(payload)
+        elif coding in ("gzip", "x-gzip", "deflate"):
+            payload = _inflate_body(payload, limit)
+        elif coding != "identity":
+            return None
+    return payload
+
+
+def _join_chunks(chunked: bytes) -> bytes | None:
+    chunks, offset = [], 0
+    while line := _CHUNK_SIZE.match(chunked, offset):
+        end = line.end() + int(line[1], 16)
+        if end == line.end():
+            return b"".join(chunks)
+        if chunked[end : end + 2] != b"\r\n":
+            break
+        chunks.append(chunked[line.end() : end])
+        offset = end + 2
+    return None
+
+
+def _inflate_body(compressed: bytes, limit: int) -> bytes | None:
+    """Servers send gzip members, a zlib stream or bare deflate blocks under either name."""
+    for window_bits in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
+        body, rest = bytearray(), compressed
+        with suppress(zlib.error):
+            while True:
+                inflater = zlib.decompressobj(window_bits)
+                body += inflater.decompress(rest, limit - len(body) + 1)
+                if not inflater.eof or len(body) > limit:
+                    return None
+                if not (rest := inflater.unused_data).startswith(_GZIP_MAGIC):
+                    return bytes(body)
+    return None
+
+
 def _parse_head(data: bytes) -> tuple[dict[str, str], int, int] | None:
     """The fields at the start of ``data``, and where the block they announce starts and ends."""
     if not (match := _HEADER.match(data, 0, MAX_HEADER_BYTES)):

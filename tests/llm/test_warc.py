@@ -6,12 +6,14 @@ import base64
 import gzip
 import hashlib
 import random
+import zlib
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
 
 from inkprint.llm.warc import page_index, read_archives, write_archives
+from inkprint.llm.warc_records import http_body
 from inkprint.sources.tables import small_table
 from tests.llm.corpora import bag, with_clashing_columns
 
@@ -91,3 +93,43 @@ def test_a_used_folder_is_refused(spark, tmp_path):
     (tmp_path / "earlier.warc").touch()
     with pytest.raises(FileExistsError):
         write_archives(small_table(spark, PAGES, SCHEMA), str(tmp_path))
+
+
+def chunked(body):
+    chunks = [*(body[at : at + 100] for at in range(0, len(body), 100)), b""]
+    return b"".join(b"%X;note=1\r\n%b\r\n" % (len(chunk), chunk) for chunk in chunks)
+
+
+# A made-up page as servers would send it, then deliberately damaged or in an unknown coding.
+BODY = b"<p>" + random.Random(1).randbytes(500) + b"\r\n0\r\n\r\n</p>"
+SENT = [
+    (b"Content-Type: text/html", BODY, BODY),
+    (b"X-Earlier-Content-Encoding: gzip\r\nContent-Encoding: identity", BODY, BODY),
+    (b"Transfer-Encoding: Chunked", chunked(BODY), BODY),
+    (b"transfer-encoding: chunked\r\nCONTENT-ENCODING: gzip", chunked(gzip.compress(BODY)), BODY),
+    (b"Transfer-Encoding: gzip, chunked", chunked(gzip.compress(BODY)), BODY),
+    (b"Content-Encoding: x-gzip", gzip.compress(BODY[:9]) + gzip.compress(BODY[9:]) + b"\n", BODY),
+    (b"Content-Encoding: deflate", zlib.compress(BODY), BODY),
+    (b"Content-Encoding: deflate", zlib.compress(BODY, wbits=-15), BODY),
+    (b"Content-Encoding: gzip", b"", b""),
+    (b"Content-Encoding: gzip", gzip.compress(BODY)[:-20], None),
+    (b"Transfer-Encoding: chunked\r\nContent-Encoding: gzip", chunked(BODY)[:150], None),
+    (b"Transfer-Encoding: chunked", b"FFFFFFFFFFFFFFFF\r\nshort", None),
+    (b"Content-Encoding: unheard-of", BODY, None),
+]
+
+
+def test_bodies_are_decoded_on_request(spark, tmp_path):
+    blocks = [b"HTTP/1.1 200 OK\r\n%b\r\n\r\n%b" % (fields, sent) for fields, sent, _ in SENT]
+    as_http = b"Content-Type: application/http\r\nNote:"
+    archive = b"".join(record(block).replace(b"Note:", as_http, 1) for block in blocks)
+    (tmp_path / "crawl.warc").write_bytes(archive + record(b"no message"))
+    rows = sorted(read_archives(spark, str(tmp_path), decode_bodies=True).collect())
+    assert [row.payload for row in rows] == [*(body for *_, body in SENT), b"no message"]
+
+
+def test_a_body_inflates_only_up_to_the_limit():
+    head, zeros = b"Content-Encoding: gzip", bytes(100_000)
+    assert http_body(head, gzip.compress(zeros), limit=len(zeros)) == zeros
+    assert http_body(head, gzip.compress(zeros), limit=len(zeros) - 1) is None
+    assert http_body(head, gzip.compress(zeros) * 2, limit=len(zeros)) is None
