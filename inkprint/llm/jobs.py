@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import os
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,8 +95,9 @@ def document_tokens(
 ) -> DataFrame:
     """Each document's bytes and tokens, by default by the byte-level BPE in ``TOKENIZER_DIR``."""
     if tokenizer_path is None:
-        folder = os.path.abspath(os.environ["TOKENIZER_DIR"])
-        tokenizer_path = files.join(f"file:{folder}", TOKENIZER_FILE)
+        folder = os.environ["TOKENIZER_DIR"]
+        folder = folder if urlsplit(folder).scheme else f"file:{os.path.abspath(folder)}"
+        tokenizer_path = files.join(folder, TOKENIZER_FILE)
     counted = token_counts.count_tokens(read_texts(spark, data_dir, "documents"), tokenizer_path)
     over_limit = (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_chunks")

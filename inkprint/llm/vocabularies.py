@@ -11,7 +11,6 @@ from itertools import accumulate, groupby, pairwise
 
 import regex
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -20,7 +19,6 @@ from inkprint.sources import files
 
 Encoder = Callable[[str], tuple[Iterable[int], list[int]]]
 
-MAX_FILE_BYTES = 256 << 20
 MAX_REMEMBERED_WORDS = 1_000_000
 MAX_REMEMBERED_LENGTH = 32
 
@@ -34,14 +32,13 @@ def load_encoder(spark: SparkSession, path: str) -> Callable[[], tuple[Encoder,
     """For use in tasks: the encoder of a ``tokenizers`` .json or ``sentencepiece`` .model file.
 
     It comes with its reach: how many characters from a cut in the text word edges can be wrong.
+    The file, of ``files.MAX_FILE_BYTES`` at most, is broadcast, so executors need no copy of it.
     """
     if not path.endswith((".json", ".model")):
         raise ValueError(f"A tokenizer is a .json or a .model file, not {path}")
-    file = spark.read.format("binaryFile").load(files.require(spark, path, "Tokenizer"))
-    found = file.where(F.col("length") <= MAX_FILE_BYTES).first()
-    if found is None:
-        raise ValueError(f"The tokenizer {path} is empty or over {MAX_FILE_BYTES} bytes")
-    content = spark.sparkContext.broadcast(bytes(found.content))
+    if not (stored := files.read_bytes(spark, files.require(spark, path, "Tokenizer"))):
+        raise ValueError(f"The tokenizer {path} is empty")
+    content = spark.sparkContext.broadcast(stored)
     build = _from_json if path.endswith(".json") else _from_sentencepiece
     return per_worker(spark, lambda: build(content.value))
 
