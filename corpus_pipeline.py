@@ -16,6 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from inkprint.llm import decontamination, exact_dedup, jobs, mixing, simhash, toxicity
+from inkprint.sources import files
 from inkprint.sources.tables import read_table
 from inkprint.sources.workspace import Workspace
 
@@ -56,8 +57,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Apply all ``STAGES`` to a data folder's ``documents``. The same ``work_dir`` resumes."""
-    workspace, docs = Workspace(spark, work_dir), read_table(spark, sf_dir, "documents")
+    """Apply all ``STAGES`` to a data folder's ``documents``.
+
+    The same ``work_dir`` resumes, unless its stages were made from another data folder.
+    """
+    workspace = Workspace(spark, work_dir).depending_on(data_dir=files.qualified(spark, sf_dir))
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = workspace.stage(name, partial(stage, spark, docs, sf_dir))
     return docs
