@@ -22,6 +22,12 @@ from tests.helpers import assert_matches_sql, snapshot, table_rows
 from tests.llm.corpora import CLASHING_NAMES, bag, odd_rows, prose
 from tests.test_lost_executors import losing_the_executor
 
+STATEMENTS = {
+    jobs.exact_duplicates: jobs_sql.EXACT_DUPLICATES,
+    jobs.benchmark_contamination: jobs_sql.BENCHMARK_CONTAMINATION,
+    jobs.archive_pages: jobs_sql.ARCHIVED_PAGES,
+}
+
 # Made-up documents; "slarvo" is an invented insult.
 LONG = prose(4_000, 500)
 ROWS = [
@@ -58,9 +64,15 @@ def test_empty_tables_give_no_rows(spark, no_rows_dir, job):
     assert job(spark, no_rows_dir).collect() == []
 
 
-def test_exact_duplicates_match_their_sql(spark, small_dir):
-    found = jobs.exact_duplicates(spark, small_dir)
-    assert_matches_sql(found, small_dir, jobs_sql.EXACT_DUPLICATES)
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_jobs_match_their_sql(spark, small_dir, job):
+    assert_matches_sql(job(spark, small_dir), small_dir, STATEMENTS[job])
+
+
+def test_the_tokenizer_folder_may_be_a_uri(spark, tiny_dir, monkeypatch):
+    expected = bag(jobs.document_tokens(spark, tiny_dir))
+    monkeypatch.setenv("TOKENIZER_DIR", Path(os.environ["TOKENIZER_DIR"]).resolve().as_uri())
+    assert bag(jobs.document_tokens(spark, tiny_dir)) == expected
 
 
 def test_toxicity_is_recognised_in_held_out_documents(spark, medium_dir):
@@ -101,6 +113,13 @@ def test_each_stage_of_the_pipeline_removes_what_it_should(spark, tmp_path):
     assert snapshot(work_dir) == before
 
 
+def test_stages_of_another_data_folder_are_not_reused(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("all", lambda _, docs, __: docs)])
+    other_dir, work_dir = odd_tables.write(tmp_path / "data", tables(ROWS)), tmp_path / "work"
+    corpus_pipeline.run(spark, tiny_dir, work_dir)
+    assert bag(corpus_pipeline.run(spark, other_dir, work_dir)["doc_id", "text"]) == bag(ROWS)
+
+
 @pytest.mark.parametrize("job", [jobs.near_duplicates, jobs.source_mix, jobs.archive_pages])
 def test_lost_shuffle_output_changes_nothing(spark, tiny_dir, job):
     expected = bag(job(spark, tiny_dir))
