@@ -7,6 +7,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -51,6 +52,14 @@ def whole_groups(batches: Batches, key: str, size: int) -> Batches:
     yield from unfinished
 
 
+def text_blocks(batches: Batches, column: str, max_bytes: int) -> Batches:
+    """Cut batches so that each holds at most ``max_bytes`` of text besides its last row."""
+    for batch in batches:
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+        starts = run_starts((np.cumsum(sizes) - sizes) // max_bytes)
+        yield from map(batch.slice, starts, np.diff(starts, append=len(batch)))
+
+
 def gathered(batches: Batches, size: int) -> Batches:
     """Join small batches into ones of about ``size`` rows."""
     waiting, n_rows = [], 0

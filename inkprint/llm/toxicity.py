@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from inkprint.functions.draws import uniform
-from inkprint.llm.batches import Batches, run_starts, values
+from inkprint.llm.batches import Batches, run_starts, text_blocks, values
 from inkprint.llm.logistic import fit_sparse_logistic, sigmoid
 from inkprint.llm.rows import text_or_empty
 from inkprint.operators.splits import lowest_draws
@@ -55,7 +55,7 @@ IDENTITY_TERMS = (
 )
 
 _PREFIX_LENGTHS = range(3, 9)
-_TEXTS_PER_TALLY = 2_048
+_BYTES_PER_TALLY = 1 << 20
 _WORD = re.compile(r"\w+")
 _SENTENCE = re.compile(r"[^.!?؟\n]+")
 _CHANGE = pa.struct({"feature": pa.int32(), "change": pa.int32()})
@@ -163,10 +163,10 @@ def _stems(words: pa.Array) -> Iterator[pa.Array]:
 
 def _tally_features(batches: Batches) -> Batches:
     """In how many texts, and how many toxic ones, each feature is: a sum for each block of rows."""
-    n_rows = _TEXTS_PER_TALLY
-    for rows in (b.slice(at, n_rows) for b in batches for at in range(0, len(b), n_rows)):
-        texts = pa.array(map(_words, values(rows["text"])), pa.list_(pa.string()))
-        words, owners = texts.flatten().dictionary_encode(), texts.value_parent_indices().to_numpy()
+    for rows in text_blocks(batches, "text", _BYTES_PER_TALLY):
+        texts = [pa.array(_words(text), pa.string()) for text in values(rows["text"])]
+        words, n_rows = pa.concat_arrays(texts).dictionary_encode(), len(rows)
+        owners = np.repeat(np.arange(n_rows), list(map(len, texts)))
         is_toxic = rows["toxic"].cast(pa.int64()).to_numpy()
         for stems in map(pc.dictionary_encode, _stems(words.dictionary)):
             codes = stems.indices.cast(pa.int64()).fill_null(-1).take(words.indices).to_numpy()
@@ -178,6 +178,8 @@ def _tally_features(batches: Batches) -> Batches:
                 n_texts = np.diff(starts, append=len(found))
                 n_toxic = np.add.reduceat(is_toxic[owner], starts)
                 yield pa.record_batch({"feature": names, "n": n_texts, "n_toxic": n_toxic})
+        # Arrow keeps freed memory, and this worker goes on to serve later jobs.
+        pa.default_memory_pool().release_unused()
 
 
 def _telling_features(sample: DataFrame, max_features: int) -> list[str]:

@@ -86,7 +86,9 @@ def plain_features(words):
     return {*stems, *(f"{stem}+" for stem, count in stems.items() if count > 1)}
 
 
-def test_tallies_and_scans_agree_with_the_plain_definition_of_features():
+@pytest.mark.parametrize("block_bytes", [3_000, 1 << 20])
+def test_tallies_and_scans_agree_with_the_plain_definition_of_features(monkeypatch, block_bytes):
+    monkeypatch.setattr(toxicity, "_BYTES_PER_TALLY", block_bytes)
     texts = [text or "" for _, text in odd_rows()] + [prose(9, i) for i in range(2_500)] + ["a a"]
     words = [re.findall(r"\w+", text.casefold()) for text in texts]
     expected = list(map(plain_features, words))
