@@ -46,7 +46,15 @@ LEARNED = "learned"
 
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{10,}[A-Za-z0-9+/_-]={0,2}")
 _PLAIN_WORD = re.compile(r"[A-Z]?[a-z]{1,23}|[A-Z]{1,24}")
-_SPAN = pa.struct({"kind": "string", "start": "int64", "end": "int64", "probability": "double"})
+_SPAN = pa.struct(
+    {
+        "kind": "string",
+        "start": "int64",
+        "end": "int64",
+        "probability": "double",
+        "match_start": "int64",
+    }
+)
 _TEXTS_PER_BLOCK = 256
 _LOGIT_STEP, _LOGIT_LIMIT = 1 / 64, 100.0
 
@@ -64,7 +72,8 @@ class SecretScanner:
         """The secrets of a whole text: ``kind``, ``start``, ``end`` and ``probability`` of each.
 
         Offsets are half-open and count code points. Spans are ordered by start, then by kind as
-        in ``RULES``, with ``LEARNED`` last. Null and empty texts have none.
+        in ``RULES``, with ``LEARNED`` last. Null and empty texts have none. ``match_start`` is
+        where the whole match begins: at the name of an assignment, and else at ``start``.
         """
 
         @F.arrow_udf(from_arrow_type(pa.list_(_SPAN)))
@@ -75,13 +84,14 @@ class SecretScanner:
 
         return scan_for_secrets(text_or_empty(text))
 
-    def _scan(self, texts: pa.Array) -> list[list[tuple[str, int, int, float]]]:
+    def _scan(self, texts: pa.Array) -> list[list[tuple[str, int, int, float, int]]]:
         candidates, spans = list(_candidates(texts)), [[] for _ in range(len(texts))]
         logits = self.network.logits([in_context for *_, in_context in candidates])
         chances = sigmoid(self.scale * logits + self.shift)
-        for (row, kind, start, end, _), logit, p in zip(candidates, logits, chances, strict=True):
+        for candidate, logit, p in zip(candidates, logits, chances, strict=True):
+            row, kind, start, end, match_start, _ = candidate
             if kind != LEARNED or logit >= self.min_logit:
-                spans[row].append((kind, start, end, p))
+                spans[row].append((kind, start, end, p, match_start))
         return spans
 
 
@@ -157,7 +167,7 @@ def _count_logits(findings: DataFrame, network: CharCnn) -> list[np.ndarray]:
     return [column.to_numpy() for column in counts.toArrow().sort_by("logit").columns]
 
 
-def _candidates(texts: pa.Array) -> Iterator[tuple[int, str, int, int, InContext]]:
+def _candidates(texts: pa.Array) -> Iterator[tuple[int, str, int, int, int, InContext]]:
     """Row, kind, offsets and context of every rule match, and of every other candidate."""
     # Arrow's automaton rules out most texts far faster than a backtracking search.
     may_match = {
@@ -166,17 +176,17 @@ def _candidates(texts: pa.Array) -> Iterator[tuple[int, str, int, int, InContext
     }
     for row, text in enumerate(values(texts)):
         spans = [
-            (kind, *match.span(match.lastindex))
+            (kind, *match.span(match.lastindex), match.start())
             for kind, (pattern, min_length) in RULES.items()
             if may_match[kind][row]
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[match.lastindex]) >= min_length
         ]
-        known = {(start, end) for _, start, end in spans}
+        known = {(start, end) for _, start, end, _ in spans}
         for match in _CANDIDATE.finditer(text):
             if not _PLAIN_WORD.fullmatch(match[0]) and match.span() not in known:
-                spans.append((LEARNED, *match.span()))
-        for kind, start, end in sorted(spans, key=lambda span: span[1]):
+                spans.append((LEARNED, *match.span(), match.start()))
+        for kind, start, end, match_start in sorted(spans, key=lambda span: span[1]):
             before = text[max(start - CHARS_BEFORE, 0) : start]
             after = text[end : end + CHARS_AFTER]
-            yield row, kind, start, end, (before, text[start:end], after)
+            yield row, kind, start, end, match_start, (before, text[start:end], after)
