@@ -153,6 +153,11 @@ def test_many_wide_rows_are_not_made_dense(spark):
     assert model.numFeatures == 20_000
 
 
+def test_the_forest_learns_from_every_row(spark, examples):
+    rows = spark.range(210_000).crossJoin(examples.where("id = 1").drop("id"))
+    assert training_examples(rows, ["id"], 210_000, RANDOM_FOREST).count() == 210_000
+
+
 def test_settings_that_share_bins_score_as_separate_fits(examples, monkeypatch):
     monkeypatch.setattr(classifiers, "MAX_FILLED_ZEROS", 0)
     family = replace(RANDOM_FOREST, grid={"numTrees": (3, 6), "maxDepth": (2,)})
