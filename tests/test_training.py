@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from inkprint.functions.draws import uniform
 from inkprint.ml import tuning
-from inkprint.ml.classifiers import LOGISTIC_REGRESSION, RANDOM_FOREST
+from inkprint.ml.classifiers import LINEAR_SVM, LOGISTIC_REGRESSION, RANDOM_FOREST
 from inkprint.ml.experiment import Experiment
 from inkprint.ml.settings import Training
 from inkprint.plans import detection, training
@@ -189,6 +189,15 @@ def test_training_rows_are_bounded_per_class_and_all_held_out_rows_are_scored(sp
     assert {(row.fold, row.n_train) for row in grid} == {(0, len(drawn)), (1, len(drawn))}
 
 
+def test_families_with_one_layout_share_their_vectorised_rows(spark, odd_dir):
+    experiment = Experiment(read_table(spark, odd_dir, "feature_rows"), Training(n_buckets=50))
+    shared = experiment.examples(LOGISTIC_REGRESSION)
+    assert experiment.examples(LINEAR_SVM) is experiment.examples(RANDOM_FOREST) is shared
+    assert shared.count() == len(usable_lines(odd_dir, "train"))
+    assert experiment.examples(replace(LINEAR_SVM, max_train_rows=4)).count() <= 4
+    assert RANDOM_FOREST.layout(560_000, 6) == LINEAR_SVM.layout(560_000, 6) == (560_000, 6)
+
+
 def test_the_winner_is_not_served_without_its_similarities(spark, small_dir, work_dir, card):
     with pytest.raises(ValueError, match="relies on feat_f88_semantic_sim"):
         folder = str(work_dir / "models" / "best_pipeline")
