ngram_frequency: shuffle word ids instead of n-gram text

Symptom: ngram_frequency wrote and read 189 MB of shuffle for 17 MB of input (80,000 texts).
Evidence: Most bigrams and trigrams occur once in a task, so 8.1 million rows were left after combining, and each carried its whole text through the exchange.
Fix: Count unigrams first, give the most frequent words small ids (at most 32,767 words of up to 64 bytes, so the broadcast is bounded), count each longer size by ids and spell it out afterwards. N-grams with a rarer word still travel as text. Unigrams and ids are checkpointed, so a cluster needs spark.checkpoint.dir.
Effect: at 1 GB of input CPU 460 -> 451 s, shuffle 1.71 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.45 GB, longest task 30 -> 12 s, peak JVM execution memory of a task 805 -> 676 MB; at 6 GB of input CPU 3243 -> 2728 s, shuffle 7.27 -> 4.05 GB, spill 6.64 -> 2.71 GB, read 0.90 -> 2.70 GB, longest task 137 -> 76 s, peak JVM execution memory of a task 1007 -> 981 MB; with hot keys, at 1 GB of input CPU 374 -> 486 s, shuffle 1.71 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.45 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 805 -> 676 MB.

@@ -7,6 +7,8 @@ the corpus costs one shuffled row per task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from inkprint.functions import arabic, style, tokens
 from inkprint.functions.numbers import ratio_or_zero
 from inkprint.operators.cleaning import Stemmer
-from inkprint.operators.relational import explode_computed, split_off_hot_groups, top_k
+from inkprint.operators.relational import explode_computed, split_off_hot_groups, top_k, union_all
 from inkprint.session import checkpointed
 
 NGRAM_SIZES = (1, 2, 3)
@@ -22,6 +24,10 @@ NGRAM_SIZES = (1, 2, 3)
 SCREENING_BUCKETS = 1 << 15
 SMALL_GROUP_TEXTS = 5_000
 
+# Word ids are smallints. Together, these bounds keep their table at a few megabytes for any corpus.
+MAX_WORD_IDS = (1 << 15) - 1
+MAX_ID_WORD_BYTES = 64
+
 
 def word_counts(rows: DataFrame, words: Column, by: Sequence[str] = ()) -> DataFrame:
     """``word`` and ``count`` for the elements of the array ``words``, within each group."""
@@ -61,8 +67,7 @@ def ngrams(
         members = [F.col(f"w{i}") for i in range(n)]
         cells += [F.lit(n), F.when(members[-1].isNotNull(), F.concat_ws(" ", *members))]
     return (
-        rows.select(*keep, words.alias("_words"))
-        .select(*keep, F.inline(tokens.word_windows(F.col("_words"), max(sizes))))
+        _windows(rows, words, max(sizes), keep)
         .select(*keep, F.stack(F.lit(len(sizes)), *cells).alias("n", "ngram"))
         .where(F.col("ngram").isNotNull())
     )
@@ -71,8 +76,68 @@ def ngrams(
 def ngram_counts(
     rows: DataFrame, words: Column, sizes: Sequence[int] = NGRAM_SIZES, by: Sequence[str] = ()
 ) -> DataFrame:
-    """``n``, ``ngram`` and ``count`` for all sizes, in one scan and one shuffle."""
-    return ngrams(rows, words, sizes, by).groupBy(*by, "n", "ngram").count()
+    """``n``, ``ngram`` and ``count`` for all sizes, within each group.
+
+    Most bigrams and trigrams occur only once in a task, so combining saves little on them. They
+    are shuffled as word ids instead of text, which the unigram counts hand out to the common
+    words. Each size takes its own scan, so that a task holds only one table; ``rows`` should be
+    cheap to read again.
+    """
+    unigrams = checkpointed(ngrams(rows, words, [1], by).groupBy(*by, "n", "ngram").count())
+    counts = unigrams.select(F.col("ngram").alias("word"), "count")
+    word_ids = checkpointed(_common_word_ids(regroup(counts) if by else counts))
+    return union_all(
+        unigrams if n == 1 else _count_by_ids(_windows(rows, words, n, by), n, by, word_ids)
+        for n in sizes
+    )
+
+
+def _windows(rows: DataFrame, words: Column, width: int, keep: Sequence[str]) -> DataFrame:
+    """One row per element of ``words``, with it and its successors as ``w0`` onwards."""
+    arrays = rows.select(*keep, words.alias("_words"))
+    return arrays.select(*keep, F.inline(tokens.word_windows(F.col("_words"), width)))
+
+
+def _common_word_ids(counts: DataFrame) -> DataFrame:
+    """``_hash``, ``_word`` and ``_id``, each unique, for a bounded number of frequent words.
+
+    A word with a space in it gets no id, or different ids could spell the same n-gram.
+    """
+    word, order = F.col("word"), [F.desc("count"), "word"]
+    return (
+        counts.where((F.octet_length(word) <= MAX_ID_WORD_BYTES) & ~word.contains(" "))
+        .orderBy(*order)
+        .limit(MAX_WORD_IDS)
+        .select(
+            F.hash(word).alias("_hash"),
+            word.alias("_word"),
+            F.row_number().over(Window.orderBy(*order)).cast("smallint").alias("_id"),
+        )
+        .dropDuplicates(["_hash"])
+    )
+
+
+def _count_by_ids(windows: DataFrame, n: int, by: Sequence[str], word_ids: DataFrame) -> DataFrame:
+    """Count full windows of ``n`` words: by their ids if all have one, else by their text."""
+    members, ids = [f"w{i}" for i in range(n)], [f"_id{i}" for i in range(n)]
+    lookup, text = F.broadcast(word_ids), F.concat_ws(" ", *members)
+
+    runs = windows.where(F.col(members[-1]).isNotNull())
+    for member, member_id in zip(members, ids, strict=True):
+        # Spark's join table is far smaller for an integer key than for a string.
+        found = runs.join(lookup, F.hash(member) == F.col("_hash"), "left")
+        own_id = F.when(F.col(member) == F.col("_word"), F.col("_id"))
+        runs = found.select(*runs.columns, own_id.alias(member_id))
+
+    # An id takes two bytes in an array, but eight as a column of its own.
+    lacks_id = reduce(or_, map(F.isnull, ids))
+    keys = {"_ids": F.when(~lacks_id, F.array(*ids)), "_text": F.when(lacks_id, text)}
+    counts = runs.withColumns(keys).groupBy(*by, *keys).count()
+
+    for i, member in enumerate(members):
+        found = counts.join(lookup, F.col("_ids")[i] == F.col("_id"), "left")
+        counts = found.select(*counts.columns, F.col("_word").alias(member))
+    return counts.select(*by, F.lit(n).alias("n"), F.ifnull("_text", text).alias("ngram"), "count")
 
 
 def most_frequent(counts: DataFrame, by: Sequence[str], k: int, item: str = "word") -> DataFrame:

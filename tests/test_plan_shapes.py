@@ -55,6 +55,12 @@ def test_top_words_are_thinned_ahead_of_the_shuffle(plan_of):
     assert ", 10, Partial" in plan_of("top_words_by_journal")
 
 
+def test_bigrams_and_trigrams_are_combined_in_each_task_and_shuffled_as_word_ids(plan_of):
+    plan = plan_of("ngram_frequency")
+    steps = (" Exchange", "Exchange hashpartitioning(_ids", "partial_count")
+    assert [plan.count(step) for step in steps] == [2, 2, 2]
+
+
 @pytest.mark.parametrize(
     "name", ["clean_text_features_fast", "style_by_source", "ttr_by_class", "word_count"]
 )
